@@ -43,7 +43,7 @@ def order_headers(orders: DataFrame) -> DataFrame:
 
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per basket line. An item listed twice makes two lines; a broken basket makes none."""
-    return orders.selectExpr("purchase_key", ORDER_TIME, "customer_key", "total_basket_value", f"inline({_LINES})")
+    return orders.selectExpr("* EXCEPT (item_basket_description)", f"inline({_LINES})")
 
 
 def orders_with_baskets(orders: DataFrame, promoted: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def purchase_items(offered_lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_from_lines(offered_lines: DataFrame) -> DataFrame:
+def sales_from_lines(offered_lines: DataFrame, *further_columns: str) -> DataFrame:
     """Sales rows straight from order lines, without building either fact.
 
     The promotion flag is taken before unpriced lines are dropped, because they count towards it.
@@ -103,7 +103,7 @@ def sales_from_lines(offered_lines: DataFrame) -> DataFrame:
         "latest_listing.*",
         "bool_or(coalesce(size(discounts), 0) > 0) OVER (PARTITION BY purchase_key) AS is_promo_order",
     )
-    return _per_discount(flagged).selectExpr(*_SALE_COLUMNS)
+    return _per_discount(flagged).selectExpr(*_SALE_COLUMNS, *further_columns)
 
 
 def sales_from_facts(item_fact: DataFrame, order_fact: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -97,6 +97,11 @@ class Shop:
         """All order lines with the price and listing at order time, null where there was none."""
         return offer_timeline(self.item_events).at(self.lines, ORDER_TIME)
 
+    @cached_property
+    def priced_lines(self) -> DataFrame:
+        """The order lines that had a price, each once, with their item's latest category."""
+        return self.listed_lines.where("price IS NOT NULL").selectExpr("*", "latest_listing.category")
+
     @cached_property
     def offered_lines(self) -> DataFrame:
         """Like `listed_lines`, with the discounts in force as well."""

@@ -3,19 +3,23 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this measured size is within the session's broadcast limit."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return size_in_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def sized(lookup: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Broadcast a table whose measured size is within the session's limit; otherwise sort-merge it.
+    """Broadcast a table whose measured size allows it; otherwise sort-merge it.
 
     Spark's own estimate ignores `explode`, so left alone it may broadcast the larger side.
     """
-    setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return lookup.hint("broadcast" if size_in_bytes <= limit else "merge")
+    return lookup.hint("broadcast" if fits_broadcast(lookup.sparkSession, size_in_bytes) else "merge")
 
 
 def look_up(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.times import hour_of
+from basketry.sources.scratch import materialize
 
 
 def with_next(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -21,6 +22,19 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, n
     return _with_neighbour(rows, key, order[0], ", ".join(f"{column} DESC" for column in order), value, name)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 by ascending `order`, using a sort that is spread over range partitions."""
+    in_order = rows.orderBy(*map(F.expr, order))
+    placed = materialize(in_order.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"), name)
+    # One row per partition, which bounds both the unpartitioned window and the broadcast.
+    shifts = (
+        placed.groupBy("part")
+        .agg(F.expr("count(*) AS n"), F.expr("max(serial) AS last_serial"))
+        .selectExpr("part", "sum(n) OVER (ORDER BY part) - last_serial AS shift")
+    )
+    return placed.join(F.broadcast(shifts), "part").selectExpr(*rows.columns, f"serial + shift AS {name}")
+
+
 def with_total_before(
     rows: DataFrame, key: str, bucket: str, order: Sequence[str], amount: str, name: str
 ) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from basketry import defaults
 from basketry.functions.exact import quotient, with_doubles
-from basketry.functions.times import hour_of, literal
+from basketry.functions.times import literal
 from basketry.models.dimensions import VERSION_ORDER
 from basketry.models.offers import BEST_DISCOUNT
-from basketry.operators.sequences import with_previous, with_total_before
+from basketry.operators.sequences import numbered, with_previous
 from basketry.plans.warehouse import open_shop
-from basketry.sources.scratch import materialize
 
 BEST_SELLER = "c49477796c0b9cb6a032b6fc3900d62c"
 MID_YEAR_MIDNIGHT = datetime.combine(defaults.MID_YEAR, time.min)
@@ -22,11 +21,10 @@ def history_point_lookup(
     spark: SparkSession, source: str, item_key: str = BEST_SELLER, instant: datetime = MID_YEAR_MIDNIGHT
 ) -> DataFrame:
     """One item's numbered versions, marking the one that was valid at `instant`."""
-    history = materialize(open_shop(spark, source).dim_item_history.where(F.col("item_key") == item_key), "history")
-    numbered = with_total_before(history, "item_key", hour_of("valid_from_utc"), VERSION_ORDER, "1", "earlier")
+    history = open_shop(spark, source).dim_item_history.where(F.col("item_key") == item_key)
     return with_doubles(
-        numbered.selectExpr(
-            "earlier + 1 AS version_no",
+        numbered(history, VERSION_ORDER, "version_no").selectExpr(
+            "version_no",
             "log_item_id",
             "valid_from_utc",
             "valid_to_utc",

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import day_of, month_label
 from basketry.models.facts import ORDER_TIME
-from basketry.operators.sequences import with_total_before
+from basketry.operators.sequences import numbered
 from basketry.plans.warehouse import Warehouse, open_shop
-from basketry.sources.scratch import materialize
 
 # 2^14 registers or entries give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -38,18 +37,16 @@ def approx_customer_reach(spark: SparkSession, source: str, target: str | None =
 
 def approx_category_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many customers each two categories share, by intersecting one theta sketch per category."""
-    audiences = materialize(
+    sketches = (
         _buyers(spark, source)
         .where("category IS NOT NULL")
         .groupBy("category")
-        .agg(F.theta_sketch_agg("customer", SKETCH_BITS).alias("sketch")),
-        "audiences",
+        .agg(F.theta_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
     )
-    by_initial = "left(category, 1)"
-    numbered = with_total_before(audiences.selectExpr("*", "0 AS shop"), "shop", by_initial, ["category"], "1", "place")
-    first = numbered.selectExpr("place", "category AS category_a", "sketch AS sketch_a")
-    second = numbered.where("place > 0").selectExpr(
-        "explode(sequence(0, place - 1)) AS place", "category AS category_b", "sketch AS sketch_b"
+    audiences = numbered(sketches, ["category"], "place")
+    first = audiences.selectExpr("place", "category AS category_a", "sketch AS sketch_a")
+    second = audiences.where("place > 1").selectExpr(
+        "explode(sequence(1, place - 1)) AS place", "category AS category_b", "sketch AS sketch_b"
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return first.join(second, "place").select("category_a", "category_b", shared.alias("approx_shared_customers"))
@@ -73,6 +70,6 @@ def _buyers(spark: SparkSession, source: str) -> DataFrame:
     """Customers are hashed first, because both kinds of sketch ignore an empty string."""
     return (
         open_shop(spark, source)
-        .listed_lines.where("price IS NOT NULL AND customer_key IS NOT NULL")
-        .selectExpr("latest_listing.category", ORDER_TIME, "xxhash64(customer_key) AS customer")
+        .priced_lines.where("customer_key IS NOT NULL")
+        .selectExpr("category", ORDER_TIME, "xxhash64(customer_key) AS customer")
     )

@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.session import run_together
 from basketry.sources.files import make_session_folder
 
 
@@ -29,3 +31,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    jobs = [partial(materialize, rows, label) for label, rows in labelled.items()]
+    return run_together(next(iter(labelled.values())).sparkSession, jobs) if jobs else []

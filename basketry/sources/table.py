@@ -56,6 +56,11 @@ class Table:
         rows = self._read(self._files_since(commit["files"], since), StructType.fromJson(commit["schema"]))
         return rows.where(f"{self.dated_by} >= {literal(since)}") if since else rows
 
+    def last_added(self) -> DataFrame:
+        """The rows that the last change brought."""
+        commit = self._journal.last()
+        return self._read(commit["files"][commit["kept"] :], StructType.fromJson(commit["schema"]))
+
     def newest_month(self) -> date | None:
         """The last month in which a dated table has rows."""
         commit = self._journal.last()
@@ -63,11 +68,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         before = self._journal.last()
-        self._commit(before, self.write_files(rows), rows.schema, notes)
+        self._commit(before, [], self.write_files(rows), rows.schema, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         before = self._journal.last()
-        self._commit(before, self._files_in_layout(before, rows.schema) + self.write_files(rows), rows.schema, notes)
+        self._commit(before, self._files_in_layout(before, rows.schema), self.write_files(rows), rows.schema, notes)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
         """Add the rows whose key is not stored yet and leave stored rows as they are."""
@@ -92,7 +97,7 @@ class Table:
                 removed=lambda stored: with_keys_in(stored, incoming, keys),
                 kept=lambda stored: without_keys_in(stored, incoming, keys),
             )
-        self._commit(before, files + added, rows.schema, notes)
+        self._commit(before, files, added, rows.schema, notes)
 
     def replace_since(self, since: date, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace everything dated `since` or later by the given rows of that period."""
@@ -105,7 +110,7 @@ class Table:
             removed=lambda stored: stored.where(recent),
             kept=lambda stored: stored.where(f"NOT ({recent})"),
         )
-        self._commit(before, files + self.write_files(rows.where(recent)), rows.schema, notes)
+        self._commit(before, files, self.write_files(rows.where(recent)), rows.schema, notes)
 
     def write_files(self, rows: DataFrame) -> list[str]:
         """Write rows to new data files, which no reader sees until a commit names them."""
@@ -119,8 +124,11 @@ class Table:
         written = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
         return sorted(map(_file_name, written.inputFiles()))
 
-    def _commit(self, before: dict | None, files: list[str], schema: StructType, notes: Notes | None) -> None:
-        self._journal.add({"files": files, "schema": schema.jsonValue(), "notes": dict(notes or {})}, after=before)
+    def _commit(
+        self, before: dict | None, kept: list[str], added: list[str], schema: StructType, notes: Notes | None
+    ) -> None:
+        entry = {"files": kept + added, "kept": len(kept), "schema": schema.jsonValue(), "notes": dict(notes or {})}
+        self._journal.add(entry, after=before)
 
     def _read(self, files: Sequence[str], schema: StructType) -> DataFrame:
         if not files:
