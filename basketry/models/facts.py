@@ -46,20 +46,21 @@ def order_lines(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("* EXCEPT (item_basket_description)", f"inline({_LINES})")
 
 
-def orders_with_baskets(orders: DataFrame, promoted: DataFrame) -> DataFrame:
-    """Each order with its basket totals and whether a line fell into one of the `promoted` periods."""
-    lines = orders.selectExpr(*_HEADER_COLUMNS, f"inline_outer({_LINES})")
-    return (
-        look_up(lines, promoted, ["item_key"], where=f"run_start <= {ORDER_TIME} AND {ORDER_TIME} < run_end")
-        .groupBy(*_HEADER)
-        .agg(
-            F.expr("sum(quantity) AS total_items_in_basket"),
-            F.expr("IF(count(item_key) = 0, NULL, array_join(sort_array(collect_set(item_key)), ','))").alias(
-                "items_in_basket"
-            ),
-            F.expr("count(run_start) > 0 AS is_promo_order"),
-        )
+def promo_orders(lines: DataFrame, promoted: DataFrame) -> DataFrame:
+    """The keys of the orders with a line in one of its item's `promoted` periods. Repeated lines do no harm."""
+    in_force = f"run_start <= {ORDER_TIME} AND {ORDER_TIME} < run_end"
+    return look_up(lines, promoted, ["item_key"], "left_semi", where=in_force).select("purchase_key").distinct()
+
+
+def orders_with_baskets(orders: DataFrame, promo_order_keys: DataFrame) -> DataFrame:
+    """Each order with its basket totals, which are null without lines, and its promotion flag."""
+    totals = orders.selectExpr(*_HEADER_COLUMNS, f"{_LINES} AS lines").selectExpr(
+        *_HEADER,
+        "IF(size(lines) > 0, aggregate(lines.quantity, 0L, (total, n) -> total + n), NULL) AS total_items_in_basket",
+        "IF(size(lines) > 0, array_join(sort_array(array_distinct(lines.item_key)), ','), NULL) AS items_in_basket",
     )
+    flags = promo_order_keys.selectExpr("*", "true AS is_promo_order")
+    return totals.join(flags, "purchase_key", "left").fillna(False, "is_promo_order")
 
 
 def purchases(with_baskets: DataFrame, customers: DataFrame) -> DataFrame:

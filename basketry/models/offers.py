@@ -25,7 +25,7 @@ def offer_timeline(versions: DataFrame, promos: DataFrame | None = None) -> Time
     listing         category and item_name_en of the version then valid
     latest_listing  the same of the item's latest version
     discounts       one (discount_in_percentage, windows) element per distinct discount in force,
-                    with the number of promotions that offer it; only if `promos` is given
+                    with the number of rows of `promos` that offer it; only if those are given
     """
     events = versions.selectExpr(
         "item_key",

@@ -68,7 +68,8 @@ class Shop:
         """Order headers with their basket totals and promotion flag."""
         if "fct_purchases" in self.stored:
             return self.fct_purchases
-        return facts.orders_with_baskets(self.orders, promoted_periods(self.dim_promo))
+        lines = facts.order_lines(staging.usable_orders(self._recent("purchase_logs_raw", ORDER_TIME)))
+        return facts.orders_with_baskets(self.orders, facts.promo_orders(lines, promoted_periods(self.promo_events)))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -82,11 +83,18 @@ class Shop:
         """All item versions, possibly repeated, which spares a shuffle of the payloads."""
         if "dim_item_history" in self.stored:
             return self.stored["dim_item_history"].read()
-        return dimensions.item_versions(staging.usable_item_logs(self.landing.read("item_logs_raw")))
+        return dimensions.item_versions(staging.usable_item_logs(self.landing.read_spread("item_logs_raw")))
+
+    @cached_property
+    def promo_events(self) -> DataFrame:
+        """All promotions, possibly repeated."""
+        if "dim_promo" in self.stored:
+            return self.dim_promo
+        return dimensions.promotions(staging.usable_promos(self.landing.read("promos_raw")), self.clock)
 
     @cached_property
     def offers(self) -> Timeline:
-        return offer_timeline(self.item_events, self.dim_promo)
+        return offer_timeline(self.item_events, self.promo_events)
 
     @cached_property
     def lines(self) -> DataFrame:

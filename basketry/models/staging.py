@@ -33,13 +33,18 @@ def with_log_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("time_log_created_utc", F.expr(_LOG_TIME))
 
 
+def usable_orders(raw: DataFrame) -> DataFrame:
+    """The order rows with a time, repeats included, for jobs that repeats cannot affect."""
+    return with_order_time(raw).where("time_order_received_utc IS NOT NULL")
+
+
 def stage_orders(raw: DataFrame) -> DataFrame:
     """One row per order. Rows that share a purchase_key are copies, so any of them will do."""
     return with_order_time(raw).dropDuplicates(["purchase_key"]).where("time_order_received_utc IS NOT NULL")
 
 
 def usable_item_logs(raw: DataFrame) -> DataFrame:
-    """The log rows with an item and a time, repeats included, for jobs that repeats cannot affect."""
+    """The log rows with an item and a time, repeats included."""
     return with_log_time(raw).where("item_key IS NOT NULL AND time_log_created_utc IS NOT NULL")
 
 
@@ -48,9 +53,14 @@ def stage_item_logs(raw: DataFrame) -> DataFrame:
     return _first_landings(usable_item_logs(raw))
 
 
+def usable_promos(raw: DataFrame) -> DataFrame:
+    """The promotion rows with an item and both dates, repeats included."""
+    return raw.where("item_key IS NOT NULL AND promo_start_date IS NOT NULL AND promo_end_date IS NOT NULL")
+
+
 def stage_promos(raw: DataFrame) -> DataFrame:
     """One row per promotion: a distinct combination of item, dates, label and discount text."""
-    return _first_landings(raw.dropna(subset=["item_key", "promo_start_date", "promo_end_date"]))
+    return _first_landings(usable_promos(raw))
 
 
 def _first_landings(rows: DataFrame) -> DataFrame:

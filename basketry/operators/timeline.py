@@ -7,7 +7,7 @@ time. Such keys get their intervals built hour by hour, and their crowded months
 that become part of the join key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import epoch_micros, hour_of, month_of
 from basketry.operators.joins import look_up, sized
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, materialize_all
 
 LONG_HISTORY = 256
 CROWDED_MONTH = 16
@@ -73,12 +73,14 @@ def build_timeline(
     event_count, long_count = lengths.selectExpr("sum(events)", f"count_if(events > {LONG_HISTORY})").first()
     size = (event_count or 0) * _INTERVAL_BYTES
     if not long_count:
-        return Timeline(key, _short_histories(events, key, values, latest), size)
+        return Timeline(key, _short_histories(_instants(events.repartition(key), key, values), key, values, latest), size)
 
-    long_keys = materialize(lengths.where(f"events > {LONG_HISTORY}").select(key), "long-histories")
+    instants, long_keys = materialize_all(
+        instants=_instants(events, key, values), long_keys=lengths.where(f"events > {LONG_HISTORY}").select(key)
+    )
     long_keys = sized(long_keys, long_count * _KEY_ROW_BYTES)
-    short = _short_histories(events.join(long_keys, key, "left_anti"), key, values, latest)
-    long = materialize(_long_histories(events.join(long_keys, key, "left_semi"), key, values, latest), "intervals")
+    short = _short_histories(instants.join(long_keys, key, "left_anti"), key, values, latest)
+    long = materialize(_long_histories(instants.join(long_keys, key, "left_semi"), key, values, latest), "intervals")
     crowded = materialize(_crowded_months(long, key), "crowded-months")
     crowded = sized(crowded, crowded.count() * _KEY_ROW_BYTES)
     sliced = short.selectExpr("*", f"{_UNSLICED} AS slice").unionByName(_per_slice(long, crowded, key))
@@ -89,9 +91,9 @@ def _instants(events: DataFrame, key: str, values: Mapping[str, str]) -> DataFra
     return events.groupBy(key, "valid_from").agg(*(F.expr(f"{value} AS {name}") for name, value in values.items()))
 
 
-def _short_histories(events: DataFrame, key: str, values: Mapping[str, str], latest: Sequence[str]) -> DataFrame:
+def _short_histories(instants: DataFrame, key: str, values: Collection[str], latest: Sequence[str]) -> DataFrame:
     in_order = f"PARTITION BY {key} ORDER BY valid_from"
-    return _instants(events.repartition(key), key, values).selectExpr(
+    return instants.selectExpr(
         key,
         "valid_from",
         f"lead(valid_from) OVER ({in_order}) AS valid_to",
@@ -100,8 +102,8 @@ def _short_histories(events: DataFrame, key: str, values: Mapping[str, str], lat
     )
 
 
-def _long_histories(events: DataFrame, key: str, values: Mapping[str, str], latest: Sequence[str]) -> DataFrame:
-    instants = _instants(events, key, values).selectExpr("*", f"{hour_of('valid_from')} AS hour")
+def _long_histories(instants: DataFrame, key: str, values: Collection[str], latest: Sequence[str]) -> DataFrame:
+    instants = instants.selectExpr("*", f"{hour_of('valid_from')} AS hour")
     closing_values = (F.expr(f"max_by({name}, IF({name} IS NULL, NULL, valid_from)) AS {name}") for name in values)
     by_hour = f"PARTITION BY {key} ORDER BY hour"
     carried = (

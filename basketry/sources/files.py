@@ -68,6 +68,12 @@ def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _path(spark: SparkSession, location: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.text import MONEY
 from basketry.functions.times import literal
+from basketry.sources.files import size_of
 
 SCHEMAS = {
     "purchase_logs_raw": f"""
@@ -26,6 +27,9 @@ SCHEMAS = {
     "order_file_lines": "file_name STRING, line_no BIGINT, line_text STRING",
 }
 
+# Parquet cannot be split below a row group, which is rarely smaller than this.
+_ROW_GROUP_BYTES = 8 * 1024**2
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -37,13 +41,23 @@ class Landing:
     landed_before: datetime | None = None
 
     def read(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._location(table))
         if self.landed_from:
             rows = rows.where(f"landed_at >= {literal(self.landed_from)}")
         if self.landed_before:
             rows = rows.where(f"landed_at < {literal(self.landed_before)}")
         return rows
 
+    def read_spread(self, table: str) -> DataFrame:
+        """Like `read`, for heavy work per row: a table too small to keep all cores busy is dealt out to them."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        if size_of(self.spark, self._location(table)) >= cores * _ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(cores)
+
+    def _location(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of a landing table as its Parquet files appear in `folder`."""

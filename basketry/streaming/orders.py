@@ -37,8 +37,10 @@ def follow_order_fact(orders: DataFrame, follower: Follower, promoted: DataFrame
     quarantine = follower.warehouse.quarantine("streamed_orders")
 
     def merge(batch: Batch) -> None:
-        oldest = staging.with_order_time(batch.rows).selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
-        fact.merge(facts.orders_with_baskets(staging.stage_orders(batch.rows), promoted), ["purchase_key"], since=oldest)
+        usable = staging.usable_orders(batch.rows)
+        flagged = facts.promo_orders(facts.order_lines(usable), promoted)
+        oldest = usable.selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
+        fact.merge(facts.orders_with_baskets(staging.stage_orders(batch.rows), flagged), ["purchase_key"], since=oldest)
 
     def handle(batch: Batch) -> None:
         rejected = staging.rejected_rows(batch.rows, "purchase_logs_raw")
