@@ -10,7 +10,7 @@ from basketry.operators.pairs import Baskets, partner_counts
 from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 2
 _SCORE_ROW_BYTES = 32
 
 

@@ -1,6 +1,6 @@
-"""Default dates of the 2023 trading year. Every job that uses one takes it as a parameter."""
+"""Defaults for the 2023 trading year. Every job that uses one takes it as a parameter."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 # The instant at which a build decides whether a promotion is current.
 CLOCK = datetime(2023, 12, 15)
@@ -8,6 +8,9 @@ CLOCK = datetime(2023, 12, 15)
 # The instant of the earlier of the two loads that a replay runs.
 FIRST_LOAD = datetime(2023, 10, 1, 12)
 
+# A row is late if it lands more than this long after its event.
+LATE_AFTER = timedelta(hours=48)
+
 YEAR_START = date(2023, 1, 1)
 MID_YEAR = date(2023, 7, 1)
 LAST_QUARTER = date(2023, 10, 1)

@@ -22,6 +22,11 @@ def read_amount(text: str) -> str:
     return f"IF({text} RLIKE r'{_AMOUNT}', try_cast({text} AS {MONEY}), NULL)"
 
 
+def quoted(value: str) -> str:
+    """A Python string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip(text: str) -> str:
     """The text without leading and trailing Unicode white space; `trim` only removes blanks."""
     return rf"regexp_replace({text}, r'(?U)\A\s+|(?<!\s)\s++\z', '')"

@@ -4,7 +4,7 @@
 times that fall into a daylight-saving gap. The forms here do not.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 
 def literal(moment: date | datetime) -> str:
@@ -12,6 +12,10 @@ def literal(moment: date | datetime) -> str:
     return f"TIMESTAMP_NTZ'{moment}'" if isinstance(moment, datetime) else f"DATE'{moment}'"
 
 
+def interval(length: timedelta) -> str:
+    return f"INTERVAL '{length.total_seconds():f}' SECOND"
+
+
 def day_of(time: str) -> str:
     return f"CAST({time} AS DATE)"
 

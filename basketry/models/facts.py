@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.documents import basket_lines
 from basketry.functions.times import day_of
+from basketry.models.offers import ON_PROMO
 from basketry.operators.joins import look_up
 
 ORDER_TIME = "time_order_received_utc"
@@ -24,6 +25,7 @@ _HEADER_COLUMNS = [f"{source} AS {name}" for name, source in _HEADER.items()]
 _SALE_COLUMNS = (
     "purchase_key",
     "customer_key",
+    ORDER_TIME,
     f"{day_of(ORDER_TIME)} AS order_date",
     "is_promo_order",
     "item_key",
@@ -33,6 +35,7 @@ _SALE_COLUMNS = (
     "item_price_at_purchase",
     "quantity * item_price_at_purchase AS revenue",
     "was_on_promo",
+    "discount_in_percentage",
 )
 
 
@@ -80,9 +83,19 @@ def purchases(with_baskets: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def purchase_items(offered_lines: DataFrame) -> DataFrame:
-    """The order-item fact, from order lines that carry their offer."""
-    return _per_discount(offered_lines).selectExpr(
+def per_discount(offered_lines: DataFrame) -> DataFrame:
+    """The priced lines, each once per distinct discount in force, or once if there is none."""
+    return offered_lines.where("price IS NOT NULL").selectExpr(
+        "*",
+        "price AS item_price_at_purchase",
+        f"{ON_PROMO} AS was_on_promo",
+        "explode_outer(discounts.discount_in_percentage) AS discount_in_percentage",
+    )
+
+
+def purchase_items(sold_lines: DataFrame) -> DataFrame:
+    """The order-item fact, from sales rows or from lines `per_discount`."""
+    return sold_lines.selectExpr(
         "concat(purchase_key, '_', item_key) AS purchase_item_key",
         "purchase_key",
         ORDER_TIME,
@@ -90,7 +103,7 @@ def purchase_items(offered_lines: DataFrame) -> DataFrame:
         "quantity",
         "item_price_at_purchase",
         "was_on_promo",
-        "discount.discount_in_percentage",
+        "discount_in_percentage",
     )
 
 
@@ -102,9 +115,9 @@ def sales_from_lines(offered_lines: DataFrame, *further_columns: str) -> DataFra
     flagged = offered_lines.selectExpr(
         "*",
         "latest_listing.*",
-        "bool_or(coalesce(size(discounts), 0) > 0) OVER (PARTITION BY purchase_key) AS is_promo_order",
+        f"bool_or({ON_PROMO}) OVER (PARTITION BY purchase_key) AS is_promo_order",
     )
-    return _per_discount(flagged).selectExpr(*_SALE_COLUMNS, *further_columns)
+    return per_discount(flagged).selectExpr(*_SALE_COLUMNS, *further_columns)
 
 
 def sales_from_facts(item_fact: DataFrame, order_fact: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -112,13 +125,3 @@ def sales_from_facts(item_fact: DataFrame, order_fact: DataFrame, catalog: DataF
     listed = look_up(item_fact, catalog.select("item_key", "item_name_en", "category"), ["item_key"], "inner")
     orders = order_fact.select("purchase_key", "customer_key", "is_promo_order")
     return listed.join(orders.hint("merge"), "purchase_key").selectExpr(*_SALE_COLUMNS)
-
-
-def _per_discount(offered_lines: DataFrame) -> DataFrame:
-    """The priced lines, each once per distinct discount in force, or once if there is none."""
-    return offered_lines.where("price IS NOT NULL").selectExpr(
-        "*",
-        "price AS item_price_at_purchase",
-        "coalesce(size(discounts), 0) > 0 AS was_on_promo",
-        "explode_outer(discounts) AS discount",
-    )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from basketry.operators.coverage import covered_runs, labels_in_force
 from basketry.operators.timeline import Timeline, build_timeline
 
-# The highest readable discount among an offer's `discounts`, or null.
+# Whether an offer has any of its `discounts` in force, and the highest readable one, or null.
+ON_PROMO = "coalesce(size(discounts), 0) > 0"
 BEST_DISCOUNT = "array_max(discounts.discount_in_percentage)"
 
 _CATALOG_VALUES = {
@@ -18,7 +19,9 @@ _CATALOG_VALUES = {
 }
 
 
-def offer_timeline(versions: DataFrame, promos: DataFrame | None = None) -> Timeline:
+def offer_timeline(
+    versions: DataFrame, promos: DataFrame | None = None, logged_items: DataFrame | None = None
+) -> Timeline:
     """A timeline by item_key with these values:
 
     price           the newest positive price; missing, zero and negative prices do not end it
@@ -26,6 +29,8 @@ def offer_timeline(versions: DataFrame, promos: DataFrame | None = None) -> Time
     latest_listing  the same of the item's latest version
     discounts       one (discount_in_percentage, windows) element per distinct discount in force,
                     with the number of rows of `promos` that offer it; only if those are given
+
+    `logged_items` may list the versions' item keys from a cheaper source than `versions` itself.
     """
     events = versions.selectExpr(
         "item_key",
@@ -33,7 +38,7 @@ def offer_timeline(versions: DataFrame, promos: DataFrame | None = None) -> Time
         "price_including_vat",
         "struct(log_item_id, price_including_vat, payload_json, struct(category, item_name_en) AS listing) AS version",
     )
-    event_keys = versions.select("item_key")
+    event_keys = (versions if logged_items is None else logged_items).select("item_key")
     values = dict(_CATALOG_VALUES)
     if promos is not None:
         edges = labels_in_force(promos, "item_key", "promo_start_utc", "promo_end_utc", "discount_in_percentage")

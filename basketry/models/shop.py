@@ -12,18 +12,20 @@ from basketry.models import dimensions, facts, marts, staging
 from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import offer_timeline, promoted_periods
 from basketry.operators.timeline import Timeline
-from basketry.session import run_together
 from basketry.sources.raw import Landing
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
 
 
 def _storable(derive: Callable[["Shop"], DataFrame]) -> cached_property:
-    """A dataset that is read from the stored table of its name if the shop has one."""
+    """A dataset that is derived only if the shop has neither computed nor stored it."""
+    name = derive.__name__
 
     @wraps(derive)
     def dataset(shop: "Shop") -> DataFrame:
-        table = shop.stored.get(derive.__name__)
+        if name in shop.computed:
+            return shop.computed[name]
+        table = shop.stored.get(name)
         return derive(shop) if table is None else table.read(shop.since if table.dated_by else None)
 
     return cached_property(dataset)
@@ -41,18 +43,24 @@ class Shop:
     clock: datetime = defaults.CLOCK
     since: date | None = None
     stored: Mapping[str, Table] = field(default_factory=dict)
+    computed: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def dataset(self, name: str) -> DataFrame:
         """A landing table or a warehouse table by its name."""
         return self.landing.read(name) if name.endswith("_raw") else getattr(self, name)
 
-    def computed_once(self, *names: str) -> "Shop":
-        """The same shop with the named datasets written to scratch space, for jobs that read them repeatedly."""
-        derived = [name for name in names if name not in self.stored]
-        jobs = [lambda name=name: materialize(self.dataset(name), name) for name in derived]
-        shop = replace(self)
-        vars(shop).update(zip(derived, run_together(self.landing.spark, jobs)))
-        return shop
+    def computed_once(self, name: str) -> "Shop":
+        """The same shop with a dataset written to scratch space, for a job that reads it repeatedly."""
+        return replace(self, computed={**self.computed, name: materialize(self.dataset(name), name)})
+
+    def with_shared_sales(self) -> "Shop":
+        """The same shop, for a job that reads both marts: unless they are stored, sales are derived once."""
+        return self if "rep_item_performance" in self.stored else self.computed_once("sales")
+
+    def offers_under(self, promos: DataFrame | None) -> Timeline:
+        """Every item's price and listing over time, with the discounts of the given promotions."""
+        logged = None if "dim_item_history" in self.stored else self.landing.read("item_logs_raw")
+        return offer_timeline(self.item_events, promos, logged)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -94,7 +102,7 @@ class Shop:
 
     @cached_property
     def offers(self) -> Timeline:
-        return offer_timeline(self.item_events, self.promo_events)
+        return self.offers_under(self.promo_events)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -103,7 +111,7 @@ class Shop:
     @cached_property
     def listed_lines(self) -> DataFrame:
         """All order lines with the price and listing at order time, null where there was none."""
-        return offer_timeline(self.item_events).at(self.lines, ORDER_TIME)
+        return self.offers_under(None).at(self.lines, ORDER_TIME)
 
     @cached_property
     def priced_lines(self) -> DataFrame:
@@ -115,7 +123,7 @@ class Shop:
         """Like `listed_lines`, with the discounts in force as well."""
         return self.offers.at(self.lines, ORDER_TIME)
 
-    @cached_property
+    @_storable
     def sales(self) -> DataFrame:
         """The rows of the item fact with their order's day, customer and flag and the item's latest listing."""
         if {"fct_purchases_items", "fct_purchases", "dim_item"} <= self.stored.keys():
@@ -144,7 +152,9 @@ class Shop:
 
     @_storable
     def fct_purchases_items(self) -> DataFrame:
-        return facts.purchase_items(self.offered_lines)
+        if "sales" in self.computed:
+            return facts.purchase_items(self.sales)
+        return facts.purchase_items(facts.per_discount(self.offered_lines))
 
     @_storable
     def rep_category_performance(self) -> DataFrame:

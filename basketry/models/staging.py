@@ -8,6 +8,13 @@ from basketry.functions.text import read_time
 _ORDER_TIME = read_time("time_order_received_utc")
 _LOG_TIME = read_time("time_log_created_utc")
 
+# When the event behind a landed row happened; for a promotion, when it starts.
+EVENT_TIMES = {
+    "purchase_logs_raw": _ORDER_TIME,
+    "item_logs_raw": _LOG_TIME,
+    "promos_raw": "CAST(promo_start_date AS TIMESTAMP_NTZ)",
+}
+
 # Why a landed row cannot be staged; null for a usable row.
 REJECTION_REASONS = {
     "purchase_logs_raw": f"CASE WHEN {_ORDER_TIME} IS NULL THEN 'unreadable_time' END",

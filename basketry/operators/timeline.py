@@ -1,10 +1,12 @@
 """The as-of join: what held for a key at an instant.
 
 Change events become disjoint validity intervals, so a fact matches at most one row and needs no
-ranking afterwards. The join is on the key, and a fact is tested against all intervals that share
-it. That is cheap for short histories but quadratic for a key that is both logged and sold all the
-time. Such keys get their intervals built hour by hour, and their crowded months cut into slices
-that become part of the join key.
+ranking afterwards. Facts meet intervals on the key and a slice of time, and are tested against all
+intervals of that slice.
+
+For most keys the slice is just the quarter of the year. That would be quadratic for a key that is
+both logged and sold all the time. Such keys get their intervals built hour by hour, and their
+crowded months cut into slices of a few intervals each, which also spreads their facts over all tasks.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -21,8 +23,10 @@ LONG_HISTORY = 256
 CROWDED_MONTH = 16
 INTERVALS_PER_SLICE = 4
 
-_UNSLICED = "-1L"
-_INTERVAL_BYTES = 256
+# Later than any readable time.
+_FOREVER = "TIMESTAMP_NTZ'+10000-01-01'"
+
+_EVENT_BYTES = 256
 _KEY_ROW_BYTES = 96
 
 
@@ -32,26 +36,26 @@ class Timeline:
 
     key: str
     intervals: DataFrame
+    sliced_intervals: DataFrame
     size_in_bytes: int
     crowded_months: DataFrame | None = None
-    sliced_intervals: DataFrame | None = None
 
     def at(self, facts: DataFrame, time: str) -> DataFrame:
         """Every fact with the values that held at its `time`; nulls before the key's first event."""
-        keys, intervals = [self.key], self.intervals
+        near, slice_key = facts, f"pmod({_quarter_number(time)}, 4)"
         if self.crowded_months is not None:
-            keys, intervals = [self.key, "slice"], self.sliced_intervals
-            facts = _near_slices(facts, self.crowded_months, self.key, time).selectExpr(
-                *facts.columns, f"coalesce({_slice_at(epoch_micros(time))}, {_UNSLICED}) AS slice"
-            )
-        valid = f"valid_from <= {time} AND (valid_to IS NULL OR {time} < valid_to)"
-        matched = look_up(facts, sized(intervals, self.size_in_bytes), keys, where=valid)
+            near = _near_slices(facts, self.crowded_months, self.key, time)
+            slice_key = f"coalesce({_slice_at(epoch_micros(time))}, {slice_key})"
+        matched = look_up(
+            near.selectExpr(*facts.columns, f"{slice_key} AS slice"),
+            sized(self.sliced_intervals, self.size_in_bytes),
+            [self.key, "slice"],
+            where=f"valid_from <= {time} AND {time} < valid_to",
+        )
         return matched.drop("slice", "valid_from", "valid_to")
 
     def materialized(self) -> "Timeline":
         """The same timeline, computed once for many searches."""
-        if self.sliced_intervals is None:
-            return replace(self, intervals=materialize(self.intervals, "timeline"))
         return replace(self, sliced_intervals=materialize(self.sliced_intervals, "timeline"))
 
 
@@ -69,11 +73,12 @@ def build_timeline(
     appear as `latest_<column>`, with the key's final value. `event_keys` holds each event's key at
     least once, for callers that can list them more cheaply than the events themselves.
     """
-    lengths = (events if event_keys is None else event_keys).groupBy(key).agg(F.expr("count(*) AS events"))
+    lengths = (events if event_keys is None else event_keys).groupBy(key).agg(F.expr(f"count({key}) AS events"))
     event_count, long_count = lengths.selectExpr("sum(events)", f"count_if(events > {LONG_HISTORY})").first()
-    size = (event_count or 0) * _INTERVAL_BYTES
+    size = (event_count or 0) * _EVENT_BYTES
     if not long_count:
-        return Timeline(key, _short_histories(_instants(events.repartition(key), key, values), key, values, latest), size)
+        intervals = _short_histories(_instants(events.repartition(key), key, values), key, values, latest)
+        return Timeline(key, intervals, _per_quarter(intervals), size)
 
     instants, long_keys = materialize_all(
         instants=_instants(events, key, values), long_keys=lengths.where(f"events > {LONG_HISTORY}").select(key)
@@ -83,8 +88,8 @@ def build_timeline(
     long = materialize(_long_histories(instants.join(long_keys, key, "left_semi"), key, values, latest), "intervals")
     crowded = materialize(_crowded_months(long, key), "crowded-months")
     crowded = sized(crowded, crowded.count() * _KEY_ROW_BYTES)
-    sliced = short.selectExpr("*", f"{_UNSLICED} AS slice").unionByName(_per_slice(long, crowded, key))
-    return Timeline(key, short.unionByName(long), size, crowded, sliced)
+    sliced = _per_quarter(short).unionByName(_per_slice(long, crowded, key))
+    return Timeline(key, short.unionByName(long), sliced, size, crowded)
 
 
 def _instants(events: DataFrame, key: str, values: Mapping[str, str]) -> DataFrame:
@@ -96,7 +101,7 @@ def _short_histories(instants: DataFrame, key: str, values: Collection[str], lat
     return instants.selectExpr(
         key,
         "valid_from",
-        f"lead(valid_from) OVER ({in_order}) AS valid_to",
+        f"coalesce(lead(valid_from) OVER ({in_order}), {_FOREVER}) AS valid_to",
         *(f"{_last_known(name, in_order, 'CURRENT ROW')} AS {name}" for name in values),
         *(f"{_last_known(name, in_order, 'UNBOUNDED FOLLOWING')} AS latest_{name}" for name in latest),
     )
@@ -121,7 +126,7 @@ def _long_histories(instants: DataFrame, key: str, values: Collection[str], late
     return instants.join(carried.hint("merge"), [key, "hour"]).selectExpr(
         key,
         "valid_from",
-        f"coalesce(lead(valid_from) OVER ({in_hour}), next_opening) AS valid_to",
+        f"coalesce(lead(valid_from) OVER ({in_hour}), next_opening, {_FOREVER}) AS valid_to",
         *(f"coalesce({_last_known(name, in_hour, 'CURRENT ROW')}, carried_{name}) AS {name}" for name in values),
         *(f"latest_{name}" for name in latest),
     )
@@ -140,7 +145,7 @@ def _crowded_months(intervals: DataFrame, key: str) -> DataFrame:
     return (
         intervals.where(f"{month_of('valid_from')} = {month_of('valid_to')}")
         .groupBy(key, F.expr(f"{month_of('valid_from')} AS stretch_month"))
-        .agg(F.expr("min(valid_from) AS stretch_start"), F.expr("max(valid_to) AS stretch_end"), F.expr("count(*) AS n"))
+        .agg(*map(F.expr, ["min(valid_from) AS stretch_start", "max(valid_to) AS stretch_end", "count(*) AS n"]))
         .where(f"n > {CROWDED_MONTH}")
         .selectExpr(
             "* EXCEPT (n)",
@@ -157,13 +162,26 @@ def _near_slices(rows: DataFrame, crowded_months: DataFrame, key: str, time: str
     return look_up(dated, crowded_months, [key, "stretch_month"], where=inside)
 
 
+def _per_quarter(intervals: DataFrame) -> DataFrame:
+    return intervals.selectExpr("*", f"explode({_quarters_reached()}) AS slice")
+
+
 def _per_slice(intervals: DataFrame, crowded_months: DataFrame, key: str) -> DataFrame:
-    """Each interval once for every slice that it reaches into."""
+    """Each interval once for every slice of its stretch, or else every quarter, that it reaches into."""
     first, last = _slice_at(epoch_micros("valid_from")), _slice_at(f"{epoch_micros('valid_to')} - 1")
     return _near_slices(intervals, crowded_months, key, "valid_from").selectExpr(
-        *intervals.columns, f"explode(coalesce(sequence({first}, {last}, slice_width), array({_UNSLICED}))) AS slice"
+        *intervals.columns, f"explode(coalesce(sequence({first}, {last}, slice_width), {_quarters_reached()})) AS slice"
     )
 
 
 def _slice_at(micros: str) -> str:
     return f"slice_origin + ({micros} - slice_origin) DIV slice_width * slice_width"
+
+
+def _quarters_reached() -> str:
+    first, last = _quarter_number("valid_from"), _quarter_number("valid_to")
+    return f"slice(array(0, 1, 2, 3, 0, 1, 2), pmod({first}, 4) + 1, least(abs({last} - {first}) + 1, 4))"
+
+
+def _quarter_number(time: str) -> str:
+    return f"(4 * year({time}) + quarter({time}))"

@@ -11,7 +11,6 @@ what had landed before `first_load`, and one that sees everything.
 import logging
 from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +18,8 @@ from basketry import defaults
 from basketry.functions.exact import with_doubles
 from basketry.functions.times import literal
 from basketry.models.shop import Shop
-from basketry.plans.staging import VIEWS, stage
-from basketry.plans.warehouse import TABLES, WAVES, Warehouse, describe_inputs
-from basketry.session import run_together
+from basketry.plans.warehouse import TABLES, Warehouse
+from basketry.plans.waves import TableLoad, load_in_waves
 from basketry.sources.raw import Landing
 from basketry.sources.table import Table
 
@@ -52,15 +50,7 @@ def load_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
 
 def load_warehouse(landing: Landing, warehouse: Warehouse, clock: datetime) -> None:
     """The scheduled run: load every table from the tables it depends on as they are now stored."""
-    inputs = describe_inputs(landing, clock)
-    warehouse.record_run({"inputs": inputs, "finished": False})
-    jobs = [partial(stage, landing, warehouse, view, incremental=True) for view in VIEWS]
-    loaded: list[str] = []
-    for wave in WAVES:
-        shop = Shop(landing, clock, stored=warehouse.tables(loaded))
-        run_together(warehouse.spark, [*(partial(load_table, shop, warehouse, name) for name in wave), *jobs])
-        jobs, loaded = [], [*loaded, *wave]
-    warehouse.record_run({"inputs": inputs, "finished": True})
+    load_in_waves(landing, warehouse, clock, load_table)
 
 
 def replayed_loads(spark: SparkSession, source: str, first_load: datetime) -> tuple[Shop, Shop]:
@@ -68,6 +58,16 @@ def replayed_loads(spark: SparkSession, source: str, first_load: datetime) -> tu
     return Shop(Landing(spark, source, landed_before=first_load), first_load), Shop(Landing(spark, source))
 
 
+def replay(
+    spark: SparkSession, source: str, target: str | None, first_load: datetime, name: str, load: TableLoad = load_table
+) -> DataFrame:
+    """One table as it is stored after both replayed loads, each derived straight from the landing tables."""
+    warehouse = Warehouse(spark, target)
+    for shop in replayed_loads(spark, source, first_load):
+        load(shop, warehouse, name)
+    return with_doubles(warehouse.table(name).read())
+
+
 def warehouse_incremental_run(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
@@ -82,53 +82,46 @@ def dim_item_history_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The item history extended by versions after its watermark; earlier open versions stay open."""
-    return _replay(spark, source, target, first_load, "dim_item_history").drop("payload_json")
+    return replay(spark, source, target, first_load, "dim_item_history").drop("payload_json")
 
 
 def dim_item_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The catalog extended by new items; known items stay as first loaded."""
-    return _replay(spark, source, target, first_load, "dim_item")
+    return replay(spark, source, target, first_load, "dim_item")
 
 
 def dim_promo_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The promotions extended by new windows; known windows keep their discounts and current flag."""
-    return _replay(spark, source, target, first_load, "dim_promo")
+    return replay(spark, source, target, first_load, "dim_promo")
 
 
 def fct_purchases_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The order fact extended by orders after its watermark."""
-    return _replay(spark, source, target, first_load, "fct_purchases")
+    return replay(spark, source, target, first_load, "fct_purchases")
 
 
 def fct_purchases_items_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The order-item fact extended by the lines of orders after its watermark."""
-    return _replay(spark, source, target, first_load, "fct_purchases_items")
+    return replay(spark, source, target, first_load, "fct_purchases_items")
 
 
 def rep_category_performance_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The category mart extended by the days after its last stored one."""
-    return _replay(spark, source, target, first_load, "rep_category_performance")
+    return replay(spark, source, target, first_load, "rep_category_performance")
 
 
 def rep_item_performance_incremental(
     spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
 ) -> DataFrame:
     """The item mart extended by the days after its last stored one."""
-    return _replay(spark, source, target, first_load, "rep_item_performance")
-
-
-def _replay(spark: SparkSession, source: str, target: str | None, first_load: datetime, name: str) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    for shop in replayed_loads(spark, source, first_load):
-        load_table(shop, warehouse, name)
-    return with_doubles(warehouse.table(name).read())
+    return replay(spark, source, target, first_load, "rep_item_performance")

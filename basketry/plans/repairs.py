@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, time, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry import defaults
 from basketry.functions.exact import with_doubles
 from basketry.models.dimensions import item_history
 from basketry.models.shop import Shop
-from basketry.operators.joins import with_keys_in, without_keys_in
-from basketry.plans.incremental import replayed_loads, watermark
-from basketry.plans.warehouse import Warehouse
+from basketry.operators.joins import look_up, with_keys_in, without_keys_in
+from basketry.plans.incremental import replay, watermark
+from basketry.plans.warehouse import TABLES, Warehouse
+from basketry.plans.waves import load_in_waves
 from basketry.sources.raw import Landing
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
@@ -27,19 +30,31 @@ _VERSION_KEY = ("item_key", "valid_from_utc", "log_item_id", "payload_json")
 def merge_versions(history: Table, versions: DataFrame) -> None:
     """Put each unseen version in its place, however old, and end its predecessor there.
 
-    Only the new versions and those whose interval changes are merged into the table.
+    Of the stored versions, only those that were still valid when their item's first new one began
+    are looked at. Only the new versions and those whose interval changes are merged into the table.
     """
     if not history.exists():
         history.overwrite(item_history(versions))
         return
     versions = materialize(versions, "versions")
-    touched = with_keys_in(history.read(), versions, ["item_key"])
+    earliest = versions.groupBy("item_key").agg(F.expr("min(valid_from_utc) AS earliest"))
+    touched = look_up(history.read(), earliest, ["item_key"], "left_semi", "(valid_to_utc >= earliest) IS NOT FALSE")
     unseen = without_keys_in(versions, touched, _VERSION_KEY)
     known = touched.selectExpr("* EXCEPT (valid_to_utc)", "struct(valid_to_utc) AS as_stored")
     relinked = item_history(known.unionByName(unseen, allowMissingColumns=True))
     history.merge(relinked.where("NOT as_stored <=> struct(valid_to_utc)").drop("as_stored"), _VERSION_KEY)
 
 
+def merge_changed_keys(shop: Shop, warehouse: Warehouse, name: str) -> None:
+    """Replace the keys of a dimension that have a new or changed row; all other stored rows stay."""
+    table, key = warehouse.table(name), TABLES[name].key
+    if not table.exists():
+        table.overwrite(shop.dataset(name))
+        return
+    fresh = materialize(shop.dataset(name), name)
+    table.merge(with_keys_in(fresh, fresh.exceptAll(table.read()), key), key)
+
+
 def refresh_trailing_days(shop: Shop, warehouse: Warehouse, name: str, lookback_days: int) -> None:
     """Derive a fact or mart again from `lookback_days` before its last stored day on; earlier days stay."""
     table = warehouse.table(name)
@@ -51,6 +66,36 @@ def refresh_trailing_days(shop: Shop, warehouse: Warehouse, name: str, lookback_
     table.replace_since(since, replace(shop, since=since).dataset(name))
 
 
+def repair_warehouse(
+    landing: Landing, warehouse: Warehouse, clock: datetime, lookback_days: int = LOOKBACK_DAYS
+) -> None:
+    """A scheduled run after which the dimensions, and the last days of facts and marts, equal a rebuild."""
+
+    def repair_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
+        if name == "dim_item_history":
+            merge_versions(warehouse.table(name), shop.versions)
+        elif TABLES[name].dated_by:
+            refresh_trailing_days(shop, warehouse, name, lookback_days)
+        else:
+            merge_changed_keys(shop, warehouse, name)
+
+    load_in_waves(landing, warehouse, clock, repair_table)
+
+
+def dim_item_upsert(
+    spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
+) -> DataFrame:
+    """The catalog after a load at `first_load` and one that merges the changed items. It equals a rebuild."""
+    return replay(spark, source, target, first_load, "dim_item", merge_changed_keys)
+
+
+def dim_promo_upsert(
+    spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
+) -> DataFrame:
+    """The promotions after a load at `first_load` and one that also updates discounts and current flags."""
+    return replay(spark, source, target, first_load, "dim_promo", merge_changed_keys)
+
+
 def item_history_late_merge(
     spark: SparkSession, source: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
@@ -69,7 +114,5 @@ def category_mart_lookback_refresh(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """The category mart after a load at `first_load` and a refresh that repairs its trailing days."""
-    warehouse = Warehouse(spark, target)
-    for shop in replayed_loads(spark, source, first_load):
-        refresh_trailing_days(shop, warehouse, "rep_category_performance", lookback_days)
-    return with_doubles(warehouse.table("rep_category_performance").read())
+    refresh = partial(refresh_trailing_days, lookback_days=lookback_days)
+    return replay(spark, source, target, first_load, "rep_category_performance", refresh)

@@ -41,13 +41,6 @@ TABLES = {
     "rep_item_performance": TableSpec("reporting", ("item_date_key",), "revenue", "order_date"),
 }
 
-# A table depends only on tables of earlier waves, so those of one wave are loaded side by side.
-WAVES = (
-    ("dim_customer", "dim_item_history", "dim_promo"),
-    ("dim_item", "fct_purchases", "fct_purchases_items"),
-    ("rep_category_performance", "rep_item_performance"),
-)
-
 
 class Warehouse:
     """A folder of tables, grouped into areas, with a journal of the runs that loaded them."""
@@ -89,10 +82,9 @@ class Warehouse:
         return with_doubles(reduce(DataFrame.union, map(totals, TABLES)))
 
 
-def describe_inputs(landing: Landing, clock: datetime) -> dict:
+def describe_inputs(landing: Landing) -> dict:
     """What a run reads, in the form that the journal of runs keeps."""
-    landed_before = landing.landed_before and landing.landed_before.isoformat()
-    return {"source": landing.folder, "landed_before": landed_before, "clock": clock.isoformat()}
+    return {"source": landing.folder, "landed_before": landing.landed_before and landing.landed_before.isoformat()}
 
 
 def open_shop(spark: SparkSession, source: str) -> Shop:
@@ -110,6 +102,6 @@ def open_shop(spark: SparkSession, source: str) -> Shop:
     landed_before = inputs["landed_before"] and datetime.fromisoformat(inputs["landed_before"])
     return Shop(
         Landing(spark, inputs["source"], landed_before=landed_before),
-        datetime.fromisoformat(inputs["clock"]),
+        datetime.fromisoformat(run["clock"]),
         stored={name: table for name, table in warehouse.tables(TABLES).items() if table.exists()},
     )

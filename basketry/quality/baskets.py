@@ -9,7 +9,6 @@ from basketry.functions.documents import basket_lines
 from basketry.functions.exact import with_doubles
 from basketry.functions.text import strip
 from basketry.models.facts import ORDER_TIME
-from basketry.models.offers import offer_timeline
 from basketry.plans.warehouse import open_shop
 
 # The largest difference, in euros, that still counts as a match.
@@ -41,7 +40,7 @@ def basket_reconcile_promo(spark: SparkSession, source: str, tolerance: Decimal
     percent_off = "aggregate(discounts, 0L, (total, d) -> total + d.windows * coalesce(d.discount_in_percentage, 0))"
     shop = open_shop(spark, source)
     return with_doubles(
-        offer_timeline(shop.item_events, shop.dim_promo)
+        shop.offers_under(shop.dim_promo)
         .at(shop.lines, ORDER_TIME)
         .where("price IS NOT NULL")
         .groupBy("purchase_key", F.col("total_basket_value").alias("recorded"))

@@ -1,15 +1,18 @@
 """Sizes, keys and load losses across the layers of the warehouse."""
 
+from datetime import timedelta
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry import defaults
 from basketry.functions.exact import with_doubles
-from basketry.functions.times import day_of
+from basketry.functions.times import day_of, interval
+from basketry.models import staging
 from basketry.models.facts import ORDER_TIME
 from basketry.plans.warehouse import open_shop
-from basketry.quality.rules import repeated_values
 
 PROFILED_KEYS = {
     "purchase_logs_raw": "purchase_key",
@@ -37,29 +40,56 @@ REPEATABLE_KEYS = {
 
 def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
     """Row count, distinct keys and distinct items of every landing table, dimension, fact and mart."""
-    shop = open_shop(spark, source).computed_once("offered_lines")
-
-    def profile(name: str, key: str) -> DataFrame:
-        rows = shop.dataset(name)
-        items = "count(DISTINCT item_key)" if "item_key" in rows.columns else "CAST(NULL AS BIGINT)"
-        return rows.selectExpr(
-            f"'{name}' AS dataset",
-            "count(*) AS row_count",
-            f"count(DISTINCT {key}) AS distinct_keys",
-            f"{items} AS distinct_items",
-        )
+    shop = open_shop(spark, source).with_shared_sales()
+    with_items = [name for name in PROFILED_KEYS if "item_key" in shop.dataset(name).columns]
 
-    return reduce(DataFrame.union, (profile(name, key) for name, key in PROFILED_KEYS.items()))
+    def values(name: str, key: str) -> DataFrame:
+        entries = f"2, true, {key}, false, item_key" if name in with_items else f"1, true, {key}"
+        rows = shop.dataset(name).selectExpr(f"'{name}' AS dataset", f"stack({entries}) AS (is_key, value)")
+        return rows.groupBy(*rows.columns).agg(F.expr("count_if(is_key) AS copies"))
+
+    every_dataset = spark.sql(f"SELECT explode(array{tuple(PROFILED_KEYS)}), NULL, NULL, 0L")
+    items = f"IF(dataset IN {tuple(with_items)}, count(value) FILTER (WHERE NOT is_key), NULL)"
+    return (
+        reduce(DataFrame.union, [*starmap(values, PROFILED_KEYS.items()), every_dataset])
+        .groupBy("dataset")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("count(value) FILTER (WHERE is_key) AS distinct_keys"),
+            F.expr(f"{items} AS distinct_items"),
+        )
+    )
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """The key values that occur more than once, with their number of copies."""
     shop = open_shop(spark, source)
-    repeats = (
-        repeated_values(shop.dataset(name), key).selectExpr(f"'{name}' AS dataset", "*")
-        for name, key in REPEATABLE_KEYS.items()
+
+    def repeats(name: str, key: str) -> DataFrame:
+        keys = shop.dataset(name).selectExpr(f"'{name}' AS dataset", f"{key} AS key_value")
+        return keys.groupBy(*keys.columns).agg(F.expr("count(key_value) AS copies")).where("copies > 1")
+
+    return reduce(DataFrame.union, starmap(repeats, REPEATABLE_KEYS.items()))
+
+
+def landing_health_daily(spark: SparkSession, source: str, late_after: timedelta = defaults.LATE_AFTER) -> DataFrame:
+    """Per landing table and day: the rows that landed, were rejected or came late, and the newest event."""
+    landing = open_shop(spark, source).landing
+
+    def arrivals(table: str, event_time: str) -> DataFrame:
+        usable_time = f"IF({staging.REJECTION_REASONS[table]} IS NULL, {event_time}, NULL) AS event_time"
+        return landing.read(table).selectExpr(f"'{table}' AS dataset", "landed_at", usable_time)
+
+    return (
+        reduce(DataFrame.union, starmap(arrivals, staging.EVENT_TIMES.items()))
+        .groupBy("dataset", F.expr(f"{day_of('landed_at')} AS landing_date"))
+        .agg(
+            F.expr("count(*) AS rows_landed"),
+            F.expr("count_if(event_time IS NULL) AS rows_rejected"),
+            F.expr(f"count_if(landed_at - event_time > {interval(late_after)}) AS rows_late"),
+            F.expr("max(event_time) AS newest_event_utc"),
+        )
     )
-    return reduce(DataFrame.union, repeats)
 
 
 def watermark_loss_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Declared column tests and their evaluation."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.text import quoted
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -26,50 +28,72 @@ class Rules:
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
 
-def evaluate(suite: Mapping[str, Rules], dataset: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per test, passing or not: (dataset, column_name, test_name, failures, passed)."""
-    outcomes = []
-    for name, rules in suite.items():
-        rows = dataset(name)
-        failures = [_column_failures(rows, rules)]
-        if rules.unique:
-            failures.append(_repeats(rows, rules.unique))
-        failures += [_orphans(rows, column, dataset(parent)) for column, parent in rules.relationships.items()]
-        outcomes.append(reduce(DataFrame.union, failures).selectExpr(f"'{name}' AS dataset", "*"))
-    return reduce(DataFrame.union, outcomes).selectExpr("*", "failures = 0 AS passed")
-
+@dataclass(frozen=True)
+class _Test:
+    dataset: str
+    column: str
+    name: str
+    suspect: str
+    parent: str | None = None
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of a column that occur more than once, as (key_value, copies)."""
-    return _value_counts(rows, column).where("copies > 1")
 
+# What a suspect value costs, given its number of rows and whether the parent dataset has it.
+_FAILURES = """CASE test_name
+    WHEN 'not_null' THEN suspects
+    WHEN 'unique' THEN IF(suspects > 1, 1, 0)
+    WHEN 'relationships' THEN IF(in_parent, 0, suspects)
+    WHEN 'accepted_values' THEN least(suspects, 1) END"""
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    values = rows.selectExpr(f"{column} AS key_value").where("key_value IS NOT NULL")
-    return values.groupBy("key_value").agg(F.expr("count(*) AS copies"))
 
+def evaluate(suite: Mapping[str, Rules], dataset: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per test, passing or not: (dataset, column_name, test_name, failures, passed).
 
-def _column_failures(rows: DataFrame, rules: Rules) -> DataFrame:
-    """All null and accepted-value tests of a dataset in one pass."""
-    filled = [name for name in rows.columns if name not in rules.nullable] if rules.not_null is None else rules.not_null
-    counts = {(column, "not_null"): f"count_if({column} IS NULL)" for column in filled}
+    Each dataset is read once, and hands the values that its tests and its children's tests need
+    to one common aggregation. There is no join, and a popular value is counted before it travels.
+    """
+    tests = [test for name, rules in suite.items() for test in _tests(name, rules, dataset(name).columns)]
+
+    def evidence(name: str) -> DataFrame:
+        entries = [
+            f"IF({test.suspect}, struct({n} AS test, CAST({test.column} AS STRING) AS value, {own} AS own), NULL)"
+            for n, test in enumerate(tests)
+            for source, own in ((test.dataset, True), (test.parent, False))
+            if source == name
+        ]
+        return (
+            dataset(name)
+            .selectExpr(f"inline(array({', '.join(entries)}))")
+            .where("test IS NOT NULL")
+            .groupBy("test", "value")
+            .agg(F.expr("count_if(own) AS suspects"), F.expr("bool_or(NOT own) AS in_parent"))
+        )
+
+    sources = dict.fromkeys(name for test in tests for name in (test.dataset, test.parent) if name)
+    found = reduce(DataFrame.union, map(evidence, sources))
+    every_test = found.sparkSession.range(len(tests), numPartitions=1).selectExpr("int(id)", "NULL", "0L", "false")
+    labels = ", ".join(
+        f"struct('{test.dataset}' AS dataset, '{test.column}' AS column_name, '{test.name}' AS test_name)"
+        for test in tests
+    )
+    return (
+        found.union(every_test)
+        .groupBy("test", "value")
+        .agg(F.expr("sum(suspects) AS suspects"), F.expr("bool_or(in_parent) AS in_parent"))
+        .selectExpr("*", f"array({labels})[test] AS label")
+        .selectExpr("*", "label.*")
+        .groupBy("dataset", "column_name", "test_name")
+        .agg(F.expr(f"sum({_FAILURES}) AS failures"))
+        .selectExpr("*", "failures = 0 AS passed")
+    )
+
+
+def _tests(name: str, rules: Rules, columns: Sequence[str]) -> Iterator[_Test]:
+    for column in columns if rules.not_null is None else rules.not_null:
+        if column not in rules.nullable:
+            yield _Test(name, column, "not_null", f"{column} IS NULL")
+    if rules.unique:
+        yield _Test(name, rules.unique, "unique", f"{rules.unique} IS NOT NULL")
+    for column, parent in rules.relationships.items():
+        yield _Test(name, column, "relationships", f"{column} IS NOT NULL", parent)
     for column, allowed in rules.accepted_values.items():
-        rows = rows.withColumn(f"unexpected_{column}", F.when(~F.col(column).isin(*allowed), F.col(column)))
-        counts[column, "accepted_values"] = f"count(DISTINCT unexpected_{column})"
-    return _as_outcomes(rows, counts)
-
-
-def _repeats(rows: DataFrame, column: str) -> DataFrame:
-    return _as_outcomes(repeated_values(rows, column), {(column, "unique"): "count(*)"})
-
-
-def _orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Rows are counted per value first, so a popular value meets its parent only once."""
-    orphaned = _value_counts(rows, column).join(parent.selectExpr(f"{column} AS key_value"), "key_value", "left_anti")
-    return _as_outcomes(orphaned, {(column, "relationships"): "coalesce(sum(copies), 0)"})
-
-
-def _as_outcomes(rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
-    outcomes = ", ".join(f"struct('{column}', '{test}', {count})" for (column, test), count in counts.items())
-    shape = "ARRAY<STRUCT<column_name: STRING, test_name: STRING, failures: BIGINT>>"
-    return rows.selectExpr(f"CAST(array({outcomes}) AS {shape}) AS outcomes").selectExpr("inline(outcomes)")
+        yield _Test(name, column, "accepted_values", f"{column} NOT IN ({', '.join(map(quoted, allowed))})")

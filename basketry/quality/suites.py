@@ -62,13 +62,12 @@ def data_tests_staging(spark: SparkSession, source: str) -> DataFrame:
 
 def data_tests_core(spark: SparkSession, source: str) -> DataFrame:
     """Test the dimensions and facts for nulls, repeated keys, orphans and unknown price types."""
-    shop = open_shop(spark, source).computed_once("dim_item_history", "dim_item", "fct_purchases", "fct_purchases_items")
-    return _with_verdict("core", evaluate(CORE, shop.dataset))
+    return _with_verdict("core", evaluate(CORE, open_shop(spark, source).dataset))
 
 
 def data_tests_reporting(spark: SparkSession, source: str) -> DataFrame:
     """Test both marts for nulls, repeated keys and unknown items."""
-    shop = open_shop(spark, source).computed_once("sales")
+    shop = open_shop(spark, source).with_shared_sales()
     return _with_verdict("reporting", evaluate(REPORTING, shop.dataset))
 
 
@@ -77,7 +76,7 @@ def all_passed(outcomes: DataFrame) -> bool:
 
 
 def _with_verdict(layer: str, outcomes: DataFrame) -> DataFrame:
-    outcomes = materialize(outcomes.repartition(1), f"{layer}-tests")
+    outcomes = materialize(outcomes, f"{layer}-tests")
     if all_passed(outcomes):
         log.info("Data tests of the %s layer: PASS", layer)
     else:

@@ -9,7 +9,7 @@ from basketry import defaults
 from basketry.functions.exact import quotient, with_doubles
 from basketry.functions.times import literal
 from basketry.models.dimensions import VERSION_ORDER
-from basketry.models.offers import BEST_DISCOUNT
+from basketry.models.offers import BEST_DISCOUNT, ON_PROMO
 from basketry.operators.sequences import numbered, with_previous
 from basketry.plans.warehouse import open_shop
 
@@ -40,7 +40,7 @@ def catalog_monthly_snapshots(
 ) -> DataFrame:
     """Every item's listing, price and best discount at the start of each month."""
     month_starts = f"transform(sequence(0, {months - 1}), n -> add_months({literal(first_month)}, n))"
-    covered = "day -> valid_from <= day AND (day < valid_to) IS NOT FALSE"
+    covered = "day -> valid_from <= day AND day < valid_to"
     return with_doubles(
         open_shop(spark, source)
         .offers.intervals.where("listing IS NOT NULL")
@@ -50,7 +50,7 @@ def catalog_monthly_snapshots(
             "listing.category",
             "listing.item_name_en",
             "price AS price_including_vat",
-            "coalesce(size(discounts), 0) > 0 AS on_promo",
+            f"{ON_PROMO} AS on_promo",
             f"{BEST_DISCOUNT} AS discount_in_percentage",
         )
     )

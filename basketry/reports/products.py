@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.exact import mean, with_doubles
+from basketry.models.facts import ORDER_TIME
+from basketry.models.offers import BEST_DISCOUNT, ON_PROMO
 from basketry.plans.warehouse import open_shop
 
 
@@ -38,6 +40,21 @@ def item_price_units_daily(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def basket_line_offers(spark: SparkSession, source: str) -> DataFrame:
+    """Every order line once, with the list price and best discount that held; unpriced lines stay."""
+    return with_doubles(
+        open_shop(spark, source).offered_lines.selectExpr(
+            "purchase_key",
+            ORDER_TIME,
+            "item_key",
+            "quantity",
+            "price AS list_price",
+            f"{ON_PROMO} AS was_on_promo",
+            f"{BEST_DISCOUNT} AS best_discount",
+        )
+    )
+
+
 def _per_product(spark: SparkSession, source: str, *aggregates: str) -> DataFrame:
     mart = open_shop(spark, source).rep_item_performance
     return mart.groupBy("category", "item_name_en").agg(*map(F.expr, aggregates))

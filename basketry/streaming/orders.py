@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.functions.times import day_of, hour_of, literal
+from basketry import defaults
+from basketry.functions.times import day_of, hour_of, interval, literal
 from basketry.models import dimensions, facts, staging
 from basketry.models.facts import ORDER_TIME
 from basketry.operators.joins import with_keys_in
@@ -28,8 +29,6 @@ CATEGORY_DAYS = "category_days"
 ORDER_HOURS = "order_hours"
 LATE_ORDERS = "late_orders"
 
-LATE_AFTER = timedelta(hours=48)
-
 
 def follow_order_fact(orders: DataFrame, follower: Follower, promoted: DataFrame) -> StreamingQuery:
     """Merge orders into the order fact, flagged by the `promoted` periods, and quarantine unreadable rows."""
@@ -81,14 +80,16 @@ def follow_category_days(orders: DataFrame, follower: Follower, offers: Timeline
     return follower.start(CATEGORY_DAYS, orders, handle)
 
 
-def follow_order_hours(orders: DataFrame, follower: Follower, late_after: timedelta = LATE_AFTER) -> StreamingQuery:
+def follow_order_hours(
+    orders: DataFrame, follower: Follower, late_after: timedelta = defaults.LATE_AFTER
+) -> StreamingQuery:
     """Keep orders, basket value and delivery reach per hour current.
 
     Orders that land more than `late_after` past their time are only counted, and go to a table of their own.
     """
     hours, late_orders = follower.table(ORDER_HOURS), follower.table(LATE_ORDERS)
     totals = {"orders": "sum", "basket_value": "sum", "max_delivery_distance_m": "max", "late_orders": "sum"}
-    late = f"landed_at - {ORDER_TIME} > make_dt_interval(0, 0, 0, {late_after.total_seconds()})"
+    late = f"landed_at - {ORDER_TIME} > {interval(late_after)}"
 
     def handle(batch: Batch) -> None:
         columns = [ORDER_TIME, "total_basket_value", "delivery_distance_line_meters"]
