@@ -16,11 +16,11 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def last(self) -> dict[str, Any] | None:
         """The newest entry, with its position under `number`."""
-        file_system, entries = _locate(self._spark, self._folder)
+        file_system, entries = _locate(self._spark, self.folder)
         if not file_system.exists(entries):
             return None
         number = self._last_number()
@@ -35,7 +35,7 @@ class Journal:
     def add(self, entry: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Write the entry that follows `after`, unless somebody else has done so meanwhile."""
         final = self._entry(after["number"] + 1 if after else 1)
-        file_system, draft = _locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
+        file_system, draft = _locate(self._spark, f"{self.folder}/draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
@@ -45,11 +45,11 @@ class Journal:
             raise ConcurrentWriteError(f"{final.toString()} was written by another job")
 
     def _entry(self, number: int):
-        return _path(self._spark, f"{self._folder}/{number:010d}.json")
+        return _path(self._spark, f"{self.folder}/{number:010d}.json")
 
     def _last_number(self) -> int:
         """Entries are numbered without gaps, so a few probes find the last without listing them all."""
-        file_system, _ = _locate(self._spark, self._folder)
+        file_system, _ = _locate(self._spark, self.folder)
         last, step = 0, 1
         while step:
             if file_system.exists(self._entry(last + step)):
