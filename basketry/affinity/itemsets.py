@@ -88,8 +88,12 @@ def co_purchase_top20(spark: SparkSession, source: str, top: int = 20) -> DataFr
 def _top_pairs(members: DataFrame, items: DataFrame, top: int) -> DataFrame:
     kept = members.join(items, "item_key", "left_semi")
     baskets = Baskets.gather(kept.selectExpr("purchase_key AS basket", "struct(item_key, sales) AS item"))
-    by_pair = pair_occurrences(baskets, 1).groupBy(F.expr("a.item_key AS item_a_key"), F.expr("b.item_key AS item_b_key"))
-    return _ranked(by_pair.agg(F.expr("sum(a.sales * b.sales) AS times_bought_together")), top)
+    counted = (
+        pair_occurrences(baskets, 1)
+        .groupBy(F.expr("a.item_key AS item_a_key"), F.expr("b.item_key AS item_b_key"))
+        .agg(F.expr("sum(a.sales * b.sales) AS times_bought_together"))
+    )
+    return _ranked(counted, top)
 
 
 def _ranked(pairs: DataFrame, top: int) -> DataFrame:

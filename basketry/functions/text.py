@@ -1,5 +1,7 @@
 """Strict readers for values that land as text. Any other form, even a padded one, reads as null."""
 
+from collections.abc import Iterable
+
 MONEY = "DECIMAL(12,2)"
 
 _TIME = r"\A(?!0000)(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?: Z| UTC)?\z"
@@ -22,9 +24,9 @@ def read_amount(text: str) -> str:
     return f"IF({text} RLIKE r'{_AMOUNT}', try_cast({text} AS {MONEY}), NULL)"
 
 
-def quoted(value: str) -> str:
-    """A Python string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def quoted(values: Iterable[str]) -> str:
+    """Python strings as a comma-separated list of SQL literals."""
+    return ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
 
 
 def strip(text: str) -> str:

@@ -1,9 +1,11 @@
 """Daily demand per category.
 
-    units = (level + trend) x weekday factor x (1 + promotion response x promotion pressure)
+    units = (level + trend) x weekday factor x (1 + promotion response x promotion pressure) x overlap
 
 Level and trend belong to the category. Weekday factors and the promotion response are pooled over
-all categories, which keeps them steady for the small ones.
+all categories, which keeps them steady for the small ones. Pressure is the category's mean
+discount, and overlap the mean number of sales rows that a line makes; both follow from the
+planned promotions, with items weighted by their past sales.
 """
 
 from datetime import date, timedelta
@@ -43,15 +45,19 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Each category's predicted and actual units on the `days` from `start`, learned from earlier orders."""
     shop = open_shop(spark, source)
-    return forecast_demand(shop.sales, shop.dim_promo, start, days).reported()
+    return forecast_demand(shop.sales, shop.promo_events, start, days).reported()
 
 
 def forecast_demand(sales: DataFrame, promos: DataFrame, start: date, days: int) -> Backtest:
     """The forecast, scored by its absolute error against repeating the mean of the last `BASELINE_DAYS`."""
     panel = materialize(_category_days(sales, promos, start, days), "demand")
     baseline = f"sum(IF(offset BETWEEN -{BASELINE_DAYS} AND -1, actual_units, 0)) {_PER_CATEGORY} / {BASELINE_DAYS}"
-    forecast = _with_prediction(_with_pull(panel)).selectExpr("*", f"{baseline} AS baseline").where("offset >= 0")
-    forecast = materialize(forecast.select("category", "order_date", "predicted_units", "actual_units", "baseline"), "forecast")
+    forecast = materialize(
+        _with_prediction(_with_pull(panel))
+        .selectExpr("category", "order_date", "predicted_units", "actual_units", f"{baseline} AS baseline")
+        .where(f"order_date >= {literal(start)}"),
+        "forecast",
+    )
     errors = forecast.selectExpr(
         "sum(abs(predicted_units - actual_units)) AS model_error", "sum(abs(baseline - actual_units)) AS baseline_error"
     )
@@ -84,6 +90,7 @@ def _category_days(sales: DataFrame, promos: DataFrame, start: date, days: int)
         .agg(
             F.expr("coalesce(sum(units), 0) AS actual_units"),
             F.expr("coalesce(sum(weight * discount), 0) / max(category_weight) AS pressure"),
+            F.expr("1 + coalesce(sum(weight * (discounts - 1)), 0) / max(category_weight) AS overlap"),
         )
         .where("pressure IS NOT NULL")
         .selectExpr("*", f"datediff(order_date, {literal(start)}) AS offset")
@@ -93,13 +100,14 @@ def _category_days(sales: DataFrame, promos: DataFrame, start: date, days: int)
 
 
 def _daily_discounts(promos: DataFrame, first: str, last: str) -> DataFrame:
-    """Each item's best discount on each day from `first` to `last`, as a fraction."""
+    """For each item's promoted days, its best discount as a fraction and its number of distinct discounts."""
     since, until = f"greatest({day_of('promo_start_utc')}, {first})", f"least({day_of('promo_end_utc')} - 1, {last})"
     return (
-        promos.where(f"{since} <= {until} AND discount_in_percentage BETWEEN 1 AND 100")
-        .selectExpr("item_key", "discount_in_percentage", f"explode(sequence({since}, {until})) AS order_date")
-        .groupBy("item_key", "order_date")
-        .agg(F.expr("max(discount_in_percentage) / 100 AS discount"))
+        promos.where(f"{since} <= {until}")
+        .selectExpr("item_key", "discount_in_percentage AS percent", f"explode(sequence({since}, {until})) AS day")
+        .distinct()
+        .groupBy("item_key", F.expr("day AS order_date"))
+        .agg(F.expr("least(greatest(max(percent), 0), 100) / 100 AS discount"), F.expr("count(*) AS discounts"))
     )
 
 
@@ -108,11 +116,13 @@ def _with_pull(panel: DataFrame) -> DataFrame:
     weekdays = [f"coalesce(sum(IF(weekday(order_date) = {day}, units, 0)), 0) + {WEEKDAY_PRIOR}" for day in range(7)]
     totals = panel.selectExpr(*weekdays).first()
     factors = ", ".join(f"{7 * total / sum(totals)}D" for total in totals)
-    panel = panel.selectExpr("*", f"array({factors})[weekday(order_date)] AS rhythm")
+    panel = panel.selectExpr("*", f"array({factors})[weekday(order_date)] * overlap AS rhythm")
     response = (
         panel.where("offset < 0")
         .selectExpr(
-            "units", f"rhythm * avg(units) {_PER_CATEGORY} AS usual", f"pressure - avg(pressure) {_PER_CATEGORY} AS extra"
+            "units",
+            f"rhythm * avg(units / rhythm) {_PER_CATEGORY} AS usual",
+            f"pressure - avg(pressure) {_PER_CATEGORY} AS extra",
         )
         .selectExpr(f"greatest(sum((units - usual) * extra) / (sum(usual * extra * extra) + {RESPONSE_PRIOR}), 0)")
         .first()[0]

@@ -25,6 +25,8 @@ from basketry.sources.scratch import materialize, materialize_all
 # How many standard errors an effect needs to count as real.
 SIGNIFICANCE = 2
 
+_PHASES = ("promo", "later", "normal")
+
 
 def promo_causal_effect(
     spark: SparkSession,
@@ -57,14 +59,17 @@ def promo_causal_effect(
         .selectExpr("*", "sum(orders) OVER (ORDER BY day) AS orders_so_far")
     )
     sold, traffic = materialize_all(sold=sold, traffic=traffic)
-    item_days = materialize(_with_phases(sold, shop.dim_promo, later_days).join(F.broadcast(traffic), "day"), "phases")
-    return _effects(_category_days(item_days).join(F.broadcast(traffic), "day"))
+    phases = _with_phases(sold, shop.promo_events, later_days)
+    item_days = materialize(phases.join(F.broadcast(traffic), "day"), "phases")
+    return _effects(_with_counterfactual(_category_days(item_days).join(F.broadcast(traffic), "day")))
 
 
 def _with_phases(sold: DataFrame, promos: DataFrame, later_days: int) -> DataFrame:
     """The days from an item's first to its last sale on which it sold, was promoted or had just been."""
     on_sale = sold.groupBy("category", "item_key").agg(F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
-    since, until = f"greatest({day_of('run_start')}, first_day)", f"least({day_of('run_end')} + {later_days - 1}, last_day)"
+    since = f"greatest({day_of('run_start')}, first_day)"
+    until = f"least({day_of('run_end')} + {later_days - 1}, last_day)"
+    phase = "CASE WHEN day < max(run_end) THEN 'promo' WHEN count(run_end) > 0 THEN 'later' ELSE 'normal' END"
     affected = (
         promoted_periods(promos)
         .join(on_sale, "item_key")
@@ -77,7 +82,7 @@ def _with_phases(sold: DataFrame, promos: DataFrame, later_days: int) -> DataFra
         .agg(
             F.expr("coalesce(sum(units), 0) AS units"),
             F.expr("coalesce(sum(variance), 0) AS variance"),
-            F.expr("CASE WHEN day < max(run_end) THEN 'promo' WHEN count(run_end) > 0 THEN 'later' ELSE 'normal' END AS phase"),
+            F.expr(f"{phase} AS phase"),
         )
     )
 
@@ -106,7 +111,7 @@ def _category_days(item_days: DataFrame) -> DataFrame:
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("category", "day")
         .agg(
-            *(F.expr(f"sum(IF(phase = '{phase}', units, 0)) AS {phase}_units") for phase in ("promo", "later", "normal")),
+            *(F.expr(f"sum(IF(phase = '{phase}', units, 0)) AS {phase}_units") for phase in _PHASES),
             *(F.expr(f"sum(IF(phase = '{phase}', rate, 0)) AS {phase}_rate") for phase in ("promo", "later")),
             F.expr("sum(variance) AS variance"),
             F.expr("sum(step) AS step"),
@@ -116,16 +121,24 @@ def _category_days(item_days: DataFrame) -> DataFrame:
     )
 
 
-def _effects(days: DataFrame) -> DataFrame:
+def _with_counterfactual(days: DataFrame) -> DataFrame:
+    """Add `undisturbed`, the units that a rate of 1 would have sold on a day without any promotion.
+
+    The unpromoted items' units over their usual ones are regressed on the promoted share of the
+    category, with one level per month. The slope is the `rivalry` among its items.
+    """
     in_month = "OVER (PARTITION BY category, trunc(day, 'MONTH'))"
     in_category = "OVER (PARTITION BY category)"
-    fitted = (
-        days.selectExpr("*", "promo_rate / total_rate AS pressure", "(total_rate - promo_rate - later_rate) * orders AS usual")
+    return (
+        days.selectExpr(
+            "*", "promo_rate / total_rate AS pressure", "(total_rate - promo_rate - later_rate) * orders AS usual"
+        )
         .selectExpr(
             "*",
             f"try_divide(sum(normal_units) {in_month}, sum(usual) {in_month}) AS season",
             f"try_divide(sum(pressure * usual) {in_month}, sum(usual) {in_month}) AS mean_pressure",
         )
+        .where("season IS NOT NULL")
         .selectExpr(
             "*",
             f"sum(usual * pow(pressure - mean_pressure, 2)) {in_category} AS spread",
@@ -134,26 +147,32 @@ def _effects(days: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(spread > 1e-9, comoment / spread, 0) AS rivalry")
         .selectExpr("*", "(season - rivalry * mean_pressure) * orders AS undisturbed")
     )
+
+
+def _effects(days: DataFrame) -> DataFrame:
+    """The standard error treats lines as Poisson counts, scaled up for the spread of their quantities."""
+    dispersion = "sum(variance) / nullif(sum(promo_units + later_units + normal_units), 0)"
     rivalry_variance = "try_divide(pow(sum(pressure * total_rate * orders), 2), max(spread))"
-    variance = f"sum(variance) / sum(promo_units + later_units + normal_units) * (sum(promo_units + later_units) + {rivalry_variance})"
     noise = f"{SIGNIFICANCE} * standard_error"
+    verdict = f"""CASE
+        WHEN net_effect > {noise} THEN 'new_demand'
+        WHEN own_lift > 0 AND later_effect + rival_effect < -{noise} THEN 'shifted_demand'
+        ELSE 'unclear' END"""
     return (
-        fitted.where("season IS NOT NULL")
-        .groupBy("category")
+        days.groupBy("category")
         .agg(
             F.expr("sum(promo_units) AS promo_units"),
             F.expr("sum(promo_rate * undisturbed) AS expected_units"),
             F.expr("sum(promo_units - promo_rate * undisturbed) AS own_lift"),
             F.expr("sum(later_units - later_rate * undisturbed) AS later_effect"),
             F.expr("sum(rivalry * pressure * usual) AS rival_effect"),
-            F.expr(f"sqrt({variance}) AS standard_error"),
+            F.expr(f"{dispersion} * (sum(promo_units + later_units) + {rivalry_variance}) AS net_variance"),
         )
         .where("promo_units > 0 OR expected_units > 0")
-        .selectExpr("* EXCEPT (standard_error)", "own_lift + later_effect + rival_effect AS net_effect", "standard_error")
         .selectExpr(
-            "*",
-            f"""CASE WHEN net_effect > {noise} THEN 'new_demand'
-                     WHEN own_lift > 0 AND later_effect + rival_effect < -{noise} THEN 'shifted_demand'
-                     ELSE 'unclear' END AS verdict""",
+            "* EXCEPT (net_variance)",
+            "own_lift + later_effect + rival_effect AS net_effect",
+            "sqrt(abs(net_variance)) AS standard_error",
         )
+        .selectExpr("*", f"{verdict} AS verdict")
     )

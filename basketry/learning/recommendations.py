@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import defaults
+from basketry.affinity.itemsets import order_baskets
 from basketry.functions.times import literal
 from basketry.learning.backtest import Backtest
 from basketry.models.facts import ORDER_TIME
@@ -19,7 +20,7 @@ from basketry.operators.pairs import Baskets, frequent_pairs
 from basketry.operators.sequences import numbered
 from basketry.plans.warehouse import open_shop
 from basketry.session import run_together
-from basketry.sources.scratch import materialize, materialize_all
+from basketry.sources.scratch import materialize
 
 # An item votes for this many companions, each of which must share this many orders with it.
 COMPANIONS = 5
@@ -29,7 +30,10 @@ MIN_SHARED_ORDERS = 3
 SHRINKAGE_ORDERS = 10
 
 # Popularity weighs as much as this many orders of a customer with average taste.
-POPULARITY_VOTES = 15
+POPULARITY_ORDERS = 15
+
+# A certain companion gets this many votes. Whole votes add up the same in any order.
+_FULL_VOTE = 10**7
 
 
 def item_recommendations(
@@ -41,77 +45,83 @@ def item_recommendations(
 
 def recommend_items(priced_lines: DataFrame, cutoff: date, per_customer: int) -> Backtest:
     """The recommendations, scored by later purchases against offering the items with the most buyers."""
-    purchases = materialize(
-        priced_lines.where("customer_key IS NOT NULL").selectExpr(
-            "purchase_key", "customer_key", "item_key", f"{ORDER_TIME} < {literal(cutoff)} AS is_known"
-        ).distinct(),
-        "purchases",
-    )
-    known = purchases.where("is_known")
+    columns = ("purchase_key", "customer_key", "item_key", f"{ORDER_TIME} < {literal(cutoff)} AS is_known")
+    purchases = materialize(priced_lines.where("customer_key IS NOT NULL").selectExpr(*columns).distinct(), "purchases")
+    known, later = purchases.where("is_known"), purchases.where("NOT is_known")
     owned = known.groupBy("customer_key", "item_key").agg(F.expr("count(*) AS times"))
     popularity = owned.groupBy("item_key").agg(F.expr("count(*) AS buyers"), F.expr("sum(times) AS orders"))
     baskets, items = run_together(
         purchases.sparkSession,
         [
-            lambda: Baskets.gather(known.selectExpr("purchase_key AS basket", "item_key AS item")),
+            lambda: order_baskets(known),
             lambda: materialize(numbered(popularity, ["-buyers", "item_key"], "place"), "items"),
         ],
     )
-    candidates = _candidates(owned, items, baskets, per_customer)
-    score = f"votes + {POPULARITY_VOTES} * orders / {baskets.count}"
-    picks, popular = materialize_all(
-        picks=_best(candidates, f"{score} DESC, place", per_customer), popular=_best(candidates, "place", per_customer)
+    proposals = materialize(_proposals(items, baskets, per_customer), "proposals")
+    candidates = look_up(_unowned_places(owned, proposals, per_customer), items, ["place"], "inner")
+    offers = materialize(_best(candidates, baskets.count, per_customer), "offers")
+
+    hits = offers.join(later, ["customer_key", "item_key"], "left_semi")
+    scores = hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits").first()
+    picks = offers.where("by_model").selectExpr("customer_key", "CAST(rec_rank AS BIGINT) AS rec_rank", "item_key")
+    return Backtest("Item recommendations", picks, scores.asDict())
+
+
+def _proposals(items: DataFrame, baskets: Baskets, per_customer: int) -> DataFrame:
+    """What owning an item speaks for, as (place, votes), where an item's place is its popularity rank.
+
+    Besides its companions, it proposes its own place with null votes, which rules that one out,
+    and the next few places without votes. The most popular items that a customer lacks always lie
+    just behind an owned one or at the top of the list, so every customer's list can be filled.
+    """
+    neighbours = f"array(struct(place, NULL AS votes), {_places_behind('place', per_customer)})"
+    return items.join(_companions(items, baskets), "item_key", "left").selectExpr(
+        "item_key", f"concat({neighbours}, coalesce(companions, array())) AS proposals"
     )
-    offers = picks.selectExpr("*", "true AS by_model").union(popular.selectExpr("*", "false"))
-    hits = offers.join(purchases.where("NOT is_known"), ["customer_key", "item_key"], "left_semi")
-    scores = hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")
-    return Backtest("Item recommendations", picks, scores.first().asDict())
 
 
 def _companions(items: DataFrame, baskets: Baskets) -> DataFrame:
-    """Each item with its `companions`, as (place, votes): how much likelier they are in its orders than in any."""
-    pairs = frequent_pairs(baskets, MIN_SHARED_ORDERS).selectExpr("stack(2, a, b, b, a) AS (item_key, other)", "together")
+    """Each item's closest `companions`, with votes for how much likelier they are in its orders than in any."""
+    pairs = frequent_pairs(baskets, MIN_SHARED_ORDERS).selectExpr("*", "stack(2, a, b, b, a) AS (item_key, other)")
     pairs = look_up(pairs, items.select("item_key", "orders"), ["item_key"])
+    excess = f"together / (orders + {SHRINKAGE_ORDERS}) - other_orders / {baskets.count}"
     return (
         look_up(pairs, items.selectExpr("item_key AS other", "orders AS other_orders", "place"), ["other"])
-        .selectExpr("*", f"together / (orders + {SHRINKAGE_ORDERS}) - other_orders / {baskets.count} AS votes")
+        .selectExpr("*", f"floor(({excess}) * {_FULL_VOTE}) AS votes")
         .where("votes > 0")
         .selectExpr("*", "row_number() OVER (PARTITION BY item_key ORDER BY votes DESC, place) AS closeness")
         .where(f"closeness <= {COMPANIONS}")
         .groupBy("item_key")
-        .agg(F.expr("collect_list(struct(place, CAST(votes AS DECIMAL(8,7)) AS votes)) AS companions"))
+        .agg(F.expr("collect_list(struct(place, votes)) AS companions"))
     )
 
 
-def _candidates(owned: DataFrame, items: DataFrame, baskets: Baskets, per_customer: int) -> DataFrame:
-    """The items that a customer does not own and that are voted for, or are the most popular such items.
+def _unowned_places(owned: DataFrame, proposals: DataFrame, per_customer: int) -> DataFrame:
+    top_of_list = f"inline(array({_places_behind('0L', per_customer)}))"
+    return (
+        look_up(owned, proposals, ["item_key"])
+        .selectExpr("customer_key", "times", "inline_outer(proposals)")
+        .union(owned.select("customer_key").distinct().selectExpr("*", "1 AS times", top_of_list))
+        .groupBy("customer_key", "place")
+        .agg(F.expr("sum(times * votes) AS votes"), F.expr("bool_or(votes IS NULL) AS is_owned"))
+        .where("NOT is_owned")
+    )
 
-    The most popular unowned items lie within `per_customer` places behind an owned one, or behind
-    the top of the list. So each owned item also proposes its next few places, without votes. It
-    proposes its own place with null votes, which rules that one out.
-    """
 
-    def behind(place: str) -> str:
-        return ", ".join(f"struct({place} + {n} AS place, 0 AS votes)" for n in range(1, per_customer + 1))
+def _best(candidates: DataFrame, all_orders: int, per_customer: int) -> DataFrame:
+    """Each customer's list by the model and by popularity alone.
 
-    proposals = items.join(_companions(items, baskets), "item_key", "left").selectExpr(
-        "item_key",
-        f"concat(array(struct(place, NULL AS votes), {behind('place')}), coalesce(companions, array())) AS proposals",
-    )
-    proposed = look_up(owned, materialize(proposals, "proposals"), ["item_key"])
-    favourites = owned.select("customer_key").distinct().selectExpr("*", "1 AS times", f"inline(array({behind('0L')}))")
-    unowned = (
-        proposed.selectExpr("customer_key", "times", "inline(proposals)")
-        .union(favourites)
-        .groupBy("customer_key", "place")
-        .agg(F.expr("sum(CAST(times * votes * 1e7 AS BIGINT)) / 1e7 AS votes"), F.expr("bool_or(votes IS NULL) AS is_owned"))
-        .where("NOT is_owned")
+    Spark applies the limit in every map task, so a shared guest account does not pile up in one.
+    """
+    score = f"IF(by_model, votes + {POPULARITY_ORDERS * _FULL_VOTE} * (orders / {all_orders}), 0)"
+    rank = "row_number() OVER (PARTITION BY customer_key, by_model ORDER BY score DESC, place)"
+    return (
+        candidates.selectExpr("*", "explode(array(true, false)) AS by_model")
+        .selectExpr("*", f"{score} AS score")
+        .selectExpr("customer_key", "by_model", "item_key", f"{rank} AS rec_rank")
+        .where(f"rec_rank <= {per_customer}")
     )
-    return look_up(unowned, items, ["place"], "inner")
 
 
-def _best(candidates: DataFrame, order: str, per_customer: int) -> DataFrame:
-    """Spark applies the limit in every map task, so a shared guest account does not pile up in one."""
-    rank = f"row_number() OVER (PARTITION BY customer_key ORDER BY {order}) AS rec_rank"
-    best = candidates.selectExpr("customer_key", rank, "item_key").where(f"rec_rank <= {per_customer}")
-    return best.withColumn("rec_rank", F.expr("CAST(rec_rank AS BIGINT)"))
+def _places_behind(place: str, count: int) -> str:
+    return ", ".join(f"struct({place} + {n} AS place, 0L AS votes)" for n in range(1, count + 1))

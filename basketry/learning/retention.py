@@ -57,9 +57,8 @@ def predict_returns(orders: DataFrame, cutoff: date, days: int) -> Backtest:
     errors = scored.selectExpr(
         "avg(pow(return_probability - label, 2)) AS model_squared_error", "var_pop(label) AS baseline_squared_error"
     )
-    squared_errors, model_auc, baseline_auc = run_together(
-        orders.sparkSession, [errors.first, partial(_auc, scored, "return_probability"), partial(_auc, scored, "freshness")]
-    )
+    jobs = [errors.first, partial(_auc, scored, "return_probability"), partial(_auc, scored, "freshness")]
+    squared_errors, model_auc, baseline_auc = run_together(orders.sparkSession, jobs)
     scores = {"model_auc": model_auc, "baseline_auc": baseline_auc, **squared_errors.asDict()}
     return Backtest("Return prediction", scored.drop("label", "freshness"), scores)
 
@@ -91,7 +90,8 @@ def _with_probability(current: DataFrame, known: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = assembler.transform(known).selectExpr("features", "CAST(returned AS DOUBLE) AS label")
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
-    return model.transform(assembler.transform(current)).withColumn("return_probability", vector_to_array("probability")[1])
+    predicted = model.transform(assembler.transform(current))
+    return predicted.withColumn("return_probability", vector_to_array("probability")[1])
 
 
 def _auc(scored: DataFrame, ranking: str) -> float:

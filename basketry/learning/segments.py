@@ -19,7 +19,9 @@ MAX_STARTS = 5
 GOOD_FIT = 0.25
 
 
-def customer_segments(spark: SparkSession, source: str, as_of: date = defaults.YEAR_END, segments: int = 5) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: str, as_of: date = defaults.YEAR_END, segments: int = 5
+) -> DataFrame:
     """Each customer's recency, frequency and spend, and their k-means segment, from 0 for the least engaged."""
     customers = materialize(engagement(open_shop(spark, source).order_headers, as_of), "engagement")
     moments = (f"array(avg({value}), stddev_pop({value}))" for value in AXES.values())
@@ -28,9 +30,11 @@ def customer_segments(spark: SparkSession, source: str, as_of: date = defaults.Y
         return with_doubles(customers.selectExpr("*", "0L AS segment"))
 
     standardised = [
-        f"({value} - {mean}D) / {deviation or 1}D AS {axis}" for (axis, value), (mean, deviation) in zip(AXES.items(), scales)
+        f"({value} - {mean}D) / {deviation or 1}D AS {axis}"
+        for (axis, value), (mean, deviation) in zip(AXES.items(), scales)
     ]
-    points = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(customers.selectExpr("*", *standardised))
+    assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
+    points = assembler.transform(customers.selectExpr("*", *standardised))
     model = _best_fit(points, segments, total_variance=count * len(AXES))
     engaged = [frequency + spend - recency for recency, frequency, spend in model.clusterCenters()]
     clusters = sorted(range(len(engaged)), key=engaged.__getitem__)

@@ -1,7 +1,6 @@
 """The order fact, the order-item fact, and the sales rows that the marts are built from."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketry.functions.documents import basket_lines
 from basketry.functions.times import day_of

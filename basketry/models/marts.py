@@ -44,7 +44,8 @@ def _marking_orders(sales: DataFrame, group: str) -> DataFrame:
     Sales rows arrive partitioned by order, so this costs no shuffle, and no order key has to
     travel to the day's group.
     """
-    return sales.selectExpr("*", f"row_number() OVER (PARTITION BY purchase_key, {group} ORDER BY quantity) = 1 AS marked")
+    first_row = f"row_number() OVER (PARTITION BY purchase_key, {group} ORDER BY quantity) = 1"
+    return sales.selectExpr("*", f"{first_row} AS marked")
 
 
 def _volumes() -> list[Column]:

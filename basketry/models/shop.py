@@ -64,7 +64,7 @@ class Shop:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return staging.stage_orders(self._recent("purchase_logs_raw", ORDER_TIME))
+        return staging.stage_orders(self._recent(self.landing.read("purchase_logs_raw"), ORDER_TIME))
 
     @cached_property
     def order_headers(self) -> DataFrame:
@@ -76,7 +76,8 @@ class Shop:
         """Order headers with their basket totals and promotion flag."""
         if "fct_purchases" in self.stored:
             return self.fct_purchases
-        lines = facts.order_lines(staging.usable_orders(self._recent("purchase_logs_raw", ORDER_TIME)))
+        landed = self._recent(self.landing.read_spread("purchase_logs_raw"), ORDER_TIME)
+        lines = facts.order_lines(staging.with_order_time(landed))
         return facts.orders_with_baskets(self.orders, facts.promo_orders(lines, promoted_periods(self.promo_events)))
 
     @cached_property
@@ -84,7 +85,8 @@ class Shop:
         """Item versions, each once."""
         if "dim_item_history" in self.stored:
             return self.dim_item_history.drop("valid_to_utc")
-        return dimensions.item_versions(staging.stage_item_logs(self._recent("item_logs_raw", "time_log_created_utc")))
+        landed = self._recent(self.landing.read("item_logs_raw"), "time_log_created_utc")
+        return dimensions.item_versions(staging.stage_item_logs(landed))
 
     @cached_property
     def item_events(self) -> DataFrame:
@@ -164,7 +166,6 @@ class Shop:
     def rep_item_performance(self) -> DataFrame:
         return marts.item_days(self.sales)
 
-    def _recent(self, table: str, time_text: str) -> DataFrame:
+    def _recent(self, rows: DataFrame, time_text: str) -> DataFrame:
         """Readable times sort like their text, so this filter reaches the Parquet scan."""
-        rows = self.landing.read(table)
         return rows.where(f"{time_text} >= '{self.since}'") if self.since else rows

@@ -8,7 +8,8 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT category || strftime(order_date, '_%Y%m%d') AS category_date_key, *,
-    ((2000 * revenue)::HUGEINT // nullif(units_sold, 0) + sign(revenue) * sign(units_sold)) // 2 * 0.001 AS avg_unit_price,
+    ((2000 * revenue)::HUGEINT // nullif(units_sold, 0) + sign(revenue) * sign(units_sold)) // 2 * 0.001
+        AS avg_unit_price,
     (2000 * promo_units_sold // nullif(units_sold, 0) + sign(promo_units_sold) * sign(units_sold)) // 2 * 0.001
         AS promo_unit_share,
     (2000 * promo_orders // orders + 1) // 2 * 0.001 AS promo_order_share

@@ -24,8 +24,8 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, n
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by ascending `order`, using a sort that is spread over range partitions."""
-    in_order = rows.orderBy(*map(F.expr, order))
-    placed = materialize(in_order.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"), name)
+    position = ("spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+    placed = materialize(rows.orderBy(*map(F.expr, order)).selectExpr("*", *position), name)
     # One row per partition, which bounds both the unpartitioned window and the broadcast.
     shifts = (
         placed.groupBy("part")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry import defaults
 from basketry.functions.exact import with_doubles
+from basketry.functions.text import quoted
 from basketry.functions.times import day_of, interval
 from basketry.models import staging
 from basketry.models.facts import ORDER_TIME
@@ -48,8 +49,8 @@ def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
         rows = shop.dataset(name).selectExpr(f"'{name}' AS dataset", f"stack({entries}) AS (is_key, value)")
         return rows.groupBy(*rows.columns).agg(F.expr("count_if(is_key) AS copies"))
 
-    every_dataset = spark.sql(f"SELECT explode(array{tuple(PROFILED_KEYS)}), NULL, NULL, 0L")
-    items = f"IF(dataset IN {tuple(with_items)}, count(value) FILTER (WHERE NOT is_key), NULL)"
+    every_dataset = spark.sql(f"SELECT explode(array({quoted(PROFILED_KEYS)})), NULL, NULL, 0L")
+    items = f"IF(dataset IN ({quoted(with_items)}), count(value) FILTER (WHERE NOT is_key), NULL)"
     return (
         reduce(DataFrame.union, [*starmap(values, PROFILED_KEYS.items()), every_dataset])
         .groupBy("dataset")

@@ -96,4 +96,4 @@ def _tests(name: str, rules: Rules, columns: Sequence[str]) -> Iterator[_Test]:
     for column, parent in rules.relationships.items():
         yield _Test(name, column, "relationships", f"{column} IS NOT NULL", parent)
     for column, allowed in rules.accepted_values.items():
-        yield _Test(name, column, "accepted_values", f"{column} NOT IN ({', '.join(map(quoted, allowed))})")
+        yield _Test(name, column, "accepted_values", f"{column} NOT IN ({quoted(allowed)})")

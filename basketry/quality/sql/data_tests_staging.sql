@@ -4,7 +4,8 @@ WITH null_counts AS (
     UNION ALL BY NAME
     SELECT 'promos_raw' AS dataset, count(*) - count(COLUMNS(* EXCLUDE (promo_type, landed_at))) FROM promos_raw
     UNION ALL BY NAME
-    SELECT 'purchase_logs_raw' AS dataset, count(*) - count(COLUMNS(['time_order_received_utc', 'purchase_key', 'customer_key']))
+    SELECT 'purchase_logs_raw' AS dataset,
+        count(*) - count(COLUMNS(['time_order_received_utc', 'purchase_key', 'customer_key']))
     FROM typed_order_rows
 ), outcomes AS (
     SELECT dataset, column_name, 'not_null' AS test_name, failures

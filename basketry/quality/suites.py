@@ -1,7 +1,6 @@
 """The declared tests of each layer. A failing test stops nothing; it shows in the result and the log."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 

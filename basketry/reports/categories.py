@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry import defaults
 from basketry.functions.exact import mean, quotient, with_doubles
+from basketry.functions.text import quoted
 from basketry.functions.times import literal, month_of
 from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import BEST_DISCOUNT
@@ -79,7 +80,7 @@ def category_momentum(spark: SparkSession, source: str) -> DataFrame:
 
 def category_season(spark: SparkSession, source: str) -> DataFrame:
     """Mean revenue per day with sales, by category and season."""
-    season = F.expr(f"array{SEASONS}[CAST(month(order_date) % 12 DIV 3 AS INT)] AS season")
+    season = F.expr(f"array({quoted(SEASONS)})[CAST(month(order_date) % 12 DIV 3 AS INT)] AS season")
     daily_mean = F.expr(f"{mean('revenue', 2)} AS avg_revenue")
     return with_doubles(_mart(spark, source).groupBy("category", season).agg(daily_mean))
 

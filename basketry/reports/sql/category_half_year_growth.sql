@@ -1,7 +1,9 @@
 WITH halves AS (
     SELECT category,
-        sum(cents) FILTER (month < '2023-07-01') AS cents_1, nullif(count(*) FILTER (month < '2023-07-01'), 0) AS months_1,
-        sum(cents) FILTER (month >= '2023-07-01') AS cents_2, nullif(count(*) FILTER (month >= '2023-07-01'), 0) AS months_2,
+        sum(cents) FILTER (month < '2023-07-01') AS cents_1,
+        nullif(count(*) FILTER (month < '2023-07-01'), 0) AS months_1,
+        sum(cents) FILTER (month >= '2023-07-01') AS cents_2,
+        nullif(count(*) FILTER (month >= '2023-07-01'), 0) AS months_2,
         cents_2 * months_1 - cents_1 * months_2 AS gain
     FROM category_month_cents
     GROUP BY category

@@ -1,5 +1,6 @@
 WITH run_starts AS (
-    SELECT * FROM real_prices QUALIFY coalesce(price != lag(price) OVER (PARTITION BY item_key ORDER BY valid_from_utc), true)
+    SELECT * FROM real_prices
+    QUALIFY coalesce(price != lag(price) OVER (PARTITION BY item_key ORDER BY valid_from_utc), true)
 ), changes AS (
     SELECT item_key, valid_from_utc AS changed_at_utc, lag(price) OVER runs AS old_price, price AS new_price,
         lag(valid_from_utc) OVER runs AS old_price_since_utc

@@ -31,7 +31,8 @@ def follow_exports(lines: DataFrame, follower: Follower) -> StreamingQuery:
 
 
 def _per_file(judged: DataFrame) -> DataFrame:
+    verdicts = ("skipped", "accepted", "rejected")
     return judged.groupBy("file_name").agg(
-        *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in ("skipped", "accepted", "rejected")),
+        *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in verdicts),
         F.expr("coalesce(sum(total_basket_value) FILTER (WHERE verdict = 'accepted'), 0) AS accepted_basket_value"),
     )

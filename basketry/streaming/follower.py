@@ -39,7 +39,9 @@ class Follower:
     def table(self, name: str, dated_by: str | None = None) -> Table:
         return self.warehouse.table_in("live", name, dated_by)
 
-    def start(self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Start the stream of this name, or resume it from its checkpoint."""
 
         def stamped(rows: DataFrame, number: int) -> None:

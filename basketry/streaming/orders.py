@@ -36,9 +36,9 @@ def follow_order_fact(orders: DataFrame, follower: Follower, promoted: DataFrame
     quarantine = follower.warehouse.quarantine("streamed_orders")
 
     def merge(batch: Batch) -> None:
-        usable = staging.usable_orders(batch.rows)
-        flagged = facts.promo_orders(facts.order_lines(usable), promoted)
-        oldest = usable.selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
+        timed = staging.with_order_time(batch.rows)
+        flagged = facts.promo_orders(facts.order_lines(timed), promoted)
+        oldest = timed.selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
         fact.merge(facts.orders_with_baskets(staging.stage_orders(batch.rows), flagged), ["purchase_key"], since=oldest)
 
     def handle(batch: Batch) -> None:
@@ -71,11 +71,13 @@ def follow_category_days(orders: DataFrame, follower: Follower, offers: Timeline
 
     def per_category(new_orders: DataFrame) -> DataFrame:
         sales = facts.sales_from_lines(offers.at(facts.order_lines(new_orders), ORDER_TIME), "landed_at")
-        by_order = sales.groupBy("purchase_key", "landed_at", *key)
-        return by_order.agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(quantity) AS units_sold"), F.expr("1L AS orders"))
+        return sales.groupBy("purchase_key", "landed_at", *key).agg(
+            F.expr("sum(revenue) AS revenue"), F.expr("sum(quantity) AS units_sold"), F.expr("1L AS orders")
+        )
 
     def handle(batch: Batch) -> None:
-        _add_to_totals(batch, days, _enter_orders(batch, follower, CATEGORY_DAYS, [*key, *totals], per_category), key, totals)
+        new = _enter_orders(batch, follower, CATEGORY_DAYS, [*key, *totals], per_category)
+        _add_to_totals(batch, days, new, key, totals)
 
     return follower.start(CATEGORY_DAYS, orders, handle)
 
@@ -122,20 +124,26 @@ def _enter_orders(
     """Enter the batch's unseen orders in the stream's ledger and return those entries, also on a second try."""
     ledger = follower.table(f"{stream}_ledger", dated_by="landed_at")
     if not batch.is_in(ledger):
-        unseen = staging.stage_orders(batch.rows)
-        if ledger.exists():
-            first, last = batch.rows.selectExpr("min(landed_at)", "max(landed_at)").first()
-            if first:
-                nearby = ledger.read(since=first.date()).where(f"landed_at BETWEEN {literal(first)} AND {literal(last)}")
-                unseen = unseen.join(nearby, "purchase_key", "left_anti")
+        unseen = _without_entered(staging.stage_orders(batch.rows), batch, ledger)
         batch.append(ledger, derive(unseen).select("purchase_key", "landed_at", *columns))
     return ledger.last_added()
 
 
+def _without_entered(orders: DataFrame, batch: Batch, ledger: Table) -> DataFrame:
+    if not ledger.exists():
+        return orders
+    first, last = batch.rows.selectExpr("min(landed_at)", "max(landed_at)").first()
+    if first is None:
+        return orders
+    nearby = ledger.read(since=first.date()).where(f"landed_at BETWEEN {literal(first)} AND {literal(last)}")
+    return orders.join(nearby, "purchase_key", "left_anti")
+
+
 def _add_to_totals(batch: Batch, table: Table, rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> None:
     """For tables that grow with the calendar rather than with the orders, and are cheapest to replace whole."""
     if not batch.is_in(table):
-        table.overwrite(_combined(rows.unionByName(table.read(), True) if table.exists() else rows, keys, totals), batch.stamp)
+        both = rows.unionByName(table.read(), allowMissingColumns=True) if table.exists() else rows
+        table.overwrite(_combined(both, keys, totals), batch.stamp)
 
 
 def _combined(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

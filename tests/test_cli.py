@@ -21,7 +21,8 @@ def test_a_days_work_from_the_command_line(spark, tmp_path):
 
     write_rows(inbox / "orders.parquet", "purchase_logs_raw", orders)
     assert main(["follow", "category_days", "--inbox", str(inbox), "--warehouse", str(warehouse)]) == 0
-    assert rows(Follower(Warehouse(spark, str(warehouse))).table("category_days").read(), "revenue") == [(5.0,), (10.0,)]
+    live = Follower(Warehouse(spark, str(warehouse))).table("category_days")
+    assert rows(live.read(), "revenue") == [(5.0,), (10.0,)]
 
     write_shop(landing, orders * 2, **catalog)
     assert main(["test", "--source", str(warehouse)]) == 1

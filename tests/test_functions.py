@@ -55,7 +55,7 @@ def test_all_kinds_of_white_space_are_stripped(check):
 
 def test_quoted_text_survives_the_sql_parser(spark):
     values = ["it's", "back\\slash'", "''", ""]
-    assert list(spark.range(1).selectExpr(*map(text.quoted, values)).first()) == values
+    assert list(spark.sql(f"SELECT {text.quoted(values)}").first()) == values
 
 
 def test_calendar_functions_ignore_the_sessions_missing_hour(check):
@@ -69,7 +69,8 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
     draw = random.Random(0).randint
     pairs = [(201, 400), (-201, 400), (49_996, 10**8), (1, 0)]
     pairs += [(draw(-5000, 5000), draw(-2000, 2000)) for _ in range(2000)]
-    for n, d, rounded in spark.createDataFrame(pairs, "n LONG, d LONG").selectExpr("*", quotient("n", "d", 3)).collect():
+    divided = spark.createDataFrame(pairs, "n LONG, d LONG").selectExpr("*", quotient("n", "d", 3))
+    for n, d, rounded in divided.collect():
         assert rounded == ((Decimal(n) / d).quantize(Decimal("0.001"), ROUND_HALF_UP) if d else None)
 
 

@@ -25,9 +25,9 @@ def moments(draw: random.Random, count: int) -> list[datetime]:
     return [START + draw.choice(spans) * draw.randint(-100, 400) / 400 for _ in range(count)]
 
 
-@pytest.mark.parametrize("hot_events, broadcast_limit", [(40, "10m"), (4 * LONG_HISTORY, "10m"), (4 * LONG_HISTORY, "-1")])
-def test_timeline_finds_the_last_known_value(spark, settings, hot_events, broadcast_limit):
-    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+@pytest.mark.parametrize("hot_events, limit", [(40, "10m"), (4 * LONG_HISTORY, "10m"), (4 * LONG_HISTORY, "-1")])
+def test_timeline_finds_the_last_known_value(spark, settings, hot_events, limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", limit)
     draw = random.Random(hot_events)
     lengths = {"hot": hot_events, "calm": 9, "once": 1}
     events = [(key, at, draw.choice([None, *range(9)])) for key, n in lengths.items() for at in moments(draw, n)]
@@ -42,7 +42,7 @@ def test_timeline_finds_the_last_known_value(spark, settings, hot_events, broadc
     found = rows(timeline.at(spark.createDataFrame(facts, "key STRING, at TIMESTAMP_NTZ"), "at"))
 
     assert Counter(row[:3] for row in found) == Counter((*fact, last_known(*fact)) for fact in facts)
-    assert {(row[0], row[3]) for row in found if row[2] is not None} <= {(k, last_known(k, datetime.max)) for k in lengths}
+    assert all(latest == last_known(key, datetime.max) for key, _, level, latest in found if level is not None)
 
 
 def test_timeline_cuts_a_hot_key_into_small_slices(spark):
@@ -78,7 +78,8 @@ def test_quantile_scores_are_exact_and_equal_for_ties(spark):
 
 def test_touching_windows_join_up_but_do_not_overlap(spark):
     days = [(1, 5), (5, 9), (7, 12), (8, 9), (20, 20), (25, 22)]
-    windows = spark.createDataFrame([("a", date(2023, 1, s), date(2023, 1, e)) for s, e in days], "k STRING, s DATE, e DATE")
+    dated = [("a", date(2023, 1, start), date(2023, 1, end)) for start, end in days]
+    windows = spark.createDataFrame(dated, "k STRING, s DATE, e DATE")
     assert rows(covered_runs(windows, "k", "s", "e")) == [("a", date(2023, 1, 1), date(2023, 1, 12), 3)]
     assert rows(covered_runs(windows, "k", "s", "e", at_least=2)) == [("a", date(2023, 1, 7), date(2023, 1, 9), 3)]
 
@@ -111,7 +112,8 @@ def mixed_baskets(spark, monkeypatch):
 @pytest.mark.parametrize("at_least", [1, 2, 3])
 def test_frequent_pairs_are_exact_with_wide_baskets(mixed_baskets, at_least):
     baskets, together = mixed_baskets
-    assert rows(pairs.frequent_pairs(baskets, at_least)) == sorted((*p, n) for p, n in together.items() if n >= at_least)
+    expected = sorted((*pair, count) for pair, count in together.items() if count >= at_least)
+    assert rows(pairs.frequent_pairs(baskets, at_least)) == expected
 
 
 def test_partners_are_exact_with_wide_baskets(mixed_baskets):
