@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry import affinity, learning, quality, reports
 from basketry.models.offers import promoted_periods
 from basketry.plans.build import build_warehouse
+from basketry.plans.corrections import purchase_schema_sync, purchase_upsert
 from basketry.plans.incremental import load_warehouse
 from basketry.plans.ingest import load_exports
 from basketry.plans.repairs import LOOKBACK_DAYS, repair_warehouse
@@ -82,6 +83,8 @@ def _parser() -> ArgumentParser:
     for subparser in (build, load, repair):
         now = datetime.now(UTC).replace(tzinfo=None)
         subparser.add_argument("--clock", type=datetime.fromisoformat, default=now, help="UTC; the default is now")
+    correct = command("correct", _correct, "landing", "warehouse")
+    correct.add_argument("--sync-columns", action="store_true", help="let the stored orders take on the feed's layout")
     command("ingest", _ingest, "exports", "warehouse")
     command("test", _test, "source")
     command("list", _list)
@@ -112,6 +115,12 @@ def _repair(options: Namespace) -> None:
     repair_warehouse(*_folders(options), options.clock, options.lookback_days)
 
 
+def _correct(options: Namespace) -> None:
+    """Store new orders and merge the correction feed into them."""
+    merge = purchase_schema_sync if options.sync_columns else purchase_upsert
+    merge(_session(), options.landing, options.warehouse)
+
+
 def _ingest(options: Namespace) -> None:
     """Load the order export files that have not been loaded yet."""
     spark = _session()

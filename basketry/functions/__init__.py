@@ -2,5 +2,5 @@
 
 Each takes Spark SQL expressions as text and returns one, so they nest freely, also inside
 lambdas, and fit `selectExpr`, `where` and `expr`. All run in the JVM, and none depends on the
-session's time zone.
+session's time zone. As text, a large expression also reaches the JVM in one call instead of hundreds.
 """

@@ -12,9 +12,9 @@ _LINES = "ARRAY<STRUCT<item_key: STRING, quantity: BIGINT>>"
 _BASKET = "ARRAY<STRUCT<item_key: VARIANT, item_count: VARIANT>>"
 
 # A plain basket is an array of objects with just a simple key and a readable count, in either order.
-_GAP = r"[ \n]*+"
-_KEY = r'"item_key": ?+"[\w-]++"'
-_COUNT = r'"item_count": ?+(?:[1-9]\d{0,8}+|"\d{1,9}+")'
+_GAP = r"[ \n]*"
+_KEY = r'"item_key": ?"[\w-]+"'
+_COUNT = r'"item_count": ?(?:[1-9]\d{0,8}|"\d{1,9}")'
 _ELEMENT = rf"{_GAP}\{{{_GAP}(?:{_COUNT},{_GAP}{_KEY}|{_KEY},{_GAP}{_COUNT}){_GAP}\}}"
 _PLAIN_BASKET = rf"\A\[{_ELEMENT}(?:,{_ELEMENT})*+{_GAP}\]\z"
 
@@ -57,8 +57,8 @@ def basket_lines(text: str) -> str:
     Nearly all baskets are plain, and picking their values out by pattern takes less than half
     the time of parsing them. All others go through the JSON parser.
     """
-    keys = f"""regexp_extract_all({text}, r'"item_key": ?"([^"]++)')"""
-    counts = rf"""regexp_extract_all({text}, r'"item_count": ?"?(\d++)')"""
+    keys = f"""regexp_extract_all({text}, r'"item_key": ?"([^"]+)')"""
+    counts = rf"""regexp_extract_all({text}, r'"item_count": ?"?(\d+)')"""
     picked = f"CAST(arrays_zip({keys}, {counts}) AS {_LINES})"
     line = f"struct({json_text('e.item_key')} AS item_key, {json_whole_number('e.item_count')} AS quantity)"
     parsed = (

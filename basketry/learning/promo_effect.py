@@ -40,7 +40,7 @@ def promo_causal_effect(
     own_lift      on the promoted items while they were promoted, over their `expected_units`
     later_effect  on the same items in the `later_days` afterwards
     rival_effect  on the category's other items meanwhile
-    net_effect    the sum of these three, with its `standard_error`
+    net_effect    the sum of these three, with a `standard_error` that is null if there were no rivals to watch
     verdict       new_demand, shifted_demand, or unclear
     """
     shop = open_shop(spark, source)

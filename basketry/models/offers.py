@@ -4,8 +4,13 @@ Prices, listings and promotions are combined on the catalog's side, so the far l
 need one join, and at most one shuffle, to learn all three.
 """
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from basketry.functions.times import literal
+from basketry.models.dimensions import VERSION_ORDER
 from basketry.operators.coverage import covered_runs, labels_in_force
 from basketry.operators.timeline import Timeline, build_timeline
 
@@ -13,14 +18,9 @@ from basketry.operators.timeline import Timeline, build_timeline
 ON_PROMO = "coalesce(size(discounts), 0) > 0"
 BEST_DISCOUNT = "array_max(discounts.discount_in_percentage)"
 
-_CATALOG_VALUES = {
-    "price": "max(IF(price_including_vat > 0, price_including_vat, NULL))",
-    "listing": "max(version).listing",
-}
-
 
 def offer_timeline(
-    versions: DataFrame, promos: DataFrame | None = None, logged_items: DataFrame | None = None
+    versions: DataFrame, promos: DataFrame | None = None, since: date | None = None, logged: DataFrame | None = None
 ) -> Timeline:
     """A timeline by item_key with these values:
 
@@ -30,22 +30,30 @@ def offer_timeline(
     discounts       one (discount_in_percentage, windows) element per distinct discount in force,
                     with the number of rows of `promos` that offer it; only if those are given
 
-    `logged_items` may list the versions' item keys from a cheaper source than `versions` itself.
+    With `since`, it answers only from that day on, and folds each item's earlier versions into one
+    event. `logged` may list the versions' items and times from a cheaper source than `versions`.
     """
+    start = literal(datetime.combine(since or date.min, time.min))
     events = versions.selectExpr(
         "item_key",
-        "valid_from_utc AS valid_from",
-        "price_including_vat",
-        "struct(log_item_id, price_including_vat, payload_json, struct(category, item_name_en) AS listing) AS version",
+        f"greatest(valid_from_utc, {start}) AS valid_from",
+        "IF(price_including_vat > 0, struct(valid_from_utc, price_including_vat), NULL) AS priced",
+        f"struct({', '.join(VERSION_ORDER)}, struct(category, item_name_en) AS listing) AS version",
     )
-    event_keys = (versions if logged_items is None else logged_items).select("item_key")
-    values = dict(_CATALOG_VALUES)
+    values = {"price": "max(priced).price_including_vat", "listing": "max(version).listing"}
+    changes = (versions if logged is None else logged).select("item_key", "valid_from_utc")
     if promos is not None:
+        promos = promos.withColumn("promo_start_utc", F.expr(f"greatest(promo_start_utc, {start})"))
         edges = labels_in_force(promos, "item_key", "promo_start_utc", "promo_end_utc", "discount_in_percentage")
         events = events.unionByName(edges.withColumnRenamed("edge", "valid_from"), allowMissingColumns=True)
-        event_keys = event_keys.union(promos.selectExpr("explode(array(item_key, item_key))"))
         values["discounts"] = "max(in_force)"
-    return build_timeline(events, "item_key", values, latest=["listing"], event_keys=event_keys)
+        changes = changes.union(promos.selectExpr("item_key", "explode(array(promo_start_utc, promo_end_utc))"))
+    lengths = (
+        changes.where("item_key IS NOT NULL")
+        .groupBy("item_key")
+        .agg(F.expr(f"least(count_if(valid_from_utc > {start}) + 1, count(*)) AS events"))
+    )
+    return build_timeline(events, "item_key", values, latest=["listing"], lengths=lengths)
 
 
 def promoted_periods(promos: DataFrame, at_least: int = 1) -> DataFrame:

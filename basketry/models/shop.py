@@ -59,8 +59,11 @@ class Shop:
 
     def offers_under(self, promos: DataFrame | None) -> Timeline:
         """Every item's price and listing over time, with the discounts of the given promotions."""
-        logged = None if "dim_item_history" in self.stored else self.landing.read("item_logs_raw")
-        return offer_timeline(self.item_events, promos, logged)
+        if "dim_item_history" in self.stored:
+            return offer_timeline(self.item_events, promos, self.since)
+        log_time = staging.EVENT_TIMES["item_logs_raw"]
+        logged = self.landing.read("item_logs_raw").selectExpr("item_key", f"{log_time} AS valid_from_utc")
+        return offer_timeline(self.item_events, promos, self.since, logged)
 
     @cached_property
     def orders(self) -> DataFrame:

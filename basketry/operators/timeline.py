@@ -64,16 +64,17 @@ def build_timeline(
     key: str,
     values: Mapping[str, str],
     latest: Sequence[str] = (),
-    event_keys: DataFrame | None = None,
+    lengths: DataFrame | None = None,
 ) -> Timeline:
     """Turn events with a `key` and a `valid_from` time into a timeline.
 
     `values` maps each column of the timeline to the aggregate that settles it among the events of
     one instant; where that is null, the previous value carries on. Columns named in `latest` also
-    appear as `latest_<column>`, with the key's final value. `event_keys` holds each event's key at
-    least once, for callers that can list them more cheaply than the events themselves.
+    appear as `latest_<column>`, with the key's final value. A caller that can bound each key's number
+    of instants without reading the events may pass that as `lengths` (key, events).
     """
-    lengths = (events if event_keys is None else event_keys).groupBy(key).agg(F.expr(f"count({key}) AS events"))
+    if lengths is None:
+        lengths = events.groupBy(key).agg(F.expr("count(*) AS events"))
     event_count, long_count = lengths.selectExpr("sum(events)", f"count_if(events > {LONG_HISTORY})").first()
     size = (event_count or 0) * _EVENT_BYTES
     if not long_count:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketry.functions.exact import with_doubles
 from basketry.plans.warehouse import Warehouse
 from basketry.session import run_together
-from basketry.sources.exports import RECORD, accepted_records, judge_lines, rejected_lines
+from basketry.sources.exports import RECORD, accepted_records, classify_lines, rejected_lines
 from basketry.sources.raw import Landing
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
@@ -20,12 +20,12 @@ def export_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 def load_exports(lines: DataFrame, warehouse: Warehouse) -> None:
     """Store the accepted records and the rejected lines of every file that has not been loaded before."""
     records, quarantine = export_tables(warehouse)
-    judged = materialize(judge_lines(lines), "export-lines")
+    classified = materialize(classify_lines(lines), "export-lines")
     run_together(
         warehouse.spark,
         [
-            lambda: records.insert_new(accepted_records(judged), ["file_name"]),
-            lambda: quarantine.insert_new(rejected_lines(judged), ["file_name"]),
+            lambda: records.insert_new(accepted_records(classified), ["file_name"]),
+            lambda: quarantine.insert_new(rejected_lines(classified), ["file_name"]),
         ],
     )
 

@@ -72,7 +72,9 @@ def repair_warehouse(
     """A scheduled run after which the dimensions, and the last days of facts and marts, equal a rebuild."""
 
     def repair_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
-        if name == "dim_item_history":
+        if name == "dim_customer":
+            warehouse.table(name).overwrite(shop.dim_customer)
+        elif name == "dim_item_history":
             merge_versions(warehouse.table(name), shop.versions)
         elif TABLES[name].dated_by:
             refresh_trailing_days(shop, warehouse, name, lookback_days)

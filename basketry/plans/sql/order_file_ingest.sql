@@ -1,2 +1,2 @@
 SELECT * EXCLUDE (file_name, verdict), count(*) AS copies
-FROM judged_export_lines WHERE verdict = 'accepted' GROUP BY ALL
+FROM classified_export_lines WHERE verdict = 'accepted' GROUP BY ALL

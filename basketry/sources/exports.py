@@ -1,7 +1,7 @@
 """Order export files: comma-separated text with one order per line.
 
 Spark's CSV reader repairs stray quotes and lets an unclosed one swallow the following fields.
-Here every line is judged on its own against the strict form instead.
+Here every line is checked on its own against the strict form instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ RECORD = {
 REQUIRED = ("time_order_received_utc", "purchase_key")
 HEADER = ",".join(RECORD)
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]+|"")*+"|[^",]*)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _AS_LINES = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS line_text")
 
@@ -37,7 +37,7 @@ def export_line_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_AS_LINES)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its typed fields, a `verdict` (skipped, accepted, rejected) and a rejection `reason`."""
     fields = rf"regexp_extract_all(concat(line_text, ','), r'\G({_FIELD}),')"
     unquoted = """nullif(IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f), '')"""
@@ -58,9 +58,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(judged: DataFrame) -> DataFrame:
-    return judged.where("verdict = 'accepted'").drop("line_text", "reason", "verdict")
+def accepted_records(classified: DataFrame) -> DataFrame:
+    return classified.where("verdict = 'accepted'").drop("line_text", "reason", "verdict")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where("verdict = 'rejected'").drop(*RECORD, "verdict")
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    return classified.where("verdict = 'rejected'").drop(*RECORD, "verdict")

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.models import dimensions, staging
+from basketry.session import using_settings
 from basketry.streaming.follower import Follower
 
 CATALOG = "dim_item"
 
 
-def follow_catalog(item_logs: DataFrame, follower: Follower) -> StreamingQuery:
+def follow_catalog(item_logs: DataFrame, follower: Follower, state_partitions: int | None = None) -> StreamingQuery:
     """Keep each item's latest attributes and newest positive price current.
 
     The stream's state is two maxima per item. An old event that comes late therefore never
     overwrites a newer one, yet can still supply the price. Each batch merges the items it touched.
+
+    The state's number of partitions is fixed at the first start, by default at one per core.
     """
-    catalog = follower.table(CATALOG)
+    spark, catalog = item_logs.sparkSession, follower.table(CATALOG)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     items = dimensions.items(dimensions.item_versions(staging.usable_item_logs(item_logs)))
-    return follower.start(CATALOG, items, lambda batch: catalog.merge(batch.rows, ["item_key"]), mode="update")
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return follower.start(CATALOG, items, lambda batch: catalog.merge(batch.rows, ["item_key"]), mode="update")

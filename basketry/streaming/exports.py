@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.session import run_together
-from basketry.sources.exports import accepted_records, judge_lines, rejected_lines
+from basketry.sources.exports import accepted_records, classify_lines, rejected_lines
 from basketry.streaming.follower import Batch, Follower
 
 EXPORTED_ORDERS = "exported_orders"
@@ -20,19 +20,23 @@ def follow_exports(lines: DataFrame, follower: Follower) -> StreamingQuery:
     quarantine = follower.warehouse.quarantine("streamed_exports")
 
     def handle(batch: Batch) -> None:
-        judged = judge_lines(batch.rows).persist()
-        outputs = {records: accepted_records(judged), quarantine: rejected_lines(judged), report: _per_file(judged)}
+        classified = classify_lines(batch.rows).persist()
+        outputs = {
+            records: accepted_records(classified),
+            quarantine: rejected_lines(classified),
+            report: _per_file(classified),
+        }
         try:
             run_together(records.spark, [partial(batch.append, table, rows) for table, rows in outputs.items()])
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
     return follower.start(EXPORTED_ORDERS, lines, handle)
 
 
-def _per_file(judged: DataFrame) -> DataFrame:
+def _per_file(classified: DataFrame) -> DataFrame:
     verdicts = ("skipped", "accepted", "rejected")
-    return judged.groupBy("file_name").agg(
+    return classified.groupBy("file_name").agg(
         *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in verdicts),
         F.expr("coalesce(sum(total_basket_value) FILTER (WHERE verdict = 'accepted'), 0) AS accepted_basket_value"),
     )

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from basketry.session import start_session
+from basketry.session import start_session, using_settings
 from tests.shops import UnrulyShop, write_shop
 
 
@@ -24,15 +25,8 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(using_settings(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")

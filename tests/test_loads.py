@@ -120,8 +120,7 @@ def test_corrections_replace_insert_or_go_to_quarantine(spark, tmp_path, warehou
 
     orders = corrections.stored_orders(warehouse)
     before = rows(orders.read())
-    feed = Landing(spark, source).read("purchase_updates_raw")
-    corrections.upsert_orders(orders, corrections.take_corrections(feed, quarantine))
+    corrections.purchase_upsert(spark, source, warehouse.folder)
     assert rows(orders.read()) == before
 
 
