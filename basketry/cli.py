@@ -158,7 +158,7 @@ def _follow(options: Namespace) -> None:
     order_log = landing_stream(spark, options.inbox, "purchase_logs_raw")
     match options.table:
         case orders.ORDER_FACT:
-            promoted = materialize(promoted_periods(shop.promo_events), "promoted")
+            promoted = materialize(promoted_periods(shop.landed_promos), "promoted")
             query = orders.follow_order_fact(order_log, follower, promoted)
         case orders.CUSTOMERS:
             query = orders.follow_customers(order_log, follower)

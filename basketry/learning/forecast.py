@@ -45,7 +45,7 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Each category's predicted and actual units on the `days` from `start`, learned from earlier orders."""
     shop = open_shop(spark, source)
-    return forecast_demand(shop.sales, shop.promo_events, start, days).reported()
+    return forecast_demand(shop.sales, shop.landed_promos, start, days).reported()
 
 
 def forecast_demand(sales: DataFrame, promos: DataFrame, start: date, days: int) -> Backtest:

@@ -59,7 +59,7 @@ def promo_causal_effect(
         .selectExpr("*", "sum(orders) OVER (ORDER BY day) AS orders_so_far")
     )
     sold, traffic = materialize_all(sold=sold, traffic=traffic)
-    phases = _with_phases(sold, shop.promo_events, later_days)
+    phases = _with_phases(sold, shop.landed_promos, later_days)
     item_days = materialize(phases.join(F.broadcast(traffic), "day"), "phases")
     return _effects(_with_counterfactual(_category_days(item_days).join(F.broadcast(traffic), "day")))
 

@@ -60,10 +60,10 @@ class Shop:
     def offers_under(self, promos: DataFrame | None) -> Timeline:
         """Every item's price and listing over time, with the discounts of the given promotions."""
         if "dim_item_history" in self.stored:
-            return offer_timeline(self.item_events, promos, self.since)
+            return offer_timeline(self.landed_versions, promos, self.since)
         log_time = staging.EVENT_TIMES["item_logs_raw"]
         logged = self.landing.read("item_logs_raw").selectExpr("item_key", f"{log_time} AS valid_from_utc")
-        return offer_timeline(self.item_events, promos, self.since, logged)
+        return offer_timeline(self.landed_versions, promos, self.since, logged)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -79,9 +79,8 @@ class Shop:
         """Order headers with their basket totals and promotion flag."""
         if "fct_purchases" in self.stored:
             return self.fct_purchases
-        landed = self._recent(self.landing.read_spread("purchase_logs_raw"), ORDER_TIME)
-        lines = facts.order_lines(staging.with_order_time(landed))
-        return facts.orders_with_baskets(self.orders, facts.promo_orders(lines, promoted_periods(self.promo_events)))
+        promo_orders = facts.promo_orders(self.landed_lines, promoted_periods(self.landed_promos))
+        return facts.orders_with_baskets(self.orders, promo_orders)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -92,14 +91,14 @@ class Shop:
         return dimensions.item_versions(staging.stage_item_logs(landed))
 
     @cached_property
-    def item_events(self) -> DataFrame:
+    def landed_versions(self) -> DataFrame:
         """All item versions, possibly repeated, which spares a shuffle of the payloads."""
         if "dim_item_history" in self.stored:
             return self.stored["dim_item_history"].read()
         return dimensions.item_versions(staging.usable_item_logs(self.landing.read_spread("item_logs_raw")))
 
     @cached_property
-    def promo_events(self) -> DataFrame:
+    def landed_promos(self) -> DataFrame:
         """All promotions, possibly repeated."""
         if "dim_promo" in self.stored:
             return self.dim_promo
@@ -107,12 +106,19 @@ class Shop:
 
     @cached_property
     def offers(self) -> Timeline:
-        return self.offers_under(self.promo_events)
+        return self.offers_under(self.landed_promos)
 
     @cached_property
     def lines(self) -> DataFrame:
+        """Order lines, each once."""
         return facts.order_lines(self.orders)
 
+    @cached_property
+    def landed_lines(self) -> DataFrame:
+        """The lines of all landed rows, possibly repeated or without a time, which spares a shuffle of the baskets."""
+        landed = self._recent(self.landing.read_spread("purchase_logs_raw"), ORDER_TIME)
+        return facts.order_lines(staging.with_order_time(landed))
+
     @cached_property
     def listed_lines(self) -> DataFrame:
         """All order lines with the price and listing at order time, null where there was none."""
@@ -145,7 +151,7 @@ class Shop:
 
     @_storable
     def dim_item(self) -> DataFrame:
-        return dimensions.items(self.item_events)
+        return dimensions.items(self.landed_versions)
 
     @_storable
     def dim_promo(self) -> DataFrame:

@@ -64,8 +64,8 @@ def pair_occurrences(baskets: Baskets, at_least: int) -> DataFrame:
     if baskets.widest <= WIDE:
         return narrow
 
-    wide = _wide_members(baskets)
-    taking_part, sitting_out = wide.where(f"width_rank >= {at_least}"), wide.where(f"width_rank < {at_least}")
+    wide = baskets.members().where(f"width > {WIDE}")
+    sitting_out, taking_part = _split_off_widest(wide, group, at_least - 1)
     met = narrow.unionByName(_tiled_pairs(taking_part, taking_part, group).where("a < b"))
     if at_least == 1:
         return met
@@ -89,9 +89,10 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     if baskets.widest <= WIDE:
         return met.groupBy(F.expr("a AS item")).agg(F.expr("count(*) AS partners"))
 
-    wide = _wide_members(baskets)
-    widest = wide.where("width_rank = 1").selectExpr("item AS a", "basket", "width - 1 AS partners")
-    met = met.union(_tiled_pairs(wide.where("width_rank > 1"), wide, []).select("a", "b")).distinct()
+    wide = baskets.members().where(f"width > {WIDE}")
+    widest, others = _split_off_widest(wide, [], 1)
+    widest = widest.selectExpr("item AS a", "basket", "width - 1 AS partners")
+    met = met.union(_tiled_pairs(others, wide, []).select("a", "b")).distinct()
     elsewhere = look_up(met, widest, ["a"]).join(wide.selectExpr("basket", "item AS b"), ["basket", "b"], "left_anti")
     counts = elsewhere.selectExpr("a", "1 AS partners").union(widest.drop("basket"))
     return counts.groupBy(F.expr("a AS item")).agg(F.expr("sum(partners) AS partners"))
@@ -105,11 +106,13 @@ def _narrow_pairs(baskets: Baskets) -> DataFrame:
     )
 
 
-def _wide_members(baskets: Baskets) -> DataFrame:
-    """The members of wide baskets. `width_rank` numbers an item's baskets from the widest down."""
-    per_item = f"PARTITION BY {', '.join([*baskets.group, 'item'])} ORDER BY width DESC, basket"
-    wide = baskets.members().where(f"width > {WIDE}")
-    return materialize(wide.selectExpr("*", f"row_number() OVER ({per_item}) AS width_rank"), "wide-baskets")
+def _split_off_widest(members: DataFrame, group: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's rows for its `count` widest baskets, and all other rows."""
+    if count == 0:
+        return members.limit(0), members
+    rank = f"row_number() OVER (PARTITION BY {', '.join([*group, 'item'])} ORDER BY width DESC, basket) AS rank"
+    widest = materialize(members.selectExpr("*", rank).where(f"rank <= {count}"), "widest-baskets")
+    return widest, members.join(widest, ["basket", *group, "item"], "left_anti")
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:

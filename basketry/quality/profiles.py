@@ -95,13 +95,14 @@ def landing_health_daily(spark: SparkSession, source: str, late_after: timedelta
 
 def watermark_loss_audit(spark: SparkSession, source: str) -> DataFrame:
     """The orders and basket value that one strict-watermark load per landing day would miss."""
-    orders = open_shop(spark, source).orders.selectExpr(
-        f"{day_of('landed_at')} AS landing_date", ORDER_TIME, "total_basket_value"
-    )
+    shop = open_shop(spark, source)
+    landing_date = F.expr(day_of("landed_at"))
+    orders = shop.orders.withColumn("landing_date", landing_date)
     earlier_days = "OVER (ORDER BY landing_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     # One row per calendar day, which bounds both the unpartitioned window and the broadcast.
     watermarks = (
-        orders.groupBy("landing_date")
+        staging.with_order_time(shop.landing.read("purchase_logs_raw"))
+        .groupBy(landing_date.alias("landing_date"))
         .agg(F.max(ORDER_TIME).alias("newest"))
         .selectExpr("landing_date", f"max(newest) {earlier_days} AS watermark_utc")
     )

@@ -60,7 +60,7 @@ def price_change_events(spark: SparkSession, source: str) -> DataFrame:
     """Every real change of an item's price. Missing, zero, negative and repeated prices are noise."""
     prices = (
         open_shop(spark, source)
-        .item_events.groupBy("item_key", "valid_from_utc")
+        .landed_versions.groupBy("item_key", "valid_from_utc")
         .agg(F.max("price_including_vat").alias("price"))
         .where("price > 0")
     )

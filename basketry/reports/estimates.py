@@ -67,9 +67,11 @@ def approx_delivery_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _buyers(spark: SparkSession, source: str) -> DataFrame:
-    """Customers are hashed first, because both kinds of sketch ignore an empty string."""
+    """Repeated orders do a sketch no harm. Customers are hashed first, because sketches ignore an empty string."""
+    shop = open_shop(spark, source)
     return (
-        open_shop(spark, source)
-        .priced_lines.where("customer_key IS NOT NULL")
-        .selectExpr("category", ORDER_TIME, "xxhash64(customer_key) AS customer")
+        shop.offers_under(None)
+        .at(shop.landed_lines, ORDER_TIME)
+        .where("price IS NOT NULL AND customer_key IS NOT NULL")
+        .selectExpr("latest_listing.category", ORDER_TIME, "xxhash64(customer_key) AS customer")
     )

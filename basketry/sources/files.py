@@ -68,6 +68,11 @@ def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    file_system, path = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, path = _locate(spark, location)

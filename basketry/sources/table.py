@@ -1,14 +1,14 @@
 """Parquet tables that change atomically.
 
 Plain Parquet has no MERGE, and overwriting a folder shows readers half a table. So every write
-goes to a new folder, and a journal entry then names the files that make up the table. Readers
-see the old or the new list, a failed job leaves nothing visible, and a merge rewrites only the
-files that hold a row it replaces.
+goes to new folders, the table's parts, and a journal entry then names the parts that count.
+Readers see the old or the new list, a failed job leaves nothing visible, and a merge rewrites
+only the parts that hold a row it replaces.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -18,18 +18,17 @@ from pyspark.sql.types import StructType
 
 from basketry.functions.times import literal, month_of
 from basketry.operators.joins import with_keys_in, without_keys_in
-from basketry.sources.files import Journal
+from basketry.sources.files import Journal, subfolders
 
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
-RowFilter = Callable[[DataFrame], DataFrame]
 
 _MONTH = "stored_month"
 
 
 class Table:
-    """A stored table with one writer at a time. With `dated_by`, it is partitioned by that column's month.
+    """A stored table with one writer at a time. With `dated_by`, a write makes one part per month of that column.
 
     Every change may carry `notes`, which are committed together with its rows.
     """
@@ -50,33 +49,31 @@ class Table:
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, or those dated `since` or later. Later changes do not affect the result."""
-        commit = self._journal.last()
-        if commit is None:
-            raise FileNotFoundError(f"No table has been committed at {self.folder}")
-        rows = self._read(self._files_since(commit["files"], since), StructType.fromJson(commit["schema"]))
+        commit = self._last_commit()
+        rows = self._read(_parts_since(commit["kept"] + commit["added"], since), StructType.fromJson(commit["schema"]))
         return rows.where(f"{self.dated_by} >= {literal(since)}") if since else rows
 
     def last_added(self) -> DataFrame:
         """The rows that the last change brought."""
-        commit = self._journal.last()
-        return self._read(commit["files"][commit["kept"] :], StructType.fromJson(commit["schema"]))
+        commit = self._last_commit()
+        return self._read(commit["added"], StructType.fromJson(commit["schema"]))
 
     def newest_month(self) -> date | None:
         """The last month in which a dated table has rows."""
         commit = self._journal.last()
-        return max(map(_month_of_file, commit["files"]), default=None) if commit else None
+        return max(map(_month_of_part, commit["kept"] + commit["added"]), default=None) if commit else None
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         before = self._journal.last()
-        self._commit(before, [], self.write_files(rows), rows.schema, notes)
+        self._commit(before, [], self.write_parts(rows), rows.schema, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         before = self._journal.last()
-        self._commit(before, self._files_in_layout(before, rows.schema), self.write_files(rows), rows.schema, notes)
+        self._commit(before, self._parts_in_layout(before, rows.schema), self.write_parts(rows), rows.schema, notes)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet and leave stored rows as they are."""
-        self.append(without_keys_in(rows, self.read(), keys) if self.exists() else rows, notes)
+        self.append(without_keys_in(rows, self.read(), keys) if self.exists() else rows)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None, since: date | None = None
@@ -85,90 +82,82 @@ class Table:
 
         `since` is the caller's promise that no older stored row can match, which spares reading them.
         """
-        before = self._journal.last()
-        added = self.write_files(rows)
-        incoming = self._read(added, rows.schema)
-        files = self._files_in_layout(before, rows.schema)
-        if added:
-            files = self._remove(
-                files,
-                rows.schema,
-                since,
-                removed=lambda stored: with_keys_in(stored, incoming, keys),
-                kept=lambda stored: without_keys_in(stored, incoming, keys),
-            )
-        self._commit(before, files, added, rows.schema, notes)
-
-    def replace_since(self, since: date, rows: DataFrame, notes: Notes | None = None) -> None:
+        before, schema = self._journal.last(), rows.schema
+        added, kept = self.write_parts(rows), self._parts_in_layout(before, schema)
+        incoming = self._read(added, schema)
+        if touched := self._parts_with_keys(_parts_since(kept, since), incoming, keys):
+            rewritten = self.write_parts(without_keys_in(self._read(touched, schema), incoming, keys))
+            kept = [part for part in kept if part not in touched] + rewritten
+        self._commit(before, kept, added, schema, notes)
+
+    def replace_since(self, since: date, rows: DataFrame) -> None:
         """Replace everything dated `since` or later by the given rows of that period."""
-        before = self._journal.last()
+        before, schema, month = self._journal.last(), rows.schema, since.replace(day=1)
         recent = f"{self.dated_by} >= {literal(since)}"
-        files = self._remove(
-            self._files_in_layout(before, rows.schema),
-            rows.schema,
-            since,
-            removed=lambda stored: stored.where(recent),
-            kept=lambda stored: stored.where(f"NOT ({recent})"),
-        )
-        self._commit(before, files, self.write_files(rows.where(recent)), rows.schema, notes)
-
-    def write_files(self, rows: DataFrame) -> list[str]:
-        """Write rows to new data files, which no reader sees until a commit names them."""
-        folder = f"{self.folder}/data/{uuid.uuid4().hex}"
-        if self.dated_by:
-            # The rebalance hint splits large months and packs small ones into well-sized files.
-            by_month = rows.withColumn(_MONTH, F.expr(month_of(self.dated_by))).hint("rebalance", _MONTH)
-            by_month.write.partitionBy(_MONTH).parquet(folder)
-        else:
+        parts = self._parts_in_layout(before, schema)
+        kept = [part for part in parts if _month_of_part(part) < month]
+        if cut := [part for part in parts if _month_of_part(part) == month]:
+            kept += self.write_parts(self._read(cut, schema).where(f"NOT {recent}"))
+        self._commit(before, kept, self.write_parts(rows.where(recent)), schema, None)
+
+    def write_parts(self, rows: DataFrame) -> list[str]:
+        """Write rows to new parts, which no reader sees until a commit names them."""
+        name = uuid.uuid4().hex
+        folder = f"{self.folder}/data/{name}"
+        if not self.dated_by:
             rows.write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
-        return sorted(map(_file_name, written.inputFiles()))
+            return [name]
+        # The rebalance hint splits large months and packs small ones into well-sized files.
+        by_month = rows.withColumn(_MONTH, F.expr(month_of(self.dated_by))).hint("rebalance", _MONTH)
+        by_month.write.partitionBy(_MONTH).parquet(folder)
+        return [f"{name}/{month}" for month in subfolders(self.spark, folder) if month.startswith(_MONTH)]
+
+    def _last_commit(self) -> dict:
+        commit = self._journal.last()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been committed at {self.folder}")
+        return commit
 
     def _commit(
         self, before: dict | None, kept: list[str], added: list[str], schema: StructType, notes: Notes | None
     ) -> None:
-        entry = {"files": kept + added, "kept": len(kept), "schema": schema.jsonValue(), "notes": dict(notes or {})}
+        entry = {"kept": kept, "added": added, "schema": schema.jsonValue(), "notes": dict(notes or {})}
         self._journal.add(entry, after=before)
 
-    def _read(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        if not files:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/data/{name}" for name in files))
-
-    def _files_since(self, files: list[str], since: date | None) -> list[str]:
-        if since is None or not self.dated_by:
-            return files
-        return [name for name in files if _month_of_file(name) >= since.replace(day=1)]
-
-    def _remove(
-        self, files: list[str], schema: StructType, since: date | None, removed: RowFilter, kept: RowFilter
-    ) -> list[str]:
-        """The file list after rewriting just those files that hold a removed row."""
-        candidates = self._files_since(files, since)
-        if not candidates:
-            return files
-        located = self._read(candidates, schema).selectExpr("*", "_metadata.file_path AS stored_file")
-        touched = {_file_name(row.stored_file) for row in removed(located).select("stored_file").distinct().collect()}
-        rewritten = self.write_files(kept(self._read(sorted(touched), schema))) if touched else []
-        return [name for name in files if name not in touched] + rewritten
-
-    def _files_in_layout(self, commit: dict | None, schema: StructType) -> list[str]:
-        """The stored files, rewritten with the columns of `schema` if those have changed."""
+    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return _in_layout(self.spark.range(0).select(), schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/data/{part}" for part in parts))
+
+    def _parts_with_keys(self, parts: list[str], incoming: DataFrame, keys: Sequence[str]) -> list[str]:
+        if not parts:
+            return []
+        stored = self._read(parts, incoming.schema).selectExpr(*keys, "_metadata.file_path")
+        matches = with_keys_in(stored, incoming, keys).selectExpr("regexp_extract(file_path, '.*/data/(.*)/')")
+        return sorted(part for (part,) in matches.distinct().collect())
+
+    def _parts_in_layout(self, commit: dict | None, schema: StructType) -> list[str]:
+        """The stored parts, rewritten with the columns of `schema` if those have changed."""
         if commit is None:
             return []
-        stored = StructType.fromJson(commit["schema"])
+        parts, stored = commit["kept"] + commit["added"], StructType.fromJson(commit["schema"])
         if stored.simpleString() == schema.simpleString():
-            return commit["files"]
-        added = [name for name in schema.names if name not in stored.names]
-        dropped = [name for name in stored.names if name not in schema.names]
-        log.info("%s changes its layout: adding %s, dropping %s", self.folder, added, dropped)
-        columns = [(F.lit(None) if f.name in added else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema]
-        return self.write_files(self._read(commit["files"], stored).select(*columns))
+            return parts
+        added, dropped = set(schema.names) - set(stored.names), set(stored.names) - set(schema.names)
+        log.info("%s changes its layout: adding %s, dropping %s", self.folder, sorted(added), sorted(dropped))
+        return self.write_parts(_in_layout(self._read(parts, stored), schema))
+
+
+def _in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
+    present = rows.columns
+    return rows.selectExpr(
+        *(f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    )
 
 
-def _file_name(path: str) -> str:
-    return path.rpartition("/data/")[2]
+def _parts_since(parts: list[str], since: date | None) -> list[str]:
+    return [part for part in parts if since is None or _month_of_part(part) >= since.replace(day=1)]
 
 
-def _month_of_file(name: str) -> date:
-    return date.fromisoformat(name.split("/")[1].removeprefix(f"{_MONTH}="))
+def _month_of_part(part: str) -> date:
+    return date.fromisoformat(part.rpartition("=")[2])

@@ -44,16 +44,16 @@ def test_staging_exposes_views_and_quarantines_with_reasons(spark, tmp_path, war
 
 
 def test_a_stopped_build_resumes_without_redoing_or_exposing_anything(spark, unruly_shop, warehouse, monkeypatch):
-    landing, write_files = Landing(spark, unruly_shop), Table.write_files
+    landing, write_parts = Landing(spark, unruly_shop), Table.write_parts
 
     def stop_in_the_item_fact(table, frame):
         if not table.folder.endswith("fct_purchases_items"):
-            return write_files(table, frame)
-        write_files(table, frame.where("quantity = 1"))
+            return write_parts(table, frame)
+        write_parts(table, frame.where("quantity = 1"))
         raise OSError("the cluster went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "write_files", stop_in_the_item_fact)
+        patch.setattr(Table, "write_parts", stop_in_the_item_fact)
         build.build_warehouse(landing, warehouse, defaults.CLOCK)
     complete = {name: table.read().inputFiles() for name, table in warehouse.tables(TABLES).items() if table.exists()}
     assert list(complete) == list(TABLES)[:5]

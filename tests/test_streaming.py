@@ -62,7 +62,7 @@ def deliver(spark, tmp_path, unruly_shop, follower, run_and_die):
 
 
 def test_order_fact(spark, unruly_shop, follower, deliver):
-    promoted = promoted_periods(Shop(Landing(spark, unruly_shop)).promo_events)
+    promoted = promoted_periods(Shop(Landing(spark, unruly_shop)).landed_promos)
     deliver("purchase_logs_raw", partial(orders.follow_order_fact, promoted=promoted), orders.ORDER_FACT)
     assert_as_defined(follower.table(orders.ORDER_FACT).read(), "fct_purchases", unruly_shop)
     unreadable = [row for row in defined("typed_order_rows", unruly_shop) if row["time_order_received_utc"] is None]
