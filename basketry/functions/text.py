@@ -1,5 +1,6 @@
 """Strict readers for values that land as text. Any other form, even a padded one, reads as null."""
 
+import string
 from collections.abc import Iterable
 
 MONEY = "DECIMAL(12,2)"
@@ -34,6 +35,12 @@ def strip(text: str) -> str:
     return rf"regexp_replace({text}, r'(?U)\A\s+|(?<!\s)\s++\z', '')"
 
 
+def lower_case(text: str) -> str:
+    """Like `lower`, whose Unicode tables take each executor seconds to load and are rarely needed."""
+    a_to_z = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return rf"IF({text} RLIKE r'[^\p{{ASCII}}\p{{Ll}}]', lower({text}), {a_to_z})"
+
+
 def plain_amount(amount: str) -> str:
     """An amount as text without trailing fraction zeros: 2.5, 30, 0."""
     return rf"regexp_replace(CAST({amount} AS STRING), r'\.?0+\z', '')"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.documents import json_amount, json_text, json_whole_number, read_json
-from basketry.functions.text import plain_amount, read_time, read_whole_number, strip
+from basketry.functions.text import lower_case, plain_amount, read_time, read_whole_number, strip
 from basketry.functions.times import day_digits, literal, second_digits
 from basketry.operators.sequences import with_next
 
@@ -98,7 +98,7 @@ def promotions(staged_promos: DataFrame, clock: datetime) -> DataFrame:
         "item_key",
         "CAST(promo_start_date AS TIMESTAMP_NTZ) AS promo_start_utc",
         "CAST(promo_end_date AS TIMESTAMP_NTZ) AS promo_end_utc",
-        f"lower({strip('promo_type')}) AS promo_type",
+        f"{strip(lower_case('promo_type'))} AS promo_type",
         f"{read_whole_number('discount_in_percentage')} AS discount_in_percentage",
         f"promo_start_date <= {today} AND {today} < promo_end_date AS is_current_promo",
         "CAST(datediff(promo_end_date, promo_start_date) AS BIGINT) AS promo_length_days",

@@ -53,6 +53,10 @@ def test_all_kinds_of_white_space_are_stripped(check):
     check(text.strip, {"\t a  b \n": "a  b", " ": "", "": "", None: None})
 
 
+def test_all_letters_are_lower_cased(check):
+    check(text.lower_case, {label: label.lower() for label in ("Weekly OFFER", "Fête Deal", "ÉTÉ", "Straße", "АКЦИЯ")})
+
+
 def test_quoted_text_survives_the_sql_parser(spark):
     values = ["it's", "back\\slash'", "''", ""]
     assert list(spark.sql(f"SELECT {text.quoted(values)}").first()) == values
@@ -67,7 +71,7 @@ def test_calendar_functions_ignore_the_sessions_missing_hour(check):
 
 def test_quotients_are_rounded_once_and_away_from_zero(spark):
     draw = random.Random(0).randint
-    pairs = [(201, 400), (-201, 400), (49_996, 10**8), (1, 0)]
+    pairs = [(201, 400), (-201, 400), (49_996, 10**8), (1, 0), (2**62 + 1, 3), (10**15 - 1, 2 * 10**18)]
     pairs += [(draw(-5000, 5000), draw(-2000, 2000)) for _ in range(2000)]
     divided = spark.createDataFrame(pairs, "n LONG, d LONG").selectExpr("*", quotient("n", "d", 3))
     for n, d, rounded in divided.collect():
