@@ -81,8 +81,7 @@ def _parser() -> ArgumentParser:
     repair = command("repair", _repair, "landing", "warehouse")
     repair.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     for subparser in (build, load, repair):
-        now = datetime.now(UTC).replace(tzinfo=None)
-        subparser.add_argument("--clock", type=datetime.fromisoformat, default=now, help="UTC; the default is now")
+        subparser.add_argument("--clock", type=datetime.fromisoformat, default=_now(), help="UTC; the default is now")
     correct = command("correct", _correct, "landing", "warehouse")
     correct.add_argument("--sync-columns", action="store_true", help="let the stored orders take on the feed's layout")
     command("ingest", _ingest, "exports", "warehouse")
@@ -174,8 +173,13 @@ def _follow(options: Namespace) -> None:
 
 
 def _folders(options: Namespace) -> tuple[Landing, Warehouse]:
+    """Rows that land during a run are left for the next one, so that all tables see the same rows."""
     spark = _session()
-    return Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    return Landing(spark, options.landing, landed_before=_now()), Warehouse(spark, options.warehouse)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _session() -> SparkSession:

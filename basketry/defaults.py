@@ -8,6 +8,9 @@ CLOCK = datetime(2023, 12, 15)
 # The instant of the earlier of the two loads that a replay runs.
 FIRST_LOAD = datetime(2023, 10, 1, 12)
 
+# The landing times at which a replay in three loads cuts a log.
+LOAD_CUTS = (datetime(2023, 7, 1), FIRST_LOAD)
+
 # A row is late if it lands more than this long after its event.
 LATE_AFTER = timedelta(hours=48)
 

@@ -12,6 +12,10 @@ def literal(moment: date | datetime) -> str:
     return f"TIMESTAMP_NTZ'{moment}'" if isinstance(moment, datetime) else f"DATE'{moment}'"
 
 
+def date_of(moment: date | datetime) -> date:
+    return moment.date() if isinstance(moment, datetime) else moment
+
+
 def interval(length: timedelta) -> str:
     return f"INTERVAL '{length.total_seconds():f}' SECOND"
 

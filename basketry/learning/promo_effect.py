@@ -35,8 +35,9 @@ def promo_causal_effect(
     end: date = defaults.YEAR_END,
     later_days: int = 14,
 ) -> DataFrame:
-    """Per category, the units that promotions added or took away between `start` and `end`.
+    """The units that promotions added or took away between `start` and `end`.
 
+    category      null in the row for the whole shop
     own_lift      on the promoted items while they were promoted, over their `expected_units`
     later_effect  on the same items in the `later_days` afterwards
     rival_effect  on the category's other items meanwhile
@@ -158,7 +159,7 @@ def _effects(days: DataFrame) -> DataFrame:
         WHEN net_effect > {noise} THEN 'new_demand'
         WHEN own_lift > 0 AND later_effect + rival_effect < -{noise} THEN 'shifted_demand'
         ELSE 'unclear' END"""
-    return (
+    categories = (
         days.groupBy("category")
         .agg(
             F.expr("sum(promo_units) AS promo_units"),
@@ -169,6 +170,10 @@ def _effects(days: DataFrame) -> DataFrame:
             F.expr(f"{dispersion} * (sum(promo_units + later_units) + {rivalry_variance}) AS net_variance"),
         )
         .where("promo_units > 0 OR expected_units > 0")
+    )
+    return (
+        categories.rollup("category")
+        .agg(*(F.expr(f"sum({figure}) AS {figure}") for figure in categories.columns[1:]))
         .selectExpr(
             "* EXCEPT (net_variance)",
             "own_lift + later_effect + rival_effect AS net_effect",

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry import defaults
 from basketry.functions.exact import with_doubles
-from basketry.functions.times import literal
+from basketry.functions.times import date_of, literal
 from basketry.models.shop import Shop
-from basketry.plans.warehouse import TABLES, Warehouse
+from basketry.plans.warehouse import TABLES, Run, Warehouse
 from basketry.plans.waves import TableLoad, load_in_waves
 from basketry.sources.raw import Landing
 from basketry.sources.table import Table
@@ -42,7 +42,7 @@ def load_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
     elif (mark := watermark(table)) is None:
         table.overwrite(shop.dataset(name))
     else:
-        day = mark.date() if isinstance(mark, datetime) else mark
+        day = date_of(mark)
         newer = replace(shop, since=day).dataset(name).where(f"{table.dated_by} > {literal(mark)}")
         table.merge(newer, key, since=day)
     log.info("Loaded %s", name)
@@ -50,7 +50,7 @@ def load_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
 
 def load_warehouse(landing: Landing, warehouse: Warehouse, clock: datetime) -> None:
     """The scheduled run: load every table from the tables it depends on as they are now stored."""
-    load_in_waves(landing, warehouse, clock, load_table)
+    load_in_waves(Run(landing, clock), warehouse, load_table)
 
 
 def replayed_loads(spark: SparkSession, source: str, first_load: datetime) -> tuple[Shop, Shop]:

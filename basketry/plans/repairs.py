@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from basketry import defaults
 from basketry.functions.exact import with_doubles
+from basketry.functions.times import date_of
 from basketry.models.dimensions import item_history
 from basketry.models.shop import Shop
 from basketry.operators.joins import look_up, with_keys_in, without_keys_in
 from basketry.plans.incremental import replay, watermark
-from basketry.plans.warehouse import TABLES, Warehouse
+from basketry.plans.warehouse import TABLES, Run, Warehouse
 from basketry.plans.waves import load_in_waves
 from basketry.sources.raw import Landing
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
 
 LOOKBACK_DAYS = 14
-LOAD_CUTS = (datetime.combine(defaults.MID_YEAR, time.min), defaults.FIRST_LOAD)
 
 _VERSION_KEY = ("item_key", "valid_from_utc", "log_item_id", "payload_json")
 
@@ -52,7 +52,8 @@ def merge_changed_keys(shop: Shop, warehouse: Warehouse, name: str) -> None:
         table.overwrite(shop.dataset(name))
         return
     fresh = materialize(shop.dataset(name), name)
-    table.merge(with_keys_in(fresh, fresh.exceptAll(table.read()), key), key)
+    changed = fresh.exceptAll(table.read().to(fresh.schema))
+    table.merge(with_keys_in(fresh, changed, key), key)
 
 
 def refresh_trailing_days(shop: Shop, warehouse: Warehouse, name: str, lookback_days: int) -> None:
@@ -62,7 +63,7 @@ def refresh_trailing_days(shop: Shop, warehouse: Warehouse, name: str, lookback_
     if mark is None:
         table.overwrite(shop.dataset(name))
         return
-    since = (mark.date() if isinstance(mark, datetime) else mark) - timedelta(days=lookback_days)
+    since = date_of(mark) - timedelta(days=lookback_days)
     table.replace_since(since, replace(shop, since=since).dataset(name))
 
 
@@ -81,7 +82,7 @@ def repair_warehouse(
         else:
             merge_changed_keys(shop, warehouse, name)
 
-    load_in_waves(landing, warehouse, clock, repair_table)
+    load_in_waves(Run(landing, clock), warehouse, repair_table)
 
 
 def dim_item_upsert(
@@ -99,7 +100,7 @@ def dim_promo_upsert(
 
 
 def item_history_late_merge(
-    spark: SparkSession, source: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
+    spark: SparkSession, source: str, target: str | None = None, cuts: Sequence[datetime] = defaults.LOAD_CUTS
 ) -> DataFrame:
     """The item history after the log arrived in loads split at `cuts`. It equals a full rebuild."""
     history = Warehouse(spark, target).table("dim_item_history")

@@ -42,8 +42,22 @@ TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Run:
+    """One load of the whole warehouse. Only a full build has a `build` id, which all its attempts share."""
+
+    landing: Landing
+    clock: datetime
+    build: str | None = None
+    attempt: int = 1
+    finished: bool = False
+
+
 class Warehouse:
-    """A folder of tables, grouped into areas, with a journal of the runs that loaded them."""
+    """A folder of tables, grouped into areas, with a journal of the runs that loaded them.
+
+    Without a folder, it is a trial warehouse in scratch space.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -64,11 +78,24 @@ class Warehouse:
     def tables(self, names: Iterable[str]) -> dict[str, Table]:
         return {name: self.table(name) for name in names}
 
-    def last_run(self) -> dict | None:
-        return self._runs.last()
-
-    def record_run(self, run: dict) -> None:
-        self._runs.add(run, after=self._runs.last())
+    def last_run(self) -> Run | None:
+        entry = self._runs.last()
+        if entry is None:
+            return None
+        landed_before = entry["landed_before"] and datetime.fromisoformat(entry["landed_before"])
+        landing = Landing(self.spark, entry["source"], landed_before=landed_before)
+        return Run(landing, datetime.fromisoformat(entry["clock"]), entry["build"], entry["attempt"], entry["finished"])
+
+    def record_run(self, run: Run) -> None:
+        entry = {
+            "source": run.landing.folder,
+            "landed_before": run.landing.landed_before and run.landing.landed_before.isoformat(),
+            "clock": run.clock.isoformat(),
+            "build": run.build,
+            "attempt": run.attempt,
+            "finished": run.finished,
+        }
+        self._runs.add(entry, after=self._runs.last())
 
     def summary(self, with_attempt: bool = False) -> DataFrame:
         """Each table's row count and a control total, read back from storage."""
@@ -82,11 +109,6 @@ class Warehouse:
         return with_doubles(reduce(DataFrame.union, map(totals, TABLES)))
 
 
-def describe_inputs(landing: Landing) -> dict:
-    """What a run reads, in the form that the journal of runs keeps."""
-    return {"source": landing.folder, "landed_before": landing.landed_before and landing.landed_before.isoformat()}
-
-
 def open_shop(spark: SparkSession, source: str) -> Shop:
     """The datasets behind `source`, which is a built warehouse or a folder of landing tables.
 
@@ -96,12 +118,7 @@ def open_shop(spark: SparkSession, source: str) -> Shop:
     run = warehouse.last_run()
     if run is None:
         return Shop(Landing(spark, source))
-    if not run["finished"]:
+    if not run.finished:
         log.warning("The last load of %s has not finished, so its tables may be of different ages", source)
-    inputs = run["inputs"]
-    landed_before = inputs["landed_before"] and datetime.fromisoformat(inputs["landed_before"])
-    return Shop(
-        Landing(spark, inputs["source"], landed_before=landed_before),
-        datetime.fromisoformat(run["clock"]),
-        stored={name: table for name, table in warehouse.tables(TABLES).items() if table.exists()},
-    )
+    stored = {name: table for name, table in warehouse.tables(TABLES).items() if table.exists()}
+    return Shop(run.landing, run.clock, stored=stored)

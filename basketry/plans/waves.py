@@ -1,15 +1,13 @@
 """What all whole-warehouse loads share: staging, dependency order and the journal of runs."""
 
 from collections.abc import Callable
-from datetime import datetime
+from dataclasses import replace
 from functools import partial
 
 from basketry.models.shop import Shop
 from basketry.plans.staging import VIEWS, stage
-from basketry.plans.warehouse import Warehouse, describe_inputs
+from basketry.plans.warehouse import Run, Warehouse
 from basketry.session import run_together
-from basketry.sources.raw import Landing
-from basketry.sources.table import Notes
 
 # A table depends only on tables of earlier waves, so those of one wave are loaded side by side.
 WAVES = (
@@ -21,20 +19,17 @@ WAVES = (
 TableLoad = Callable[[Shop, Warehouse, str], None]
 
 
-def load_in_waves(
-    landing: Landing, warehouse: Warehouse, clock: datetime, load: TableLoad, build: Notes | None = None
-) -> None:
+def load_in_waves(run: Run, warehouse: Warehouse, load: TableLoad) -> None:
     """Stage the sources and `load` every table from the tables it depends on, as they are then stored.
 
-    `build` is the stamp of a full build. Any other run adds to the quarantine instead of replacing it.
+    A full build replaces the quarantine; any other run adds to it.
     """
-    run = {"inputs": describe_inputs(landing), "clock": clock.isoformat(), "build": build}
-    warehouse.record_run({**run, "finished": False})
-    staging_jobs = [partial(stage, landing, warehouse, view, incremental=build is None) for view in VIEWS]
+    warehouse.record_run(run)
+    staging_jobs = [partial(stage, run.landing, warehouse, view, incremental=run.build is None) for view in VIEWS]
     loaded: list[str] = []
     for wave in WAVES:
-        shop = Shop(landing, clock, stored=warehouse.tables(loaded))
+        shop = Shop(run.landing, run.clock, stored=warehouse.tables(loaded))
         table_jobs = [partial(load, shop, warehouse, name) for name in wave]
         run_together(warehouse.spark, table_jobs if loaded else table_jobs + staging_jobs)
         loaded += wave
-    warehouse.record_run({**run, "finished": True})
+    warehouse.record_run(replace(run, finished=True))

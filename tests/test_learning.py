@@ -174,6 +174,8 @@ def test_promotion_effects_recover_what_was_planted(spark, tmp_path):
     effects = {row.category: row for row in promo_causal_effect(spark, source).collect()}
 
     lift = 0.2 * 80 * 14 * len(windows)
+    shop = effects.pop(None)
+    assert shop.net_effect == pytest.approx(lift, abs=2 * shop.standard_error)
     planted = {"grows": (lift, 0, 0), "borrows": (lift, -lift, 0), "steals": (lift, 0, -lift)}
     for category, row in effects.items():
         assert (row.own_lift, row.later_effect, row.rival_effect) == pytest.approx(planted[category], abs=0.15 * lift)
