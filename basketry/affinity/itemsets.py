@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import look_up
-from basketry.operators.pairs import Baskets, frequent_pairs, pair_occurrences
+from basketry.operators.pairs import Baskets, frequent_among, frequent_pairs, pair_occurrences
 from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
@@ -50,10 +50,10 @@ def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, ma
     members = lines.selectExpr("purchase_key AS basket", "CAST(array() AS ARRAY<STRING>) AS prefix", "item_key AS item")
     found = []
     for _ in range(2, max_size + 1):
-        baskets = Baskets.gather(members)
-        frequent = materialize(frequent_pairs(baskets, min_orders), "itemsets")
+        occurrences = pair_occurrences(Baskets.gather(members), min_orders)
+        frequent = materialize(frequent_among(occurrences, min_orders), "itemsets")
         found.append(frequent)
-        survivors = pair_occurrences(baskets, min_orders).join(frequent, ["prefix", "a", "b"], "left_semi")
+        survivors = occurrences.join(frequent, ["prefix", "a", "b"], "left_semi")
         members = survivors.selectExpr("basket", "array_append(prefix, a) AS prefix", "b AS item")
     return reduce(DataFrame.union, found).selectExpr(
         "concat_ws(',', prefix, a, b) AS item_keys", "size(prefix) + 2L AS set_size", "together AS orders"

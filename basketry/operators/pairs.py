@@ -49,8 +49,12 @@ class Baskets:
 
 def frequent_pairs(baskets: Baskets, at_least: int) -> DataFrame:
     """The items a < b that share `at_least` baskets, with the number of those as `together`."""
-    counted = pair_occurrences(baskets, at_least).groupBy(*baskets.group, "a", "b").agg(F.expr("count(*) AS together"))
-    return counted.where(f"together >= {at_least}")
+    return frequent_among(pair_occurrences(baskets, at_least), at_least)
+
+
+def frequent_among(occurrences: DataFrame, at_least: int) -> DataFrame:
+    pair = [name for name in occurrences.columns if name != "basket"]
+    return occurrences.groupBy(*pair).agg(F.expr("count(*) AS together")).where(f"together >= {at_least}")
 
 
 def pair_occurrences(baskets: Baskets, at_least: int) -> DataFrame:
@@ -65,10 +69,12 @@ def pair_occurrences(baskets: Baskets, at_least: int) -> DataFrame:
         return narrow
 
     wide = baskets.members().where(f"width > {WIDE}")
-    sitting_out, taking_part = _split_off_widest(wide, group, at_least - 1)
-    met = narrow.unionByName(_tiled_pairs(taking_part, taking_part, group).where("a < b"))
     if at_least == 1:
-        return met
+        return narrow.unionByName(_tiled_pairs(wide, wide, group).where("a < b"))
+
+    sitting_out = materialize(_widest_per_item(wide, group, at_least - 1), "widest-baskets")
+    taking_part = wide.join(sitting_out, ["basket", *group, "item"], "left_anti")
+    met = narrow.unionByName(_tiled_pairs(taking_part, taking_part, group).where("a < b"))
     proposed = met.select(*group, "a", "b").distinct()
 
     def missed(absent: str, other: str, others: DataFrame) -> DataFrame:
@@ -82,20 +88,22 @@ def pair_occurrences(baskets: Baskets, at_least: int) -> DataFrame:
 def partner_counts(baskets: Baskets) -> DataFrame:
     """Each item that shares a basket, with the number of distinct `partners` it shares one with.
 
-    The partners in an item's widest basket are counted by that basket's size, not listed.
+    Items that are in the same wide baskets have the same partners there, so those are listed once
+    per kind of item rather than once per item.
     """
     pairs = _narrow_pairs(baskets).select("a", "b").distinct()
-    met = pairs.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    met = pairs.selectExpr("inline(array(struct(a AS item, b), struct(b AS item, a AS b)))")
     if baskets.widest <= WIDE:
-        return met.groupBy(F.expr("a AS item")).agg(F.expr("count(*) AS partners"))
+        return met.groupBy("item").agg(F.expr("count(*) AS partners"))
 
     wide = baskets.members().where(f"width > {WIDE}")
-    widest, others = _split_off_widest(wide, [], 1)
-    widest = widest.selectExpr("item AS a", "basket", "width - 1 AS partners")
-    met = met.union(_tiled_pairs(others, wide, []).select("a", "b")).distinct()
-    elsewhere = look_up(met, widest, ["a"]).join(wide.selectExpr("basket", "item AS b"), ["basket", "b"], "left_anti")
-    counts = elsewhere.selectExpr("a", "1 AS partners").union(widest.drop("basket"))
-    return counts.groupBy(F.expr("a AS item")).agg(F.expr("sum(partners) AS partners"))
+    kinds = materialize(_kinds(wide), "kinds")
+    visits = look_up(wide, kinds, ["item"]).selectExpr("basket", "width", "kind AS item").distinct()
+    reached = _tiled_pairs(visits, wide, []).selectExpr("a AS kind", "b").distinct()
+    in_wide = look_up(kinds, reached.groupBy("kind").agg(F.expr("count(*) - 1 AS partners")), ["kind"])
+    elsewhere = look_up(met, kinds, ["item"]).join(reached, ["kind", "b"], "left_anti")
+    counts = in_wide.select("item", "partners").union(elsewhere.selectExpr("item", "1"))
+    return counts.groupBy("item").agg(F.expr("sum(partners) AS partners"))
 
 
 def _narrow_pairs(baskets: Baskets) -> DataFrame:
@@ -106,13 +114,15 @@ def _narrow_pairs(baskets: Baskets) -> DataFrame:
     )
 
 
-def _split_off_widest(members: DataFrame, group: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
-    """Each item's rows for its `count` widest baskets, and all other rows."""
-    if count == 0:
-        return members.limit(0), members
+def _widest_per_item(members: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     rank = f"row_number() OVER (PARTITION BY {', '.join([*group, 'item'])} ORDER BY width DESC, basket) AS rank"
-    widest = materialize(members.selectExpr("*", rank).where(f"rank <= {count}"), "widest-baskets")
-    return widest, members.join(widest, ["basket", *group, "item"], "left_anti")
+    return members.selectExpr("*", rank).where(f"rank <= {count}")
+
+
+def _kinds(members: DataFrame) -> DataFrame:
+    """Each item with a digest of its baskets as `kind`. An item with too many to list is a kind of its own."""
+    baskets = f"struct(sort_array(collect_list(basket)), IF(count(*) < {WIDE}, NULL, item))"
+    return _widest_per_item(members, [], WIDE).groupBy("item").agg(F.expr(f"sha2(to_json({baskets}), 256) AS kind"))
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
