@@ -43,4 +43,4 @@ def lower_case(text: str) -> str:
 
 def plain_amount(amount: str) -> str:
     """An amount as text without trailing fraction zeros: 2.5, 30, 0."""
-    return rf"regexp_replace(CAST({amount} AS STRING), r'\.?0+\z', '')"
+    return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM CAST({amount} AS STRING)))"

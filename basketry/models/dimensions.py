@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions.documents import json_amount, json_text, json_whole_number, read_json
 from basketry.functions.text import lower_case, plain_amount, read_time, read_whole_number, strip
 from basketry.functions.times import day_digits, literal, second_digits
-from basketry.operators.sequences import with_next
+from basketry.operators.sequences import with_next_time
 
 UNKNOWN_BRAND = "unknown_brand"
 
@@ -17,8 +17,8 @@ VERSION_ORDER = ("valid_from_utc", "log_item_id", "price_including_vat", "payloa
 
 _PAYLOAD = """STRUCT<
     brand_name: VARIANT, item_category: VARIANT, weight_in_grams: VARIANT,
-    time_item_created_in_source_utc: STRING,
-    name: ARRAY<STRUCT<lang: STRING, value: VARIANT>>,
+    time_item_created_in_source_utc: VARIANT,
+    name: ARRAY<STRUCT<lang: VARIANT, value: VARIANT>>,
     price_attributes: ARRAY<STRUCT<product_base_price: VARIANT, vat_rate_in_percent: VARIANT>>>"""
 
 
@@ -35,7 +35,7 @@ def customers(orders: DataFrame) -> DataFrame:
 def item_versions(item_logs: DataFrame) -> DataFrame:
     """Each log row with the attributes in its payload; whatever is absent or unreadable is null."""
     pricing = "get(payload.price_attributes, 0)"
-    english_name = "get(filter(payload.name, n -> n.lang = 'en'), 0).value"
+    english_name = "get(filter(payload.name, n -> string(n.lang) = 'en'), 0).value"
     price_label = f"coalesce({plain_amount('price_including_vat')}, 'missing')"
     return (
         item_logs.selectExpr("*", f"{read_json('payload_json', _PAYLOAD)} AS payload")
@@ -52,7 +52,7 @@ def item_versions(item_logs: DataFrame) -> DataFrame:
             """CASE sign(price_including_vat) WHEN 1 THEN 'positive' WHEN 0 THEN 'zero' WHEN -1 THEN 'negative'
                     ELSE 'missing' END AS price_type""",
             f"{json_whole_number('payload.weight_in_grams')} AS weight_in_grams",
-            f"{read_time('payload.time_item_created_in_source_utc')} AS time_item_created_in_source_utc",
+            f"{read_time('string(payload.time_item_created_in_source_utc)')} AS time_item_created_in_source_utc",
             "time_log_created_utc AS valid_from_utc",
             "payload_json",
         )
@@ -61,7 +61,7 @@ def item_versions(item_logs: DataFrame) -> DataFrame:
 
 def item_history(versions: DataFrame) -> DataFrame:
     """The versions, each valid until the item's next one; twins of one instant give empty intervals."""
-    linked = with_next(versions, "item_key", VERSION_ORDER, value="valid_from_utc", name="valid_to_utc")
+    linked = with_next_time(versions, "item_key", VERSION_ORDER, "valid_to_utc")
     return linked.selectExpr("* EXCEPT (payload_json)", "payload_json")
 
 

@@ -12,14 +12,35 @@ from basketry.functions.times import hour_of
 from basketry.sources.scratch import materialize
 
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `lead(value)` over a key's rows as `name`. The first column of `order` is a time."""
-    return _with_neighbour(rows, key, order[0], ", ".join(order), value, name)
+def with_next_time(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the time of the key's next row as `name`. That time is the first column of `order`.
+
+    The step from one hour to the next needs only keys and times, so wide rows are shuffled once.
+    """
+    time = order[0]
+    hourly = rows.selectExpr("*", f"{hour_of(time)} AS hour")
+    openings = (
+        hourly.groupBy(key, "hour")
+        .agg(F.expr(f"min({time}) AS opening"))
+        .selectExpr(key, "hour", f"lead(opening) OVER (PARTITION BY {key} ORDER BY hour) AS next_opening")
+    )
+    in_hour = f"lead({time}) OVER (PARTITION BY {key}, hour ORDER BY {', '.join(order)})"
+    linked = hourly.join(openings.hint("merge"), [key, "hour"], "left")
+    return linked.selectExpr(*rows.columns, f"coalesce({in_hour}, next_opening) AS {name}")
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `lag(value)` over a key's rows as `name`. The first column of `order` is a time."""
-    return _with_neighbour(rows, key, order[0], ", ".join(f"{column} DESC" for column in order), value, name)
+def with_previous(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
+    """Add the `value` of the key's previous row as `name`. A key's times must be distinct."""
+    in_hour = f"OVER (PARTITION BY {key}, {hour_of(time)} ORDER BY {time} DESC)"
+    hourly = rows.selectExpr(
+        "*",
+        f"lead({value}) {in_hour} AS {name}",
+        f"lead({time}) {in_hour} IS NULL AS opens_hour",
+        f"first({value}) {in_hour} AS closing_value",
+    )
+    across_hours = F.expr(f"lag(closing_value) OVER (PARTITION BY {key} ORDER BY {time})")
+    openers = hourly.where("opens_hour").withColumn(name, across_hours)
+    return hourly.where("NOT opens_hour").unionByName(openers).drop("opens_hour", "closing_value")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -50,16 +71,3 @@ def with_total_before(
     return bucketed.join(offsets, [key, "bucket"], "left").selectExpr(
         *rows.columns, f"coalesce(carried, 0) + coalesce({within}, 0) AS {name}"
     )
-
-
-def _with_neighbour(rows: DataFrame, key: str, time: str, order: str, value: str, name: str) -> DataFrame:
-    in_hour = f"OVER (PARTITION BY {key}, {hour_of(time)} ORDER BY {order})"
-    hourly = rows.selectExpr(
-        "*",
-        f"lead({value}) {in_hour} AS {name}",
-        f"lead(false, 1, true) {in_hour} AS closes_hour",
-        f"first({value}) {in_hour} AS hour_opening",
-    )
-    across_hours = F.expr(f"lead(hour_opening) OVER (PARTITION BY {key} ORDER BY {order})")
-    closing = hourly.where("closes_hour").withColumn(name, across_hours)
-    return hourly.where("NOT closes_hour").unionByName(closing).drop("closes_hour", "hour_opening")

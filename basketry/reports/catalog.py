@@ -64,9 +64,9 @@ def price_change_events(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.max("price_including_vat").alias("price"))
         .where("price > 0")
     )
-    in_order = ["valid_from_utc"]
-    run_starts = with_previous(prices, "item_key", in_order, "price", "previous").where("NOT price <=> previous")
-    changes = with_previous(run_starts, "item_key", in_order, "struct(price, valid_from_utc)", "old")
+    by_item = ("item_key", "valid_from_utc")
+    run_starts = with_previous(prices, *by_item, "price", "previous").where("NOT price <=> previous")
+    changes = with_previous(run_starts, *by_item, "struct(price, valid_from_utc)", "old")
     return with_doubles(
         changes.where("old IS NOT NULL").selectExpr(
             "item_key",

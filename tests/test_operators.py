@@ -12,7 +12,7 @@ from basketry.operators.components import component_roots
 from basketry.operators.coverage import covered_runs
 from basketry.operators.joins import fits_broadcast, with_keys_in, without_keys_in
 from basketry.operators.quantiles import with_quantile_scores
-from basketry.operators.sequences import numbered, with_next, with_previous
+from basketry.operators.sequences import numbered, with_next_time, with_previous
 from basketry.operators.timeline import LONG_HISTORY, build_timeline
 from tests.expected import rows
 
@@ -53,15 +53,20 @@ def test_timeline_cuts_a_hot_key_into_small_slices(spark):
     assert slices.selectExpr("max(count)").first()[0] <= 8
 
 
-def test_neighbours_are_found_across_hours_and_ties(spark):
+def test_the_next_time_is_found_across_hours_and_ties(spark):
     draw = random.Random(2)
     events = sorted((draw.choice("ab"), at, n) for n, at in enumerate(moments(draw, 400)))
     frame = spark.createDataFrame(draw.sample(events, len(events)), "key STRING, at TIMESTAMP_NTZ, n INT")
-    following = {a[2]: b[2] for a, b in pairwise(events) if a[0] == b[0]}
-    preceding = {b: a for a, b in following.items()}
+    following = {a: b[1] for a, b in pairwise(events) if a[0] == b[0]}
+    assert rows(with_next_time(frame, "key", ["at", "n"], "until")) == [(*e, following.get(e)) for e in events]
 
-    linked = with_previous(with_next(frame, "key", ["at", "n"], "n", "next"), "key", ["at", "n"], "n", "previous")
-    assert rows(linked, "n", "next", "previous") == [(n, following.get(n), preceding.get(n)) for n in range(400)]
+
+def test_the_previous_value_is_found_across_hours(spark):
+    draw = random.Random(2)
+    events = sorted((draw.choice("ab"), at, draw.random()) for at in sorted(set(moments(draw, 400))))
+    frame = spark.createDataFrame(draw.sample(events, len(events)), "key STRING, at TIMESTAMP_NTZ, value DOUBLE")
+    preceding = {b: a[2] for a, b in pairwise(events) if a[0] == b[0]}
+    assert rows(with_previous(frame, "key", "at", "value", "before")) == [(*e, preceding.get(e)) for e in events]
 
 
 def test_numbering_runs_through_all_partitions(spark, settings):
