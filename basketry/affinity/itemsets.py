@@ -69,12 +69,12 @@ def co_purchase_top20(spark: SparkSession, source: str, top: int = 20) -> DataFr
     members = materialize(
         open_shop(spark, source)
         .sales.groupBy("purchase_key", "item_key", "item_name_en", "category")
-        .agg(F.expr("count(*) AS sales"))
+        .agg(F.count("*").alias("sales"))
         .selectExpr("*", "sales * max(sales) OVER (PARTITION BY purchase_key) AS ceiling"),
         "order-items",
     )
     items = materialize(
-        members.groupBy("item_key", "item_name_en", "category").agg(F.expr("sum(ceiling) AS ceiling")), "items"
+        members.groupBy("item_key", "item_name_en", "category").agg(F.sum("ceiling").alias("ceiling")), "items"
     )
     leading = _top_pairs(members, items.orderBy(F.desc("ceiling"), "item_key").limit(3 * top), top)
     floor = leading.selectExpr(f"IF(count(*) = {top}, min(times_bought_together), 1)").first()[0]
@@ -90,7 +90,7 @@ def _top_pairs(members: DataFrame, items: DataFrame, top: int) -> DataFrame:
     baskets = Baskets.gather(kept.selectExpr("purchase_key AS basket", "struct(item_key, sales) AS item"))
     counted = (
         pair_occurrences(baskets, 1)
-        .groupBy(F.expr("a.item_key AS item_a_key"), F.expr("b.item_key AS item_b_key"))
+        .groupBy(F.col("a.item_key").alias("item_a_key"), F.col("b.item_key").alias("item_b_key"))
         .agg(F.expr("sum(a.sales * b.sales) AS times_bought_together"))
     )
     return _ranked(counted, top)

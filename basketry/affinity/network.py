@@ -51,7 +51,7 @@ def _page_rank(baskets: Baskets, nodes: DataFrame, steps: int, damping: float) -
     shared = baskets.rows.where("size(items) > 1").selectExpr("monotonically_increasing_id() AS basket", "items")
     lines = shared.selectExpr("basket", "size(items) - 1 AS partners", "explode(items) AS item")
     members = materialize(look_up(lines, nodes, ["item"]).drop("item"), "members")
-    weight = F.expr("sum(partners) AS weight")
+    weight = F.sum("partners").alias("weight")
     scores = members.groupBy("node").agg(weight).selectExpr("*", f"{1 / count}D AS score")
     if fits_broadcast(members.sparkSession, count * _SCORE_ROW_BYTES):
         members = members.repartition("basket")

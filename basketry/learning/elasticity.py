@@ -28,10 +28,10 @@ def category_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
             F.expr("ln(CAST(sum(quantity * paid_cents) AS DOUBLE) / sum(quantity) / 100) AS x"),
         )
         .groupBy("item_key", "category")
-        .agg(F.expr("count(*) AS weeks"), F.expr("regr_sxy(y, x) AS xy"), F.expr("regr_sxx(y, x) AS xx"))
+        .agg(F.count("*").alias("weeks"), F.expr("regr_sxy(y, x) AS xy"), F.expr("regr_sxx(y, x) AS xx"))
         .groupBy("category")
         .agg(
-            F.expr("sum(weeks) AS observations"),
+            F.sum("weeks").alias("observations"),
             F.expr(f"IF(sum(xx) < {MIN_PRICE_VARIATION}, NULL, sum(xy) / sum(xx)) AS elasticity"),
         )
     )

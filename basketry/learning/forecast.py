@@ -70,14 +70,14 @@ def _category_days(sales: DataFrame, promos: DataFrame, start: date, days: int)
     sold = materialize(
         sales.where(f"category IS NOT NULL AND order_date <= {last}")
         .groupBy("category", "item_key", "order_date")
-        .agg(F.expr("sum(quantity) AS units"), F.expr("count(*) AS lines")),
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines")),
         "item-days",
     )
     known = sold.where(f"order_date < {literal(start)}")
-    weights = known.groupBy("category", "item_key").agg(F.expr("sum(lines) AS weight"))
+    weights = known.groupBy("category", "item_key").agg(F.sum("lines").alias("weight"))
     calendar = (
         weights.groupBy("category")
-        .agg(F.expr("sum(weight) AS category_weight"))
+        .agg(F.sum("weight").alias("category_weight"))
         .selectExpr("*", f"explode(sequence({first}, {last})) AS order_date")
     )
     discounted = look_up(_daily_discounts(promos, first, last), weights, ["item_key"], "inner")
@@ -106,8 +106,8 @@ def _daily_discounts(promos: DataFrame, first: str, last: str) -> DataFrame:
         promos.where(f"{since} <= {until}")
         .selectExpr("item_key", "discount_in_percentage AS percent", f"explode(sequence({since}, {until})) AS day")
         .distinct()
-        .groupBy("item_key", F.expr("day AS order_date"))
-        .agg(F.expr("least(greatest(max(percent), 0), 100) / 100 AS discount"), F.expr("count(*) AS discounts"))
+        .groupBy("item_key", F.col("day").alias("order_date"))
+        .agg(F.expr("least(greatest(max(percent), 0), 100) / 100 AS discount"), F.count("*").alias("discounts"))
     )
 
 

@@ -50,13 +50,13 @@ def promo_causal_effect(
     sold = (
         shop.priced_lines.where(f"quantity > 0 AND category IS NOT NULL AND {in_period}")
         .groupBy("category", "item_key", day)
-        .agg(F.expr("sum(quantity) AS units"), F.expr("sum(pow(quantity, 2)) AS variance"))
+        .agg(F.sum("quantity").alias("units"), F.expr("sum(pow(quantity, 2)) AS variance"))
     )
     # One row per day of the period, which bounds both the unpartitioned window and the broadcasts.
     traffic = (
         shop.order_headers.where(in_period)
         .groupBy(day)
-        .agg(F.expr("count(*) AS orders"))
+        .agg(F.count("*").alias("orders"))
         .selectExpr("*", "sum(orders) OVER (ORDER BY day) AS orders_so_far")
     )
     sold, traffic = materialize_all(sold=sold, traffic=traffic)
@@ -67,7 +67,7 @@ def promo_causal_effect(
 
 def _with_phases(sold: DataFrame, promos: DataFrame, later_days: int) -> DataFrame:
     """The days from an item's first to its last sale on which it sold, was promoted or had just been."""
-    on_sale = sold.groupBy("category", "item_key").agg(F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
+    on_sale = sold.groupBy("category", "item_key").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     since = f"greatest({day_of('run_start')}, first_day)"
     until = f"least({day_of('run_end')} + {later_days - 1}, last_day)"
     phase = "CASE WHEN day < max(run_end) THEN 'promo' WHEN count(run_end) > 0 THEN 'later' ELSE 'normal' END"
@@ -99,8 +99,8 @@ def _category_days(item_days: DataFrame) -> DataFrame:
         item_days.groupBy("category", "item_key")
         .agg(
             F.expr(f"try_divide(sum(IF(phase = 'normal', units, 0)), {normal_orders}) AS rate"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
         .where("rate IS NOT NULL")
     )
@@ -114,8 +114,8 @@ def _category_days(item_days: DataFrame) -> DataFrame:
         .agg(
             *(F.expr(f"sum(IF(phase = '{phase}', units, 0)) AS {phase}_units") for phase in _PHASES),
             *(F.expr(f"sum(IF(phase = '{phase}', rate, 0)) AS {phase}_rate") for phase in ("promo", "later")),
-            F.expr("sum(variance) AS variance"),
-            F.expr("sum(step) AS step"),
+            F.sum("variance").alias("variance"),
+            F.sum("step").alias("step"),
         )
         .selectExpr("*", "sum(step) OVER (PARTITION BY category ORDER BY day) AS total_rate")
         .where("total_rate > 1e-12")
@@ -162,7 +162,7 @@ def _effects(days: DataFrame) -> DataFrame:
     categories = (
         days.groupBy("category")
         .agg(
-            F.expr("sum(promo_units) AS promo_units"),
+            F.sum("promo_units").alias("promo_units"),
             F.expr("sum(promo_rate * undisturbed) AS expected_units"),
             F.expr("sum(promo_units - promo_rate * undisturbed) AS own_lift"),
             F.expr("sum(later_units - later_rate * undisturbed) AS later_effect"),
@@ -173,7 +173,7 @@ def _effects(days: DataFrame) -> DataFrame:
     )
     return (
         categories.rollup("category")
-        .agg(*(F.expr(f"sum({figure}) AS {figure}") for figure in categories.columns[1:]))
+        .agg(*(F.sum(figure).alias(figure) for figure in categories.columns[1:]))
         .selectExpr(
             "* EXCEPT (net_variance)",
             "own_lift + later_effect + rival_effect AS net_effect",

@@ -48,8 +48,8 @@ def recommend_items(priced_lines: DataFrame, cutoff: date, per_customer: int) ->
     columns = ("purchase_key", "customer_key", "item_key", f"{ORDER_TIME} < {literal(cutoff)} AS is_known")
     purchases = materialize(priced_lines.where("customer_key IS NOT NULL").selectExpr(*columns).distinct(), "purchases")
     known, later = purchases.where("is_known"), purchases.where("NOT is_known")
-    owned = known.groupBy("customer_key", "item_key").agg(F.expr("count(*) AS times"))
-    popularity = owned.groupBy("item_key").agg(F.expr("count(*) AS buyers"), F.expr("sum(times) AS orders"))
+    owned = known.groupBy("customer_key", "item_key").agg(F.count("*").alias("times"))
+    popularity = owned.groupBy("item_key").agg(F.count("*").alias("buyers"), F.sum("times").alias("orders"))
     baskets, items = run_together(
         purchases.sparkSession,
         [

@@ -74,7 +74,7 @@ def _histories(orders: DataFrame, cutoffs: list[date], days: int) -> DataFrame:
         .agg(
             F.expr("count_if(age > 0) AS orders"),
             F.expr("min(age) FILTER (WHERE age > 0) AS days_silent"),
-            F.expr("max(age) AS days_known"),
+            F.max("age").alias("days_known"),
             F.expr(f"sum(pow(0.5, age / {HALF_LIFE})) FILTER (WHERE age > 0) AS recent_orders"),
             F.expr(f"bool_or(age <= 0 AND age > -{days}) AS returned"),
         )

@@ -25,9 +25,9 @@ _PAYLOAD = """STRUCT<
 def customers(orders: DataFrame) -> DataFrame:
     """Lifetime figures per customer; orders without a customer form one row. Also works on a stream."""
     return orders.groupBy("customer_key").agg(
-        F.expr("min(time_order_received_utc) AS first_purchase_date"),
-        F.expr("max(time_order_received_utc) AS last_purchase_date"),
-        F.expr("count(*) AS total_purchases"),
+        F.min("time_order_received_utc").alias("first_purchase_date"),
+        F.max("time_order_received_utc").alias("last_purchase_date"),
+        F.count("*").alias("total_purchases"),
         F.expr("count(*) > 1 AS is_returning_customer"),
     )
 

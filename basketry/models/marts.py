@@ -19,7 +19,7 @@ _RATIOS = (
 
 def category_days(sales: DataFrame) -> DataFrame:
     """One row per day and category; a null category is one group with a null key."""
-    distinct_items = F.expr("count(DISTINCT item_key) AS distinct_items_sold")
+    distinct_items = F.count_distinct("item_key").alias("distinct_items_sold")
     return (
         _marking_orders(sales, "category")
         .groupBy("order_date", "category")
@@ -50,9 +50,9 @@ def _marking_orders(sales: DataFrame, group: str) -> DataFrame:
 
 def _volumes() -> list[Column]:
     return [
-        F.expr("sum(revenue) AS revenue"),
-        F.expr("sum(quantity) AS units_sold"),
-        F.expr("count_if(marked) AS orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("units_sold"),
+        F.count_if("marked").alias("orders"),
     ]
 
 

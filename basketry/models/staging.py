@@ -67,4 +67,4 @@ def stage_promos(raw: DataFrame) -> DataFrame:
 
 def _first_landings(rows: DataFrame) -> DataFrame:
     content = [name for name in rows.columns if name != "landed_at"]
-    return rows.groupBy(*content).agg(F.expr("min(landed_at) AS landed_at"))
+    return rows.groupBy(*content).agg(F.min("landed_at").alias("landed_at"))

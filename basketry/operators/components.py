@@ -42,4 +42,4 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return look_up(edges, edges.groupBy("node").agg(F.expr("min(other) AS least_other")), ["node"])
+    return look_up(edges, edges.groupBy("node").agg(F.min("other").alias("least_other")), ["node"])

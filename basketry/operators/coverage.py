@@ -19,7 +19,7 @@ def covered_runs(windows: DataFrame, key: str, start: str, end: str, at_least: i
         .where(f"depth >= {at_least}")
         .selectExpr("*", f"max(IF(depth - step < {at_least}, edge, NULL)) {in_order} AS run_start")
         .groupBy(key, "run_start")
-        .agg(F.expr("max(next_edge) AS run_end"), F.expr("max(depth) AS max_depth"))
+        .agg(F.max("next_edge").alias("run_end"), F.max("depth").alias("max_depth"))
     )
 
 
@@ -37,7 +37,7 @@ def labels_in_force(windows: DataFrame, key: str, start: str, end: str, label: s
         .selectExpr("*", "explode(sequence(own_place, IF(windows > 0, next_place - 1, own_place))) AS place")
         .groupBy(key, "place")
         .agg(
-            F.expr("max(edge) AS edge"),
+            F.max("edge").alias("edge"),
             F.expr(f"sort_array(collect_list(IF(windows > 0, struct({label}, windows), NULL))) AS in_force"),
         )
         .drop("place")
@@ -50,5 +50,5 @@ def _edges(windows: DataFrame, keys: Sequence[str], start: str, end: str) -> Dat
         windows.where(f"{start} < {end}")
         .selectExpr(*keys, both_ends)
         .groupBy(*keys, "edge")
-        .agg(F.expr("sum(step) AS step"))
+        .agg(F.sum("step").alias("step"))
     )

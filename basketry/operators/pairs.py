@@ -44,7 +44,7 @@ class Baskets:
 
     def item_counts(self) -> DataFrame:
         """Each item with the number of `baskets` that hold it."""
-        return self.members().groupBy(*self.group, "item").agg(F.expr("count(*) AS baskets"))
+        return self.members().groupBy(*self.group, "item").agg(F.count("*").alias("baskets"))
 
 
 def frequent_pairs(baskets: Baskets, at_least: int) -> DataFrame:
@@ -54,7 +54,7 @@ def frequent_pairs(baskets: Baskets, at_least: int) -> DataFrame:
 
 def frequent_among(occurrences: DataFrame, at_least: int) -> DataFrame:
     pair = [name for name in occurrences.columns if name != "basket"]
-    return occurrences.groupBy(*pair).agg(F.expr("count(*) AS together")).where(f"together >= {at_least}")
+    return occurrences.groupBy(*pair).agg(F.count("*").alias("together")).where(f"together >= {at_least}")
 
 
 def pair_occurrences(baskets: Baskets, at_least: int) -> DataFrame:
@@ -94,7 +94,7 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     pairs = _narrow_pairs(baskets).select("a", "b").distinct()
     met = pairs.selectExpr("inline(array(struct(a AS item, b), struct(b AS item, a AS b)))")
     if baskets.widest <= WIDE:
-        return met.groupBy("item").agg(F.expr("count(*) AS partners"))
+        return met.groupBy("item").agg(F.count("*").alias("partners"))
 
     wide = baskets.members().where(f"width > {WIDE}")
     kinds = materialize(_kinds(wide), "kinds")
@@ -103,7 +103,7 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     in_wide = look_up(kinds, reached.groupBy("kind").agg(F.expr("count(*) - 1 AS partners")), ["kind"])
     elsewhere = look_up(met, kinds, ["item"]).join(reached, ["kind", "b"], "left_anti")
     counts = in_wide.select("item", "partners").union(elsewhere.selectExpr("item", "1"))
-    return counts.groupBy("item").agg(F.expr("sum(partners) AS partners"))
+    return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def _narrow_pairs(baskets: Baskets) -> DataFrame:

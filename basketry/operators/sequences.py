@@ -50,7 +50,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     # One row per partition, which bounds both the unpartitioned window and the broadcast.
     shifts = (
         placed.groupBy("part")
-        .agg(F.expr("count(*) AS n"), F.expr("max(serial) AS last_serial"))
+        .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
         .selectExpr("part", "sum(n) OVER (ORDER BY part) - last_serial AS shift")
     )
     return placed.join(F.broadcast(shifts), "part").selectExpr(*rows.columns, f"serial + shift AS {name}")

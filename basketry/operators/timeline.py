@@ -74,7 +74,7 @@ def build_timeline(
     of instants without reading the events may pass that as `lengths` (key, events).
     """
     if lengths is None:
-        lengths = events.groupBy(key).agg(F.expr("count(*) AS events"))
+        lengths = events.groupBy(key).agg(F.count("*").alias("events"))
     event_count, long_count = lengths.selectExpr("sum(events)", f"count_if(events > {LONG_HISTORY})").first()
     size = (event_count or 0) * _EVENT_BYTES
     if not long_count:
@@ -114,7 +114,7 @@ def _long_histories(instants: DataFrame, key: str, values: Collection[str], late
     by_hour = f"PARTITION BY {key} ORDER BY hour"
     carried = (
         instants.groupBy(key, "hour")
-        .agg(F.expr("min(valid_from) AS opening"), *closing_values)
+        .agg(F.min("valid_from").alias("opening"), *closing_values)
         .selectExpr(
             key,
             "hour",

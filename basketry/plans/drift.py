@@ -16,7 +16,7 @@ def mart_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     both = stored.selectExpr("*", "true AS is_stored").unionByName(rebuilt.selectExpr("*", "false AS is_stored"))
     return (
         both.groupBy(*stored.columns)
-        .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS rebuilt"))
+        .agg(F.count_if("is_stored").alias("stored"), F.expr("count_if(NOT is_stored) AS rebuilt"))
         .groupBy(F.trunc("order_date", "MONTH").alias("order_month"))
         .agg(
             F.expr("sum(revenue * stored) AS stored_revenue"),

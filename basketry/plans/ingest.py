@@ -36,4 +36,4 @@ def order_file_ingest(spark: SparkSession, source: str, target: str | None = Non
     load_exports(Landing(spark, source).read("order_file_lines"), warehouse)
     records, _ = export_tables(warehouse)
     fields = ["purchase_key", *(name for name in RECORD if name != "purchase_key")]
-    return with_doubles(records.read().groupBy(*fields).agg(F.expr("count(*) AS copies")))
+    return with_doubles(records.read().groupBy(*fields).agg(F.count("*").alias("copies")))

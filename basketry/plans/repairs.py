@@ -37,7 +37,7 @@ def merge_versions(history: Table, versions: DataFrame) -> None:
         history.overwrite(item_history(versions))
         return
     versions = materialize(versions, "versions")
-    earliest = versions.groupBy("item_key").agg(F.expr("min(valid_from_utc) AS earliest"))
+    earliest = versions.groupBy("item_key").agg(F.min("valid_from_utc").alias("earliest"))
     touched = look_up(history.read(), earliest, ["item_key"], "left_semi", "(valid_to_utc >= earliest) IS NOT FALSE")
     unseen = without_keys_in(versions, touched, _VERSION_KEY)
     known = touched.selectExpr("* EXCEPT (valid_to_utc)", "struct(valid_to_utc) AS as_stored")

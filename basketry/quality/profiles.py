@@ -47,7 +47,7 @@ def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
     def values(name: str, key: str) -> DataFrame:
         entries = f"2, true, {key}, false, item_key" if name in with_items else f"1, true, {key}"
         rows = shop.dataset(name).selectExpr(f"'{name}' AS dataset", f"stack({entries}) AS (is_key, value)")
-        return rows.groupBy(*rows.columns).agg(F.expr("count_if(is_key) AS copies"))
+        return rows.groupBy(*rows.columns).agg(F.count_if("is_key").alias("copies"))
 
     every_dataset = spark.sql(f"SELECT explode(array({quoted(PROFILED_KEYS)})), NULL, NULL, 0L")
     items = f"IF(dataset IN ({quoted(with_items)}), count(value) FILTER (WHERE NOT is_key), NULL)"
@@ -55,7 +55,7 @@ def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
         reduce(DataFrame.union, [*starmap(values, PROFILED_KEYS.items()), every_dataset])
         .groupBy("dataset")
         .agg(
-            F.expr("sum(copies) AS row_count"),
+            F.sum("copies").alias("row_count"),
             F.expr("count(value) FILTER (WHERE is_key) AS distinct_keys"),
             F.expr(f"{items} AS distinct_items"),
         )
@@ -68,7 +68,7 @@ def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
 
     def repeats(name: str, key: str) -> DataFrame:
         keys = shop.dataset(name).selectExpr(f"'{name}' AS dataset", f"{key} AS key_value")
-        return keys.groupBy(*keys.columns).agg(F.expr("count(key_value) AS copies")).where("copies > 1")
+        return keys.groupBy(*keys.columns).agg(F.count("key_value").alias("copies")).where("copies > 1")
 
     return reduce(DataFrame.union, starmap(repeats, REPEATABLE_KEYS.items()))
 
@@ -85,10 +85,10 @@ def landing_health_daily(spark: SparkSession, source: str, late_after: timedelta
         reduce(DataFrame.union, starmap(arrivals, staging.EVENT_TIMES.items()))
         .groupBy("dataset", F.expr(f"{day_of('landed_at')} AS landing_date"))
         .agg(
-            F.expr("count(*) AS rows_landed"),
+            F.count("*").alias("rows_landed"),
             F.expr("count_if(event_time IS NULL) AS rows_rejected"),
             F.expr(f"count_if(landed_at - event_time > {interval(late_after)}) AS rows_late"),
-            F.expr("max(event_time) AS newest_event_utc"),
+            F.max("event_time").alias("newest_event_utc"),
         )
     )
 

@@ -65,7 +65,7 @@ def evaluate(suite: Mapping[str, Rules], dataset: Callable[[str], DataFrame]) ->
             .selectExpr(f"inline(array({', '.join(entries)}))")
             .where("test IS NOT NULL")
             .groupBy("test", "value")
-            .agg(F.expr("count_if(own) AS suspects"), F.expr("bool_or(NOT own) AS in_parent"))
+            .agg(F.count_if("own").alias("suspects"), F.expr("bool_or(NOT own) AS in_parent"))
         )
 
     sources = dict.fromkeys(name for test in tests for name in (test.dataset, test.parent) if name)
@@ -78,7 +78,7 @@ def evaluate(suite: Mapping[str, Rules], dataset: Callable[[str], DataFrame]) ->
     return (
         found.union(every_test)
         .groupBy("test", "value")
-        .agg(F.expr("sum(suspects) AS suspects"), F.expr("bool_or(in_parent) AS in_parent"))
+        .agg(F.sum("suspects").alias("suspects"), F.bool_or("in_parent").alias("in_parent"))
         .selectExpr("*", f"array({labels})[test] AS label")
         .selectExpr("*", "label.*")
         .groupBy("dataset", "column_name", "test_name")

@@ -37,7 +37,7 @@ def follow_exports(lines: DataFrame, follower: Follower) -> StreamingQuery:
 def load_report(follower: Follower) -> DataFrame:
     """Each file's skipped, accepted and rejected lines and accepted value, over all batches that held a part of it."""
     entries = follower.table(LOAD_REPORT).read()
-    return entries.groupBy("file_name").agg(*(F.expr(f"sum({name}) AS {name}") for name in entries.columns[1:]))
+    return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
 
 
 def _per_file(classified: DataFrame) -> DataFrame:

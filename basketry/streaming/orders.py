@@ -72,7 +72,7 @@ def follow_category_days(orders: DataFrame, follower: Follower, offers: Timeline
     def per_category(new_orders: DataFrame) -> DataFrame:
         sales = facts.sales_from_lines(offers.at(facts.order_lines(new_orders), ORDER_TIME), "landed_at")
         return sales.groupBy("purchase_key", "landed_at", *key).agg(
-            F.expr("sum(revenue) AS revenue"), F.expr("sum(quantity) AS units_sold"), F.expr("1L AS orders")
+            F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units_sold"), F.expr("1L AS orders")
         )
 
     def handle(batch: Batch) -> None:

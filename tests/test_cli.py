@@ -1,33 +1,74 @@
+import pytest
+
 from basketry.cli import main
+from basketry.plans.corrections import stored_orders
+from basketry.plans.ingest import export_tables
 from basketry.plans.warehouse import Warehouse
 from basketry.streaming.follower import Follower
 from tests.expected import rows
 from tests.shops import item_log, order, promo, write_rows, write_shop
 
+FIRST, LATE, SECOND = (order(f"o{day}", f"2023-05-0{day} 10:00:00", [("a", day)]) for day in (1, 2, 3))
+CATALOG = {"logs": [item_log("a", "2023-01-01 00:00:00", 5)], "promos": [promo("a", "2023-01-01", "2023-01-02")]}
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+def run(*words: str, **folders) -> int:
+    return main([*words, *(f"--{name}={folder}" for name, folder in folders.items())])
+
+
+def test_building_loading_repairing_and_reporting(spark, tmp_path, landing, warehouse):
+    def units_after(command: str, orders: list) -> int:
+        write_shop(landing, orders, **CATALOG)
+        assert run(command, landing=landing, warehouse=warehouse.folder) == 0
+        assert run("run", "category_ranking", source=warehouse.folder, output=tmp_path / command) == 0
+        return spark.read.parquet(str(tmp_path / command)).first().total_units_sold
+
+    assert units_after("build", [SECOND]) == 3
+    assert units_after("load", [SECOND, LATE]) == 3
+    assert units_after("repair", [SECOND, LATE]) == 5
+    assert run("test", source=warehouse.folder) == 0
+    write_shop(landing, [SECOND, LATE, LATE], **CATALOG)
+    assert run("test", source=warehouse.folder) == 1
+
+
+def test_corrections_keep_taking_new_orders_after_a_layout_change(landing, warehouse):
+    correction = {**FIRST, "customer_key": "bo"}
+    for orders in ([FIRST], [FIRST, SECOND]):
+        write_shop(landing, orders, updates=[correction])
+        assert run("correct", "--sync-columns", landing=landing, warehouse=warehouse.folder) == 0
+    stored = rows(stored_orders(warehouse).read(), "purchase_key", "customer_key", "courier_tip")
+    assert stored == [("o1", "bo", None), ("o3", "ann", None)]
 
-def test_a_days_work_from_the_command_line(spark, tmp_path):
-    landing, warehouse, output, inbox = (tmp_path / name for name in ("landing", "warehouse", "output", "inbox"))
-    folders = ["--landing", str(landing), "--warehouse", str(warehouse)]
-    orders = [order("first", "2023-05-01 10:00:00", [("a", 2)]), order("second", "2023-05-02 10:00:00", [("a", 1)])]
-    catalog = {"logs": [item_log("a", "2023-01-01 00:00:00", 5)], "promos": [promo("a", "2023-01-01", "2023-01-02")]}
 
-    write_shop(landing, orders[:1], **catalog)
-    assert main(["build", *folders]) == 0
-    write_shop(landing, orders, **catalog)
-    assert main(["load", *folders]) == 0
-    assert main(["test", "--source", str(warehouse)]) == 0
-    assert main(["run", "category_ranking", "--source", str(warehouse), "--output", str(output)]) == 0
-    assert rows(spark.read.parquet(str(output))) == [("Crisps", 15.0, 3, 2)]
+@pytest.mark.parametrize("table", ["fct_purchases", "dim_customer", "category_days", "order_hours", "dim_item"])
+def test_following_a_log(tmp_path, landing, warehouse, table):
+    log = ("item_logs_raw", CATALOG["logs"]) if table == "dim_item" else ("purchase_logs_raw", [FIRST])
+    write_rows(tmp_path / "inbox" / "delivery.parquet", *log)
+    source = write_shop(landing, **CATALOG)
+    assert run("follow", table, inbox=tmp_path / "inbox", warehouse=warehouse.folder, source=source) == 0
+    assert Follower(warehouse).table(table).read().count() == 1
 
-    write_rows(inbox / "orders.parquet", "purchase_logs_raw", orders)
-    assert main(["follow", "category_days", "--inbox", str(inbox), "--warehouse", str(warehouse)]) == 0
-    live = Follower(Warehouse(spark, str(warehouse))).table("category_days")
-    assert rows(live.read(), "revenue") == [(5.0,), (10.0,)]
 
-    write_shop(landing, orders * 2, **catalog)
-    assert main(["test", "--source", str(warehouse)]) == 1
+def test_ingesting_and_following_export_files(landing, warehouse):
+    landing.mkdir()
+    # A made-up export file.
+    (landing / "may.csv").write_text("2023-05-01 10:00:00 Z,k,ann,1200,1,3,9.90,[]\n")
+    assert run("ingest", exports=landing, warehouse=warehouse.folder) == 0
+    assert run("follow", "exported_orders", inbox=landing, warehouse=warehouse.folder) == 0
+    for table in (export_tables(warehouse)[0], Follower(warehouse).table("exported_orders")):
+        assert rows(table.read(), "file_name", "total_basket_value") == [("may.csv", 9.9)]
 
 
 def test_analyses_are_listed_with_their_purpose(capsys):
-    assert main(["list"]) == 0
+    assert run("list") == 0
     assert "What couriers were paid each day." in capsys.readouterr().out

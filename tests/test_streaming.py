@@ -19,7 +19,7 @@ from basketry.sources.raw import Landing, landing_stream
 from basketry.streaming import catalog, exports, orders
 from basketry.streaming.follower import Follower
 from tests.expected import assert_as_defined, defined, rows
-from tests.shops import write_rows
+from tests.shops import order, write_rows
 
 
 @pytest.fixture
@@ -103,6 +103,21 @@ def test_catalog(unruly_shop, follower, deliver):
     assert_as_defined(follower.table(catalog.CATALOG).read(), "dim_item", unruly_shop)
 
 
+def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path):
+    inbox, follower = tmp_path / "inbox", Follower(Warehouse(spark), interval="100 milliseconds")
+    inbox.mkdir()
+    query = orders.follow_customers(landing_stream(spark, str(inbox), "purchase_logs_raw"), follower)
+    try:
+        for count in (1, 2):
+            delivery = tmp_path / f"{count}.parquet"
+            write_rows(delivery, "purchase_logs_raw", [order(f"o{n}", "2023-05-01 10:00:00") for n in range(count)])
+            delivery.rename(inbox / delivery.name)
+            query.processAllAvailable()
+            assert rows(follower.table(orders.CUSTOMERS).read(), "total_purchases") == [(count,)]
+    finally:
+        query.stop()
+
+
 def test_export_files(spark, tmp_path, follower, run_and_die):
     # Made-up export files; the second has a line that was cut off on purpose.
     good = "2023-05-01 10:00:00 Z,k,ann,1200,1,3,9.90,[]"
