@@ -6,12 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark holds its broadcast threshold against compressed files, which take about this many times
+# their size in memory. The sizes given here are those in memory.
+_COMPRESSION = 10
+_MAX_BROADCAST_BYTES = 512 * 1024**2
+
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether a table of this measured size is within the session's broadcast limit."""
+    """Whether a table of this size in memory may be broadcast under the session's threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return size_in_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_in_bytes <= min(threshold * _COMPRESSION, _MAX_BROADCAST_BYTES)
 
 
 def sized(lookup: DataFrame, size_in_bytes: int) -> DataFrame:

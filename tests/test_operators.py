@@ -96,10 +96,10 @@ def test_a_null_key_hides_only_null_keys(spark):
     assert rows(with_keys_in(keys, known, ["k"])) == [(None,), ("a",)]
 
 
-@pytest.mark.parametrize("limit, fits", [("1m", True), ("1048575b", False), ("2MB", True), ("-1", False)])
-def test_broadcasts_follow_the_sessions_limit(spark, settings, limit, fits):
+@pytest.mark.parametrize("limit, largest", [("1m", 10 * 1024**2), ("100b", 1000), ("2GB", 512 * 1024**2), ("-1", -10)])
+def test_broadcasts_follow_the_sessions_limit_up_to_a_fixed_bound(spark, settings, limit, largest):
     settings("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert fits_broadcast(spark, 1024**2) is fits
+    assert fits_broadcast(spark, largest) and not fits_broadcast(spark, largest + 1)
 
 
 @pytest.fixture
