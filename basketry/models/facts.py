@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from basketry.functions.documents import basket_lines
 from basketry.functions.times import day_of
 from basketry.models.offers import ON_PROMO
+from basketry.operators.coverage import run_at
 from basketry.operators.joins import look_up
 
 ORDER_TIME = "time_order_received_utc"
@@ -50,8 +51,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 def promo_orders(lines: DataFrame, promoted: DataFrame) -> DataFrame:
     """The keys of the orders with a line in one of its item's `promoted` periods. Repeated lines do no harm."""
-    in_force = f"run_start <= {ORDER_TIME} AND {ORDER_TIME} < run_end"
-    return look_up(lines, promoted, ["item_key"], "left_semi", where=in_force).select("purchase_key").distinct()
+    return run_at(lines, promoted, "item_key", ORDER_TIME, "left_semi").select("purchase_key").distinct()
 
 
 def orders_with_baskets(orders: DataFrame, promo_order_keys: DataFrame) -> DataFrame:

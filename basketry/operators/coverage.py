@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.times import day_of
+from basketry.operators.joins import look_up
+
+_WEEKS = 52
+
 
 def covered_runs(windows: DataFrame, key: str, start: str, end: str, at_least: int = 1) -> DataFrame:
     """The maximal periods under `at_least` windows, as (key, run_start, run_end, max_depth)."""
@@ -23,6 +28,23 @@ def covered_runs(windows: DataFrame, key: str, start: str, end: str, at_least: i
     )
 
 
+def run_at(rows: DataFrame, runs: DataFrame, key: str, time: str, how: str = "left") -> DataFrame:
+    """Join each row with the one of its key's `covered_runs` that holds its `time`.
+
+    The week is a salt in the join key. It spreads a popular key's rows, and repeats a run only for
+    the few weeks that it lasts.
+    """
+    first, last = _week_number("run_start"), _week_number("run_end")
+    weeks = f"transform(sequence({first}, least({last}, {first} + {_WEEKS - 1})), week -> pmod(week, {_WEEKS}))"
+    return look_up(
+        rows.selectExpr("*", f"pmod({_week_number(time)}, {_WEEKS}) AS week"),
+        runs.selectExpr("*", f"explode({weeks}) AS week"),
+        [key, "week"],
+        how,
+        where=f"run_start <= {time} AND {time} < run_end",
+    ).drop("week")
+
+
 def labels_in_force(windows: DataFrame, key: str, start: str, end: str, label: str) -> DataFrame:
     """What is in force from each edge of a key on, as (key, edge, in_force).
 
@@ -52,3 +74,7 @@ def _edges(windows: DataFrame, keys: Sequence[str], start: str, end: str) -> Dat
         .groupBy(*keys, "edge")
         .agg(F.sum("step").alias("step"))
     )
+
+
+def _week_number(time: str) -> str:
+    return f"floor(unix_date({day_of(time)}) / 7)"

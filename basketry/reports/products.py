@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.exact import mean, with_doubles
+from basketry.functions.exact import mean, quotient, with_doubles
 from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import BEST_DISCOUNT, ON_PROMO
+from basketry.operators.quantiles import with_quantile_scores
 from basketry.plans.warehouse import open_shop
+from basketry.sources.scratch import materialize
 
 
 def star_products(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
@@ -28,6 +30,31 @@ def price_volume_positioning(spark: SparkSession, source: str) -> DataFrame:
     return with_doubles(_per_product(spark, source, price, "sum(units_sold) AS total_units"))
 
 
+def item_portfolio(spark: SparkSession, source: str, fragile_share: float = 0.3) -> DataFrame:
+    """Each item's role: star, steady, niche or fragile.
+
+    An item is fragile if `fragile_share` of its units sold while it was on promotion itself. Otherwise
+    the top fifth of all items by revenue are stars, and the bottom fifth niche.
+    """
+    items = materialize(
+        open_shop(spark, source)
+        .sales.groupBy("item_key", "item_name_en", "category")
+        .agg(
+            F.sum("revenue").alias("total_revenue"),
+            F.count_distinct("order_date").alias("active_days"),
+            F.expr(quotient("sum(IF(was_on_promo, quantity, 0))", "sum(quantity)", 3)).alias("promoted_share"),
+        ),
+        "portfolio",
+    )
+    role = f"""CASE
+        WHEN promoted_share >= {fragile_share} THEN 'fragile'
+        WHEN revenue_score = 5 THEN 'star'
+        WHEN revenue_score = 1 THEN 'niche'
+        ELSE 'steady' END"""
+    scored = with_quantile_scores(items, {"revenue_score": "total_revenue"}, levels=5)
+    return with_doubles(scored.selectExpr("*", f"{role} AS role"))
+
+
 def item_price_units_daily(spark: SparkSession, source: str) -> DataFrame:
     """What sold each day: per item, the plain mean of its lines' list prices, and its units."""
     return (

@@ -1,12 +1,20 @@
 """Who uses promotions, and how much more sells while they run."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry import defaults
 from basketry.functions.exact import quotient, with_doubles
-from basketry.functions.times import day_of
+from basketry.functions.times import day_of, literal
 from basketry.models.facts import ORDER_TIME
+from basketry.models.offers import promoted_periods
+from basketry.operators.coverage import run_at
+from basketry.operators.joins import look_up
+from basketry.operators.quantiles import with_quantile_scores
 from basketry.plans.warehouse import open_shop
+from basketry.sources.scratch import materialize
 
 
 def promo_units_daily(spark: SparkSession, source: str) -> DataFrame:
@@ -84,3 +92,48 @@ def promo_uplift(spark: SparkSession, source: str, baseline_days: int = 28) -> D
             "follows_promo AS baseline_has_promo",
         )
     )
+
+
+def promo_lift_by_strength(
+    spark: SparkSession, source: str, start: date = defaults.YEAR_START, end: date = defaults.YEAR_END
+) -> DataFrame:
+    """Whether promotions go to strong or to weak items, and which of them they lift more.
+
+    Items fall into fifths by their units per unpromoted day, from 1 for the weakest. That rate gives
+    the units expected on promoted days. An item's days run from its first to its last sale in the period.
+    Rarely sold items land in the lowest fifth partly by bad luck, which overstates its lift.
+    """
+    shop = open_shop(spark, source)
+    promoted = promoted_periods(shop.landed_promos)
+    lines = shop.lines.where(f"{ORDER_TIME} >= {literal(start)} AND {ORDER_TIME} < {literal(end)}")
+    sold = (
+        run_at(lines, promoted, "item_key", ORDER_TIME)
+        .groupBy("item_key")
+        .agg(
+            F.expr(f"min({day_of(ORDER_TIME)}) AS since"),
+            F.expr(f"max({day_of(ORDER_TIME)}) + 1 AS until"),
+            F.expr("sum(IF(run_start IS NULL, quantity, 0)) AS normal_units"),
+            F.expr("sum(IF(run_start IS NULL, 0, quantity)) AS promo_units"),
+        )
+    )
+    days = f"datediff(least({day_of('run_end')}, until), greatest({day_of('run_start')}, since))"
+    items = materialize(
+        look_up(sold, promoted, ["item_key"], where="run_start < until AND since < run_end")
+        .groupBy(*sold.columns)
+        .agg(F.expr(f"sum(IF(run_start IS NULL, 0, {days})) AS promo_days"))
+        .selectExpr("*", f"{quotient('normal_units', 'datediff(until, since) - promo_days', 4)} AS rate")
+        .where("rate IS NOT NULL"),
+        "item-rates",
+    )
+    return with_doubles(
+        with_quantile_scores(items, {"strength": "rate"}, levels=5)
+        .groupBy("strength")
+        .agg(
+            F.count("*").alias("items"),
+            F.expr("count_if(promo_days > 0) AS promoted_items"),
+            F.sum("promo_days").alias("promo_days"),
+            F.sum("promo_units").alias("promo_units"),
+            F.expr("sum(rate * promo_days) AS expected_units"),
+        )
+        .selectExpr("*", "try_divide(promo_units, CAST(expected_units AS DOUBLE)) AS lift")
+    )

@@ -85,7 +85,7 @@ class Table:
         before, schema = self._journal.last(), rows.schema
         added, kept = self.write_parts(rows), self._parts_in_layout(before, schema)
         incoming = self._read(added, schema)
-        if touched := self._parts_with_keys(_parts_since(kept, since), incoming, keys):
+        if added and (touched := self._parts_with_keys(_parts_since(kept, since), incoming, keys)):
             rewritten = self.write_parts(without_keys_in(self._read(touched, schema), incoming, keys))
             kept = [part for part in kept if part not in touched] + rewritten
         self._commit(before, kept, added, schema, notes)
