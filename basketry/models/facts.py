@@ -22,6 +22,10 @@ _HEADER = {
     "total_basket_value": "total_basket_value",
 }
 _HEADER_COLUMNS = [f"{source} AS {name}" for name, source in _HEADER.items()]
+_BASKET_TOTALS = {
+    "total_items_in_basket": "aggregate(lines.quantity, 0L, (total, n) -> total + n)",
+    "items_in_basket": "array_join(sort_array(array_distinct(lines.item_key)), ',')",
+}
 _SALE_COLUMNS = (
     "purchase_key",
     "customer_key",
@@ -49,20 +53,28 @@ def order_lines(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("* EXCEPT (item_basket_description)", f"inline({_LINES})")
 
 
-def promo_orders(lines: DataFrame, promoted: DataFrame) -> DataFrame:
-    """The keys of the orders with a line in one of its item's `promoted` periods. Repeated lines do no harm."""
-    return run_at(lines, promoted, "item_key", ORDER_TIME, "left_semi").select("purchase_key").distinct()
-
+def orders_with_baskets(orders: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Each order with its basket totals, and whether one of its items was in a `promoted` period.
 
-def orders_with_baskets(orders: DataFrame, promo_order_keys: DataFrame) -> DataFrame:
-    """Each order with its basket totals, which are null without lines, and its promotion flag."""
-    totals = orders.selectExpr(*_HEADER_COLUMNS, f"{_LINES} AS lines").selectExpr(
-        *_HEADER,
-        "IF(size(lines) > 0, aggregate(lines.quantity, 0L, (total, n) -> total + n), NULL) AS total_items_in_basket",
-        "IF(size(lines) > 0, array_join(sort_array(array_distinct(lines.item_key)), ','), NULL) AS items_in_basket",
+    The order's own columns ride along with its first item only, so they are neither repeated nor
+    joined back afterwards.
+    """
+    key = ("purchase_key", ORDER_TIME)
+    riders = [name for name in (*_HEADER, *_BASKET_TOTALS) if name not in key]
+    items = (
+        orders.selectExpr(*_HEADER_COLUMNS, f"{_LINES} AS lines")
+        .selectExpr("*", *(f"IF(size(lines) > 0, {total}, NULL) AS {name}" for name, total in _BASKET_TOTALS.items()))
+        .selectExpr("*", "posexplode_outer(lines.item_key) AS (place, item_key)")
+        .selectExpr("*", "coalesce(place, 0) = 0 AS is_first")
+        .selectExpr(*key, "item_key", "is_first", *(f"IF(is_first, {name}, NULL) AS {name}" for name in riders))
+    )
+    return (
+        run_at(items, promoted, "item_key", ORDER_TIME)
+        .where("is_first OR run_start IS NOT NULL")
+        .selectExpr("*", "count(run_start) OVER (PARTITION BY purchase_key) > 0 AS is_promo_order")
+        .where("is_first")
+        .select(*key, *riders, "is_promo_order")
     )
-    flags = promo_order_keys.selectExpr("*", "true AS is_promo_order")
-    return totals.join(flags, "purchase_key", "left").fillna(False, "is_promo_order")
 
 
 def purchases(with_baskets: DataFrame, customers: DataFrame) -> DataFrame:

@@ -79,8 +79,7 @@ class Shop:
         """Order headers with their basket totals and promotion flag."""
         if "fct_purchases" in self.stored:
             return self.fct_purchases
-        promo_orders = facts.promo_orders(self.landed_lines, promoted_periods(self.landed_promos))
-        return facts.orders_with_baskets(self.orders, promo_orders)
+        return facts.orders_with_baskets(self.orders, promoted_periods(self.landed_promos))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -113,12 +112,6 @@ class Shop:
         """Order lines, each once."""
         return facts.order_lines(self.orders)
 
-    @cached_property
-    def landed_lines(self) -> DataFrame:
-        """The lines of all landed rows, possibly repeated or without a time, which spares a shuffle of the baskets."""
-        landed = self._recent(self.landing.read_spread("purchase_logs_raw"), ORDER_TIME)
-        return facts.order_lines(staging.with_order_time(landed))
-
     @cached_property
     def listed_lines(self) -> DataFrame:
         """All order lines with the price and listing at order time, null where there was none."""

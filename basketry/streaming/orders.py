@@ -36,10 +36,9 @@ def follow_order_fact(orders: DataFrame, follower: Follower, promoted: DataFrame
     quarantine = follower.warehouse.quarantine("streamed_orders")
 
     def merge(batch: Batch) -> None:
-        timed = staging.with_order_time(batch.rows)
-        flagged = facts.promo_orders(facts.order_lines(timed), promoted)
-        oldest = timed.selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
-        fact.merge(facts.orders_with_baskets(staging.stage_orders(batch.rows), flagged), ["purchase_key"], since=oldest)
+        oldest = staging.with_order_time(batch.rows).selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
+        new = facts.orders_with_baskets(staging.stage_orders(batch.rows), promoted)
+        fact.merge(new, ["purchase_key"], since=oldest)
 
     def handle(batch: Batch) -> None:
         rejected = staging.rejected_rows(batch.rows, "purchase_logs_raw")
