@@ -48,11 +48,8 @@ def offer_timeline(
         events = events.unionByName(edges.withColumnRenamed("edge", "valid_from"), allowMissingColumns=True)
         values["discounts"] = "max(in_force)"
         changes = changes.union(promos.selectExpr("item_key", "explode(array(promo_start_utc, promo_end_utc))"))
-    lengths = (
-        changes.where("item_key IS NOT NULL")
-        .groupBy("item_key")
-        .agg(F.expr(f"least(count_if(valid_from_utc > {start}) + 1, count(*)) AS events"))
-    )
+    instants = F.expr(f"least(count_if(valid_from_utc > {start}) + 1, count(*)) AS instants")
+    lengths = changes.where("item_key IS NOT NULL").groupBy("item_key").agg(F.count("*").alias("events"), instants)
     return build_timeline(events, "item_key", values, latest=["listing"], lengths=lengths)
 
 

@@ -26,7 +26,7 @@ INTERVALS_PER_SLICE = 4
 # Later than any readable time.
 _FOREVER = "TIMESTAMP_NTZ'+10000-01-01'"
 
-_EVENT_BYTES = 256
+_INSTANT_BYTES = 256
 _KEY_ROW_BYTES = 96
 
 
@@ -70,13 +70,13 @@ def build_timeline(
 
     `values` maps each column of the timeline to the aggregate that settles it among the events of
     one instant; where that is null, the previous value carries on. Columns named in `latest` also
-    appear as `latest_<column>`, with the key's final value. A caller that can bound each key's number
-    of instants without reading the events may pass that as `lengths` (key, events).
+    appear as `latest_<column>`, with the key's final value. A caller that can bound each key's numbers
+    of events and of distinct instants more cheaply may pass them as `lengths` (key, events, instants).
     """
     if lengths is None:
-        lengths = events.groupBy(key).agg(F.count("*").alias("events"))
-    event_count, long_count = lengths.selectExpr("sum(events)", f"count_if(events > {LONG_HISTORY})").first()
-    size = (event_count or 0) * _EVENT_BYTES
+        lengths = events.groupBy(key).agg(F.count("*").alias("events"), F.count("*").alias("instants"))
+    instant_count, long_count = lengths.selectExpr("sum(instants)", f"count_if(events > {LONG_HISTORY})").first()
+    size = (instant_count or 0) * _INSTANT_BYTES
     if not long_count:
         intervals = _short_histories(_instants(events.repartition(key), key, values), key, values, latest)
         return Timeline(key, intervals, _per_quarter(intervals), size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketry.models.shop import Shop
 from basketry.operators import timeline
 from basketry.operators.joins import look_up
+from basketry.plans import incremental
 from basketry.plans.warehouse import TABLES
 from basketry.reports import orders
 from basketry.sources.raw import Landing
@@ -41,6 +42,8 @@ def test_the_large_scale_plan_gives_the_same_rows(spark, unruly_shop, no_broadca
     shop = Shop(Landing(spark, unruly_shop))
     for name in ("fct_purchases", "fct_purchases_items", "rep_item_performance"):
         assert_as_defined(shop.dataset(name), name, unruly_shop)
+    loaded = incremental.rep_item_performance_incremental(spark, unruly_shop)
+    assert_as_defined(loaded, "rep_item_performance_incremental", unruly_shop)
 
 
 def test_a_report_reads_only_its_columns(spark, small_shop, plan):
