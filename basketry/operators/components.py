@@ -1,22 +1,25 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 A chain shrinks by a constant factor per pass, and a hub's links are only ever aggregated and
-joined, never gathered.
+joined in slices, never gathered.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import look_up
-from basketry.sources.scratch import materialize
+from basketry.operators.joins import look_up_salted
+from basketry.sources.scratch import Workspace, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links a < b, each (node, root), where root is the least node of its component. Roots have no row."""
-    edges = materialize(links.selectExpr("b AS node", "a AS other"), "links")
-    while not _only_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)), "links")
-    return edges.withColumnRenamed("other", "root")
+    with Workspace(links.sparkSession, "stars") as work:
+        edges = work.materialize(links.selectExpr("b AS node", "a AS other"))
+        while not _only_stars(edges):
+            for step in (_large_stars, _small_stars):
+                edges, before = work.materialize(step(edges)), edges
+                work.discard(before)
+        return materialize(edges.withColumnRenamed("other", "root"), "roots")
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
@@ -42,4 +45,5 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return look_up(edges, edges.groupBy("node").agg(F.min("other").alias("least_other")), ["node"])
+    least = edges.groupBy("node").agg(F.min("other").alias("least_other"))
+    return look_up_salted(edges, least, "node", spread_by="other")

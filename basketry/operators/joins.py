@@ -1,22 +1,25 @@
 """Joins of a large, possibly skewed table with a lookup table."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.session import setting_in_bytes
+
 # Spark holds its broadcast threshold against compressed files, which take about this many times
 # their size in memory. The sizes given here are those in memory.
 _COMPRESSION = 10
 _MAX_BROADCAST_BYTES = 512 * 1024**2
 
+# A key that is not among this many most frequent ones holds less than a core's share of a large cluster's rows.
+_MAX_HOT_KEYS = 4096
+_MIN_ROWS_PER_SLICE = 256
+
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a table of this size in memory may be broadcast under the session's threshold."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    threshold = setting_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
     return size_in_bytes <= min(threshold * _COMPRESSION, _MAX_BROADCAST_BYTES)
 
 
@@ -46,6 +49,33 @@ def look_up(
     return joined.drop(*renamed.values())
 
 
+def look_up_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """Like `look_up`, but hot keys are split whatever the session's settings.
+
+    The rows of a frequent key are dealt over slices by the hash of `spread_by`, and its lookup rows
+    are copied to each slice. Only the short list of those keys is broadcast. `counts` holds `key`
+    and `count`; giving it spares a pass over the rows, and it affects only the plan.
+    """
+    counts = rows.groupBy(key).count() if counts is None else counts
+    most = counts.where(f"count > {_MIN_ROWS_PER_SLICE}").orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
+    slices = f"least(ceil(count / {_MIN_ROWS_PER_SLICE}), {4 * shuffle_partitions(rows.sparkSession)})"
+    hot = F.broadcast(most.selectExpr(f"{key} AS hot_key", f"{slices} AS slices"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, F.expr(f"{key} <=> hot_key"), "left")
+        return marked.selectExpr("* EXCEPT (hot_key, slices)", f"{salt} AS salt")
+
+    dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(slices, 1))")
+    copied = salted(lookup, "explode(sequence(0L, coalesce(slices, 1) - 1))")
+    return look_up(dealt, copied, [key, "salt"], how).drop("salt")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`. Null is a key like any other."""
     return _filter_by_keys(rows, other, keys, "left_semi")

@@ -68,6 +68,13 @@ def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())

@@ -49,16 +49,19 @@ class Landing:
         return rows
 
     def read_spread(self, table: str) -> DataFrame:
-        """Like `read`, for heavy work per row: a table too small to keep all cores busy is dealt out to them."""
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        if size_of(self.spark, self._location(table)) >= cores * _ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(cores)
+        """Like `read`, for heavy work per row."""
+        return spread_if_small(self.read(table), self._location(table))
 
     def _location(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
 
+def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
+    """Deal out the rows read from `location` if its files are too small to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if size_of(rows.sparkSession, location) >= cores * _ROW_GROUP_BYTES else rows.repartition(cores)
+
+
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of a landing table as its Parquet files appear in `folder`."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

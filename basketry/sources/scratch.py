@@ -1,12 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.session import run_together
-from basketry.sources.files import make_session_folder
+from basketry.sources.files import make_session_folder, remove_folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,13 +29,40 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the written table can be pruned by column and tells the optimizer its
     real size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
 def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
     """Materialize independent results side by side."""
     jobs = [partial(materialize, rows, label) for label, rows in labelled.items()]
     return run_together(next(iter(labelled.values())).sparkSession, jobs) if jobs else []
+
+
+class Workspace:
+    """Intermediate tables that last only as long as a `with` block. Materialize its result outside of it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        remove_folder(self._spark, self._folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        table = _written(rows, folder)
+        self._tables[table] = folder
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Free one of the tables before the block ends."""
+        remove_folder(self._spark, self._tables.pop(table))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
