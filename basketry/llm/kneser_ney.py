@@ -40,12 +40,14 @@ class Level(NamedTuple):
 def build_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     """A model, shortest order first, from the counts of distinct grams.
 
-    Below the top order, a gram counts once for every symbol that was seen before it.
+    Below the top order, a gram counts once for every symbol that was seen before it. If the rare grams were
+    pruned, the others give up as much as one of those could have had, so that the shorter orders stand in.
     """
     levels = []
     for order in range(ORDER, 0, -1):
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = (once + 3) / (once + 2 * twice + 4)
+        pruned = counts.min() - 1 if order == ORDER else 0
+        once, twice = np.count_nonzero(counts == pruned + 1), np.count_nonzero(counts == pruned + 2)
+        discount = pruned + (once + 3) / (once + 2 * twice + 4)
         contexts, context_of, followers = np.unique(_context(grams, order), return_inverse=True, return_counts=True)
         totals = np.bincount(context_of, counts)
         direct = _hash_array(grams, (counts - discount) / totals[context_of])
