@@ -6,10 +6,14 @@ Leaves are read as variants rather than strings. That keeps the digits of a bare
 
 from basketry.functions.text import read_amount, read_whole_number
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# What to read from a document: a dict for an object's fields, a list of one shape for an array, or LEAF.
+type Shape = dict[str, Shape] | list[Shape] | None
+LEAF = None
+
+_NUMBER_WIDTH = 10
 
 _LINES = "ARRAY<STRUCT<item_key: STRING, quantity: BIGINT>>"
-_BASKET = "ARRAY<STRUCT<item_key: VARIANT, item_count: VARIANT>>"
+_BASKET = [{"item_key": LEAF, "item_count": LEAF}]
 
 # A plain basket is an array of objects with just a simple key and a readable count, in either order.
 _GAP = r"[ \n]*"
@@ -19,20 +23,35 @@ _ELEMENT = rf"{_GAP}\{{{_GAP}(?:{_COUNT},{_GAP}{_KEY}|{_KEY},{_GAP}{_COUNT}){_GA
 _PLAIN_BASKET = rf"\A\[{_ELEMENT}(?:,{_ELEMENT})*+{_GAP}\]\z"
 
 
-def read_json(text: str, shape: str) -> str:
-    """A JSON document in the given shape, or null unless the whole text is valid JSON.
+def read_json(text: str, shape: Shape) -> str:
+    """A JSON document in the given shape, or null unless the whole text is one valid JSON value.
+
+    Spark stops at the end of the first value and ignores what follows. So the text is parsed as the
+    first element of an array whose second and last is the text's hash, which the text cannot hold itself.
 
-    Spark stops at the end of the first value and ignores what follows, so the text is parsed
-    inside an envelope whose end must be reached. The variant parser refuses repeated field
-    names; such documents go to `from_json`, where the last one wins.
+    The parser refuses repeated field names. A text that it refuses gets a second try with its field
+    names numbered, after which the last field of each name counts.
     """
-    wrapped = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    envelope = f"STRUCT<body: ARRAY<{shape}>, closed: BOOLEAN>"
-    parsed = (
-        f"coalesce(try_cast(try_parse_json({wrapped}) AS {envelope}),"
-        f" from_json({wrapped}, '{envelope}', {_STRICT_JSON}))"
-    )
-    return f"get(filter(array({parsed}), doc -> doc.closed AND size(doc.body) = 1), 0).body[0]"
+    seal = f"xxhash64({text})"
+    tokens = rf"""regexp_extract_all({text}, r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++|".*', 0)"""
+    number = f"""'"' || lpad(place, {_NUMBER_WIDTH}, '0') || substr(token, 2)"""
+    is_name = """startswith(token, '"') AND endswith(token, ':')"""
+    numbered = f"array_join(transform({tokens}, (token, place) -> IF({is_name}, {number}, token)), '')"
+
+    def value(json: str) -> str:
+        both = f"try_cast(try_parse_json(concat('[', {json}, ',', {seal}, ']')) AS ARRAY<VARIANT>)"
+        return f"get(filter(array({both}), pair -> size(pair) = 2 AND try_cast(pair[1] AS BIGINT) = {seal}), 0)[0]"
+
+    return f"coalesce(try_cast({value(text)} AS {_type_of(shape)}), {_from_numbered(value(numbered), shape)})"
+
+
+def with_short_fractions(text: str) -> str:
+    """JSON text with its bare numbers cut off after 20 decimals, which keeps them exact to the cent.
+
+    A longer number would be parsed as a double, and so be mistaken for one with an exponent.
+    """
+    string_or_fraction = r'("(?:[^"\\]++|\\.)*+")|(\.\d{20})\d++'
+    return rf"IF({text} RLIKE r'\.\d{{21}}', regexp_replace({text}, r'{string_or_fraction}', '$1$2'), {text})"
 
 
 def json_text(leaf: str) -> str:
@@ -66,3 +85,21 @@ def basket_lines(text: str) -> str:
         " line -> line.item_key IS NOT NULL AND line.quantity IS NOT NULL)"
     )
     return f"IF({text} RLIKE r'{_PLAIN_BASKET}', {picked}, {parsed})"
+
+
+def _type_of(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return f"STRUCT<{', '.join(f'{name}: {_type_of(inner)}' for name, inner in shape.items())}>"
+    return f"ARRAY<{_type_of(shape[0])}>" if shape else "VARIANT"
+
+
+def _from_numbered(value: str, shape: Shape) -> str:
+    """A variant with numbered field names in the given shape. Its fields are sorted by name, so by number."""
+    if isinstance(shape, list):
+        return f"transform(try_cast({value} AS ARRAY<VARIANT>), element -> {_from_numbered('element', shape[0])})"
+    if shape is LEAF:
+        return value
+    last = f"get(filter(fields, field -> substr(field.key, {_NUMBER_WIDTH + 1}) = '{{}}'), 0).value"
+    picked = ", ".join(f"'{name}', {_from_numbered(last.format(name), inner)}" for name, inner in shape.items())
+    fields = f"reverse(map_entries(try_cast({value} AS MAP<STRING, VARIANT>)))"
+    return f"transform(array({fields}), fields -> named_struct({picked}))[0]"

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.documents import json_amount, json_text, json_whole_number, read_json
+from basketry.functions.documents import LEAF, json_amount, json_text, json_whole_number, read_json, with_short_fractions
 from basketry.functions.text import lower_case, plain_amount, read_time, read_whole_number, strip
 from basketry.functions.times import day_digits, literal, second_digits
 from basketry.operators.sequences import with_next_time
@@ -15,11 +15,14 @@ UNKNOWN_BRAND = "unknown_brand"
 # An item's versions ascend by these columns, nulls first. The last two only settle twin events.
 VERSION_ORDER = ("valid_from_utc", "log_item_id", "price_including_vat", "payload_json")
 
-_PAYLOAD = """STRUCT<
-    brand_name: VARIANT, item_category: VARIANT, weight_in_grams: VARIANT,
-    time_item_created_in_source_utc: VARIANT,
-    name: ARRAY<STRUCT<lang: VARIANT, value: VARIANT>>,
-    price_attributes: ARRAY<STRUCT<product_base_price: VARIANT, vat_rate_in_percent: VARIANT>>>"""
+_PAYLOAD = {
+    "brand_name": LEAF,
+    "item_category": LEAF,
+    "weight_in_grams": LEAF,
+    "time_item_created_in_source_utc": LEAF,
+    "name": [{"lang": LEAF, "value": LEAF}],
+    "price_attributes": [{"product_base_price": LEAF, "vat_rate_in_percent": LEAF}],
+}
 
 
 def customers(orders: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def item_versions(item_logs: DataFrame) -> DataFrame:
     english_name = "get(filter(payload.name, n -> string(n.lang) = 'en'), 0).value"
     price_label = f"coalesce({plain_amount('price_including_vat')}, 'missing')"
     return (
-        item_logs.selectExpr("*", f"{read_json('payload_json', _PAYLOAD)} AS payload")
+        item_logs.selectExpr("*", f"{with_short_fractions('payload_json')} AS document")
+        .selectExpr("*", f"{read_json('document', _PAYLOAD)} AS payload")
         .selectExpr("*", f"{json_amount(f'{pricing}.product_base_price')} AS price_including_vat")
         .selectExpr(
             f"concat_ws('_', item_key, {second_digits('time_log_created_utc')}, {price_label}) AS item_history_key",

@@ -9,6 +9,7 @@ import pytest
 from basketry.functions import text, times
 from basketry.functions.documents import basket_lines
 from basketry.functions.exact import quotient
+from basketry.models.dimensions import item_versions
 
 
 @pytest.fixture
@@ -95,6 +96,41 @@ def test_baskets_keep_only_their_readable_lines(check):
     )
 
 
+def test_text_that_only_starts_like_json_has_no_lines(check):
+    basket = '[{"item_key":"a","item_count":2}]'
+    tails = ('],"x":[', '],"closed":true}', ",0]", ",0", "]", ',"', '"', "}", ",[")
+    check(basket_lines, dict.fromkeys([*(basket + tail for tail in tails), basket.replace('"', "'")]))
+
+
+def test_a_repeated_field_name_costs_no_line(check):
+    check(
+        basket_lines,
+        {
+            '[3,{"item_key":"a","item_count":2,"n":1,"n":2}]': [("a", 2)],
+            '[{"item_key":"x","item_count" :1,"item_key":"a\\":"},[{"n":{"m":1,"m":2}}],"b:"]': [('a":', 1)],
+        },
+    )
+
+
+def test_rare_payloads_keep_their_name_and_price(spark):
+    def payload(price: str, more: str = "") -> str:
+        name = '{"lang":"en","value":"0.1234567890123456789012345"}'
+        return f'{{{more}"name":[7,{name}],"price_attributes":[{{"product_base_price":{price}}},null,1]}}'
+
+    long, name = "1.9899999999999999911182158029987476766109466552734375", "0.1234567890123456789012345"
+    cases = {
+        payload(long): (name, Decimal("1.99")),
+        payload(long, more='"n":1,"n":2,'): (name, Decimal("1.99")),
+        payload("2.674" + "9" * 50): (name, Decimal("2.67")),
+        payload(f"{long}e0"): (name, None),
+        payload("1") + '],"x":[': (None, None),
+    }
+    logs = spark.createDataFrame(zip(cases), "payload_json STRING")
+    logs = logs.selectExpr("*", "'e' AS log_item_id", "'a' AS item_key", "localtimestamp() AS time_log_created_utc")
+    read = item_versions(logs).collect()
+    assert {row.payload_json: (row.item_name_en, row.price_including_vat) for row in read} == cases
+
+
 def test_a_huge_basket_is_read_whole(check):
     elements = ",".join(f'{{"item_key":"i{n}","item_count":1}}' for n in range(20_000))
     check(lambda basket: f"size({basket_lines(basket)})", {f"[{elements}]": 20_000, f"[{elements},0]": 20_000})
