@@ -1,5 +1,7 @@
 """Joins of a large, possibly skewed table with a lookup table."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,10 @@ from basketry.session import setting_in_bytes
 # their size in memory. The sizes given here are those in memory.
 _COMPRESSION = 10
 _MAX_BROADCAST_BYTES = 512 * 1024**2
+_ROW_OVERHEAD_BYTES = 64
 
-# A key that is not among this many most frequent ones holds less than a core's share of a large cluster's rows.
-_MAX_HOT_KEYS = 4096
+# A key that is not among this many most frequent ones holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1024
 _MIN_ROWS_PER_SLICE = 256
 
 
@@ -23,6 +26,12 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     return size_in_bytes <= min(threshold * _COMPRESSION, _MAX_BROADCAST_BYTES)
 
 
+def bytes_in_memory(rows: DataFrame) -> int:
+    """A generous measure of what the rows take in a hash table, from a pass over all their values."""
+    size = f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)} + octet_length(to_json(struct(*)))"
+    return rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+
+
 def sized(lookup: DataFrame, size_in_bytes: int) -> DataFrame:
     """Broadcast a table whose measured size allows it; otherwise sort-merge it.
 
@@ -52,24 +61,39 @@ def look_up(
 def look_up_salted(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left", counts: DataFrame | None = None
 ) -> DataFrame:
-    """Like `look_up`, but hot keys are split whatever the session's settings.
+    """Like `look_up`, but hot keys are split whatever the session's settings; see `salted`."""
+    return look_up(*salted(rows, lookup, key, spread_by, counts), [key, "salt"], how).drop("salt")
+
+
+def look_up_measured(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """Measure a stored lookup table, and broadcast it if it is small enough. Otherwise split the hot keys."""
+    if fits_broadcast(rows.sparkSession, bytes_in_memory(lookup)):
+        return look_up(rows, F.broadcast(lookup), [key], how)
+    dealt, copied = salted(rows, lookup, key, spread_by)
+    return look_up(dealt, copied.hint("merge"), [key, "salt"], how).drop("salt")
+
+
+def salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, `salt`.
 
     The rows of a frequent key are dealt over slices by the hash of `spread_by`, and its lookup rows
-    are copied to each slice. Only the short list of those keys is broadcast. `counts` holds `key`
-    and `count`; giving it spares a pass over the rows, and it affects only the plan.
+    are copied to each slice. The hashes of those few keys become part of the plan. `counts` holds `key`
+    and `count`; giving it spares a pass over the rows, and it cannot change the result.
     """
     counts = rows.groupBy(key).count() if counts is None else counts
-    most = counts.where(f"count > {_MIN_ROWS_PER_SLICE}").orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
-    slices = f"least(ceil(count / {_MIN_ROWS_PER_SLICE}), {4 * shuffle_partitions(rows.sparkSession)})"
-    hot = F.broadcast(most.selectExpr(f"{key} AS hot_key", f"{slices} AS slices"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{key} <=> hot_key"), "left")
-        return marked.selectExpr("* EXCEPT (hot_key, slices)", f"{salt} AS salt")
-
-    dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(slices, 1))")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(slices, 1) - 1))")
-    return look_up(dealt, copied, [key, "salt"], how).drop("salt")
+    code = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
+    frequent = counts.where(f"count >= {2 * _MIN_ROWS_PER_SLICE}").selectExpr(f"{code} AS code", "count")
+    by_slices, most = defaultdict(list), 4 * shuffle_partitions(rows.sparkSession)
+    for hot, count in frequent.orderBy(F.desc("count"), "code").head(_MAX_HOT_KEYS):
+        by_slices[min(2 ** int(math.log2(count / _MIN_ROWS_PER_SLICE)), most)].append(f"{hot}L")
+    cases = " ".join(f"WHEN {code} IN ({', '.join(codes)}) THEN {n}L" for n, codes in by_slices.items())
+    slices = f"CASE {cases} ELSE 1L END" if cases else "1L"
+    return (
+        rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {slices}) AS salt"),
+        lookup.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS salt"),
+    )
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 
 def watermark(table: Table) -> date | datetime | None:
     """The latest stored date or time, from the newest partition alone; None if nothing is stored."""
-    month = table.newest_month()
-    return month and table.read(since=month).selectExpr(f"max({table.dated_by})").first()[0]
+    months = table.months()
+    return table.read(since=months[-1]).selectExpr(f"max({table.dated_by})").first()[0] if months else None
 
 
 def load_table(shop: Shop, warehouse: Warehouse, name: str) -> None:

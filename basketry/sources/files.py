@@ -20,17 +20,19 @@ class Journal:
 
     def last(self) -> dict[str, Any] | None:
         """The newest entry, with its position under `number`."""
+        return next(iter(self.recent(1)), None)
+
+    def recent(self, count: int) -> list[dict[str, Any]]:
+        """The newest entries, newest first."""
         file_system, entries = _locate(self._spark, self.folder)
-        if not file_system.exists(entries):
-            return None
-        number = self._last_number()
-        if number == 0:
-            return None
-        stream = file_system.open(self._entry(number))
-        try:
-            return {**json.loads(bytes(stream.readAllBytes())), "number": number}
-        finally:
-            stream.close()
+        last, found = self._last_number() if file_system.exists(entries) else 0, []
+        for number in range(last, max(last - count, 0), -1):
+            stream = file_system.open(self._entry(number))
+            try:
+                found.append({**json.loads(bytes(stream.readAllBytes())), "number": number})
+            finally:
+                stream.close()
+        return found
 
     def add(self, entry: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Write the entry that follows `after`, unless somebody else has done so meanwhile."""
@@ -80,6 +82,13 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files with content that Spark's readers pass over, because their names start with `_` or `.`."""
+    file_system, pattern = _locate(spark, f"{folder}/[_.]*")
+    entries = file_system.globStatus(pattern) or []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isFile() and entry.getLen())
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, path = _locate(spark, location)

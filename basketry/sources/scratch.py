@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Self
 
@@ -10,10 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.session import run_together
 from basketry.sources.files import make_session_folder, remove_folder
 
+_SCOPE = "basketry.scratch"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """A new folder under `spark.checkpoint.dir`. Only a local session may leave that unset.
+
+    It goes away with the application, or with the `scratch_scope` in which it was made.
+    """
     context = spark.sparkContext
+    if scope := context.getLocalProperty(_SCOPE):
+        return f"{scope}/{label}-{uuid.uuid4().hex}"
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
@@ -23,6 +32,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return make_session_folder(spark, shared, label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Remove, at the end of a block, all scratch folders that it made. For work that returns no rows."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE), scratch_folder(spark, label)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        remove_folder(spark, folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and read them back.
 

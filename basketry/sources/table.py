@@ -1,36 +1,50 @@
-"""Parquet tables that change atomically.
+"""Parquet tables that change atomically, at a cost that follows the change.
 
 Plain Parquet has no MERGE, and overwriting a folder shows readers half a table. So every write
 goes to new folders, the table's parts, and a journal entry then names the parts that count.
-Readers see the old or the new list, a failed job leaves nothing visible, and a merge rewrites
-only the parts that hold a row it replaces.
+Readers see the old or the new list, and a failed job leaves nothing visible.
+
+A replaced row stays in its part. Its position is written down, and readers skip it. A part is
+rewritten only once half of its rows are replaced, or now and then to join it with other small ones.
 """
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketry.functions.text import quoted
 from basketry.functions.times import literal, month_of
-from basketry.operators.joins import with_keys_in, without_keys_in
-from basketry.sources.files import Journal, subfolders
+from basketry.operators.joins import sized, with_keys_in, without_keys_in
+from basketry.sources.files import Journal, remove_folder, size_of, subfolders
 
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
 
+# For each part that holds replaced rows: the folders that list their positions, and how many each lists.
+Replaced = dict[str, dict[str, int]]
+
+# The last so many versions stay readable, and every so many commits the small parts are joined.
+RETAINED_COMMITS = 16
+
+_SMALL_PART_BYTES = 128 * 1024**2
 _MONTH = "stored_month"
+_POSITIONS = "stored_part STRING, stored_file BIGINT, stored_row BIGINT"
+_POSITION_BYTES = 64
 
 
 class Table:
     """A stored table with one writer at a time. With `dated_by`, a write makes one part per month of that column.
 
-    Every change may carry `notes`, which are committed together with its rows.
+    Every change may carry `notes`, which are committed together with its rows. The table takes on the
+    columns of the rows that it is given.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dated_by: str | None = None):
@@ -38,6 +52,7 @@ class Table:
         self.folder = folder
         self.dated_by = dated_by
         self._journal = Journal(spark, f"{folder}/_commits")
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return self._journal.last() is not None
@@ -48,9 +63,9 @@ class Table:
         return commit["notes"] if commit else {}
 
     def read(self, since: date | None = None) -> DataFrame:
-        """The current rows, or those dated `since` or later. Later changes do not affect the result."""
+        """The current rows, or those dated `since` or later. The next few changes do not affect the result."""
         commit = self._last_commit()
-        rows = self._read(_parts_since(commit["kept"] + commit["added"], since), StructType.fromJson(commit["schema"]))
+        rows = self._live(_parts(commit, since), _replaced(commit), StructType.fromJson(commit["schema"]))
         return rows.where(f"{self.dated_by} >= {literal(since)}") if since else rows
 
     def last_added(self) -> DataFrame:
@@ -58,10 +73,9 @@ class Table:
         commit = self._last_commit()
         return self._read(commit["added"], StructType.fromJson(commit["schema"]))
 
-    def newest_month(self) -> date | None:
-        """The last month in which a dated table has rows."""
-        commit = self._journal.last()
-        return max(map(_month_of_part, commit["kept"] + commit["added"]), default=None) if commit else None
+    def months(self) -> list[date]:
+        """The months in which a dated table has rows, in order."""
+        return sorted(set(map(_month_of_part, _parts(self._journal.last()))))
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         before = self._journal.last()
@@ -71,24 +85,36 @@ class Table:
         before = self._journal.last()
         self._commit(before, self._parts_in_layout(before, rows.schema), self.write_parts(rows), rows.schema, notes)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet and leave stored rows as they are."""
-        self.append(without_keys_in(rows, self.read(), keys) if self.exists() else rows)
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], since: date | None = None) -> None:
+        """Add the rows whose key is not stored yet and leave stored rows as they are.
+
+        `since` is the caller's promise that no older stored row can match, which spares reading them.
+        """
+        self.append(without_keys_in(rows, self.read(since), keys) if self.exists() else rows)
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None, since: date | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        notes: Notes | None = None,
+        since: date | None = None,
+        outdated: DataFrame | None = None,
     ) -> None:
         """Add all the rows and remove the stored rows that share a key with them; null keys match.
 
-        `since` is the caller's promise that no older stored row can match, which spares reading them.
+        With `outdated`, its keys are removed instead, so a key can go without a successor.
         """
         before, schema = self._journal.last(), rows.schema
-        added, kept = self.write_parts(rows), self._parts_in_layout(before, schema)
-        incoming = self._read(added, schema)
-        if added and (touched := self._parts_with_keys(_parts_since(kept, since), incoming, keys)):
-            rewritten = self.write_parts(without_keys_in(self._read(touched, schema), incoming, keys))
-            kept = [part for part in kept if part not in touched] + rewritten
-        self._commit(before, kept, added, schema, notes)
+        added, kept, replaced = self.write_parts(rows), self._parts_in_layout(before, schema), _replaced(before)
+        reached = _since(kept, since)
+        if reached and (added or outdated is not None):
+            outdated = self._read(added, schema) if outdated is None else outdated
+            positions, hits = self._write_positions(reached, schema, outdated, keys)
+            for hit in hits:
+                replaced[hit.part] = {**replaced.get(hit.part, {}), positions: hit.replaced}
+            worn = [hit.part for hit in hits if 2 * sum(replaced[hit.part].values()) >= hit.stored]
+            kept = self._rewritten(kept, worn, replaced, schema)
+        self._commit(before, kept, added, schema, notes, replaced)
 
     def replace_since(self, since: date, rows: DataFrame) -> None:
         """Replace everything dated `since` or later by the given rows of that period."""
@@ -97,20 +123,24 @@ class Table:
         parts = self._parts_in_layout(before, schema)
         kept = [part for part in parts if _month_of_part(part) < month]
         if cut := [part for part in parts if _month_of_part(part) == month]:
-            kept += self.write_parts(self._read(cut, schema).where(f"NOT {recent}"))
+            kept += self.write_parts(self._live(cut, _replaced(before), schema).where(f"NOT {recent}"))
         self._commit(before, kept, self.write_parts(rows.where(recent)), schema, None)
 
     def write_parts(self, rows: DataFrame) -> list[str]:
         """Write rows to new parts, which no reader sees until a commit names them."""
-        name = uuid.uuid4().hex
-        folder = f"{self.folder}/data/{name}"
+        name = self._new_folder()
         if not self.dated_by:
-            rows.write.parquet(folder)
+            rows.write.parquet(self._location(name))
             return [name]
         # The rebalance hint splits large months and packs small ones into well-sized files.
         by_month = rows.withColumn(_MONTH, F.expr(month_of(self.dated_by))).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(folder)
-        return [f"{name}/{month}" for month in subfolders(self.spark, folder) if month.startswith(_MONTH)]
+        by_month.write.partitionBy(_MONTH).parquet(self._location(name))
+        return [f"{name}/{month}" for month in subfolders(self.spark, self._location(name)) if month.startswith(_MONTH)]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no retained version needs. A run removes those it wrote itself, and leaves the others."""
+        present = subfolders(self.spark, self._location("")) if self.exists() else []
+        return [self._location(name) for name in sorted(set(present) - self._folders_in_use())]
 
     def _last_commit(self) -> dict:
         commit = self._journal.last()
@@ -119,33 +149,126 @@ class Table:
         return commit
 
     def _commit(
-        self, before: dict | None, kept: list[str], added: list[str], schema: StructType, notes: Notes | None
+        self,
+        before: dict | None,
+        kept: list[str],
+        added: list[str],
+        schema: StructType,
+        notes: Notes | None,
+        replaced: Replaced | None = None,
     ) -> None:
-        entry = {"kept": kept, "added": added, "schema": schema.jsonValue(), "notes": dict(notes or {})}
+        replaced = _replaced(before) if replaced is None else replaced
+        tidying = before is not None and before["number"] % RETAINED_COMMITS == 0
+        if tidying:
+            kept = self._rewritten(kept, self._small_parts(kept), replaced, schema)
+            replaced = self._in_one_folder({part: replaced[part] for part in kept if part in replaced})
+        entry = {
+            "kept": kept,
+            "added": added,
+            "replaced": {part: replaced[part] for part in kept if part in replaced},
+            "schema": schema.jsonValue(),
+            "dropped_columns": sorted(_columns_in_files(before) - set(schema.names)) if kept else [],
+            "notes": dict(notes or {}),
+        }
         self._journal.add(entry, after=before)
+        if tidying:
+            for name in self._own_folders - self._folders_in_use():
+                remove_folder(self.spark, self._location(name))
+                self._own_folders.remove(name)
 
-    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        if not parts:
-            return _in_layout(self.spark.range(0).select(), schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/data/{part}" for part in parts))
+    def _location(self, part: str) -> str:
+        return f"{self.folder}/data/{part}"
+
+    def _new_folder(self) -> str:
+        name = uuid.uuid4().hex
+        self._own_folders.add(name)
+        return name
 
-    def _parts_with_keys(self, parts: list[str], incoming: DataFrame, keys: Sequence[str]) -> list[str]:
+    def _folders_in_use(self) -> set[str]:
+        commits = self._journal.recent(RETAINED_COMMITS)
+        named = (name for commit in commits for name in _parts(commit) + _position_folders(_replaced(commit).values()))
+        return {name.partition("/")[0] for name in named}
+
+    def _read(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
         if not parts:
-            return []
-        stored = self._read(parts, incoming.schema).selectExpr(*keys, "_metadata.file_path")
-        matches = with_keys_in(stored, incoming, keys).selectExpr("regexp_extract(file_path, '.*/data/(.*)/')")
-        return sorted(part for (part,) in matches.distinct().collect())
+            return _in_layout(self.spark.range(0).select(), schema)
+        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
+
+    def _located(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """All rows of the parts, replaced or not, with their positions."""
+        depth = parts[0].count("/") + 1
+        file = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
+        return self._read(parts, schema).selectExpr(
+            "*",
+            f"substring_index({file}, '/', {depth}) AS stored_part",
+            f"xxhash64({file}) AS stored_file",
+            "_metadata.row_index AS stored_row",
+        )
+
+    def _unreplaced(self, located: DataFrame, lists: Sequence[Mapping[str, int]]) -> DataFrame:
+        if not lists:
+            return located
+        positions = self._read(_position_folders(lists), _POSITIONS)
+        size = sum(count for folders in lists for count in folders.values()) * _POSITION_BYTES
+        return located.join(sized(positions, size), ["stored_file", "stored_row"], "left_anti")
+
+    def _live(self, parts: Sequence[str], replaced: Replaced, schema: StructType) -> DataFrame:
+        whole = self._read([part for part in parts if part not in replaced], schema)
+        if not (patched := [part for part in parts if part in replaced]):
+            return whole
+        return whole.union(self._unreplaced(self._located(patched, schema), [*replaced.values()]).select(schema.names))
+
+    def _write_positions(
+        self, parts: Sequence[str], schema: StructType, outdated: DataFrame, keys: Sequence[str]
+    ) -> tuple[str, list]:
+        """Write down where the outdated keys lie, and count the `stored` and `replaced` rows of each such `part`."""
+        name, stored = self._new_folder(), self._located(parts, schema)
+        hits = self._unreplaced(with_keys_in(stored, outdated, keys), [*_replaced(self._journal.last()).values()])
+        hits.select("stored_part", "stored_file", "stored_row").write.parquet(self._location(name))
+        listed = self._read([name], _POSITIONS).selectExpr("stored_part AS part", "0 AS stored", "1 AS replaced")
+        counts = listed.union(stored.selectExpr("stored_part", "1", "0")).groupBy("part")
+        totals = counts.agg(F.sum("stored").alias("stored"), F.sum("replaced").alias("replaced"))
+        return name, totals.where("replaced > 0").collect()
+
+    def _rewritten(self, parts: list[str], chosen: list[str], replaced: Replaced, schema: StructType) -> list[str]:
+        if not chosen:
+            return parts
+        rows = self._live(chosen, replaced, schema)
+        rewritten = self.write_parts(rows if self.dated_by else rows.hint("rebalance"))
+        return [part for part in parts if part not in chosen] + rewritten
+
+    def _small_parts(self, parts: list[str]) -> list[str]:
+        """A part is joined with others of its month only if that doubles it, so a row is seldom rewritten."""
+        chosen = []
+        for _, month in groupby(sorted(parts, key=_month_of_part), _month_of_part):
+            sizes = {part: size_of(self.spark, self._location(part)) for part in month}
+            small = sorted((part for part in sizes if sizes[part] < _SMALL_PART_BYTES), key=sizes.get)
+            while small and 2 * sizes[small[-1]] > sum(map(sizes.get, small)):
+                small.pop()
+            chosen += small
+        return chosen
+
+    def _in_one_folder(self, replaced: Replaced) -> Replaced:
+        folders = _position_folders(replaced.values())
+        if len(folders) < 2:
+            return replaced
+        name, positions = self._new_folder(), self._read(folders, _POSITIONS)
+        positions.where(f"stored_part IN ({quoted(replaced)})").hint("rebalance").write.parquet(self._location(name))
+        return {part: {name: sum(counts.values())} for part, counts in replaced.items()}
 
     def _parts_in_layout(self, commit: dict | None, schema: StructType) -> list[str]:
-        """The stored parts, rewritten with the columns of `schema` if those have changed."""
+        """The stored parts. They are rewritten only if a column changes its type, or returns after being dropped."""
         if commit is None:
             return []
-        parts, stored = commit["kept"] + commit["added"], StructType.fromJson(commit["schema"])
-        if stored.simpleString() == schema.simpleString():
-            return parts
+        stored = StructType.fromJson(commit["schema"])
         added, dropped = set(schema.names) - set(stored.names), set(stored.names) - set(schema.names)
-        log.info("%s changes its layout: adding %s, dropping %s", self.folder, sorted(added), sorted(dropped))
-        return self.write_parts(_in_layout(self._read(parts, stored), schema))
+        if added or dropped:
+            log.info("%s changes its layout: adding %s, dropping %s", self.folder, sorted(added), sorted(dropped))
+        common = set(schema.names) - added
+        retyped = any(stored[name].simpleString() != schema[name].simpleString() for name in common)
+        if retyped or added & _columns_in_files(commit):
+            return self.write_parts(_in_layout(self._live(_parts(commit), _replaced(commit), stored), schema))
+        return _parts(commit)
 
 
 def _in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -155,9 +278,25 @@ def _in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _parts_since(parts: list[str], since: date | None) -> list[str]:
+def _columns_in_files(commit: dict) -> set[str]:
+    return {*StructType.fromJson(commit["schema"]).names, *commit.get("dropped_columns", ())}
+
+
+def _parts(commit: dict | None, since: date | None = None) -> list[str]:
+    return _since(commit["kept"] + commit["added"], since) if commit else []
+
+
+def _replaced(commit: dict | None) -> Replaced:
+    return dict(commit.get("replaced", {})) if commit else {}
+
+
+def _position_folders(lists: Iterable[Mapping[str, int]]) -> list[str]:
+    return sorted({folder for folders in lists for folder in folders})
+
+
+def _since(parts: list[str], since: date | None) -> list[str]:
     return [part for part in parts if since is None or _month_of_part(part) >= since.replace(day=1)]
 
 
 def _month_of_part(part: str) -> date:
-    return date.fromisoformat(part.rpartition("=")[2])
+    return date.fromisoformat(part.partition("=")[2]) if "=" in part else date.min

@@ -1,12 +1,13 @@
 """Running a stream into stored tables, with every batch taking effect exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans.warehouse import Warehouse
+from basketry.sources.scratch import scratch_scope
 from basketry.sources.table import Notes, Table
 
 
@@ -35,9 +36,11 @@ class Follower:
 
     warehouse: Warehouse
     interval: str | None = None
+    _tables: dict[tuple, Table] = field(default_factory=dict, init=False, compare=False)
 
     def table(self, name: str, dated_by: str | None = None) -> Table:
-        return self.warehouse.table_in("live", name, dated_by)
+        """All batches get the same object, which remembers the folders it wrote and so can clear them away."""
+        return self._tables.setdefault((name, dated_by), self.warehouse.table_in("live", name, dated_by))
 
     def start(
         self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
@@ -46,7 +49,8 @@ class Follower:
 
         def stamped(rows: DataFrame, number: int) -> None:
             query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, {"stream": query, "batch": number}))
+            with scratch_scope(rows.sparkSession, name):
+                handle(Batch(rows, {"stream": query, "batch": number}))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -31,14 +31,17 @@ LATE_ORDERS = "late_orders"
 
 
 def follow_order_fact(orders: DataFrame, follower: Follower, promoted: DataFrame) -> StreamingQuery:
-    """Merge orders into the order fact, flagged by the `promoted` periods, and quarantine unreadable rows."""
+    """Merge orders into the order fact, flagged by the `promoted` periods, and quarantine unreadable rows.
+
+    A repeated order is a copy of the stored one, so merging by key never has to replace a row.
+    """
     fact = follower.table(ORDER_FACT, dated_by=ORDER_TIME)
     quarantine = follower.warehouse.quarantine("streamed_orders")
 
     def merge(batch: Batch) -> None:
         oldest = staging.with_order_time(batch.rows).selectExpr(f"min({day_of(ORDER_TIME)})").first()[0]
         new = facts.orders_with_baskets(staging.stage_orders(batch.rows), promoted)
-        fact.merge(new, ["purchase_key"], since=oldest)
+        fact.insert_new(new, ["purchase_key"], since=oldest)
 
     def handle(batch: Batch) -> None:
         rejected = staging.rejected_rows(batch.rows, "purchase_logs_raw")

@@ -1,10 +1,14 @@
+import random
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from basketry.sources import table as tables
 from basketry.sources.files import ConcurrentWriteError, Journal
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import Workspace, materialize, scratch_scope
 from basketry.sources.table import Table
 from tests.expected import rows
 
@@ -24,6 +28,10 @@ def table(spark, tmp_path, frame):
     return table
 
 
+def rows_on_disk(table: Table) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.folder).rglob("*.parquet"))
+
+
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -43,6 +51,32 @@ def test_merge_leaves_unaffected_files_alone(table, frame):
     assert january and set(january) < set(table.read().inputFiles())
 
 
+def test_a_small_change_to_a_large_table_writes_only_itself(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(20_000).selectExpr("id", "0 AS amount"))
+    for amount in (1, 2):
+        table.merge(spark.sql(f"SELECT 7L AS id, {amount} AS amount"), ["id"])
+    table.merge(spark.sql("SELECT 8L AS id, 3 AS amount, 'new column' AS note"), ["id"])
+    assert rows_on_disk(table) == 20_000 + 3 * 2
+    assert tuple(table.read().selectExpr("count(*)", "sum(amount)", "count(note)").first()) == (20_000, 5, 1)
+
+
+@pytest.mark.parametrize("dated_by", [None, "day"])
+def test_a_long_run_of_merges_stays_right_and_clears_up_after_itself(spark, tmp_path, frame, monkeypatch, dated_by):
+    monkeypatch.setattr(tables, "RETAINED_COMMITS", 3)
+    draw, expected = random.Random(0), {f"k{n}": (f"k{n}", [JANUARY, LATER][n % 2], 0) for n in range(30)}
+    Table(spark, str(tmp_path), dated_by).overwrite(frame(*expected.values()))
+    (from_earlier_run,) = (tmp_path / "data").iterdir()
+    table = Table(spark, str(tmp_path), dated_by)
+    for turn in range(9):
+        gone, *changed = (f"k{n}" for n in draw.sample(range(33), 5))
+        changes = {key: (key, draw.choice([JANUARY, LATER]), turn) for key in changed}
+        table.merge(frame(*changes.values()), ["key"], outdated=frame((gone, LATER, 0), *changes.values()))
+        expected = {key: row for key, row in (expected | changes).items() if key != gone}
+        assert rows(table.read()) == sorted(expected.values())
+    assert table.unused_folders() == [str(from_earlier_run)]
+
+
 def test_insert_new_keeps_stored_rows(table, frame):
     table.insert_new(frame(("a", LATER, 8), (None, LATER, 8), ("c", LATER, 9)), ["key"])
     assert rows(table.read()) == [*STORED, ("c", LATER, 9)]
@@ -94,3 +128,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_scratch_data_goes_away_with_its_scope_or_workspace(spark):
+    def file_of(written) -> Path:
+        return Path(written.inputFiles()[0].removeprefix("file://"))
+
+    with scratch_scope(spark, "batch"):
+        scoped = file_of(materialize(spark.range(3), "numbers"))
+    with Workspace(spark, "steps") as work:
+        step = work.materialize(spark.range(3))
+        passing, result = file_of(step), file_of(materialize(step, "result"))
+    assert (scoped.exists(), passing.exists(), result.exists()) == (False, False, True)
