@@ -1,9 +1,12 @@
 """Loading order export files into the landing area."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.exact import with_doubles
+from basketry.operators.joins import with_keys_in
 from basketry.plans.warehouse import Warehouse
 from basketry.session import run_together
 from basketry.sources.exports import RECORD, accepted_records, classify_lines, rejected_lines
@@ -18,16 +21,19 @@ def export_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 
 
 def load_exports(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Store the accepted records and the rejected lines of every file that has not been loaded before."""
+    """Store the accepted records and the rejected lines that are not stored yet.
+
+    Lines are known by file name and content, and counted. So a file that has grown or was replaced
+    adds just its new lines, and loading the same files again adds nothing.
+    """
     records, quarantine = export_tables(warehouse)
     classified = materialize(classify_lines(lines), "export-lines")
-    run_together(
-        warehouse.spark,
-        [
-            lambda: records.insert_new(accepted_records(classified), ["file_name"]),
-            lambda: quarantine.insert_new(rejected_lines(classified), ["file_name"]),
-        ],
-    )
+
+    def add_missing(table: Table, rows: DataFrame) -> None:
+        table.append(rows.exceptAll(with_keys_in(table.read(), rows, ["file_name"])) if table.exists() else rows)
+
+    outputs = {records: accepted_records(classified), quarantine: rejected_lines(classified)}
+    run_together(warehouse.spark, [partial(add_missing, table, rows) for table, rows in outputs.items()])
 
 
 def order_file_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

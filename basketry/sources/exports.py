@@ -7,6 +7,7 @@ Here every line is checked on its own against the strict form instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.text import read_amount, read_time, read_whole_number
+from basketry.sources.files import hidden_files
 
 # The fields of a record in file order, each with the reader that gives it its type.
 RECORD = {
@@ -29,14 +30,22 @@ _AS_LINES = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in `folder`, as (file_name, line_text)."""
+    refuse_hidden_files(spark, folder)
     return spark.read.text(folder).selectExpr(*_AS_LINES)
 
 
 def export_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The same as `read_export_lines`, as the files appear."""
+    refuse_hidden_files(spark, folder)
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_AS_LINES)
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Fail rather than lose the orders in files that Spark would pass over."""
+    if hidden := hidden_files(spark, folder):
+        raise ValueError(f"Spark cannot read files whose names start with _ or . so rename these in {folder}: {hidden}")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its typed fields, a `verdict` (skipped, accepted, rejected) and a rejection `reason`."""
     fields = rf"regexp_extract_all(concat(line_text, ','), r'\G({_FIELD}),')"

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.session import run_together
-from basketry.sources.exports import accepted_records, classify_lines, rejected_lines
+from basketry.sources.exports import accepted_records, classify_lines, refuse_hidden_files, rejected_lines
 from basketry.streaming.follower import Batch, Follower
 
 EXPORTED_ORDERS = "exported_orders"
 LOAD_REPORT = "export_load_report"
 
 
-def follow_exports(lines: DataFrame, follower: Follower) -> StreamingQuery:
-    """Load each export file once: its accepted records, its rejected lines and a row in the load report."""
+def follow_exports(lines: DataFrame, follower: Follower, inbox: str | None = None) -> StreamingQuery:
+    """Load each export file once: its accepted records, its rejected lines and a row in the load report.
+
+    A file must be complete when it appears. Given the `inbox`, every batch first looks for unreadable names in it.
+    """
     records, report = follower.table(EXPORTED_ORDERS), follower.table(LOAD_REPORT)
     quarantine = follower.warehouse.quarantine("streamed_exports")
 
     def handle(batch: Batch) -> None:
+        if inbox:
+            refuse_hidden_files(records.spark, inbox)
         classified = classify_lines(batch.rows).persist()
         outputs = {
             records: accepted_records(classified),
