@@ -6,7 +6,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,15 @@ from basketry.plans.corrections import purchase_schema_sync, purchase_upsert
 from basketry.plans.incremental import load_warehouse
 from basketry.plans.ingest import load_exports
 from basketry.plans.repairs import LOOKBACK_DAYS, repair_warehouse
+from basketry.plans.restatement import apply_corrections
 from basketry.plans.warehouse import Warehouse, open_shop
 from basketry.quality import suites
+from basketry.reports.periods import Period
 from basketry.session import start_session
 from basketry.sources.exports import export_line_stream, read_export_lines
 from basketry.sources.raw import Landing, landing_stream
 from basketry.sources.scratch import materialize
-from basketry.streaming import catalog, exports, orders
+from basketry.streaming import catalog, exports, orders, sales
 from basketry.streaming.follower import Follower
 
 STREAMS = (
@@ -33,6 +35,7 @@ STREAMS = (
     orders.CATEGORY_DAYS,
     orders.ORDER_HOURS,
     catalog.CATALOG,
+    sales.ITEM_FACT,
     exports.EXPORTED_ORDERS,
 )
 
@@ -84,12 +87,15 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--clock", type=datetime.fromisoformat, default=_now(), help="UTC; the default is now")
     correct = command("correct", _correct, "landing", "warehouse")
     correct.add_argument("--sync-columns", action="store_true", help="let the stored orders take on the feed's layout")
+    command("restate", _restate, "landing", "warehouse")
+    command("unused", _unused, "warehouse")
     command("ingest", _ingest, "exports", "warehouse")
     command("test", _test, "source")
     command("list", _list)
     run = command("run", _run, "source")
     run.add_argument("analysis", choices=analyses(), metavar="ANALYSIS")
     run.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder as Parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, as `list` shows")
     follow = command("follow", _follow, "inbox", "warehouse")
     follow.add_argument("table", choices=STREAMS)
     follow.add_argument("--source", metavar="FOLDER", help="for prices and promotions; the default is the warehouse")
@@ -120,6 +126,18 @@ def _correct(options: Namespace) -> None:
     merge(_session(), options.landing, options.warehouse)
 
 
+def _restate(options: Namespace) -> None:
+    """Carry the correction feed through the customers, facts and marts of a built warehouse."""
+    landing, warehouse = _folders(options)
+    apply_corrections(landing.read("purchase_updates_raw"), warehouse)
+
+
+def _unused(options: Namespace) -> None:
+    """List the data folders that no table needs any more. They may be deleted while no load runs."""
+    for folder in Warehouse(_session(), options.warehouse).unused_folders():
+        print(folder)
+
+
 def _ingest(options: Namespace) -> None:
     """Load the order export files that have not been loaded yet."""
     spark = _session()
@@ -135,14 +153,18 @@ def _test(options: Namespace) -> int:
 
 
 def _list(options: Namespace) -> None:
-    """List the reports, audits and models."""
+    """List the reports, audits and models with their parameters."""
     for name, analysis in sorted(analyses().items()):
         print(f"{name:34}{inspect.getdoc(analysis).splitlines()[0]}")
+        if parameters := _parameters(analysis):
+            print(f"{'':34}--set {', '.join(parameters)}")
 
 
 def _run(options: Namespace) -> None:
     """Run a report, audit or model on a warehouse or on a folder of landing tables."""
-    result = analyses()[options.analysis](_session(), options.source)
+    analysis = analyses()[options.analysis]
+    arguments = dict(_argument(analysis, setting) for setting in options.set)
+    result = analysis(_session(), options.source, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -150,7 +172,7 @@ def _run(options: Namespace) -> None:
 
 
 def _follow(options: Namespace) -> None:
-    """Keep a live table current from the files that arrive in a folder."""
+    """Keep a live table current from the files in a folder; for the item fact, in one subfolder per landing table."""
     spark = _session()
     follower = Follower(Warehouse(spark, options.warehouse), options.interval)
     shop = open_shop(spark, options.source or options.warehouse)
@@ -162,16 +184,49 @@ def _follow(options: Namespace) -> None:
         case orders.CUSTOMERS:
             query = orders.follow_customers(order_log, follower)
         case orders.CATEGORY_DAYS:
-            query = orders.follow_category_days(order_log, follower, shop.offers.materialized())
+            query = orders.follow_category_days(order_log, follower, shop.offers)
         case orders.ORDER_HOURS:
             query = orders.follow_order_hours(order_log, follower)
         case catalog.CATALOG:
             query = catalog.follow_catalog(landing_stream(spark, options.inbox, "item_logs_raw"), follower)
+        case sales.ITEM_FACT:
+            tables = ("purchase_logs_raw", "item_logs_raw", "promos_raw")
+            streams = (landing_stream(spark, f"{options.inbox}/{table}", table) for table in tables)
+            query = sales.follow_item_fact(*streams, follower)
         case _:
-            query = exports.follow_exports(export_line_stream(spark, options.inbox), follower)
+            query = exports.follow_exports(export_line_stream(spark, options.inbox), follower, options.inbox)
     query.awaitTermination()
 
 
+def _parameters(analysis: Callable) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(analysis).parameters.items())[2:])
+
+
+def _argument(analysis: Callable, setting: str) -> tuple[str, object]:
+    """Read NAME=VALUE by the parameter's type. Periods are written name:start:end and separated by commas."""
+    readers = {
+        int: int,
+        float: float,
+        date: date.fromisoformat,
+        date | None: date.fromisoformat,
+        datetime: datetime.fromisoformat,
+        timedelta: lambda hours: timedelta(hours=float(hours)),
+        Sequence[Period]: lambda listed: [_period(*text.split(":")) for text in listed.split(",")],
+    }
+    name, _, value = setting.partition("=")
+    parameters = _parameters(analysis)
+    if name not in parameters:
+        raise SystemExit(f"{analysis.__name__} has no parameter {name!r}; it has: {', '.join(parameters) or 'none'}")
+    try:
+        return name, readers.get(parameters[name].annotation, str)(value)
+    except ValueError as error:
+        raise SystemExit(f"Cannot read {setting}: {error}") from error
+
+
+def _period(name: str, *bounds: str) -> Period:
+    return Period(name, *(date.fromisoformat(bound) if bound else None for bound in bounds))
+
+
 def _folders(options: Namespace) -> tuple[Landing, Warehouse]:
     """Rows that land during a run are left for the next one, so that all tables see the same rows."""
     spark = _session()

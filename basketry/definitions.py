@@ -4,7 +4,7 @@ The `sql` folder of each package has one file per definition. They are written t
 right rather than fast, share no code with the Spark jobs, and serve as their cross-check.
 
 A definition reads the landing tables and other definitions by name. The prefix `early_` gives any
-definition as it was at the first of two replayed loads.
+definition as it was at the first of two replayed loads, and `corrected_` as it is over the corrected orders.
 """
 
 import re
@@ -13,7 +13,7 @@ from pathlib import Path
 
 SQL_FOLDERS = tuple(sorted(Path(__file__).parent.glob("*/sql")))
 
-_EARLY = "early_"
+_VARIANT = re.compile("(early_|corrected_|)(.*)")
 _RELATION = re.compile(r"\b(FROM|JOIN) (\w+)")
 
 
@@ -28,10 +28,11 @@ def definition(name: str, folders: Sequence[Path] = SQL_FOLDERS) -> str:
         if wanted in files:
             text = files[wanted].read_text()
         else:
-            current = files[wanted.removeprefix(_EARLY)].read_text()
-            text = _RELATION.sub(lambda use: f"{use[1]} {_EARLY}{use[2]}" if use[2] in files else use[0], current)
+            prefix, plain = _VARIANT.match(wanted).groups()
+            current = files[plain].read_text()
+            text = _RELATION.sub(lambda use: f"{use[1]} {prefix}{use[2]}" if use[2] in files else use[0], current)
         for _, used in _RELATION.findall(text):
-            if used.removeprefix(_EARLY) in files:
+            if _VARIANT.match(used)[2] in files:
                 include(used)
         needed[wanted] = text
 

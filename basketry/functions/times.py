@@ -24,6 +24,12 @@ def day_of(time: str) -> str:
     return f"CAST({time} AS DATE)"
 
 
+def within(day: str, start: date | None, end: date | None) -> str:
+    """Whether a day is from `start` on and before `end`. Either may be left open."""
+    bounds = [f"{day} {relation} {literal(bound)}" for relation, bound in ((">=", start), ("<", end)) if bound]
+    return " AND ".join(bounds) or "true"
+
+
 def month_of(time: str) -> str:
     """The first day of the month."""
     return f"trunc({day_of(time)}, 'MONTH')"

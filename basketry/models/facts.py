@@ -6,7 +6,7 @@ from basketry.functions.documents import basket_lines
 from basketry.functions.times import day_of
 from basketry.models.offers import ON_PROMO
 from basketry.operators.coverage import run_at
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up, look_up_measured
 
 ORDER_TIME = "time_order_received_utc"
 
@@ -48,9 +48,14 @@ def order_headers(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*_HEADER_COLUMNS)
 
 
+def with_parsed_baskets(orders: DataFrame) -> DataFrame:
+    """The orders with their `lines` in place of the basket's text. The functions below take either form."""
+    return orders.selectExpr("* EXCEPT (item_basket_description)", f"{_LINES} AS lines")
+
+
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per basket line. An item listed twice makes two lines; a broken basket makes none."""
-    return orders.selectExpr("* EXCEPT (item_basket_description)", f"inline({_LINES})")
+    return orders.selectExpr("*", f"inline({_lines_of(orders)})").drop("item_basket_description", "lines")
 
 
 def orders_with_baskets(orders: DataFrame, promoted: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def orders_with_baskets(orders: DataFrame, promoted: DataFrame) -> DataFrame:
     key = ("purchase_key", ORDER_TIME)
     riders = [name for name in (*_HEADER, *_BASKET_TOTALS) if name not in key]
     items = (
-        orders.selectExpr(*_HEADER_COLUMNS, f"{_LINES} AS lines")
+        orders.selectExpr(*_HEADER_COLUMNS, f"{_lines_of(orders)} AS lines")
         .selectExpr("*", *(f"IF(size(lines) > 0, {total}, NULL) AS {name}" for name, total in _BASKET_TOTALS.items()))
         .selectExpr("*", "posexplode_outer(lines.item_key) AS (place, item_key)")
         .selectExpr("*", "coalesce(place, 0) = 0 AS is_first")
@@ -133,6 +138,11 @@ def sales_from_lines(offered_lines: DataFrame, *further_columns: str) -> DataFra
 
 def sales_from_facts(item_fact: DataFrame, order_fact: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales rows from stored tables. Item rows whose order or item is not stored are skipped."""
-    listed = look_up(item_fact, catalog.select("item_key", "item_name_en", "category"), ["item_key"], "inner")
+    listings = catalog.select("item_key", "item_name_en", "category")
+    listed = look_up_measured(item_fact, listings, "item_key", spread_by="purchase_key", how="inner")
     orders = order_fact.select("purchase_key", "customer_key", "is_promo_order")
     return listed.join(orders.hint("merge"), "purchase_key").selectExpr(*_SALE_COLUMNS)
+
+
+def _lines_of(orders: DataFrame) -> str:
+    return "lines" if "lines" in orders.columns else _LINES

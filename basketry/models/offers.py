@@ -20,37 +20,38 @@ BEST_DISCOUNT = "array_max(discounts.discount_in_percentage)"
 
 
 def offer_timeline(
-    versions: DataFrame, promos: DataFrame | None = None, since: date | None = None, logged: DataFrame | None = None
+    versions: DataFrame,
+    promos: DataFrame | None = None,
+    since: date | None = None,
+    logged_items: DataFrame | None = None,
+    with_listings: bool = True,
 ) -> Timeline:
     """A timeline by item_key with these values:
 
     price           the newest positive price; missing, zero and negative prices do not end it
-    listing         category and item_name_en of the version then valid
+    listing         category and item_name_en of the version then valid; only `with_listings`
     latest_listing  the same of the item's latest version
     discounts       one (discount_in_percentage, windows) element per distinct discount in force,
                     with the number of rows of `promos` that offer it; only if those are given
 
     With `since`, it answers only from that day on, and folds each item's earlier versions into one
-    event. `logged` may list the versions' items and times from a cheaper source than `versions`.
+    event. `logged_items` may list the versions' items from a cheaper source than `versions`.
     """
     start = literal(datetime.combine(since or date.min, time.min))
-    events = versions.selectExpr(
-        "item_key",
-        f"greatest(valid_from_utc, {start}) AS valid_from",
-        "IF(price_including_vat > 0, struct(valid_from_utc, price_including_vat), NULL) AS priced",
-        f"struct({', '.join(VERSION_ORDER)}, struct(category, item_name_en) AS listing) AS version",
-    )
-    values = {"price": "max(priced).price_including_vat", "listing": "max(version).listing"}
-    changes = (versions if logged is None else logged).select("item_key", "valid_from_utc")
+    columns = ["IF(price_including_vat > 0, struct(valid_from_utc, price_including_vat), NULL) AS priced"]
+    values = {"price": "max(priced).price_including_vat"}
+    if with_listings:
+        columns.append(f"struct({', '.join(VERSION_ORDER)}, struct(category, item_name_en) AS listing) AS version")
+        values["listing"] = "max(version).listing"
+    events = versions.selectExpr("item_key", f"greatest(valid_from_utc, {start}) AS valid_from", *columns)
+    changed = (versions if logged_items is None else logged_items).select("item_key")
     if promos is not None:
         promos = promos.withColumn("promo_start_utc", F.expr(f"greatest(promo_start_utc, {start})"))
         edges = labels_in_force(promos, "item_key", "promo_start_utc", "promo_end_utc", "discount_in_percentage")
         events = events.unionByName(edges.withColumnRenamed("edge", "valid_from"), allowMissingColumns=True)
         values["discounts"] = "max(in_force)"
-        changes = changes.union(promos.selectExpr("item_key", "explode(array(promo_start_utc, promo_end_utc))"))
-    instants = F.expr(f"least(count_if(valid_from_utc > {start}) + 1, count(*)) AS instants")
-    lengths = changes.where("item_key IS NOT NULL").groupBy("item_key").agg(F.count("*").alias("events"), instants)
-    return build_timeline(events, "item_key", values, latest=["listing"], lengths=lengths)
+        changed = changed.union(promos.selectExpr("explode(array(item_key, item_key))"))
+    return build_timeline(events, "item_key", values, ["listing"] if with_listings else [], changed)
 
 
 def promoted_periods(promos: DataFrame, at_least: int = 1) -> DataFrame:

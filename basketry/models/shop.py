@@ -6,6 +6,7 @@ from datetime import date, datetime
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketry import defaults
 from basketry.models import dimensions, facts, marts, staging
@@ -13,9 +14,11 @@ from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import offer_timeline, promoted_periods
 from basketry.operators.timeline import Timeline
 from basketry.sources.raw import Landing
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize_all
 from basketry.sources.table import Table
 
+_SKEW_SAMPLE = 0.01
+
 
 def _storable(derive: Callable[["Shop"], DataFrame]) -> cached_property:
     """A dataset that is derived only if the shop has neither computed nor stored it."""
@@ -49,25 +52,33 @@ class Shop:
         """A landing table or a warehouse table by its name."""
         return self.landing.read(name) if name.endswith("_raw") else getattr(self, name)
 
-    def computed_once(self, name: str) -> "Shop":
-        """The same shop with a dataset written to scratch space, for a job that reads it repeatedly."""
-        return replace(self, computed={**self.computed, name: materialize(self.dataset(name), name)})
+    def computed_once(self, *names: str) -> "Shop":
+        """The same shop with some datasets written to scratch space, for a job that reads them repeatedly."""
+        written = materialize_all(**{name: self.dataset(name) for name in names})
+        return replace(self, computed={**self.computed, **dict(zip(names, written))})
 
     def with_shared_sales(self) -> "Shop":
         """The same shop, for a job that reads both marts: unless they are stored, sales are derived once."""
         return self if "rep_item_performance" in self.stored else self.computed_once("sales")
 
-    def offers_under(self, promos: DataFrame | None) -> Timeline:
+    def with_shared_sources(self) -> "Shop":
+        """The same shop, for a job that derives many tables: each landing table is staged and parsed once."""
+        return self if self.stored else self.computed_once("parsed_orders", "versions", "dim_promo")
+
+    def offers_under(self, promos: DataFrame | None, with_listings: bool = True) -> Timeline:
         """Every item's price and listing over time, with the discounts of the given promotions."""
-        if "dim_item_history" in self.stored:
-            return offer_timeline(self.landed_versions, promos, self.since)
-        log_time = staging.EVENT_TIMES["item_logs_raw"]
-        logged = self.landing.read("item_logs_raw").selectExpr("item_key", f"{log_time} AS valid_from_utc")
-        return offer_timeline(self.landed_versions, promos, self.since, logged)
+        logged = None if self._holds("dim_item_history", "versions") else self.landing.read("item_logs_raw")
+        return offer_timeline(self.landed_versions, promos, self.since, logged, with_listings)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return staging.stage_orders(self._recent(self.landing.read("purchase_logs_raw"), ORDER_TIME))
+        if self._holds("parsed_orders"):
+            return self.parsed_orders
+        return staging.stage_orders(self._landed_orders())
+
+    @_storable
+    def parsed_orders(self) -> DataFrame:
+        return facts.with_parsed_baskets(self.orders)
 
     @cached_property
     def order_headers(self) -> DataFrame:
@@ -81,7 +92,7 @@ class Shop:
             return self.fct_purchases
         return facts.orders_with_baskets(self.orders, promoted_periods(self.landed_promos))
 
-    @cached_property
+    @_storable
     def versions(self) -> DataFrame:
         """Item versions, each once."""
         if "dim_item_history" in self.stored:
@@ -94,12 +105,14 @@ class Shop:
         """All item versions, possibly repeated, which spares a shuffle of the payloads."""
         if "dim_item_history" in self.stored:
             return self.stored["dim_item_history"].read()
+        if self._holds("versions"):
+            return self.versions
         return dimensions.item_versions(staging.usable_item_logs(self.landing.read_spread("item_logs_raw")))
 
     @cached_property
     def landed_promos(self) -> DataFrame:
         """All promotions, possibly repeated."""
-        if "dim_promo" in self.stored:
+        if self._holds("dim_promo"):
             return self.dim_promo
         return dimensions.promotions(staging.usable_promos(self.landing.read("promos_raw")), self.clock)
 
@@ -115,7 +128,7 @@ class Shop:
     @cached_property
     def listed_lines(self) -> DataFrame:
         """All order lines with the price and listing at order time, null where there was none."""
-        return self.offers_under(None).at(self.lines, ORDER_TIME)
+        return self._lines_under(self.offers_under(None))
 
     @cached_property
     def priced_lines(self) -> DataFrame:
@@ -125,7 +138,7 @@ class Shop:
     @cached_property
     def offered_lines(self) -> DataFrame:
         """Like `listed_lines`, with the discounts in force as well."""
-        return self.offers.at(self.lines, ORDER_TIME)
+        return self._lines_under(self.offers)
 
     @_storable
     def sales(self) -> DataFrame:
@@ -136,7 +149,7 @@ class Shop:
 
     @_storable
     def dim_customer(self) -> DataFrame:
-        return dimensions.customers(staging.stage_orders(self.landing.read("purchase_logs_raw")))
+        return dimensions.customers(replace(self, since=None).orders)
 
     @_storable
     def dim_item_history(self) -> DataFrame:
@@ -158,7 +171,8 @@ class Shop:
     def fct_purchases_items(self) -> DataFrame:
         if "sales" in self.computed:
             return facts.purchase_items(self.sales)
-        return facts.purchase_items(facts.per_discount(self.offered_lines))
+        offers = self.offers_under(self.landed_promos, with_listings=False)
+        return facts.purchase_items(facts.per_discount(self._lines_under(offers)))
 
     @_storable
     def rep_category_performance(self) -> DataFrame:
@@ -168,6 +182,21 @@ class Shop:
     def rep_item_performance(self) -> DataFrame:
         return marts.item_days(self.sales)
 
+    def _holds(self, *names: str) -> bool:
+        return any(name in self.stored or name in self.computed for name in names)
+
+    def _landed_orders(self) -> DataFrame:
+        return self._recent(self.landing.read_orders(), ORDER_TIME)
+
+    def _lines_under(self, offers: Timeline) -> DataFrame:
+        """A sample of the orders is enough to tell the join which items are hot."""
+
+        def lines_per_item() -> DataFrame:
+            sample = facts.order_lines(self._landed_orders().sample(_SKEW_SAMPLE, seed=0))
+            return sample.groupBy("item_key").agg((F.count("*") / _SKEW_SAMPLE).alias("count"))
+
+        return offers.at(self.lines, ORDER_TIME, lines_per_item)
+
     def _recent(self, rows: DataFrame, time_text: str) -> DataFrame:
         """Readable times sort like their text, so this filter reaches the Parquet scan."""
         return rows.where(f"{time_text} >= '{self.since}'") if self.since else rows

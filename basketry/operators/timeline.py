@@ -9,15 +9,16 @@ both logged and sold all the time. Such keys get their intervals built hour by h
 crowded months cut into slices of a few intervals each, which also spreads their facts over all tasks.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.times import epoch_micros, hour_of, month_of
-from basketry.operators.joins import look_up, sized
-from basketry.sources.scratch import materialize, materialize_all
+from basketry.operators.joins import bytes_in_memory, fits_broadcast, look_up, salted, sized
+from basketry.session import run_together
+from basketry.sources.scratch import materialize
 
 LONG_HISTORY = 256
 CROWDED_MONTH = 16
@@ -26,13 +27,13 @@ INTERVALS_PER_SLICE = 4
 # Later than any readable time.
 _FOREVER = "TIMESTAMP_NTZ'+10000-01-01'"
 
-_INSTANT_BYTES = 256
-_KEY_ROW_BYTES = 96
-
 
 @dataclass(frozen=True)
 class Timeline:
-    """Disjoint `intervals` (key, valid_from, valid_to, values...) and the means to search them."""
+    """Disjoint `intervals` (key, valid_from, valid_to, values...) and the means to search them.
+
+    `sliced_intervals` is a written table, and `size_in_bytes` its measured size.
+    """
 
     key: str
     intervals: DataFrame
@@ -40,23 +41,27 @@ class Timeline:
     size_in_bytes: int
     crowded_months: DataFrame | None = None
 
-    def at(self, facts: DataFrame, time: str) -> DataFrame:
-        """Every fact with the values that held at its `time`; nulls before the key's first event."""
+    def at(self, facts: DataFrame, time: str, key_counts: Callable[[], DataFrame] | None = None) -> DataFrame:
+        """Every fact with the values that held at its `time`; nulls before the key's first event.
+
+        If the timeline is too large to broadcast, keys with many facts for each of their intervals are
+        salted. `key_counts` may then estimate each key's facts (key, count), which spares a pass over them.
+        """
         near, slice_key = facts, f"pmod({_quarter_number(time)}, 4)"
         if self.crowded_months is not None:
             near = _near_slices(facts, self.crowded_months, self.key, time)
             slice_key = f"coalesce({_slice_at(epoch_micros(time))}, {slice_key})"
-        matched = look_up(
-            near.selectExpr(*facts.columns, f"{slice_key} AS slice"),
-            sized(self.sliced_intervals, self.size_in_bytes),
-            [self.key, "slice"],
-            where=f"valid_from <= {time} AND {time} < valid_to",
-        )
-        return matched.drop("slice", "valid_from", "valid_to")
-
-    def materialized(self) -> "Timeline":
-        """The same timeline, computed once for many searches."""
-        return replace(self, sliced_intervals=materialize(self.sliced_intervals, "timeline"))
+        placed, intervals = near.selectExpr(*facts.columns, f"{slice_key} AS slice"), self.sliced_intervals
+        keys = [self.key, "slice"]
+        if not fits_broadcast(facts.sparkSession, self.size_in_bytes):
+            counts = key_counts() if key_counts else facts.groupBy(self.key).count()
+            lengths = intervals.groupBy(self.key).agg(F.count("*").alias("intervals"))
+            crowding = counts.join(lengths, self.key, "left").selectExpr(self.key, "count / nvl(intervals, 1) AS count")
+            placed, intervals = salted(placed, intervals, self.key, time, crowding)
+            keys.append("salt")
+        inside = f"valid_from <= {time} AND {time} < valid_to"
+        matched = look_up(placed, sized(intervals, self.size_in_bytes), keys, where=inside)
+        return matched.drop(*keys[1:], "valid_from", "valid_to")
 
 
 def build_timeline(
@@ -64,33 +69,38 @@ def build_timeline(
     key: str,
     values: Mapping[str, str],
     latest: Sequence[str] = (),
-    lengths: DataFrame | None = None,
+    event_keys: DataFrame | None = None,
 ) -> Timeline:
     """Turn events with a `key` and a `valid_from` time into a timeline.
 
     `values` maps each column of the timeline to the aggregate that settles it among the events of
     one instant; where that is null, the previous value carries on. Columns named in `latest` also
-    appear as `latest_<column>`, with the key's final value. A caller that can bound each key's numbers
-    of events and of distinct instants more cheaply may pass them as `lengths` (key, events, instants).
+    appear as `latest_<column>`, with the key's final value. `event_keys` may list the events' keys
+    from a cheaper source.
     """
-    if lengths is None:
-        lengths = events.groupBy(key).agg(F.count("*").alias("events"), F.count("*").alias("instants"))
-    instant_count, long_count = lengths.selectExpr("sum(instants)", f"count_if(events > {LONG_HISTORY})").first()
-    size = (instant_count or 0) * _INSTANT_BYTES
-    if not long_count:
-        intervals = _short_histories(_instants(events.repartition(key), key, values), key, values, latest)
-        return Timeline(key, intervals, _per_quarter(intervals), size)
-
-    instants, long_keys = materialize_all(
-        instants=_instants(events, key, values), long_keys=lengths.where(f"events > {LONG_HISTORY}").select(key)
+    lengths = (events if event_keys is None else event_keys).groupBy(key).count()
+    instants, (long_keys, long_size) = run_together(
+        events.sparkSession,
+        [
+            lambda: materialize(_instants(events, key, values), "instants"),
+            lambda: _measured(lengths.where(f"count > {LONG_HISTORY} AND {key} IS NOT NULL").select(key), "long-keys"),
+        ],
     )
-    long_keys = sized(long_keys, long_count * _KEY_ROW_BYTES)
+    if not long_size:
+        intervals = _short_histories(instants, key, values, latest)
+        return Timeline(key, intervals, *_measured(_per_quarter(intervals), "timeline"))
+
+    long_keys = sized(long_keys, long_size)
     short = _short_histories(instants.join(long_keys, key, "left_anti"), key, values, latest)
     long = materialize(_long_histories(instants.join(long_keys, key, "left_semi"), key, values, latest), "intervals")
-    crowded = materialize(_crowded_months(long, key), "crowded-months")
-    crowded = sized(crowded, crowded.count() * _KEY_ROW_BYTES)
+    crowded = sized(*_measured(_crowded_months(long, key), "crowded-months"))
     sliced = _per_quarter(short).unionByName(_per_slice(long, crowded, key))
-    return Timeline(key, short.unionByName(long), sliced, size, crowded)
+    return Timeline(key, short.unionByName(long), *_measured(sliced, "timeline"), crowded)
+
+
+def _measured(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    written = materialize(rows, label)
+    return written, bytes_in_memory(written)
 
 
 def _instants(events: DataFrame, key: str, values: Mapping[str, str]) -> DataFrame:

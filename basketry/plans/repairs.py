@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -15,6 +15,7 @@ from basketry.functions.times import date_of
 from basketry.models.dimensions import item_history
 from basketry.models.shop import Shop
 from basketry.operators.joins import look_up, with_keys_in, without_keys_in
+from basketry.plans.build import build_warehouse
 from basketry.plans.incremental import replay, watermark
 from basketry.plans.warehouse import TABLES, Run, Warehouse
 from basketry.plans.waves import load_in_waves
@@ -70,19 +71,44 @@ def refresh_trailing_days(shop: Shop, warehouse: Warehouse, name: str, lookback_
 def repair_warehouse(
     landing: Landing, warehouse: Warehouse, clock: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """A scheduled run after which the dimensions, and the last days of facts and marts, equal a rebuild."""
+    """A scheduled run after which the dimensions, and the last days of facts and marts, equal a rebuild.
+
+    Those days start `lookback_days` before the last stored order. A repair that failed may already have
+    stored later orders, so the next one reaches back at least as far as that one meant to.
+    """
+    newest, last = watermark(warehouse.table("fct_purchases")), warehouse.last_run()
+    since = date.fromordinal(max(newest.toordinal() - lookback_days, 1)) if newest else date.min
+    if last and last.since and not last.finished:
+        since = min(since, last.since)
 
     def repair_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
-        if name == "dim_customer":
-            warehouse.table(name).overwrite(shop.dim_customer)
+        table = warehouse.table(name)
+        if name == "dim_customer" or not table.exists():
+            table.overwrite(replace(shop, since=None, computed={}).dataset(name))
         elif name == "dim_item_history":
-            merge_versions(warehouse.table(name), shop.versions)
-        elif TABLES[name].dated_by:
-            refresh_trailing_days(shop, warehouse, name, lookback_days)
+            merge_versions(table, shop.versions)
+        elif table.dated_by:
+            table.replace_since(since, replace(shop, since=since).dataset(name))
         else:
             merge_changed_keys(shop, warehouse, name)
 
-    load_in_waves(Run(landing, clock), warehouse, repair_table)
+    load_in_waves(Run(landing, clock, since=since), warehouse, repair_table)
+
+
+def warehouse_repair_run(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_load: datetime = defaults.FIRST_LOAD,
+    clock: datetime = defaults.CLOCK,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """A build at `first_load` and a repair at `clock`, then each table's totals and the rows that the repair changed."""
+    warehouse = Warehouse(spark, target)
+    build_warehouse(Landing(spark, source, landed_before=first_load), warehouse, first_load)
+    before = warehouse.snapshot()
+    repair_warehouse(Landing(spark, source), warehouse, clock, lookback_days)
+    return warehouse.summary_since(before)
 
 
 def dim_item_upsert(

@@ -1,17 +1,18 @@
 """The warehouse's layout: which tables it has, where they lie and how they are keyed."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.functions.exact import with_doubles
 from basketry.models.facts import ORDER_TIME
 from basketry.models.shop import Shop
-from basketry.sources.files import Journal
+from basketry.sources.files import Journal, subfolders
 from basketry.sources.raw import Landing
 from basketry.sources.scratch import scratch_folder
 from basketry.sources.table import Table
@@ -44,13 +45,18 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Run:
-    """One load of the whole warehouse. Only a full build has a `build` id, which all its attempts share."""
+    """One load of the whole warehouse.
+
+    Only a full build has a `build` id, which all its attempts share. Only a repair has a day `since` which it
+    derives the facts and marts again.
+    """
 
     landing: Landing
     clock: datetime
     build: str | None = None
     attempt: int = 1
     finished: bool = False
+    since: date | None = None
 
 
 class Warehouse:
@@ -84,7 +90,8 @@ class Warehouse:
             return None
         landed_before = entry["landed_before"] and datetime.fromisoformat(entry["landed_before"])
         landing = Landing(self.spark, entry["source"], landed_before=landed_before)
-        return Run(landing, datetime.fromisoformat(entry["clock"]), entry["build"], entry["attempt"], entry["finished"])
+        clock, since = datetime.fromisoformat(entry["clock"]), entry.get("since") and date.fromisoformat(entry["since"])
+        return Run(landing, clock, entry["build"], entry["attempt"], entry["finished"], since)
 
     def record_run(self, run: Run) -> None:
         entry = {
@@ -94,6 +101,7 @@ class Warehouse:
             "build": run.build,
             "attempt": run.attempt,
             "finished": run.finished,
+            "since": run.since and run.since.isoformat(),
         }
         self._runs.add(entry, after=self._runs.last())
 
@@ -108,17 +116,44 @@ class Warehouse:
 
         return with_doubles(reduce(DataFrame.union, map(totals, TABLES)))
 
+    def snapshot(self) -> dict[str, DataFrame]:
+        """All tables as they are now; the next load does not change what these return."""
+        return {name: self.table(name).read() for name in TABLES}
+
+    def summary_since(self, before: Mapping[str, DataFrame]) -> DataFrame:
+        """The summary, with each table's number of rows that no equal row of an earlier snapshot cancels."""
+
+        def totals(name: str) -> DataFrame:
+            now, earlier = self.table(name).read().drop("payload_json"), before[name].drop("payload_json")
+            both = now.selectExpr("*", "1 AS is_now").union(earlier.selectExpr(*now.columns, "0"))
+            copies = both.groupBy(now.columns).agg(F.sum("is_now").alias("now"), F.expr("sum(1 - is_now) AS earlier"))
+            return copies.selectExpr(
+                f"'{name}' AS dataset",
+                "coalesce(sum(now), 0) AS row_count",
+                f"CAST(coalesce(sum(int(now) * {TABLES[name].control_total}), 0) AS DECIMAL(38,2)) AS control_total",
+                "coalesce(sum(greatest(now - earlier, 0)), 0) AS changed_rows",
+            )
+
+        return with_doubles(reduce(DataFrame.union, map(totals, TABLES)))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that earlier runs left and no table needs. They may be deleted while no load runs."""
+        areas = [area for area in subfolders(self.spark, self.folder) if not area.startswith("_")]
+        tables = [self.table_in(area, name) for area in areas for name in subfolders(self.spark, f"{self.folder}/{area}")]
+        return [folder for table in tables for folder in table.unused_folders()]
+
 
-def open_shop(spark: SparkSession, source: str) -> Shop:
+def open_shop(spark: SparkSession, source: str, since: date | None = None) -> Shop:
     """The datasets behind `source`, which is a built warehouse or a folder of landing tables.
 
-    A warehouse answers from its stored tables. Landing tables are modelled on the fly.
+    A warehouse answers from its stored tables. Landing tables are modelled on the fly. With `since`,
+    earlier orders are not read.
     """
     warehouse = Warehouse(spark, source)
     run = warehouse.last_run()
     if run is None:
-        return Shop(Landing(spark, source))
+        return Shop(Landing(spark, source), since=since)
     if not run.finished:
         log.warning("The last load of %s has not finished, so its tables may be of different ages", source)
     stored = {name: table for name, table in warehouse.tables(TABLES).items() if table.exists()}
-    return Shop(run.landing, run.clock, stored=stored)
+    return Shop(run.landing, run.clock, since, stored)

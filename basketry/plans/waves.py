@@ -9,11 +9,13 @@ from basketry.plans.staging import VIEWS, stage
 from basketry.plans.warehouse import Run, Warehouse
 from basketry.session import run_together
 
+MARTS = ("rep_category_performance", "rep_item_performance")
+
 # A table depends only on tables of earlier waves, so those of one wave are loaded side by side.
 WAVES = (
     ("dim_customer", "dim_item_history", "dim_promo"),
     ("dim_item", "fct_purchases", "fct_purchases_items"),
-    ("rep_category_performance", "rep_item_performance"),
+    MARTS,
 )
 
 TableLoad = Callable[[Shop, Warehouse, str], None]
@@ -22,13 +24,16 @@ TableLoad = Callable[[Shop, Warehouse, str], None]
 def load_in_waves(run: Run, warehouse: Warehouse, load: TableLoad) -> None:
     """Stage the sources and `load` every table from the tables it depends on, as they are then stored.
 
-    A full build replaces the quarantine; any other run adds to it.
+    A full build replaces the quarantine; any other run adds to it. Where both marts cover the same
+    days, the facts are joined once for the two.
     """
     warehouse.record_run(run)
     staging_jobs = [partial(stage, run.landing, warehouse, view, incremental=run.build is None) for view in VIEWS]
     loaded: list[str] = []
     for wave in WAVES:
         shop = Shop(run.landing, run.clock, stored=warehouse.tables(loaded))
+        if wave == MARTS and (run.build or run.since):
+            shop = replace(shop, since=run.since).with_shared_sales()
         table_jobs = [partial(load, shop, warehouse, name) for name in wave]
         run_together(warehouse.spark, table_jobs if loaded else table_jobs + staging_jobs)
         loaded += wave

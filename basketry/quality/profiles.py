@@ -41,7 +41,7 @@ REPEATABLE_KEYS = {
 
 def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
     """Row count, distinct keys and distinct items of every landing table, dimension, fact and mart."""
-    shop = open_shop(spark, source).with_shared_sales()
+    shop = open_shop(spark, source).with_shared_sources().with_shared_sales()
     with_items = [name for name in PROFILED_KEYS if "item_key" in shop.dataset(name).columns]
 
     def values(name: str, key: str) -> DataFrame:

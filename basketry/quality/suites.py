@@ -61,7 +61,7 @@ def data_tests_staging(spark: SparkSession, source: str) -> DataFrame:
 
 def data_tests_core(spark: SparkSession, source: str) -> DataFrame:
     """Test the dimensions and facts for nulls, repeated keys, orphans and unknown price types."""
-    return _with_verdict("core", evaluate(CORE, open_shop(spark, source).dataset))
+    return _with_verdict("core", evaluate(CORE, open_shop(spark, source).with_shared_sources().dataset))
 
 
 def data_tests_reporting(spark: SparkSession, source: str) -> DataFrame:

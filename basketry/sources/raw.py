@@ -24,6 +24,10 @@ SCHEMAS = {
         purchase_key STRING, time_order_received_utc STRING, customer_key STRING,
         service_fee {MONEY}, courier_base_fee {MONEY}, courier_tip {MONEY},
         total_basket_value {MONEY}, item_basket_description STRING, landed_at TIMESTAMP_NTZ""",
+    "branch_orders_raw": f"""
+        order_id BIGINT, time_order_received_utc STRING, customer_key STRING,
+        delivery_distance_line_meters BIGINT, service_fee {MONEY}, courier_base_fee {MONEY},
+        total_basket_value {MONEY}, item_basket_description STRING, landed_at TIMESTAMP_NTZ""",
     "order_file_lines": "file_name STRING, line_no BIGINT, line_text STRING",
 }
 
@@ -33,12 +37,16 @@ _ROW_GROUP_BYTES = 8 * 1024**2
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one `<table>.parquet` per landing table, optionally seen as it was at some time."""
+    """A folder with one `<table>.parquet` per landing table, optionally seen as it was at some time.
+
+    With `branch`, the orders are those of the second shop, which shares the catalog and the promotions.
+    """
 
     spark: SparkSession
     folder: str
     landed_from: datetime | None = None
     landed_before: datetime | None = None
+    branch: bool = False
 
     def read(self, table: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._location(table))
@@ -48,6 +56,11 @@ class Landing:
             rows = rows.where(f"landed_at < {literal(self.landed_before)}")
         return rows
 
+    def read_orders(self) -> DataFrame:
+        if self.branch:
+            return self.read("branch_orders_raw").selectExpr("string(order_id) AS purchase_key", "* EXCEPT (order_id)")
+        return self.read("purchase_logs_raw")
+
     def read_spread(self, table: str) -> DataFrame:
         """Like `read`, for heavy work per row."""
         return spread_if_small(self.read(table), self._location(table))

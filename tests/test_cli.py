@@ -41,6 +41,37 @@ def test_building_loading_repairing_and_reporting(spark, tmp_path, landing, ware
     assert run("test", source=warehouse.folder) == 1
 
 
+def test_restating_and_listing_unused_folders(landing, warehouse, capsys):
+    write_shop(landing, [FIRST], updates=[{**FIRST, "customer_key": "bo"}], **CATALOG)
+    for command in ("build", "restate"):
+        assert run(command, landing=landing, warehouse=warehouse.folder) == 0
+    customers = warehouse.table("dim_customer")
+    assert rows(customers.read(), "customer_key") == [("bo",)]
+
+    (uncommitted,) = customers.write_parts(customers.read())
+    capsys.readouterr()
+    assert run("unused", warehouse=warehouse.folder) == 0
+    assert capsys.readouterr().out.split() == [f"{customers.folder}/data/{uncommitted}"]
+
+
+def test_parameters_reach_the_analysis(spark, tmp_path, landing):
+    source = write_shop(landing, [FIRST, LATE, SECOND], **CATALOG)
+    periods = "--set=periods=early::2023-05-02,rest:2023-05-02"
+    assert run("run", "period_business_report", periods, source=source, output=tmp_path / "out") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "period", "units_sold") == [("early", 1), ("rest", 5)]
+    for setting, complaint in [("from=2023-05-01", "it has: start, end"), ("start=May", "Cannot read")]:
+        with pytest.raises(SystemExit, match=complaint):
+            run("run", "revenue_monthly", source=source, set=setting)
+
+
+def test_following_all_three_logs(tmp_path, warehouse):
+    logs = {"purchase_logs_raw": [FIRST], "item_logs_raw": CATALOG["logs"], "promos_raw": CATALOG["promos"]}
+    for table, landed in logs.items():
+        write_rows(tmp_path / "inbox" / table / "delivery.parquet", table, landed)
+    assert run("follow", "fct_purchases_items", inbox=tmp_path / "inbox", warehouse=warehouse.folder) == 0
+    assert rows(Follower(warehouse).table("fct_purchases_items").read(), "item_price_at_purchase") == [(5.0,)]
+
+
 def test_corrections_keep_taking_new_orders_after_a_layout_change(landing, warehouse):
     correction = {**FIRST, "customer_key": "bo"}
     for orders in ([FIRST], [FIRST, SECOND]):

@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from basketry import defaults
 from basketry.models.shop import Shop
-from basketry.plans import build, corrections, incremental, ingest, repairs, staging
+from basketry.plans import build, corrections, incremental, ingest, repairs, restatement, staging
 from basketry.plans.warehouse import TABLES, Warehouse
 from basketry.sources.exports import HEADER, read_export_lines
 from basketry.sources.raw import Landing
@@ -143,3 +144,80 @@ def test_export_files_load_once_and_a_bad_line_spares_its_neighbours(spark, tmp_
         "unreadable_delivery_distance_line_meters",
         "wrong_field_count",
     ]
+
+
+def test_a_file_that_has_grown_adds_just_its_new_lines(spark, tmp_path, warehouse):
+    # Made-up export lines, of which "broken" is corrupted on purpose.
+    first, second = (f"2023-05-01 10:00:00 Z,{key},,1200,1,3,9.90,[]" for key in ("k1", "k2"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for lines in ([first, "broken"], *[[first, "broken", second, first, "broken"]] * 2):
+        (inbox / "may.csv").write_text("\n".join(lines))
+        ingest.load_exports(read_export_lines(spark, str(inbox)), warehouse)
+    records, quarantine = ingest.export_tables(warehouse)
+    assert rows(records.read(), "purchase_key") == [("k1",), ("k1",), ("k2",)]
+    assert rows(quarantine.read(), "line_text") == [("broken",)] * 2
+
+
+def test_files_that_spark_would_pass_over_are_refused(spark, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        (tmp_path / name).write_text(HEADER)
+    with pytest.raises(ValueError, match=r"\['.c.csv', '_b.csv'\]"):
+        read_export_lines(spark, str(tmp_path))
+
+
+def test_rejects_that_tie_with_or_precede_stored_ones_are_quarantined_once(spark, tmp_path, warehouse):
+    stored = order("stored", "n/a", landed=LATE)
+    more = [stored, stored, order("tied", "n/a", landed=LATE), order("older", None, landed=EARLY)]
+    for orders in ([stored], more, more):
+        staging.stage(Landing(spark, write_shop(tmp_path, orders)), warehouse, "stg_purchase_logs", incremental=True)
+    quarantined = rows(warehouse.quarantine("purchase_logs_raw").read(), "purchase_key")
+    assert quarantined == [("older",), ("stored",), ("stored",), ("tied",)]
+
+
+@pytest.fixture
+def stop_in_the_marts(monkeypatch):
+    """Runs a job that fails when it writes the item mart, by which time the facts have changed."""
+    write_parts = Table.write_parts
+
+    def write_or_stop(table, frame):
+        if table.folder.endswith("rep_item_performance"):
+            raise OSError("the cluster went away")
+        return write_parts(table, frame)
+
+    def run(job) -> None:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(Table, "write_parts", write_or_stop)
+            job()
+
+    return run
+
+
+def test_a_repair_after_a_failed_one_reaches_back_as_far(spark, tmp_path, warehouse, stop_in_the_marts):
+    arrivals = {"stored": (JUNE, EARLY), "late": (JUNE - timedelta(14), LATE), "new": (JULY, LATE)}
+    orders = [order(key, time, [("a", 1)], key, landed=landed) for key, (time, landed) in arrivals.items()]
+    source = write_shop(tmp_path, orders, [item_log("a", MAY, 2)])
+    build.build_warehouse(Landing(spark, source, landed_before=LATE), warehouse, defaults.CLOCK)
+    repair = partial(repairs.repair_warehouse, Landing(spark, source), warehouse, defaults.CLOCK)
+    stop_in_the_marts(repair)
+    repair()
+    assert_like_a_rebuild(warehouse, source)
+
+
+def test_corrections_reach_every_table_also_after_a_failure(spark, tmp_path, warehouse, stop_in_the_marts):
+    untouched = [order("ann 1", MAY, [("a", 1)]), order("bo 1", MAY, [("a", 2)], "bo"), order("guest", MAY, [], None)]
+    wrong = [order("ann 2", JUNE, [("a", 3)]), order("cy 1", JUNE, [("a", 4)], "cy")]
+    right = [order("ann 2", JULY, [("a", 5)], "bo"), order("cy 1", JUNE, [], None)]
+    right.append(order("new", JULY, [("a", 6)], "di", delivery_distance_line_meters=None))
+    catalog = {"logs": [item_log("a", MAY, 2)], "promos": [promo("a", "2023-07-01", "2023-07-02")]}
+    landing = Landing(spark, write_shop(tmp_path, untouched + wrong, updates=right, **catalog))
+    build.build_warehouse(landing, warehouse, defaults.CLOCK)
+    may = {file for file in warehouse.table("rep_item_performance").read().inputFiles() if "2023-05" in file}
+
+    apply = partial(restatement.apply_corrections, landing.read("purchase_updates_raw"), warehouse)
+    stop_in_the_marts(apply)
+    for _ in range(2):
+        apply()
+        assert_like_a_rebuild(warehouse, write_shop(tmp_path / "right", untouched + right, **catalog))
+    assert may and may < set(warehouse.table("rep_item_performance").read().inputFiles())

@@ -1,15 +1,19 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.models import facts
 from basketry.models.shop import Shop
 from basketry.operators import timeline
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up, look_up_measured
 from basketry.plans import incremental
 from basketry.plans.warehouse import TABLES
+from basketry.quality import suites
+from basketry.quality.rules import evaluate
 from basketry.reports import orders
 from basketry.sources.raw import Landing
 from tests.expected import assert_as_defined
@@ -59,8 +63,47 @@ def test_an_incremental_load_pushes_its_start_into_the_scan(spark, small_shop, p
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, settings, plan, no_broadcasts):
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 0) AS key", "id")
+    lines = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 0) AS key", "id")
     lookup = spark.range(1000).groupBy(F.expr("id DIV 2 AS key")).count()
-    joined = look_up(facts, lookup, ["key"]).selectExpr("sum(id + count)")
+    joined = look_up(lines, lookup, ["key"]).selectExpr("sum(id + count)")
     joined.collect()
     assert "skew=true" in plan(joined)
+
+
+def test_the_core_tests_read_no_landing_table_after_staging(spark, small_shop, plan):
+    shop = Shop(Landing(spark, small_shop))
+    assert plan(shop.parsed_orders).count("purchase_logs_raw") == 1
+    assert not re.search("_raw|parse_?json", plan(evaluate(suites.CORE, shop.with_shared_sources().dataset)), re.IGNORECASE)
+
+
+@pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (5000, False)])
+def test_lookups_are_broadcast_by_their_measured_size(spark, small_shop, settings, plan, name_length, is_broadcast):
+    settings("spark.sql.autoBroadcastJoinThreshold", "100k")
+    catalog = spark.range(500).selectExpr(
+        "string(id) AS item_key",
+        f"repeat('n', {name_length}) || id AS item_name_en",
+        "'Dips' AS category",
+        "TIMESTAMP_NTZ'2023-01-01' AS valid_from",
+    )
+    names = timeline.build_timeline(catalog, "item_key", {"item_name_en": "max(item_name_en)"})
+    lines = catalog.selectExpr(
+        "item_key",
+        "item_key AS purchase_key",
+        f"valid_from AS {facts.ORDER_TIME}",
+        *(f"1 AS {name}" for name in ("quantity", "item_price_at_purchase", "was_on_promo", "discount_in_percentage")),
+    )
+    orders = lines.selectExpr("purchase_key", "'ann' AS customer_key", "false AS is_promo_order")
+    for joined in (names.at(lines, facts.ORDER_TIME), facts.sales_from_facts(lines, orders, catalog)):
+        assert bool(re.search(r"BroadcastExchange\nInput .*item_name_en", plan(joined))) == is_broadcast
+
+
+def test_a_hot_item_is_spread_without_help_from_adaptive_execution(spark, settings, no_broadcasts):
+    settings("spark.sql.adaptive.enabled", "false")
+    time = "TIMESTAMP_NTZ'2023-01-01' + make_dt_interval(0, 0, int(id))"
+    lines = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, id % 1000, 0) AS key", f"{time} AS sold_at")
+    prices = spark.range(1000).selectExpr("id AS key", "TIMESTAMP_NTZ'2022-01-01' AS valid_from", "id + 1 AS price")
+    history = timeline.build_timeline(prices, "key", {"price": "max(price)"})
+    for joined in (history.at(lines, "sold_at"), look_up_measured(lines, prices, "key", spread_by="id")):
+        tasks = joined.selectExpr("*", "spark_partition_id() AS task").groupBy("task")
+        shares = [share for _, share in tasks.agg(F.expr("count_if(price = key + 1)")).collect()]
+        assert sum(shares) == 60_000 and max(shares) < 20_000

@@ -16,10 +16,10 @@ from basketry.plans.warehouse import Warehouse
 from basketry.sources.exports import HEADER, export_line_stream
 from basketry.sources.files import Journal
 from basketry.sources.raw import Landing, landing_stream
-from basketry.streaming import catalog, exports, orders
+from basketry.streaming import catalog, exports, orders, sales
 from basketry.streaming.follower import Follower
 from tests.expected import assert_as_defined, defined, rows
-from tests.shops import order, write_rows
+from tests.shops import order, write_rows, write_shop
 
 
 @pytest.fixture
@@ -75,7 +75,7 @@ def test_customers(unruly_shop, follower, deliver):
 
 
 def test_category_days(spark, unruly_shop, follower, deliver):
-    offers = Shop(Landing(spark, unruly_shop)).offers.materialized()
+    offers = Shop(Landing(spark, unruly_shop)).offers
     deliver("purchase_logs_raw", partial(orders.follow_category_days, offers=offers), f"{orders.CATEGORY_DAYS}_ledger")
     assert_as_defined(follower.table(orders.CATEGORY_DAYS).read(), "rep_category_performance", unruly_shop)
 
@@ -103,6 +103,27 @@ def test_catalog(unruly_shop, follower, deliver):
     assert_as_defined(follower.table(catalog.CATALOG).read(), "dim_item", unruly_shop)
 
 
+def test_item_fact_is_that_of_the_rows_so_far(spark, tmp_path, unruly_shop, follower, run_and_die):
+    tables = ("purchase_logs_raw", "item_logs_raw", "promos_raw")
+    landed = {table: pq.read_table(f"{unruly_shop}/{table}.parquet").to_pylist() for table in tables}
+    arrived = {table: [] for table in tables}
+    for table in tables:
+        (tmp_path / table).mkdir()
+    start = partial(sales.follow_item_fact, *(landing_stream(spark, str(tmp_path / t), t) for t in tables), follower)
+
+    # Orders come before any price, and the last prices and promotions after all orders.
+    for number, halves in enumerate([(0, None, None), (1, 0, 0), (None, 1, None), (None, None, 1)]):
+        for table, half in zip(tables, halves):
+            if half is not None:
+                write_rows(tmp_path / table / f"{half}.parquet", table, landed[table][half::2])
+                arrived[table] += landed[table][half::2]
+        if number in (1, 2):
+            run_and_die(start, sales.ITEM_FACT if number == 1 else f"{sales.ITEM_FACT}_prices")
+        start().awaitTermination()
+        so_far = write_shop(tmp_path / f"after {number}", *arrived.values())
+        assert_as_defined(follower.table(sales.ITEM_FACT).read(), "fct_purchases_items", so_far)
+
+
 def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path):
     inbox, follower = tmp_path / "inbox", Follower(Warehouse(spark), interval="100 milliseconds")
     inbox.mkdir()
