@@ -19,3 +19,6 @@ MID_YEAR = date(2023, 7, 1)
 LAST_QUARTER = date(2023, 10, 1)
 LAST_MONTH = date(2023, 12, 1)
 YEAR_END = date(2024, 1, 1)
+
+# The item whose history is traced when none is named: the best seller.
+TRACED_ITEM = "c49477796c0b9cb6a032b6fc3900d62c"

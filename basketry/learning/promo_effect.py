@@ -1,183 +1,131 @@
 """Do promotions create demand, or only take it from other items and later weeks?
 
-A difference in differences. Each item sells at its own rate per order that the shop receives,
-measured on its normal days. Its category's unpromoted items show how that rate moves from month to
-month, and whether they suffer on the days when much of the category is promoted. Together this
-says what would have sold without promotions.
+Each item is compared with itself within a quarter: its units per order of the shop while it is promoted,
+just afterwards, while a rival is promoted, and on normal days. A category's items are pooled into one
+ratio for each phase by the Mantel-Haenszel rule, which stays true however rarely most of them sell.
+The ratios say what would have sold without promotions.
 
 It assumes that promotions are not timed to an item's own swings in demand, and do not change how
 many orders the shop receives.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry import defaults
-from basketry.functions.times import day_of, literal
-from basketry.models.facts import ORDER_TIME
-from basketry.models.offers import promoted_periods
-from basketry.operators.joins import look_up
+from basketry.models.exposure import PHASES, item_phases
+from basketry.models.shop import Shop
 from basketry.plans.warehouse import open_shop
-from basketry.sources.scratch import materialize, materialize_all
 
-# How many standard errors an effect needs to count as real.
-SIGNIFICANCE = 2
+# How many standard errors an effect needs to count as real. A shop has many categories, so two would be too few.
+SIGNIFICANCE = 3
 
-_PHASES = ("promo", "later", "normal")
+# The estimate is repeated this often on reweighted items, and as often on disturbed counts.
+REPETITIONS = 50
+
+# The effect on rivals is estimated if about so many units sold on the normal days that it is measured against.
+MIN_COMPARED_UNITS = 20
+
+_EFFECTS = {"own_lift": "promo", "later_effect": "later", "rival_effect": "rival"}
 
 
 def promo_causal_effect(
-    spark: SparkSession,
-    source: str,
-    start: date = defaults.YEAR_START,
-    end: date = defaults.YEAR_END,
-    later_days: int = 14,
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None, later_days: int = 14
 ) -> DataFrame:
-    """The units that promotions added or took away between `start` and `end`.
-
-    category      null in the row for the whole shop
-    own_lift      on the promoted items while they were promoted, over their `expected_units`
-    later_effect  on the same items in the `later_days` afterwards
-    rival_effect  on the category's other items meanwhile
-    net_effect    the sum of these three, with a `standard_error` that is null if there were no rivals to watch
-    verdict       new_demand, shifted_demand, or unclear
+    """The units that promotions added or took away, by default over all orders.
+
+    scope           `category`, of which null is one too, or `shop` for their sum
+    own_lift        on the promoted items while they were promoted: `promo_units` over their `expected_units`
+    inferred_units  the promo_units of items promoted for a whole quarter, to which their category's ratio is applied
+    later_effect    on the same items in the `later_days` afterwards
+    rival_effect    meanwhile, on other items of the same brand and category; null if they had too few normal days
+    net_effect      the sum of these three, with its `standard_error`
+    verdict         new_demand, shifted_demand, or unclear
     """
+    return promotion_effects(open_shop(spark, source), start, end, later_days)
+
+
+def branch_promo_effect(
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None, later_days: int = 14
+) -> DataFrame:
+    """The same as `promo_causal_effect` for the branch, whose shoppers meet the same promotions in their own way."""
     shop = open_shop(spark, source)
-    day = F.expr(f"{day_of(ORDER_TIME)} AS day")
-    in_period = f"{ORDER_TIME} >= {literal(start)} AND {ORDER_TIME} < {literal(end)}"
-    sold = (
-        shop.priced_lines.where(f"quantity > 0 AND category IS NOT NULL AND {in_period}")
-        .groupBy("category", "item_key", day)
-        .agg(F.sum("quantity").alias("units"), F.expr("sum(pow(quantity, 2)) AS variance"))
-    )
-    # One row per day of the period, which bounds both the unpartitioned window and the broadcasts.
-    traffic = (
-        shop.order_headers.where(in_period)
-        .groupBy(day)
-        .agg(F.count("*").alias("orders"))
-        .selectExpr("*", "sum(orders) OVER (ORDER BY day) AS orders_so_far")
-    )
-    sold, traffic = materialize_all(sold=sold, traffic=traffic)
-    phases = _with_phases(sold, shop.landed_promos, later_days)
-    item_days = materialize(phases.join(F.broadcast(traffic), "day"), "phases")
-    return _effects(_with_counterfactual(_category_days(item_days).join(F.broadcast(traffic), "day")))
-
-
-def _with_phases(sold: DataFrame, promos: DataFrame, later_days: int) -> DataFrame:
-    """The days from an item's first to its last sale on which it sold, was promoted or had just been."""
-    on_sale = sold.groupBy("category", "item_key").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    since = f"greatest({day_of('run_start')}, first_day)"
-    until = f"least({day_of('run_end')} + {later_days - 1}, last_day)"
-    phase = "CASE WHEN day < max(run_end) THEN 'promo' WHEN count(run_end) > 0 THEN 'later' ELSE 'normal' END"
-    affected = (
-        promoted_periods(promos)
-        .join(on_sale, "item_key")
-        .where(f"{since} <= {until}")
-        .selectExpr("category", "item_key", "run_end", f"explode(sequence({since}, {until})) AS day")
-    )
-    return (
-        sold.unionByName(affected, allowMissingColumns=True)
-        .groupBy("category", "item_key", "day")
-        .agg(
-            F.expr("coalesce(sum(units), 0) AS units"),
-            F.expr("coalesce(sum(variance), 0) AS variance"),
-            F.expr(f"{phase} AS phase"),
-        )
-    )
+    catalog = {name: table for name, table in shop.stored.items() if name in ("dim_item_history", "dim_item", "dim_promo")}
+    branch = replace(shop, landing=replace(shop.landing, branch=True), stored=catalog)
+    return promotion_effects(branch, start, end, later_days)
 
 
-def _category_days(item_days: DataFrame) -> DataFrame:
-    """Per category and day, the units and the summed rates of the items in each phase.
+def promotion_effects(shop: Shop, start: date | None, end: date | None, later_days: int) -> DataFrame:
+    """The standard error is the larger of the two kinds of repetition's spreads.
 
-    Normal days without a sale have no row. The rate of all items on sale is therefore a running
-    sum, which each item joins on its first day and leaves after its last.
+    Reweighting items sees demand that comes in bursts, but misses the noise of an item that dominates its
+    category. Disturbing each count by its own standard deviation sees that.
     """
-    normal_orders = "max(orders_so_far) - min(orders_so_far - orders) - sum(IF(phase = 'normal', 0, orders))"
-    rates = (
-        item_days.groupBy("category", "item_key")
-        .agg(
-            F.expr(f"try_divide(sum(IF(phase = 'normal', units, 0)), {normal_orders}) AS rate"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
-        .where("rate IS NOT NULL")
+    estimates = _estimates(item_phases(shop, start, end, later_days, rivals=True))
+    figures = ("promo_units", "inferred_units", "expected_units", *_EFFECTS)
+    scopes = estimates.groupingSets([["repetition", "category"], ["repetition"]], "repetition", "category").agg(
+        F.expr("IF(grouping(category) = 1, 'shop', 'category') AS scope"), *(F.sum(name).alias(name) for name in figures)
     )
-    steps = rates.selectExpr("category", "stack(2, first_day, rate, last_day + 1, -rate) AS (day, step)")
-    calendar = rates.groupBy("category").agg(F.expr("explode(sequence(min(first_day), max(last_day))) AS day"))
+    shifted = "later_effect + coalesce(rival_effect, 0)"
+
+    def spread(figure: str) -> str:
+        kinds = (f"stddev({figure}) FILTER (WHERE repetition {side} 0)" for side in "<>")
+        return f"greatest({', '.join(kinds)})"
+
+    verdict = f"""CASE
+        WHEN net_effect > {SIGNIFICANCE} * standard_error THEN 'new_demand'
+        WHEN own_lift > 0 AND {shifted} < -{SIGNIFICANCE} * shifted_error THEN 'shifted_demand'
+        ELSE 'unclear' END"""
     return (
-        look_up(item_days, rates.select("item_key", "rate"), ["item_key"], "inner")
-        .unionByName(steps, allowMissingColumns=True)
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("category", "day")
+        scopes.selectExpr("*", f"own_lift + {shifted} AS net_effect")
+        .groupBy("scope", "category")
         .agg(
-            *(F.expr(f"sum(IF(phase = '{phase}', units, 0)) AS {phase}_units") for phase in _PHASES),
-            *(F.expr(f"sum(IF(phase = '{phase}', rate, 0)) AS {phase}_rate") for phase in ("promo", "later")),
-            F.sum("variance").alias("variance"),
-            F.sum("step").alias("step"),
+            *(F.expr(f"max({name}) FILTER (WHERE repetition = 0) AS {name}") for name in (*figures, "net_effect")),
+            F.expr(f"{spread('net_effect')} AS standard_error"),
+            F.expr(f"{spread(shifted)} AS shifted_error"),
         )
-        .selectExpr("*", "sum(step) OVER (PARTITION BY category ORDER BY day) AS total_rate")
-        .where("total_rate > 1e-12")
+        .selectExpr("* EXCEPT (shifted_error)", f"{verdict} AS verdict")
+        .orderBy("scope", "category")
     )
 
 
-def _with_counterfactual(days: DataFrame) -> DataFrame:
-    """Add `undisturbed`, the units that a rate of 1 would have sold on a day without any promotion.
+def _estimates(phases: DataFrame) -> DataFrame:
+    """The effects per category and repetition: 0 is the data as it is, above are reweighted and below disturbed."""
+    cells = [f"sum(IF(phase = '{p}', {m}, 0)) AS {p}_{m}" for p in PHASES for m in ("orders", "units", "squares")]
+    uniform = "(pmod(xxhash64(item_key, repetition), 1000000) + 0.5) / 1e6"
 
-    The unpromoted items' units over their usual ones are regressed on the promoted share of the
-    category, with one level per month. The slope is the `rivalry` among its items.
-    """
-    in_month = "OVER (PARTITION BY category, trunc(day, 'MONTH'))"
-    in_category = "OVER (PARTITION BY category)"
-    return (
-        days.selectExpr(
-            "*", "promo_rate / total_rate AS pressure", "(total_rate - promo_rate - later_rate) * orders AS usual"
-        )
-        .selectExpr(
-            "*",
-            f"try_divide(sum(normal_units) {in_month}, sum(usual) {in_month}) AS season",
-            f"try_divide(sum(pressure * usual) {in_month}, sum(usual) {in_month}) AS mean_pressure",
-        )
-        .where("season IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"sum(usual * pow(pressure - mean_pressure, 2)) {in_category} AS spread",
-            f"sum(normal_units * (pressure - mean_pressure)) {in_category} AS comoment",
-        )
-        .selectExpr("*", "IF(spread > 1e-9, comoment / spread, 0) AS rivalry")
-        .selectExpr("*", "(season - rivalry * mean_pressure) * orders AS undisturbed")
-    )
+    def counted(phase: str) -> str:
+        sign = f"IF(repetition < 0, sign(xxhash64(item_key, quarter, '{phase}', repetition)), 0)"
+        return f"weight * ({phase}_units + {sign} * sqrt({phase}_squares)) AS {phase}"
 
+    def pooled(units: str, orders: str, among: str = " + ".join(f"{phase}_orders" for phase in PHASES)) -> str:
+        return f"coalesce(sum(({units}) * try_divide({orders}, {among})), 0)"
 
-def _effects(days: DataFrame) -> DataFrame:
-    """The standard error treats lines as Poisson counts, scaled up for the spread of their quantities."""
-    dispersion = "sum(variance) / nullif(sum(promo_units + later_units + normal_units), 0)"
-    rivalry_variance = "try_divide(pow(sum(pressure * total_rate * orders), 2), max(spread))"
-    noise = f"{SIGNIFICANCE} * standard_error"
-    verdict = f"""CASE
-        WHEN net_effect > {noise} THEN 'new_demand'
-        WHEN own_lift > 0 AND later_effect + rival_effect < -{noise} THEN 'shifted_demand'
-        ELSE 'unclear' END"""
-    categories = (
-        days.groupBy("category")
+    unpromoted = "normal_orders + rival_orders"
+    with_rivals, without = pooled("rival", "normal_orders", unpromoted), pooled("normal", "rival_orders", unpromoted)
+    measurable = f"{pooled('normal_units', 'rival_orders', unpromoted)} >= {MIN_COMPARED_UNITS}"
+    rivalry = f"IF({measurable}, try_divide({with_rivals}, {without}), NULL)"
+
+    def expected(phase: str) -> str:
+        """Where nothing sold in the phase, the ratio is 0 and the unpromoted rates have to speak for themselves."""
+        during = f"{pooled(phase, 'normal_orders')} + coalesce({rivalry}, 1) * {pooled(phase, 'rival_orders')}"
+        ratio = rivalry if phase == "rival" else f"try_divide({during}, {pooled('normal + rival', f'{phase}_orders')})"
+        plain = pooled("normal", f"{phase}_orders", "normal_orders")
+        return f"IF({ratio} = 0, {plain}, sum({phase}) / {ratio if phase == 'rival' else f'coalesce({ratio}, 1)'})"
+
+    return (
+        phases.groupBy("item_key", "category", "quarter")
+        .agg(*map(F.expr, cells))
+        .selectExpr("*", f"explode(sequence({-REPETITIONS}, {REPETITIONS})) AS repetition")
+        .selectExpr("*", f"IF(repetition > 0, -ln({uniform}), 1) AS weight")
+        .selectExpr("*", *map(counted, PHASES))
+        .groupBy("category", "repetition")
         .agg(
             F.sum("promo_units").alias("promo_units"),
-            F.expr("sum(promo_rate * undisturbed) AS expected_units"),
-            F.expr("sum(promo_units - promo_rate * undisturbed) AS own_lift"),
-            F.expr("sum(later_units - later_rate * undisturbed) AS later_effect"),
-            F.expr("sum(rivalry * pressure * usual) AS rival_effect"),
-            F.expr(f"{dispersion} * (sum(promo_units + later_units) + {rivalry_variance}) AS net_variance"),
-        )
-        .where("promo_units > 0 OR expected_units > 0")
-    )
-    return (
-        categories.rollup("category")
-        .agg(*(F.sum(figure).alias(figure) for figure in categories.columns[1:]))
-        .selectExpr(
-            "* EXCEPT (net_variance)",
-            "own_lift + later_effect + rival_effect AS net_effect",
-            "sqrt(abs(net_variance)) AS standard_error",
+            F.expr(f"sum(IF({unpromoted} = 0, promo_units, 0)) AS inferred_units"),
+            F.expr(f"{expected('promo')} AS expected_units"),
+            *(F.expr(f"sum({phase}) - {expected(phase)} AS {name}") for name, phase in _EFFECTS.items()),
         )
-        .selectExpr("*", f"{verdict} AS verdict")
     )

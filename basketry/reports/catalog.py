@@ -13,12 +13,11 @@ from basketry.models.offers import BEST_DISCOUNT, ON_PROMO
 from basketry.operators.sequences import numbered, with_previous
 from basketry.plans.warehouse import open_shop
 
-BEST_SELLER = "c49477796c0b9cb6a032b6fc3900d62c"
 MID_YEAR_MIDNIGHT = datetime.combine(defaults.MID_YEAR, time.min)
 
 
 def history_point_lookup(
-    spark: SparkSession, source: str, item_key: str = BEST_SELLER, instant: datetime = MID_YEAR_MIDNIGHT
+    spark: SparkSession, source: str, item_key: str = defaults.TRACED_ITEM, instant: datetime = MID_YEAR_MIDNIGHT
 ) -> DataFrame:
     """One item's numbered versions, marking the one that was valid at `instant`."""
     history = open_shop(spark, source).dim_item_history.where(F.col("item_key") == item_key)

@@ -32,7 +32,7 @@ def category_promo_dependence(spark: SparkSession, source: str) -> DataFrame:
         "sum(revenue) AS total_revenue",
         f"{mean('promo_unit_share', 2)} AS avg_promo_unit_share",
         f"{mean('promo_order_share', 2)} AS avg_promo_order_share",
-    )
+    ).orderBy(F.desc("avg_promo_unit_share"), "category")
 
 
 def category_promo_split(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +42,7 @@ def category_promo_split(spark: SparkSession, source: str) -> DataFrame:
         "sum(promo_units_sold) AS promo_units",
         "sum(units_sold - promo_units_sold) AS non_promo_units",
         f"{quotient('sum(promo_units_sold)', 'sum(units_sold)', 2)} AS promo_unit_ratio",
-    )
+    ).orderBy(F.desc("promo_unit_ratio"), "category")
 
 
 def category_star_fragile(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +52,7 @@ def category_star_fragile(spark: SparkSession, source: str) -> DataFrame:
         "sum(revenue) AS total_revenue",
         f"{mean('promo_unit_share', 2)} AS promo_dependency",
         "count(*) AS active_days",
-    )
+    ).orderBy(F.desc("total_revenue"), "category")
 
 
 def category_half_year_growth(spark: SparkSession, source: str, pivot: date = defaults.MID_YEAR) -> DataFrame:
@@ -67,7 +67,7 @@ def category_half_year_growth(spark: SparkSession, source: str, pivot: date = de
         f"{mean(after, 2)} AS avg_monthly_revenue_h2",
         f"{quotient(gain, f'count({before}) * count({after})', 2)} AS absolute_growth",
         f"{quotient(gain, f'sum({before}) * count({after})', 2)} AS growth_rate",
-    )
+    ).orderBy(F.desc("growth_rate"), "category")
 
 
 def category_momentum(spark: SparkSession, source: str) -> DataFrame:
@@ -75,14 +75,15 @@ def category_momentum(spark: SparkSession, source: str) -> DataFrame:
     # Successive changes add up to the last month minus the first.
     change = quotient("max_by(revenue, month) - min_by(revenue, month)", "count(*) - 1", 2)
     momentum = _per_category(_monthly_revenue(spark, source), f"{change} AS avg_monthly_change")
-    return momentum.where("avg_monthly_change IS NOT NULL")
+    return momentum.where("avg_monthly_change IS NOT NULL").orderBy(F.desc("avg_monthly_change"), "category")
 
 
 def category_season(spark: SparkSession, source: str) -> DataFrame:
     """Mean revenue per day with sales, by category and season."""
     season = F.expr(f"array({quoted(SEASONS)})[CAST(month(order_date) % 12 DIV 3 AS INT)] AS season")
     daily_mean = F.expr(f"{mean('revenue', 2)} AS avg_revenue")
-    return with_doubles(_mart(spark, source).groupBy("category", season).agg(daily_mean))
+    seasons = _mart(spark, source).groupBy("category", season).agg(daily_mean)
+    return with_doubles(seasons).orderBy("category", "season")
 
 
 def sales_by_period(spark: SparkSession, source: str) -> DataFrame:
@@ -103,6 +104,7 @@ def sales_by_period(spark: SparkSession, source: str) -> DataFrame:
         .agg(*volumes, F.count("*").alias("orders"))
         .groupBy("grain", "period_start", "category")
         .agg(*volumes, F.sum("orders").alias("orders"), F.count("customer_key").alias("customers"))
+        .orderBy("grain", "period_start", "category")
     )
 
 
@@ -121,6 +123,7 @@ def net_revenue_as_sold(spark: SparkSession, source: str) -> DataFrame:
             F.expr(f"round(sum(quantity * price * coalesce({BEST_DISCOUNT}, 0)) * 0.01, 2) AS discount_cost"),
         )
         .selectExpr("*", "gross_revenue - discount_cost AS net_revenue")
+        .orderBy("order_month", "category")
     )
 
 

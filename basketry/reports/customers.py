@@ -29,13 +29,15 @@ def customers_by_returning(spark: SparkSession, source: str) -> DataFrame:
         open_shop(spark, source)
         .dim_customer.groupBy("is_returning_customer")
         .agg(F.count("*").alias("num_customers"), F.avg("total_purchases").alias("avg_purchases"))
+        .orderBy("is_returning_customer")
     )
 
 
 def new_customers_monthly(spark: SparkSession, source: str) -> DataFrame:
     """The number of customers who first ordered in each month."""
     month = F.expr(f"{month_of('first_purchase_date')} AS first_purchase_month")
-    return open_shop(spark, source).dim_customer.groupBy(month).agg(F.count("*").alias("new_customers"))
+    months = open_shop(spark, source).dim_customer.groupBy(month)
+    return months.agg(F.count("*").alias("new_customers")).orderBy("first_purchase_month")
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -53,6 +55,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), F.sum("orders").alias("orders"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention_rate", F.expr(quotient("active_customers", "cohort_size", 3)))
+        .orderBy("cohort_month", "months_since")
     )
 
 

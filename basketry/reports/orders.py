@@ -1,26 +1,35 @@
-"""Orders over time: delivery reach, fees and recorded revenue."""
+"""Orders over time: delivery reach, fees and recorded revenue.
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+Each report covers all orders, or those from `start` on and before `end`, and comes in calendar order.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.exact import quotient, with_doubles
-from basketry.functions.times import month_label
+from basketry.functions.times import month_label, within
 from basketry.plans.warehouse import open_shop
 
 
-def delivery_reach_daily(spark: SparkSession, source: str) -> DataFrame:
+def delivery_reach_daily(
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The area served each day: orders, and the mean and longest delivery distance."""
-    return _orders_by_day(spark, source).agg(
+    return _by_day(
+        _orders(spark, source, start, end),
         F.count("*").alias("orders"),
         F.avg("delivery_distance_meters").alias("avg_delivery_distance_m"),
         F.max("delivery_distance_meters").alias("max_delivery_distance_m"),
     )
 
 
-def fee_ratio_daily(spark: SparkSession, source: str) -> DataFrame:
+def fee_ratio_daily(spark: SparkSession, source: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Each day's mean fees and basket value, and the mean of both fees together over that basket value."""
     both_fees = F.col("service_fee") + F.col("courier_base_fee")
-    days = _orders_by_day(spark, source).agg(
+    days = _by_day(
+        _orders(spark, source, start, end),
         _mean("service_fee").alias("avg_service_fee"),
         _mean("courier_base_fee").alias("avg_courier_fee"),
         _mean("total_basket_value").alias("avg_basket_value"),
@@ -31,20 +40,27 @@ def fee_ratio_daily(spark: SparkSession, source: str) -> DataFrame:
     return with_doubles(days.selectExpr("* EXCEPT (scaled_fees, scaled_value)", f"{ratio} AS fee_to_basket_ratio"))
 
 
-def courier_cost_daily(spark: SparkSession, source: str) -> DataFrame:
+def courier_cost_daily(
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """What couriers were paid each day."""
-    return with_doubles(_orders_by_day(spark, source).agg(F.sum("courier_base_fee").alias("total_courier_costs")))
+    paid = F.sum("courier_base_fee").alias("total_courier_costs")
+    return with_doubles(_by_day(_orders(spark, source, start, end), paid))
 
 
-def revenue_monthly(spark: SparkSession, source: str) -> DataFrame:
+def revenue_monthly(spark: SparkSession, source: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Monthly revenue as the recorded basket value, which is after discounts and without fees."""
-    month = F.expr(f"{month_label('time_order_received_date')} AS order_month")
-    orders = open_shop(spark, source).order_headers
-    return with_doubles(orders.groupBy(month).agg(F.sum("total_basket_value").alias("total_revenue")))
+    months = _orders(spark, source, start, end).groupBy(F.expr(f"{month_label('order_date')} AS order_month"))
+    return with_doubles(months.agg(F.sum("total_basket_value").alias("total_revenue"))).orderBy("order_month")
+
+
+def _orders(spark: SparkSession, source: str, start: date | None, end: date | None) -> DataFrame:
+    orders = open_shop(spark, source, start).order_headers.withColumnRenamed("time_order_received_date", "order_date")
+    return orders.where(within("order_date", start, end))
 
 
-def _orders_by_day(spark: SparkSession, source: str) -> GroupedData:
-    return open_shop(spark, source).order_headers.groupBy(F.col("time_order_received_date").alias("order_date"))
+def _by_day(orders: DataFrame, *figures: Column) -> DataFrame:
+    return orders.groupBy("order_date").agg(*figures).orderBy("order_date")
 
 
 def _mean(amount: str) -> Column:

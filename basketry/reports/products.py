@@ -1,9 +1,12 @@
 """Product performance. A product is a category and an English name, so items that share both are combined."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.exact import mean, quotient, with_doubles
+from basketry.functions.times import day_of, within
 from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import BEST_DISCOUNT, ON_PROMO
 from basketry.operators.quantiles import with_quantile_scores
@@ -21,28 +24,32 @@ def product_promo_dependence(spark: SparkSession, source: str) -> DataFrame:
     """Each product's revenue and the unweighted mean of its items' daily promotion shares."""
     dependency = f"{mean('promo_unit_share', 2)} AS promo_dependency"
     products = _per_product(spark, source, dependency, "sum(revenue) AS total_revenue")
-    return with_doubles(products.select("item_name_en", "category", "promo_dependency", "total_revenue"))
+    ranked = products.orderBy(F.desc("promo_dependency"), "category", "item_name_en")
+    return with_doubles(ranked.select("item_name_en", "category", "promo_dependency", "total_revenue"))
 
 
 def price_volume_positioning(spark: SparkSession, source: str) -> DataFrame:
     """Each product's units and the unweighted mean of its items' daily unit prices."""
     price = f"{mean('avg_unit_price', 2)} AS avg_price"
-    return with_doubles(_per_product(spark, source, price, "sum(units_sold) AS total_units"))
+    products = _per_product(spark, source, price, "sum(units_sold) AS total_units")
+    return with_doubles(products.orderBy(F.desc("avg_price"), "category", "item_name_en"))
 
 
 def item_portfolio(spark: SparkSession, source: str, fragile_share: float = 0.3) -> DataFrame:
     """Each item's role: star, steady, niche or fragile.
 
     An item is fragile if `fragile_share` of its units sold while it was on promotion itself. Otherwise
-    the top fifth of all items by revenue are stars, and the bottom fifth niche.
+    the top fifth of all items by revenue are stars, and the bottom fifth niche. Unlike in the marts, a line
+    counts once, however many discounts it was under.
     """
     items = materialize(
         open_shop(spark, source)
-        .sales.groupBy("item_key", "item_name_en", "category")
+        .offered_lines.where("price IS NOT NULL")
+        .groupBy("item_key", "latest_listing.item_name_en", "latest_listing.category")
         .agg(
-            F.sum("revenue").alias("total_revenue"),
-            F.count_distinct("order_date").alias("active_days"),
-            F.expr(quotient("sum(IF(was_on_promo, quantity, 0))", "sum(quantity)", 3)).alias("promoted_share"),
+            F.expr("sum(quantity * price) AS total_revenue"),
+            F.expr(f"count(DISTINCT {day_of(ORDER_TIME)}) AS active_days"),
+            F.expr(quotient(f"sum(IF({ON_PROMO}, quantity, 0))", "sum(quantity)", 3)).alias("promoted_share"),
         ),
         "portfolio",
     )
@@ -55,15 +62,22 @@ def item_portfolio(spark: SparkSession, source: str, fragile_share: float = 0.3)
     return with_doubles(scored.selectExpr("*", f"{role} AS role"))
 
 
-def item_price_units_daily(spark: SparkSession, source: str) -> DataFrame:
-    """What sold each day: per item, the plain mean of its lines' list prices, and its units."""
+def item_price_units_daily(
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """What sold each day, most units first: per item, the plain mean of its lines' list prices, and its units.
+
+    It covers all days, or those from `start` on and before `end`.
+    """
     return (
-        open_shop(spark, source)
-        .sales.groupBy("order_date", "item_key", "item_name_en")
+        open_shop(spark, source, start)
+        .sales.where(within("order_date", start, end))
+        .groupBy("order_date", "item_key", "item_name_en")
         .agg(
             F.expr("CAST(sum(item_price_at_purchase) AS DOUBLE) / count(*) AS avg_price"),
             F.sum("quantity").alias("units_sold"),
         )
+        .orderBy("order_date", F.desc("units_sold"), "item_key")
     )
 
 

@@ -5,22 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry import defaults
 from basketry.functions.exact import quotient, with_doubles
-from basketry.functions.times import day_of, literal
+from basketry.functions.times import day_of, within
+from basketry.models.exposure import item_phases
 from basketry.models.facts import ORDER_TIME
-from basketry.models.offers import promoted_periods
-from basketry.operators.coverage import run_at
-from basketry.operators.joins import look_up
 from basketry.operators.quantiles import with_quantile_scores
 from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
 
-def promo_units_daily(spark: SparkSession, source: str) -> DataFrame:
-    """The units bought each day while the item itself was on promotion."""
-    promoted = open_shop(spark, source).sales.where("was_on_promo")
-    return promoted.groupBy("order_date").agg(F.sum("quantity").alias("promo_items_sold"))
+def promo_units_daily(spark: SparkSession, source: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The units bought each day while the item itself was on promotion, optionally from `start` and before `end`."""
+    promoted = open_shop(spark, source, start).sales.where(f"was_on_promo AND {within('order_date', start, end)}")
+    return promoted.groupBy("order_date").agg(F.sum("quantity").alias("promo_items_sold")).orderBy("order_date")
 
 
 def promo_reach(spark: SparkSession, source: str) -> DataFrame:
@@ -41,6 +38,7 @@ def promo_order_split(spark: SparkSession, source: str) -> DataFrame:
         open_shop(spark, source)
         .orders_with_baskets.groupBy("is_promo_order")
         .agg(F.count("*").alias("order_count"), F.count_distinct("customer_key").alias("customers"))
+        .orderBy("is_promo_order")
     )
 
 
@@ -95,45 +93,35 @@ def promo_uplift(spark: SparkSession, source: str, baseline_days: int = 28) -> D
 
 
 def promo_lift_by_strength(
-    spark: SparkSession, source: str, start: date = defaults.YEAR_START, end: date = defaults.YEAR_END
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Whether promotions go to strong or to weak items, and which of them they lift more.
 
-    Items fall into fifths by their units per unpromoted day, from 1 for the weakest. That rate gives
-    the units expected on promoted days. An item's days run from its first to its last sale in the period.
-    Rarely sold items land in the lowest fifth partly by bad luck, which overstates its lift.
+    Items fall into fifths, from 1 for the weakest, by their pace on every second unpromoted day. The other
+    unpromoted days give the units expected on promoted ones. Were the same days used for both, the items that
+    were merely unlucky would rank lowest and then seem to be lifted most. Items that lack either kind of day,
+    such as those always on promotion, have a row of their own with a null strength.
     """
-    shop = open_shop(spark, source)
-    promoted = promoted_periods(shop.landed_promos)
-    lines = shop.lines.where(f"{ORDER_TIME} >= {literal(start)} AND {ORDER_TIME} < {literal(end)}")
-    sold = (
-        run_at(lines, promoted, "item_key", ORDER_TIME)
-        .groupBy("item_key")
-        .agg(
-            F.expr(f"min({day_of(ORDER_TIME)}) AS since"),
-            F.expr(f"max({day_of(ORDER_TIME)}) + 1 AS until"),
-            F.expr("sum(IF(run_start IS NULL, quantity, 0)) AS normal_units"),
-            F.expr("sum(IF(run_start IS NULL, 0, quantity)) AS promo_units"),
-        )
-    )
-    days = f"datediff(least({day_of('run_end')}, until), greatest({day_of('run_start')}, since))"
-    items = materialize(
-        look_up(sold, promoted, ["item_key"], where="run_start < until AND since < run_end")
-        .groupBy(*sold.columns)
-        .agg(F.expr(f"sum(IF(run_start IS NULL, 0, {days})) AS promo_days"))
-        .selectExpr("*", f"{quotient('normal_units', 'datediff(until, since) - promo_days', 4)} AS rate")
-        .where("rate IS NOT NULL"),
-        "item-rates",
-    )
-    return with_doubles(
-        with_quantile_scores(items, {"strength": "rate"}, levels=5)
+
+    def unpromoted(amount: str) -> str:
+        return f"sum({amount}) FILTER (WHERE phase != 'promo')"
+
+    pace = f"1e12 * try_divide({unpromoted('even_units')}, {unpromoted('even_orders')})"
+    rate = f"try_divide({unpromoted('units - even_units')}, {unpromoted('orders - even_orders')})"
+    promoted = (f"sum(IF(phase = 'promo', {amount}, 0)) AS promo_{amount}" for amount in ("days", "orders", "units"))
+    items = item_phases(open_shop(spark, source), start, end).groupBy("item_key")
+    items = materialize(items.agg(*map(F.expr, [f"{pace} AS pace", f"{rate} AS rate", *promoted])), "item-rates")
+    rated = with_quantile_scores(items.where("pace + rate IS NOT NULL"), {"strength": "pace"}, levels=5)
+    return (
+        rated.unionByName(items.where("pace + rate IS NULL").drop("rate"), allowMissingColumns=True)
         .groupBy("strength")
         .agg(
             F.count("*").alias("items"),
             F.expr("count_if(promo_days > 0) AS promoted_items"),
             F.sum("promo_days").alias("promo_days"),
             F.sum("promo_units").alias("promo_units"),
-            F.expr("sum(rate * promo_days) AS expected_units"),
+            F.expr("sum(rate * promo_orders) AS expected_units"),
         )
-        .selectExpr("*", "try_divide(promo_units, CAST(expected_units AS DOUBLE)) AS lift")
+        .selectExpr("*", "try_divide(promo_units, expected_units) AS lift")
+        .orderBy("strength")
     )

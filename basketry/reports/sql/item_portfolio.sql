@@ -1,7 +1,10 @@
 WITH items AS (
-    SELECT item_key, item_name_en, category, sum(revenue) AS total_revenue, count(DISTINCT order_date) AS active_days,
-        sum(quantity * was_on_promo::INT) AS promoted, sum(quantity) AS units
-    FROM sales_rows
+    SELECT item_key, item_name_en, category, sum(quantity * price) AS total_revenue,
+        count(DISTINCT time_order_received_utc::DATE) AS active_days,
+        sum(quantity * coalesce(was_on_promo, 0)) AS promoted, sum(quantity) AS units
+    FROM priced_lines
+    JOIN dim_item USING (item_key)
+    LEFT JOIN (SELECT DISTINCT purchase_key, item_key, 1 AS was_on_promo FROM promotions_met) USING (purchase_key, item_key)
     GROUP BY ALL
 ), scored AS (
     SELECT * EXCLUDE (promoted, units),

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from basketry.reports.catalog import BEST_SELLER
+from basketry.defaults import TRACED_ITEM
 from basketry.sources.exports import HEADER
 
 _TEXT, _MONEY, _TIME = pa.string(), pa.decimal128(12, 2), pa.timestamp("us")
@@ -107,7 +107,7 @@ def _element(item, count) -> dict:
 class UnrulyShop:
     """Random rows in which ties, repeats, late arrivals, extreme values and odd keys are the rule."""
 
-    ITEMS = (BEST_SELLER, "a", "A", "a ", "a,b", " b", "b", "", "it's", "é", "é", "～", "\U0001f36b", "7")
+    ITEMS = (TRACED_ITEM, "a", "A", "a ", "a,b", " b", "b", "", "it's", "é", "é", "～", "\U0001f36b", "7")
     CUSTOMERS = (None, "", "guest", "guest", "guest", "Guest", *(f"c{n}" for n in range(90)))
     BAD_TIMES = (None, "", "2023-02-30 10:00:00", "2023-05-01 24:00:00", " 2023-05-01 10:00:00", "2023-05-01T10:00:00")
     # The first two do not exist on the clocks of New York and Berlin.
@@ -185,7 +185,7 @@ class UnrulyShop:
     def _log(self) -> dict:
         time, landed = self._time_and_landing()
         row = item_log(
-            self._mostly(self._pick(self.ITEMS), None, BEST_SELLER),
+            self._mostly(self._pick(self.ITEMS), None, TRACED_ITEM),
             time,
             self._mostly(self._pick([1.99, 2.5, "30", 2.675, 0, -1.5, None]), "0.004", "1,99", 999999999.99, [1]),
             self._pick(["Crisps", "crisps", "Dips", "Nuts, Seeds", "", None, {"id": 1}]),
