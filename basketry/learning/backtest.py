@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 class Backtest:
     model: str
     predictions: DataFrame
-    scores: Mapping[str, float | None]
+    scores: Mapping[str, object]
 
     def reported(self) -> DataFrame:
         """Log the scores and hand on the predictions."""

@@ -3,27 +3,29 @@
     units = (level + trend) x weekday factor x (1 + promotion response x promotion pressure) x overlap
 
 Level and trend belong to the category. Weekday factors and the promotion response are pooled over
-all categories, which keeps them steady for the small ones. Pressure is the category's mean
-discount, and overlap the mean number of sales rows that a line makes; both follow from the
-planned promotions, with items weighted by their past sales.
+all categories and their whole history, which keeps them steady for the small ones. Pressure is the
+category's mean discount, and overlap the mean number of sales rows that a line makes; both follow
+from the planned promotions, with items weighted by their past sales.
+
+Everything is fitted under Huber's loss, so one absurd order cannot become the level.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import defaults
-from basketry.functions.times import day_of, literal
+from basketry.functions.times import day_of, literal, within
 from basketry.learning.backtest import Backtest
 from basketry.operators.joins import look_up
 from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
-HISTORY_DAYS = 112
 BASELINE_DAYS = 30
 
-# The trend is the gap between a quick and a slow moving average, with these half-lives in days.
+# The trend is the gap between a quick and a slow moving average, with these half-lives in trading days.
 HALF_LIVES = {"quick": 14, "slow": 42}
 
 # A trend is half believed at this many recent units, and carried into the future at this share of its slope.
@@ -37,23 +39,33 @@ MEDIAN_GAP = 0.7
 WEEKDAY_PRIOR = 50
 RESPONSE_PRIOR = 2
 
+# The loss is quadratic up to so many standard deviations from the median of the days around, and linear beyond.
+# Demand is taken to vary by a fifth from day to day, besides counting noise.
+HUBER_DEVIATIONS = 3
+_DEVIATION = "sqrt(pow(typical / 5, 2) + 3 * (typical + 1))"
+
 _PER_CATEGORY = "OVER (PARTITION BY category)"
+_AROUND = "OVER (PARTITION BY category ORDER BY order_date ROWS BETWEEN 24 PRECEDING AND 24 FOLLOWING)"
 
 
 def category_demand_forecast(
     spark: SparkSession, source: str, start: date = defaults.LAST_MONTH, days: int = 31
 ) -> DataFrame:
-    """Each category's predicted and actual units on the `days` from `start`, learned from earlier orders."""
+    """Each category's predicted and actual units on the `days` from `start`, learned from all earlier orders."""
     shop = open_shop(spark, source)
-    return forecast_demand(shop.sales, shop.landed_promos, start, days).reported()
+    return forecast_demand(demand_history(shop.sales, shop.landed_promos, start, days), start).reported()
 
 
-def forecast_demand(sales: DataFrame, promos: DataFrame, start: date, days: int) -> Backtest:
-    """The forecast, scored by its absolute error against repeating the mean of the last `BASELINE_DAYS`."""
-    panel = materialize(_category_days(sales, promos, start, days), "demand")
-    baseline = f"sum(IF(offset BETWEEN -{BASELINE_DAYS} AND -1, actual_units, 0)) {_PER_CATEGORY} / {BASELINE_DAYS}"
+def forecast_demand(history: DataFrame, start: date) -> Backtest:
+    """The forecast with its fitted factors, scored against repeating the mean of the last `BASELINE_DAYS`."""
+    weekdays = _weekday_factors(history)
+    factor = f"array({', '.join(f'{value}D' for value in weekdays)})[weekday(order_date)]"
+    history = history.selectExpr("*", f"{factor} * overlap AS rhythm")
+    response = _promotion_response(history)
+    recent = within("order_date", start - timedelta(BASELINE_DAYS), start)
+    baseline = f"sum(IF({recent}, actual_units, 0)) {_PER_CATEGORY} / {BASELINE_DAYS}"
     forecast = materialize(
-        _with_prediction(_with_pull(panel))
+        _with_prediction(history.selectExpr("*", f"rhythm * (1 + {response}D * pressure) AS pull"))
         .selectExpr("category", "order_date", "predicted_units", "actual_units", f"{baseline} AS baseline")
         .where(f"order_date >= {literal(start)}"),
         "forecast",
@@ -61,30 +73,37 @@ def forecast_demand(sales: DataFrame, promos: DataFrame, start: date, days: int)
     errors = forecast.selectExpr(
         "sum(abs(predicted_units - actual_units)) AS model_error", "sum(abs(baseline - actual_units)) AS baseline_error"
     )
-    return Backtest("Demand forecast", forecast.drop("baseline"), errors.first().asDict())
+    scores = {**errors.first().asDict(), "weekday_factors": weekdays, "promotion_response": response}
+    return Backtest("Demand forecast", forecast.drop("baseline").orderBy("category", "order_date"), scores)
 
 
-def _category_days(sales: DataFrame, promos: DataFrame, start: date, days: int) -> DataFrame:
-    """One row per category and day around `start`. The model sees `units`, which is null from `start` on."""
-    first, last = literal(start - timedelta(HISTORY_DAYS)), literal(start + timedelta(days - 1))
+def demand_history(sales: DataFrame, promos: DataFrame, start: date, days: int) -> DataFrame:
+    """One row per category and day, from its first sale to the last day to predict.
+
+    Past days on which the whole shop sold nothing are left out, so a stray ancient date adds one day and
+    not centuries. `offset` counts the remaining days from `start`. The model sees `units` and their
+    weight under the robust loss, `trust`, which are null from `start` on.
+    """
+    last = start + timedelta(days - 1)
     sold = materialize(
-        sales.where(f"category IS NOT NULL AND order_date <= {last}")
+        sales.where(f"order_date <= {literal(last)}")
         .groupBy("category", "item_key", "order_date")
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines")),
         "item-days",
     )
     known = sold.where(f"order_date < {literal(start)}")
-    weights = known.groupBy("category", "item_key").agg(F.sum("lines").alias("weight"))
+    stretches = [*_stretches(sorted(day for (day,) in known.select("order_date").distinct().collect())), (start, last)]
+    weights = known.where("category IS NOT NULL").groupBy("category", "item_key")
+    weights = weights.agg(F.sum("lines").alias("weight"), F.min("order_date").alias("first_day"))
     calendar = (
         weights.groupBy("category")
-        .agg(F.sum("weight").alias("category_weight"))
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS order_date")
+        .agg(F.sum("weight").alias("category_weight"), F.min("first_day").alias("first_day"))
+        .selectExpr("*", f"explode({_days_of(stretches, 'first_day', literal(last))}) AS order_date")
     )
-    discounted = look_up(_daily_discounts(promos, first, last), weights, ["item_key"], "inner")
-    # One absurd order must not become the level.
-    usual_peak = f"3 * percentile(units, 0.9) {_PER_CATEGORY} + 10"
-    return (
-        calendar.unionByName(sold.where(f"order_date >= {first}"), allowMissingColumns=True)
+    discounted = look_up(_daily_discounts(promos, stretches), weights, ["item_key"], "inner")
+    distance = f"abs(units - typical) / ({HUBER_DEVIATIONS} * {_DEVIATION})"
+    return materialize(
+        calendar.unionByName(sold, allowMissingColumns=True)
         .unionByName(discounted, allowMissingColumns=True)
         .groupBy("category", "order_date")
         .agg(
@@ -93,54 +112,74 @@ def _category_days(sales: DataFrame, promos: DataFrame, start: date, days: int)
             F.expr("1 + coalesce(sum(weight * (discounts - 1)), 0) / max(category_weight) AS overlap"),
         )
         .where("pressure IS NOT NULL")
-        .selectExpr("*", f"datediff(order_date, {literal(start)}) AS offset")
+        .selectExpr("*", f"{days} - row_number() OVER (PARTITION BY category ORDER BY order_date DESC) AS offset")
         .selectExpr("*", "IF(offset < 0, greatest(actual_units, 0), NULL) AS units")
-        .withColumn("units", F.expr(f"IF(offset < 0, least(units, {usual_peak}), NULL)"))
+        .selectExpr("*", f"percentile(units, 0.5) {_AROUND} AS typical")
+        .selectExpr("*", f"IF(offset < 0, 1 / greatest({distance}, 1), NULL) AS trust"),
+        "demand",
     )
 
 
-def _daily_discounts(promos: DataFrame, first: str, last: str) -> DataFrame:
+def _stretches(days: Sequence[date]) -> list[tuple[date, date]]:
+    """Ascending days as (first, last) of each unbroken run."""
+    present = {day.toordinal() for day in days}
+    firsts = (day for day in days if day.toordinal() - 1 not in present)
+    return list(zip(firsts, (day for day in days if day.toordinal() + 1 not in present)))
+
+
+def _days_of(stretches: Sequence[tuple[date, date]], since: str, until: str) -> str:
+    """An array of the stretches' days from `since` to `until`."""
+    listed = ", ".join(f"array({literal(first)}, {literal(last)})" for first, last in stretches)
+    cut = f"transform(array({listed}), ends -> array(greatest(ends[0], {since}), least(ends[1], {until})))"
+    return f"flatten(transform(filter({cut}, ends -> ends[0] <= ends[1]), ends -> sequence(ends[0], ends[1])))"
+
+
+def _daily_discounts(promos: DataFrame, stretches: Sequence[tuple[date, date]]) -> DataFrame:
     """For each item's promoted days, its best discount as a fraction and its number of distinct discounts."""
-    since, until = f"greatest({day_of('promo_start_utc')}, {first})", f"least({day_of('promo_end_utc')} - 1, {last})"
+    days = _days_of(stretches, day_of("promo_start_utc"), f"{day_of('promo_end_utc')} - 1")
     return (
-        promos.where(f"{since} <= {until}")
-        .selectExpr("item_key", "discount_in_percentage AS percent", f"explode(sequence({since}, {until})) AS day")
+        promos.selectExpr("item_key", "discount_in_percentage AS percent", f"explode({days}) AS order_date")
         .distinct()
-        .groupBy("item_key", F.col("day").alias("order_date"))
+        .groupBy("item_key", "order_date")
         .agg(F.expr("least(greatest(max(percent), 0), 100) / 100 AS discount"), F.count("*").alias("discounts"))
     )
 
 
-def _with_pull(panel: DataFrame) -> DataFrame:
-    """Add the factor by which a day's weekday and promotions multiply demand."""
-    weekdays = [f"coalesce(sum(IF(weekday(order_date) = {day}, units, 0)), 0) + {WEEKDAY_PRIOR}" for day in range(7)]
-    totals = panel.selectExpr(*weekdays).first()
-    factors = ", ".join(f"{7 * total / sum(totals)}D" for total in totals)
-    panel = panel.selectExpr("*", f"array({factors})[weekday(order_date)] * overlap AS rhythm")
-    response = (
-        panel.where("offset < 0")
-        .selectExpr(
-            "units",
-            f"rhythm * avg(units / rhythm) {_PER_CATEGORY} AS usual",
-            f"pressure - avg(pressure) {_PER_CATEGORY} AS extra",
-        )
-        .selectExpr(f"greatest(sum((units - usual) * extra) / (sum(usual * extra * extra) + {RESPONSE_PRIOR}), 0)")
-        .first()[0]
+def _weekday_factors(history: DataFrame) -> list[float]:
+    """Each day is held against the weeks around it, so that growth and seasons are not taken for weekdays."""
+    compared = history.where("offset < 0").selectExpr("*", f"overlap * {_nearby('units', 'overlap')} AS usual")
+
+    def total(column: str, day: int) -> str:
+        return f"(coalesce(sum(trust * {column}) FILTER (WHERE weekday(order_date) = {day}), 0) + {WEEKDAY_PRIOR})"
+
+    return list(compared.selectExpr(*(f"{total('units', day)} / {total('usual', day)}" for day in range(7))).first())
+
+
+def _promotion_response(history: DataFrame) -> float:
+    compared = history.where("offset < 0").selectExpr(
+        "*", f"rhythm * {_nearby('units', 'rhythm')} AS usual", f"pressure - {_nearby('pressure', '1')} AS extra"
     )
-    return panel.selectExpr("*", f"rhythm * (1 + {response}D * pressure) AS pull")
+    slope = f"sum(trust * (units - usual) * extra) / (sum(trust * usual * extra * extra) + {RESPONSE_PRIOR})"
+    return compared.selectExpr(f"greatest({slope}, 0)").first()[0]
+
+
+def _nearby(amount: str, per: str) -> str:
+    return f"sum(trust * {amount}) {_AROUND} / sum(trust * {per}) {_AROUND}"
 
 
-def _with_prediction(panel: DataFrame) -> DataFrame:
+def _with_prediction(history: DataFrame) -> DataFrame:
     averages = []
     for name, half_life in HALF_LIVES.items():
-        weight = f"IF(offset < 0, pow(2, offset / {half_life}), 0)"
+        weight = f"trust * pow(2, offset / {half_life})"
         units, pull = f"sum({weight} * units) {_PER_CATEGORY}", f"sum({weight} * pull) {_PER_CATEGORY}"
         averages += [
             f"{units} AS {name}_units",
             f"{units} / {pull} AS {name}_level",
             f"sum({weight} * pull * offset) {_PER_CATEGORY} / {pull} AS {name}_offset",
         ]
-    slope = f"(quick_level - slow_level) / (quick_offset - slow_offset) * quick_units / (quick_units + {TREND_UNITS})"
+    # In a history of a few days the two averages are of nearly the same age, and their gap says nothing.
+    apart = f"greatest(quick_offset - slow_offset, {HALF_LIVES['quick']})"
+    slope = f"(quick_level - slow_level) / {apart} * quick_units / (quick_units + {TREND_UNITS})"
     level = f"slow_level + {slope} * ({TREND_DAMPING} * offset - slow_offset)"
     predicted = f"greatest(({level}) * pull - {MEDIAN_GAP}, 0) AS predicted_units"
-    return panel.selectExpr("*", *averages).selectExpr("*", predicted)
+    return history.selectExpr("*", *averages).selectExpr("*", predicted)

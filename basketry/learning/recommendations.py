@@ -15,16 +15,17 @@ from basketry.affinity.itemsets import order_baskets
 from basketry.functions.times import literal
 from basketry.learning.backtest import Backtest
 from basketry.models.facts import ORDER_TIME
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up_measured
 from basketry.operators.pairs import Baskets, frequent_pairs
 from basketry.operators.sequences import numbered
 from basketry.plans.warehouse import open_shop
 from basketry.session import run_together
 from basketry.sources.scratch import materialize
 
-# An item votes for this many companions, each of which must share this many orders with it.
-COMPANIONS = 5
+# An item votes for every companion that shares this many orders with it, and whose chance of being in
+# its orders exceeds that of being in any order by this much.
 MIN_SHARED_ORDERS = 3
+MIN_STRENGTH = 0.01
 
 # Added to an item's orders, so that a few coincidences do not make a strong rule.
 SHRINKAGE_ORDERS = 10
@@ -37,18 +38,30 @@ _FULL_VOTE = 10**7
 
 
 def item_recommendations(
-    spark: SparkSession, source: str, cutoff: date = defaults.LAST_QUARTER, per_customer: int = 5
+    spark: SparkSession,
+    source: str,
+    cutoff: date = defaults.LAST_QUARTER,
+    per_customer: int = 5,
+    min_shared_orders: int = MIN_SHARED_ORDERS,
+    min_strength: float = MIN_STRENGTH,
 ) -> DataFrame:
-    """For each customer known at `cutoff`, the best items that others had bought by then and they had not."""
-    return recommend_items(open_shop(spark, source).priced_lines, cutoff, per_customer).reported()
+    """For each customer known at `cutoff`, the best items that others had bought by then and they had not.
+
+    Links between items are chosen by `min_shared_orders` and `min_strength` alone, however many an item has.
+    Their strengths add up to less than its mean basket size, so it cannot have very many.
+    """
+    lines = open_shop(spark, source).priced_lines
+    return recommend_items(lines, cutoff, per_customer, min_shared_orders, min_strength).reported()
 
 
-def recommend_items(priced_lines: DataFrame, cutoff: date, per_customer: int) -> Backtest:
+def recommend_items(
+    priced_lines: DataFrame, cutoff: date, per_customer: int, min_shared_orders: int, min_strength: float
+) -> Backtest:
     """The recommendations, scored by later purchases against offering the items with the most buyers."""
     columns = ("purchase_key", "customer_key", "item_key", f"{ORDER_TIME} < {literal(cutoff)} AS is_known")
     purchases = materialize(priced_lines.where("customer_key IS NOT NULL").selectExpr(*columns).distinct(), "purchases")
     known, later = purchases.where("is_known"), purchases.where("NOT is_known")
-    owned = known.groupBy("customer_key", "item_key").agg(F.count("*").alias("times"))
+    owned = materialize(known.groupBy("customer_key", "item_key").agg(F.count("*").alias("times")), "owned")
     popularity = owned.groupBy("item_key").agg(F.count("*").alias("buyers"), F.sum("times").alias("orders"))
     baskets, items = run_together(
         purchases.sparkSession,
@@ -57,8 +70,10 @@ def recommend_items(priced_lines: DataFrame, cutoff: date, per_customer: int) ->
             lambda: materialize(numbered(popularity, ["-buyers", "item_key"], "place"), "items"),
         ],
     )
-    proposals = materialize(_proposals(items, baskets, per_customer), "proposals")
-    candidates = look_up(_unowned_places(owned, proposals, per_customer), items, ["place"], "inner")
+    companions = _companions(items, baskets, min_shared_orders, min_strength)
+    proposals = materialize(_fillers(items, per_customer).union(companions), "proposals")
+    places = _unowned_places(owned, proposals, per_customer)
+    candidates = look_up_measured(places, items, "place", spread_by="customer_key", how="inner")
     offers = materialize(_best(candidates, baskets.count, per_customer), "offers")
 
     hits = offers.join(later, ["customer_key", "item_key"], "left_semi")
@@ -67,40 +82,35 @@ def recommend_items(priced_lines: DataFrame, cutoff: date, per_customer: int) ->
     return Backtest("Item recommendations", picks, scores.asDict())
 
 
-def _proposals(items: DataFrame, baskets: Baskets, per_customer: int) -> DataFrame:
-    """What owning an item speaks for, as (place, votes), where an item's place is its popularity rank.
+def _fillers(items: DataFrame, per_customer: int) -> DataFrame:
+    """Proposals (item_key, place, votes) that owning an item always makes; a place is a rank in popularity.
 
-    Besides its companions, it proposes its own place with null votes, which rules that one out,
-    and the next few places without votes. The most popular items that a customer lacks always lie
-    just behind an owned one or at the top of the list, so every customer's list can be filled.
+    It proposes its own place with null votes, which rules that one out, and the next few places without
+    votes. The most popular items that a customer lacks always lie just behind an owned one or at the top
+    of the list, so every customer's list can be filled.
     """
     neighbours = f"array(struct(place, NULL AS votes), {_places_behind('place', per_customer)})"
-    return items.join(_companions(items, baskets), "item_key", "left").selectExpr(
-        "item_key", f"concat({neighbours}, coalesce(companions, array())) AS proposals"
-    )
+    return items.selectExpr("item_key", f"inline({neighbours})")
 
 
-def _companions(items: DataFrame, baskets: Baskets) -> DataFrame:
-    """Each item's closest `companions`, with votes for how much likelier they are in its orders than in any."""
-    pairs = frequent_pairs(baskets, MIN_SHARED_ORDERS).selectExpr("*", "stack(2, a, b, b, a) AS (item_key, other)")
-    pairs = look_up(pairs, items.select("item_key", "orders"), ["item_key"])
-    excess = f"together / (orders + {SHRINKAGE_ORDERS}) - other_orders / {baskets.count}"
+def _companions(items: DataFrame, baskets: Baskets, min_shared_orders: int, min_strength: float) -> DataFrame:
+    """Proposals of each item's companions, with votes for how much likelier they are in its orders than in any."""
+    pairs = frequent_pairs(baskets, min_shared_orders).selectExpr("*", "stack(2, a, b, b, a) AS (item_key, other)")
+    pairs = look_up_measured(pairs, items.select("item_key", "orders"), "item_key", spread_by="other")
+    others = items.selectExpr("item_key AS other", "orders AS other_orders", "place")
+    strength = f"together / (orders + {SHRINKAGE_ORDERS}) - other_orders / {baskets.count}"
     return (
-        look_up(pairs, items.selectExpr("item_key AS other", "orders AS other_orders", "place"), ["other"])
-        .selectExpr("*", f"floor(({excess}) * {_FULL_VOTE}) AS votes")
-        .where("votes > 0")
-        .selectExpr("*", "row_number() OVER (PARTITION BY item_key ORDER BY votes DESC, place) AS closeness")
-        .where(f"closeness <= {COMPANIONS}")
-        .groupBy("item_key")
-        .agg(F.expr("collect_list(struct(place, votes)) AS companions"))
+        look_up_measured(pairs, others, "other", spread_by="item_key")
+        .where(f"{strength} >= {min_strength}")
+        .selectExpr("item_key", "place", f"floor(({strength}) * {_FULL_VOTE}) AS votes")
     )
 
 
 def _unowned_places(owned: DataFrame, proposals: DataFrame, per_customer: int) -> DataFrame:
     top_of_list = f"inline(array({_places_behind('0L', per_customer)}))"
     return (
-        look_up(owned, proposals, ["item_key"])
-        .selectExpr("customer_key", "times", "inline_outer(proposals)")
+        look_up_measured(owned, proposals, "item_key", spread_by="customer_key")
+        .select("customer_key", "times", "place", "votes")
         .union(owned.select("customer_key").distinct().selectExpr("*", "1 AS times", top_of_list))
         .groupBy("customer_key", "place")
         .agg(F.expr("sum(times * votes) AS votes"), F.expr("bool_or(votes IS NULL) AS is_owned"))

@@ -1,5 +1,6 @@
 """Who will order again."""
 
+import logging
 from datetime import date, timedelta
 from functools import partial
 
@@ -18,6 +19,8 @@ from basketry.plans.warehouse import open_shop
 from basketry.session import run_together
 from basketry.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Every history is padded by this many days, so that one first order does not read as a fast pace.
 PRIOR_DAYS = 30
 
@@ -45,12 +48,19 @@ def predict_returns(orders: DataFrame, cutoff: date, days: int) -> Backtest:
     """A logistic regression that learns from the same question asked `days` earlier, whose answer is known.
 
     Its area under the ROC curve is compared with ranking by the last order, and its squared error
-    with giving everyone the true return rate.
+    with giving everyone the true return rate. If the earlier question had only one answer, there is
+    nothing to learn from: a fixed rule stands in, with a warning, and the scores say so under `is_fitted`.
     """
     rehearsal = cutoff - timedelta(days)
     histories = materialize(_histories(orders, [rehearsal, cutoff], days), "histories")
     known, current = (histories.where(f"cutoff = {literal(day)}") for day in (rehearsal, cutoff))
-    scored = _with_probability(current, known).selectExpr(
+    is_fitted = known.select("returned").distinct().count() == 2
+    if is_fitted:
+        predicted = _with_probability(current, known)
+    else:
+        log.warning("Customers known on %s all came back or all stayed away, so a fixed rule is used", rehearsal)
+        predicted = current.selectExpr("*", "exp(-missed_orders) AS return_probability")
+    scored = predicted.selectExpr(
         "customer_key", "return_probability", "returned", "CAST(returned AS DOUBLE) AS label", "-silence AS freshness"
     )
     scored = materialize(scored, "returns")
@@ -59,7 +69,7 @@ def predict_returns(orders: DataFrame, cutoff: date, days: int) -> Backtest:
     )
     jobs = [errors.first, partial(_auc, scored, "return_probability"), partial(_auc, scored, "freshness")]
     squared_errors, model_auc, baseline_auc = run_together(orders.sparkSession, jobs)
-    scores = {"model_auc": model_auc, "baseline_auc": baseline_auc, **squared_errors.asDict()}
+    scores = {"model_auc": model_auc, "baseline_auc": baseline_auc, **squared_errors.asDict(), "is_fitted": is_fitted}
     return Backtest("Return prediction", scored.drop("label", "freshness"), scores)
 
 
@@ -84,9 +94,6 @@ def _histories(orders: DataFrame, cutoffs: list[date], days: int) -> DataFrame:
 
 
 def _with_probability(current: DataFrame, known: DataFrame) -> DataFrame:
-    if known.select("returned").distinct().count() < 2:
-        # With nothing to learn from, the chance falls with each order that a customer has missed.
-        return current.selectExpr("*", "exp(-missed_orders) AS return_probability")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = assembler.transform(known).selectExpr("features", "CAST(returned AS DOUBLE) AS label")
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from basketry.learning.forecast import category_demand_forecast
-from basketry.learning.promo_effect import promo_causal_effect
+from basketry.learning.forecast import category_demand_forecast, demand_history, forecast_demand
+from basketry.learning.promo_effect import branch_promo_effect, promo_causal_effect
 from basketry.learning.recommendations import item_recommendations
 from basketry.learning.retention import customer_return_prediction
 from basketry.learning.segments import customer_segments
+from basketry.reports.promotions import promo_lift_by_strength
 from tests.expected import defined, rows
 from tests.shops import COLUMNS, item_log, order, promo, write_shop
 
@@ -65,6 +66,25 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, unruly_shop, tmp_
     assert full and all(0 <= units < math.inf for units in full)
 
 
+def test_the_forecast_learns_from_early_orders_and_shrugs_off_stray_ones(spark):
+    promos = spark.createDataFrame(
+        [], "item_key STRING, promo_start_utc TIMESTAMP_NTZ, promo_end_utc TIMESTAMP_NTZ, discount_in_percentage LONG"
+    )
+
+    def fitted(units: dict) -> tuple[list, list]:
+        sales = spark.createDataFrame(units.items(), "order_date DATE, quantity LONG")
+        history = demand_history(sales.selectExpr("*", "'Dips' AS category", "'a' AS item_key"), promos, DECEMBER, 7)
+        backtest = forecast_demand(history, DECEMBER)
+        return backtest.scores["weekday_factors"], [units for (units,) in rows(backtest.predictions, "predicted_units")]
+
+    steady = {DECEMBER - timedelta(n): 100 for n in range(1, 335)}
+    busy_mondays = {day: 160 for day in steady if day.month < 5 and day.weekday() == 0}
+    monday, *others = fitted(steady | busy_mondays)[0]
+    assert monday > 1.15 * max(others)
+    strays = {date(1500, 1, 1): 1, DECEMBER - timedelta(2): 999_999_999}
+    assert fitted(steady | strays)[1] == pytest.approx([100] * 7, abs=7)
+
+
 def purchases_around_october(source: str) -> tuple[dict, dict]:
     before, after = defaultdict(set), defaultdict(set)
     for line in defined("priced_lines", source):
@@ -101,6 +121,22 @@ def test_recommendations_do_not_see_later_orders(spark, unruly_shop, tmp_path):
     assert picks == rows(item_recommendations(spark, without_orders_since(unruly_shop, OCTOBER, tmp_path)))
 
 
+def test_an_items_sixth_companion_can_be_recommended(spark, tmp_path):
+    companions = [f"companion {n}" for n in range(1, 7)]
+    baskets = [["hub", item] for n, item in enumerate(companions) for _ in range(12 - n)] + [["best seller"]] * 20
+    baskets += [[f"other {n % 40}"] for n in range(600)]
+    bought = [(f"c{n}", items) for n, items in enumerate(baskets)] + [("fan", ["hub", *companions[:5]])] * 9
+    orders = [order(f"o{n}", "2023-05-01 12:00:00", [(i, 1) for i in items], who) for n, (who, items) in enumerate(bought)]
+    logs = [item_log(item, "2023-01-01 00:00:00", 1) for item in set().union(*baskets)]
+    assert ("fan", 1, "companion 6") in rows(item_recommendations(spark, write_shop(tmp_path, orders, logs)))
+
+
+def test_return_prediction_says_when_it_had_nothing_to_learn_from(spark, tmp_path, caplog):
+    source = write_shop(tmp_path, [order("only", "2023-09-01 12:00:00")])
+    assert rows(customer_return_prediction(spark, source), "customer_key") == [("ann",)]
+    assert "a fixed rule is used" in caplog.text
+
+
 def test_return_prediction_ranks_well_and_is_calibrated(spark, medium_shop):
     times = defaultdict(list)
     for row in defined("stg_purchase_logs", medium_shop):
@@ -189,3 +225,46 @@ def test_promotion_effects_add_up_on_unruly_data(spark, unruly_shop):
     for row in effects:
         assert row.own_lift == pytest.approx(row.promo_units - row.expected_units, abs=1e-3)
         assert math.isfinite(row.net_effect)
+    (shop,) = (row for row in effects if row.scope == "shop")
+    promoted = [line for line in defined("basket_line_offers", unruly_shop) if line["was_on_promo"] and line["list_price"]]
+    assert shop.promo_units == sum(max(line["quantity"], 0) for line in promoted)
+
+
+def long_tail_shop(folder, seed: int, lift_of_rank=lambda rank: 1) -> str:
+    """Made-up demand: 2,400 items with popularity 1 / rank, each promoted twice at random for two weeks."""
+    draw, first_day, ranks = np.random.default_rng(seed), date(2023, 1, 1), np.arange(1, 2401)
+    starts, orders = draw.integers(0, 351, (len(ranks), 2)), []
+    for day in range(365):
+        promoted = ((starts <= day) & (day < starts + 14)).any(axis=1)
+        units = draw.poisson(60 / ranks * np.where(promoted, lift_of_rank(ranks), 1))
+        baskets = np.array_split(draw.permutation(np.repeat(ranks, units)), 50)
+        time = f"{first_day + timedelta(day)} 12:00:00"
+        orders += [order(f"{day}-{n}", time, [(f"i{rank}", 1) for rank in items]) for n, items in enumerate(baskets)]
+    logs = [item_log(f"i{n}", "2022-12-01 00:00:00", 1, f"c{n % 12}", brand_name=f"b{n // 12 % 40}") for n in ranks]
+    windows = [(rank, first_day + timedelta(start)) for rank, own in zip(ranks, starts.tolist()) for start in own]
+    return write_shop(folder, orders, logs, [promo(f"i{rank}", day, day + timedelta(14)) for rank, day in windows])
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_promotions_without_effect_show_none(spark, tmp_path, seed):
+    source = long_tail_shop(tmp_path, seed)
+    fifths = rows(promo_lift_by_strength(spark, source), "strength", "lift", "promo_units")
+    assert [strength for strength, _, _ in fifths] == [1, 2, 3, 4, 5]
+    assert all(abs(lift - 1) < 3.3 / math.sqrt(units) for _, lift, units in fifths)
+
+    effects = promo_causal_effect(spark, source).collect()
+    assert len(effects) == 13 and {row.verdict for row in effects} == {"unclear"}
+    assert all(abs(row.net_effect) < 3 * row.standard_error for row in effects)
+    assert np.std([row.net_effect / row.standard_error for row in effects]) > 0.4
+
+
+def test_a_lift_of_the_weak_items_alone_is_found(spark, tmp_path):
+    source = long_tail_shop(tmp_path, 0, lambda rank: np.where(rank > 600, 2, 1))
+    lifts = dict(rows(promo_lift_by_strength(spark, source), "strength", "lift"))
+    assert (lifts[1], lifts[5]) == pytest.approx((2, 1), rel=0.08)
+
+
+def test_only_the_branchs_shoppers_stock_up(spark, medium_shop):
+    main, branch = (job(spark, medium_shop).where("scope = 'shop'").first() for job in (promo_causal_effect, branch_promo_effect))
+    assert main.own_lift > 0 and branch.own_lift > 0
+    assert branch.later_effect / branch.own_lift < min(0, main.later_effect / main.own_lift)
