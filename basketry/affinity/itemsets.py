@@ -1,15 +1,20 @@
 """Pairs and larger sets of items that often share an order."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import look_up
-from basketry.operators.pairs import Baskets, frequent_among, frequent_pairs, pair_occurrences
+from basketry.functions.text import quoted
+from basketry.operators.joins import look_up_measured
+from basketry.operators.pairs import Baskets, frequent_among, frequent_pairs, heaviest_pairs, pair_occurrences
 from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
+# The best pairs are first sought among so many items, which nearly always settles the list.
+LEADING_ITEMS = 256
+
 
 def order_baskets(priced_lines: DataFrame) -> Baskets:
     """Each order's distinct items; quantities and repeated lines do not matter."""
@@ -18,9 +23,9 @@ def order_baskets(priced_lines: DataFrame) -> Baskets:
 
 def counted_pairs(baskets: Baskets, at_least: int) -> DataFrame:
     """The frequent pairs (a, b, together), with the number of all baskets that hold each item."""
-    pairs, counts = frequent_pairs(baskets, at_least), baskets.item_counts()
-    for side in ("a", "b"):
-        pairs = look_up(pairs, counts.selectExpr(f"item AS {side}", f"baskets AS orders_{side}"), [side])
+    pairs, counts = frequent_pairs(baskets, at_least), materialize(baskets.item_counts(), "item-counts")
+    for side, other in ("ab", "ba"):
+        pairs = look_up_measured(pairs, counts.toDF(side, f"orders_{side}"), side, spread_by=other)
     return pairs
 
 
@@ -43,18 +48,19 @@ def co_purchase_affinity(spark: SparkSession, source: str, min_orders: int = 5)
 def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, max_size: int = 4) -> DataFrame:
     """Every set of two to `max_size` items that `min_orders` orders contain.
 
-    A set is a prefix and a pair. For the next size, a basket is split by the longer prefixes, and
-    keeps under each just the items that made a frequent set with it.
+    Rarer items are dropped first. A set is a prefix and a pair. For the next size, a basket is split by
+    the longer prefixes, and keeps under each just the items that made a frequent set with it.
     """
-    lines = open_shop(spark, source).priced_lines
-    members = lines.selectExpr("purchase_key AS basket", "CAST(array() AS ARRAY<STRING>) AS prefix", "item_key AS item")
-    found = []
-    for _ in range(2, max_size + 1):
-        occurrences = pair_occurrences(Baskets.gather(members), min_orders)
-        frequent = materialize(frequent_among(occurrences, min_orders), "itemsets")
-        found.append(frequent)
-        survivors = occurrences.join(frequent, ["prefix", "a", "b"], "left_semi")
-        members = survivors.selectExpr("basket", "array_append(prefix, a) AS prefix", "b AS item")
+    baskets = order_baskets(open_shop(spark, source).priced_lines).without_rare_items(min_orders)
+    baskets = replace(baskets, rows=baskets.rows.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS prefix"))
+    found, itemset = [], "concat(prefix, array(a, b)) AS itemset"
+    for size in range(2, max_size + 1):
+        occurrences = pair_occurrences(baskets, min_orders)
+        found.append(materialize(frequent_among(occurrences, min_orders), "itemsets"))
+        if size < max_size:
+            frequent = found[-1].selectExpr(itemset)
+            survivors = look_up_measured(occurrences.selectExpr("*", itemset), frequent, "itemset", "basket", "left_semi")
+            baskets = Baskets.gather(survivors.selectExpr("basket", "array_append(prefix, a) AS prefix", "b AS item"))
     return reduce(DataFrame.union, found).selectExpr(
         "concat_ws(',', prefix, a, b) AS item_keys", "size(prefix) + 2L AS set_size", "together AS orders"
     )
@@ -63,38 +69,29 @@ def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, ma
 def co_purchase_top20(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
     """The item pairs whose sales rows meet most often within an order, with names and categories.
 
-    An item's own rows put a ceiling on the count of its pairs. Ranking the pairs of a few leading
-    items gives a floor for the list, and only the items that can reach it are paired up.
+    An item's own rows put a ceiling on the count of its pairs. The leading items are paired where the baskets
+    lie, which gives a floor for the list. Only if other items can reach that floor are they paired as well.
     """
-    members = materialize(
-        open_shop(spark, source)
-        .sales.groupBy("purchase_key", "item_key", "item_name_en", "category")
-        .agg(F.count("*").alias("sales"))
-        .selectExpr("*", "sales * max(sales) OVER (PARTITION BY purchase_key) AS ceiling"),
-        "order-items",
-    )
-    items = materialize(
-        members.groupBy("item_key", "item_name_en", "category").agg(F.sum("ceiling").alias("ceiling")), "items"
-    )
-    leading = _top_pairs(members, items.orderBy(F.desc("ceiling"), "item_key").limit(3 * top), top)
-    floor = leading.selectExpr(f"IF(count(*) = {top}, min(times_bought_together), 1)").first()[0]
-    pairs = _top_pairs(members, items.where(f"ceiling >= {floor}"), top)
+    sales = open_shop(spark, source).sales.groupBy("purchase_key", "item_key", "item_name_en", "category").count()
+    item = "struct(item_key AS key, count AS weight, item_name_en AS name, category) AS item"
+    baskets = Baskets.gather(sales.selectExpr("purchase_key AS basket", item))
+    members = baskets.rows.selectExpr("*", "array_max(items.weight) AS heaviest").selectExpr("*", "inline(items)")
+    ceilings = members.groupBy("key", "name", "category").agg(F.expr("sum(weight * heaviest) AS ceiling"))
+    items = materialize(ceilings, "items")
+
+    leaders = items.orderBy(F.desc("ceiling"), "key").select("key", "ceiling").head(LEADING_ITEMS + 1)
+    is_leading = f"item.key IN ({quoted(row.key for row in leaders[:LEADING_ITEMS]) or 'NULL'})"
+    leading = f"transform(filter(items, item -> {is_leading}), item -> struct(item.key AS key, item.weight AS weight))"
+    cut = Baskets(baskets.rows.selectExpr("basket", f"{leading} AS items"), baskets.count, LEADING_ITEMS)
+    pairs = materialize(heaviest_pairs(cut, top), "top-pairs")
+    (floor,) = pairs.selectExpr(f"IF(count(*) = {top}, min(together), 1)").first()
+    if len(leaders) > LEADING_ITEMS and leaders[-1].ceiling >= floor:
+        able = look_up_measured(members, items.where(f"ceiling >= {floor}").select("key"), "key", "basket", "left_semi")
+        pairs = heaviest_pairs(Baskets.gather(able.selectExpr("basket", "struct(key, weight) AS item")), top)
+
+    pairs = pairs.toDF("item_a_key", "item_b_key", "times_bought_together")
     described = {side: [f"item_{side}_key", f"item_{side}_name", f"item_{side}_category"] for side in ("a", "b")}
     for side, columns in described.items():
         pairs = items.drop("ceiling").toDF(*columns).join(F.broadcast(pairs), f"item_{side}_key")
-    return _ranked(pairs.select(*described["a"], *described["b"], "times_bought_together"), top)
-
-
-def _top_pairs(members: DataFrame, items: DataFrame, top: int) -> DataFrame:
-    kept = members.join(items, "item_key", "left_semi")
-    baskets = Baskets.gather(kept.selectExpr("purchase_key AS basket", "struct(item_key, sales) AS item"))
-    counted = (
-        pair_occurrences(baskets, 1)
-        .groupBy(F.col("a.item_key").alias("item_a_key"), F.col("b.item_key").alias("item_b_key"))
-        .agg(F.expr("sum(a.sales * b.sales) AS times_bought_together"))
-    )
-    return _ranked(counted, top)
-
-
-def _ranked(pairs: DataFrame, top: int) -> DataFrame:
-    return pairs.orderBy(F.desc("times_bought_together"), "item_a_key", "item_b_key").limit(top)
+    named = pairs.select(*described["a"], *described["b"], "times_bought_together")
+    return named.orderBy(F.desc("times_bought_together"), "item_a_key", "item_b_key").limit(top)

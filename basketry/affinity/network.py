@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from basketry.affinity.itemsets import counted_pairs, order_baskets
 from basketry.operators.components import component_roots
-from basketry.operators.joins import fits_broadcast, look_up, sized
-from basketry.operators.pairs import Baskets, partner_counts
+from basketry.operators.joins import fits_broadcast, look_up, look_up_measured, look_up_salted
+from basketry.operators.pairs import Baskets, frequent_pairs, partner_counts
 from basketry.plans.warehouse import open_shop
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import Workspace, materialize, materialize_all
+
+# Up to this width, a basket is turned into links; a wider one would make too many.
+LINKED_WIDTH = 16
 
 _STEPS_PER_CHECKPOINT = 2
 _SCORE_ROW_BYTES = 32
@@ -30,7 +33,8 @@ def co_purchase_clusters(spark: SparkSession, source: str, min_orders: int = 3,
         .join(roots, "item_key", "left")
         .selectExpr("item_key", "coalesce(cluster_key, item_key) AS cluster_key")
     )
-    return look_up(items, sizes, ["cluster_key"]).fillna(1, "cluster_size")
+    counts = sizes.toDF("cluster_key", "count")
+    return look_up_salted(items, sizes, "cluster_key", spread_by="item_key", counts=counts).fillna(1, "cluster_size")
 
 
 def co_purchase_item_rank(spark: SparkSession, source: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -42,27 +46,42 @@ def co_purchase_item_rank(spark: SparkSession, source: str, steps: int = 20, dam
 
 
 def _page_rank(baskets: Baskets, nodes: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Scores travel through baskets instead of links, so a step costs one row per line, not per pair.
+    """Every item pays an equal share for each partner in each of its baskets, and receives what they pay.
 
-    Every item pays an equal share for each partner in each of its baskets, and receives what the
-    others in those baskets pay.
+    Narrow baskets are added up to weighted links once. In wide ones the shares travel through the basket,
+    so that a step costs one row per line and not per pair.
     """
-    count = max(nodes.count(), 1)
-    shared = baskets.rows.where("size(items) > 1").selectExpr("monotonically_increasing_id() AS basket", "items")
-    lines = shared.selectExpr("basket", "size(items) - 1 AS partners", "explode(items) AS item")
-    members = materialize(look_up(lines, nodes, ["item"]).drop("item"), "members")
+    spark, count = nodes.sparkSession, max(nodes.count(), 1)
+    lines = look_up_measured(baskets.members().where("width > 1"), nodes, "item", spread_by="basket")
+    numbered = Baskets.gather(lines.selectExpr("basket", "node AS item"))
+    narrow = Baskets(numbered.rows.where(f"size(items) <= {LINKED_WIDTH}"), numbered.count, LINKED_WIDTH)
+    links, members = materialize_all(
+        links=frequent_pairs(narrow, 1).selectExpr("stack(2, a, b, b, a) AS (node, other)", "together AS partners"),
+        members=numbered.members()
+        .where(f"width > {LINKED_WIDTH}")
+        .selectExpr("item AS node", "basket AS other", "width - 1 AS partners"),
+    )
+    small = fits_broadcast(spark, count * _SCORE_ROW_BYTES)
+    uses = links.select("node").union(members.select("node")).groupBy("node").count()
+    uses = None if small else materialize(uses, "uses")
+
+    def with_shares(rows: DataFrame, scores: DataFrame) -> DataFrame:
+        shares = scores.selectExpr("node", "score / weight AS share")
+        if small:
+            return look_up(rows, F.broadcast(shares), ["node"])
+        return look_up_salted(rows, shares, "node", spread_by="other", counts=uses)
+
     weight = F.sum("partners").alias("weight")
-    scores = members.groupBy("node").agg(weight).selectExpr("*", f"{1 / count}D AS score")
-    if fits_broadcast(members.sparkSession, count * _SCORE_ROW_BYTES):
-        members = members.repartition("basket")
-    for step in range(1, steps + 1):
-        shares = sized(scores.selectExpr("node", "score / weight AS share"), count * _SCORE_ROW_BYTES)
-        scores = (
-            look_up(members, shares, ["node"])
-            .selectExpr("node", "partners", "sum(share) OVER (PARTITION BY basket) - share AS received")
-            .groupBy("node")
-            .agg(weight, F.expr(f"{(1 - damping) / count}D + {damping}D * sum(received) AS score"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-    return scores
+    scores = links.drop("other").union(members.drop("other")).groupBy("node").agg(weight, F.lit(1 / count).alias("score"))
+    with Workspace(spark, "scores") as work:
+        for step in range(1, steps + 1):
+            linked = with_shares(links, scores).selectExpr("other AS node", "partners", "partners * share AS received")
+            others_pay = "sum(share) OVER (PARTITION BY other) - share"
+            scores = (
+                linked.union(with_shares(members, scores).selectExpr("node", "partners", others_pay))
+                .groupBy("node")
+                .agg(weight, F.expr(f"{(1 - damping) / count}D + {damping}D * sum(received) AS score"))
+            )
+            if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
+                scores = work.materialize(scores)
+        return materialize(scores, "scores")

@@ -6,12 +6,12 @@ of it is paired tile by tile, all over the cluster.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up, look_up_measured, shuffle_partitions
 from basketry.sources.scratch import materialize
 
 WIDE = 256
@@ -46,6 +46,12 @@ class Baskets:
         """Each item with the number of `baskets` that hold it."""
         return self.members().groupBy(*self.group, "item").agg(F.count("*").alias("baskets"))
 
+    def without_rare_items(self, at_least: int) -> "Baskets":
+        """Ungrouped baskets without the items that fewer than `at_least` of them hold."""
+        frequent = materialize(self.item_counts().where(f"baskets >= {at_least}").select("item"), "frequent-items")
+        members = self.members().select("basket", "item")
+        return Baskets.gather(look_up_measured(members, frequent, "item", spread_by="basket", how="left_semi"))
+
 
 def frequent_pairs(baskets: Baskets, at_least: int) -> DataFrame:
     """The items a < b that share `at_least` baskets, with the number of those as `together`."""
@@ -58,24 +64,48 @@ def frequent_among(occurrences: DataFrame, at_least: int) -> DataFrame:
 
 
 def pair_occurrences(baskets: Baskets, at_least: int) -> DataFrame:
-    """Rows (basket, a, b) for every pair a < b that shares `at_least` baskets, and for some rarer ones.
+    """Rows (basket, a, b) for every pair a < b that shares `at_least` baskets, and for some rarer ones."""
+    narrow = _narrow_pairs(baskets)
+    return narrow if baskets.widest <= WIDE else narrow.unionByName(_wide_pairs(baskets, at_least))
+
+
+def heaviest_pairs(baskets: Baskets, top: int) -> DataFrame:
+    """Of items that are structs (key, weight), the `top` pairs of keys a < b by `together`; ties go by key.
+
+    `together` sums the product of the two weights over all baskets. A pair that shares only one basket can
+    make the list only if both items are among that basket's `top` + 1 heaviest, so a wide basket is searched
+    for the pairs that recur and otherwise pairs just those few.
+    """
+    products = _narrow_pairs(baskets).selectExpr("a.key AS a", "b.key AS b", "a.weight * b.weight AS product")
+    if baskets.widest > WIDE:
+        wide = baskets.rows.where(f"size(items) > {WIDE}")
+        by_weight = "sort_array(transform(items, item -> struct(-item.weight AS lightness, item.key AS key))).key"
+        leading = wide.selectExpr("basket", f"sort_array(slice({by_weight}, 1, {top + 1})) AS items")
+        plain = replace(baskets, rows=baskets.rows.selectExpr("basket", "items.key AS items"))
+        found = _wide_pairs(plain, 2).unionByName(_pairs_in_rows(leading)).distinct()
+        for side in ("a", "b"):
+            weights = wide.selectExpr("basket", f"inline(items) AS ({side}, weight_{side})")
+            found = found.join(weights.hint("merge"), ["basket", side])
+        products = products.union(found.selectExpr("a", "b", "weight_a * weight_b"))
+    totals = products.groupBy("a", "b").agg(F.sum("product").alias("together"))
+    return totals.orderBy(F.desc("together"), "a", "b").limit(top)
+
+
+def _wide_pairs(baskets: Baskets, at_least: int) -> DataFrame:
+    """The part of `pair_occurrences` that lies in wide baskets.
 
     Each item sits out its `at_least - 1` widest wide baskets. Two items that share `at_least`
     baskets still meet in the narrowest of them, and are then looked up in those they sat out.
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
     """
-    group, narrow = baskets.group, _narrow_pairs(baskets)
-    if baskets.widest <= WIDE:
-        return narrow
-
-    wide = baskets.members().where(f"width > {WIDE}")
+    group, wide = baskets.group, baskets.members().where(f"width > {WIDE}")
     if at_least == 1:
-        return narrow.unionByName(_tiled_pairs(wide, wide, group).where("a < b"))
+        return _tiled_pairs(wide, wide, group).where("a < b")
 
     sitting_out = materialize(_widest_per_item(wide, group, at_least - 1), "widest-baskets")
     taking_part = wide.join(sitting_out, ["basket", *group, "item"], "left_anti")
-    met = narrow.unionByName(_tiled_pairs(taking_part, taking_part, group).where("a < b"))
-    proposed = met.select(*group, "a", "b").distinct()
+    met = _tiled_pairs(taking_part, taking_part, group).where("a < b")
+    proposed = met.unionByName(_narrow_pairs(baskets)).select(*group, "a", "b").distinct()
 
     def missed(absent: str, other: str, others: DataFrame) -> DataFrame:
         sat_out = sitting_out.selectExpr("basket", *group, f"item AS {absent}")
@@ -107,11 +137,12 @@ def partner_counts(baskets: Baskets) -> DataFrame:
 
 
 def _narrow_pairs(baskets: Baskets) -> DataFrame:
-    return (
-        baskets.rows.where(f"size(items) BETWEEN 2 AND {WIDE}")
-        .selectExpr("*", "posexplode(items) AS (place, a)")
-        .selectExpr("basket", *baskets.group, "a", "explode(slice(items, place + 2, size(items))) AS b")
-    )
+    return _pairs_in_rows(baskets.rows.where(f"size(items) BETWEEN 2 AND {WIDE}"))
+
+
+def _pairs_in_rows(rows: DataFrame) -> DataFrame:
+    placed = rows.selectExpr("*", "posexplode(items) AS (place, a)")
+    return placed.selectExpr("* EXCEPT (items, place)", "explode(slice(items, place + 2, size(items))) AS b")
 
 
 def _widest_per_item(members: DataFrame, group: Sequence[str], count: int) -> DataFrame:
@@ -131,5 +162,5 @@ def _tiled_pairs(left: DataFrame, right: DataFrame, group: Sequence[str]) -> Dat
     visits = left.selectExpr("basket", *group, "item AS a", f"explode(sequence(0, (width - 1) DIV {WIDE})) AS tile")
     tiles = right.selectExpr("basket", *group, "item AS b", f"place DIV {WIDE} AS tile")
     # Small inputs make large outputs here, so adaptive execution must not merge the partitions.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     return visits.repartition(tasks, *tile).join(tiles.repartition(tasks, *tile).hint("merge"), tile).drop("tile")

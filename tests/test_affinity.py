@@ -4,17 +4,26 @@ import pytest
 
 from basketry.affinity import itemsets, network
 from basketry.operators import pairs
-from tests.expected import assert_as_defined, rows
+from tests.expected import assert_as_defined, assert_same, result_of, rows
 from tests.shops import item_log, order, write_shop
 
 
 @pytest.mark.parametrize("job", [itemsets.frequent_itemsets, itemsets.co_purchase_top20, network.co_purchase_clusters])
 def test_wide_baskets_change_no_result(spark, unruly_shop, monkeypatch, job):
     monkeypatch.setattr(pairs, "WIDE", 3)
+    monkeypatch.setattr(itemsets, "LEADING_ITEMS", 3)
     assert_as_defined(job(spark, unruly_shop), job.__name__, unruly_shop)
 
 
-def test_the_top_pair_need_not_hold_a_best_seller(spark, tmp_path):
+def test_ranks_are_the_same_through_wide_baskets_and_without_broadcasts(spark, unruly_shop, monkeypatch, settings):
+    usual = result_of(network.co_purchase_item_rank(spark, unruly_shop, steps=3))
+    monkeypatch.setattr(network, "LINKED_WIDTH", 3)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same(result_of(network.co_purchase_item_rank(spark, unruly_shop, steps=3)), usual)
+
+
+def test_the_top_pair_need_not_hold_a_best_seller(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(itemsets, "LEADING_ITEMS", 3)
     baskets = [[item] for item in "abcd"] * 9 + [["a", "b"]] * 2 + [["x", "x", "y"], ["x", "y"]]
     orders = [order(f"o{n}", "2023-05-01 12:00:00", [(item, 1) for item in items]) for n, items in enumerate(baskets)]
     source = write_shop(tmp_path, orders, [item_log(item, "2023-01-01 00:00:00", 1) for item in "abcdxy"])

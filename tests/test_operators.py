@@ -133,6 +133,13 @@ def test_a_giant_basket_is_searched_rather_than_multiplied_out(spark):
     assert rows(pairs.partner_counts(baskets).groupBy("partners").count()) == [(49_999, 50_000)]
 
 
+def test_the_heaviest_pairs_of_a_giant_basket_are_found_among_few(spark):
+    members = spark.range(50_000).selectExpr("0 AS basket", "id AS key", "IF(id = 40000, 3, 1) AS weight")
+    members = members.union(spark.sql("VALUES (1, 700, 1), (1, 800, 3)"))
+    baskets = pairs.Baskets.gather(members.selectExpr("basket", "struct(key, weight) AS item"))
+    assert rows(pairs.heaviest_pairs(baskets, 20)) == [*((n, 40_000, 3) for n in range(19)), (700, 800, 4)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
     links = [*pairwise(chain), *((1050, n) for n in range(1000, 1050)), *pairwise([2000, 2002, 2001, 2003, 2000])]
