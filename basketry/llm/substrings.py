@@ -92,17 +92,21 @@ def _repeated_chunks(texts: DataFrame, chunk_words: int, match_words: int) -> Da
     """The byte ranges whose digest occurs earlier in the corpus.
 
     Repeats within an Arrow batch are recognized on the spot and travel under their own document's key.
-    So however often a passage occurs, its digest meets at most one row per batch.
+    So however often a passage occurs, its digest meets at most one row per batch. Sorting the partitions
+    first also makes a task that is run again, after an executor was lost, form the same batches.
     """
 
     def digest_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield _digests(batch.sort_by([("doc_id", "ascending"), ("version", "ascending")]), chunk_words, match_words)
+            names = list(zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist()))
+            once = batch.filter([name != before for name, before in zip(names, [None, *names])])
+            yield _digests(once, chunk_words, match_words)
 
     layout = "doc_id long, version int, start int, end int, digest long, digest_tail int, seen boolean"
+    in_order = [F.asc_nulls_last("doc_id"), "version"]
+    chunks = texts.sortWithinPartitions(*in_order).mapInArrow(digest_chunks, layout)
     same = Window.partitionBy("digest", "digest_tail", F.expr("IF(seen, hash(doc_id, version), NULL)"))
-    place = F.rank().over(same.orderBy(F.asc_nulls_last("doc_id"), "version", "start"))
-    return texts.mapInArrow(digest_chunks, layout).withColumn("place", place).where("seen OR place > 1")
+    return chunks.withColumn("place", F.rank().over(same.orderBy(*in_order, "start"))).where("seen OR place > 1")
 
 
 def _digests(batch: pa.RecordBatch, chunk_words: int, match_words: int) -> pa.RecordBatch:
@@ -118,10 +122,7 @@ def _digests(batch: pa.RecordBatch, chunk_words: int, match_words: int) -> pa.Re
     heads, tails = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
 
     _, firsts, groups = np.unique(heads, return_index=True, return_inverse=True)
-    first = firsts[groups]
-    names = list(zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist()))
-    documents = np.cumsum([name != before for name, before in zip(names, [None, *names])])[rows]
-    seen = (tails == tails[first]) & ((documents != documents[first]) | (starts != starts[first]))
+    seen = (firsts[groups] < np.arange(len(heads))) & (tails[firsts[groups]] == tails)
     owner = {name: batch[name].take(rows) for name in ("doc_id", "version")}
     return pa.record_batch(
         {**owner, "start": starts, "end": ends, "digest": heads, "digest_tail": tails.astype(np.int32), "seen": seen}
