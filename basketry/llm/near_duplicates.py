@@ -50,15 +50,11 @@ def find_near_duplicates(
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = texts.select("doc_id", _sketch(likeness).alias("sketch")).select("doc_id", "sketch.*")
         sketches = work.materialize(sketches)
-        same_set = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest", "n_shingles")
-        nodes = work.materialize(
-            same_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("count"), F.expr("first(registers) AS registers"))
-        )
+        nodes = work.materialize(_distinct_sets(sketches))
         roots = _roots_of_nodes(texts, nodes, likeness, small_bucket, max_miss, work)
-        groups = look_up(nodes.select("digest", "node", "count"), roots, ["node"]).where("count > 1 OR root IS NOT NULL")
+        groups = look_up(nodes, roots, ["node"]).where("count > 1 OR root IS NOT NULL")
         groups = groups.selectExpr("digest", "coalesce(root, node) AS root")
-        rows = sketches.drop("registers")
-        placed = look_up_salted(rows, groups, "digest", spread_by="doc_id").selectExpr(
+        placed = look_up_salted(sketches, groups, "digest", spread_by="doc_id").selectExpr(
             "doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, coalesce(root, doc_id)) AS component_id"
         )
         return materialize(placed.selectExpr("*", "doc_id <=> component_id AS kept"), "components")
@@ -101,6 +97,12 @@ def _sketch(likeness: Likeness) -> Column:
     return over_blocks(hyperminhash, "n_shingles long, digest binary, registers binary", "text")
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One `node` for each shingle set, named by its smallest id, with the `count` of its documents."""
+    same = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest", "n_shingles")
+    return same.agg(F.min("doc_id").alias("node"), F.count("*").alias("count"), F.first("registers").alias("registers"))
+
+
 def _shared_buckets(nodes: DataFrame, likeness: Likeness, max_miss: float, work: Workspace) -> DataFrame:
     """(bucket, node, count) for the members of all buckets that have several."""
     width, (part, whole) = band_width(likeness.threshold, max_miss), likeness.ratio

@@ -60,10 +60,11 @@ def _prefixes(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFram
         )
 
     described = over_blocks(shingle_set, "n_shingles long, shingles array<long>, parity array<long>", "text")
-    sets = work.materialize(nodes.select("node", "component", described.alias("set")).select("node", "component", "set.*"))
+    sets = work.materialize(nodes.withColumn("set", described).select("node", "component", "set.*"))
     uses = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
-    counts = uses.groupBy("shingle").agg(F.count("*").alias("count"), F.expr("min(component) < max(component) AS shared"))
-    counts = work.materialize(counts.where("shared").drop("shared"))
+    is_shared = F.min("component") < F.max("component")
+    counts = uses.groupBy("shingle").agg(F.count("*").alias("count"), is_shared.alias("is_shared"))
+    counts = work.materialize(counts.where("is_shared").drop("is_shared"))
     shared = look_up_salted(uses.drop("component"), counts, "shingle", spread_by="node", how="inner", counts=counts)
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     ordered = shared.select("node", "shingle", remaining.alias("remaining")).join(sets.drop("shingles"), "node")

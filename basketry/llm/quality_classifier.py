@@ -153,10 +153,11 @@ def _training_sample(
 
     def line_features(block: TextBlock) -> pa.Array:
         (features, lengths, offsets), _, _ = describe_lines(block, kinds)
-        return struct_array(features=list_array(features.ravel(), offsets * width), lengths=list_array(lengths, offsets))
+        flat = list_array(features.ravel(), offsets * width)
+        return struct_array(features=flat, lengths=list_array(lengths, offsets))
 
-    usable = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
-    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.expr("min(label) AS label"))
+    usable = labels.where("int(label) IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    usable = usable.groupBy("doc_id").agg(F.expr("min(int(label)) AS label"))
     drawn = usable.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.groupBy("draw", "label").agg(F.max("text").alias("text"))

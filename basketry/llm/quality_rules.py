@@ -75,8 +75,8 @@ class LabelModel:
         for place, (on_good, on_bad) in enumerate(zip(self.right_on_good, self.right_on_bad)):
             # A rule that does no better than chance is ignored, never read backwards.
             if on_good + on_bad > 1:
-                in_favour, against = math.log(on_good / (1 - on_bad)), math.log((1 - on_good) / on_bad)
-                evidence.append(f"CASE votes[{place}] WHEN true THEN {in_favour}D WHEN false THEN {against}D ELSE 0 END")
+                favour, against = math.log(on_good / (1 - on_bad)), math.log((1 - on_good) / on_bad)
+                evidence.append(f"CASE votes[{place}] WHEN true THEN {favour}D WHEN false THEN {against}D ELSE 0 END")
         return F.expr(f"1 / (1 + exp(-({' + '.join(evidence)})))")
 
 
@@ -108,7 +108,8 @@ def drop_low_quality(
 def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:
     """Expectation-maximisation over the counts of each pattern of `votes`, of which there are at most 3 ** rules."""
     estimates = [_smoothed("sum(count * quality)", "sum(count)", _PRIOR_GOOD_SHARE)]
-    for weight, truth, prior in (("quality", "true", _PRIOR_RIGHT_ON_GOOD), ("1 - quality", "false", _PRIOR_RIGHT_ON_BAD)):
+    classes = (("quality", "true", _PRIOR_RIGHT_ON_GOOD), ("1 - quality", "false", _PRIOR_RIGHT_ON_BAD))
+    for weight, truth, prior in classes:
         for place in range(rules):
             total = f"sum(count * ({weight})) FILTER (WHERE votes[{place}] {{}})"
             estimates.append(_smoothed(total.format(f"= {truth}"), total.format("IS NOT NULL"), prior))

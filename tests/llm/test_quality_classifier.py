@@ -34,7 +34,8 @@ def labels(spark):
 
 @pytest.fixture(scope="module")
 def model(corpus, labels):
-    return fit_quality_model(corpus((n, page(n)) for n in range(400)), labels([(n, int(n % 5 > 0)) for n in range(400)]))
+    docs = corpus((n, page(n)) for n in range(400))
+    return fit_quality_model(docs, labels([(n, int(n % 5 > 0)) for n in range(400)]))
 
 
 def test_marginals_and_likelihood_equal_sums_over_all_labellings(chains):
@@ -59,7 +60,8 @@ def test_the_gradient_is_the_slope_of_the_loss(chains):
     loss, gradient = negative_log_likelihood(chain, features, seen, OFFSETS)
     for step, slope in zip(1e-6 * np.eye(7), gradient):
         moved = ChainModel(chain.weights + step[:3], chain.transitions + step[3:].reshape(2, 2))
-        assert (negative_log_likelihood(moved, features, seen, OFFSETS)[0] - loss) / 1e-6 == pytest.approx(slope, abs=1e-4)
+        nearby, _ = negative_log_likelihood(moved, features, seen, OFFSETS)
+        assert (nearby - loss) / 1e-6 == pytest.approx(slope, abs=1e-4)
 
 
 def test_unseen_pages_are_told_apart(corpus, model):

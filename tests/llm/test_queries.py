@@ -110,7 +110,7 @@ def test_quality_is_right_on_held_out_labels_and_never_sees_them(spark, results,
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
     scores = rows(results[queries.quality_scores])
     assert np.mean([guess == labels[n] for n, held_out, _, guess in scores if held_out and n in labels]) > 0.97
-    blinded = copy_of(lambda row: {**row, "lang": None, "source": None, **({"quality": 0} if fold(row, 3) == 1 else {})})
+    blinded = copy_of(lambda row: row | {"lang": None, "source": None} | ({"quality": 0} if fold(row, 3) == 1 else {}))
     assert rows(queries.quality_scores(spark, blinded)) == scores
 
     verdicts = rows(results[queries.quality_verdicts].where("NOT base_failed"), "doc_id", "kept")

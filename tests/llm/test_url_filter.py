@@ -25,7 +25,8 @@ CASES = {
 
 @pytest.fixture
 def pages(spark):
-    return lambda given: spark.createDataFrame(given, "page_id LONG, url STRING").selectExpr("*", "1 AS host", "2 AS rule")
+    clashing = ("1 AS host", "2 AS rule", "3 AS match")
+    return lambda given: spark.createDataFrame(given, "page_id LONG, url STRING").selectExpr("*", *clashing)
 
 
 def test_the_longest_entry_decides_and_a_block_wins_a_tie(pages):
@@ -36,7 +37,8 @@ def test_the_longest_entry_decides_and_a_block_wins_a_tie(pages):
 def test_bare_hosts_a_blocking_default_and_repeated_rows(pages):
     given = [(None, "http://someone@example.net.:8080/en/"), (1, "http://example.edu/"), (1, "http://example.edu/")]
     judged = judge_urls(pages(given), BLOCK, ALLOW, default="block", bare_hosts=True)
-    assert rows(judged, "page_id", "host", "verdict") == [(None, "example.net", "allow"), *[(1, "example.edu", "block")] * 2]
+    expected = [(None, "example.net", "allow"), *[(1, "example.edu", "block")] * 2]
+    assert rows(judged, "page_id", "host", "verdict") == expected
 
 
 def test_the_trie_finds_what_trying_every_entry_finds():
@@ -49,7 +51,8 @@ def test_the_trie_finds_what_trying_every_entry_finds():
     entries = {address() for _ in range(200)}
     trie = build_trie(["".join(entry) for entry in entries], [])
     for host, path in (address() for _ in range(2000)):
-        expected = [name + start for name, start in entries if f".{host}".endswith(f".{name}") and path.startswith(start)]
+        for_host = [(name, start) for name, start in entries if f".{host}".endswith(f".{name}")]
+        expected = [name + start for name, start in for_host if path.startswith(start)]
         assert sorted(entry for _, _, entry in fitting_entries(*trie, host, path)) == sorted(expected)
 
 
