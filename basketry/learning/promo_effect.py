@@ -52,7 +52,7 @@ def branch_promo_effect(
 ) -> DataFrame:
     """The same as `promo_causal_effect` for the branch, whose shoppers meet the same promotions in their own way."""
     shop = open_shop(spark, source)
-    catalog = {name: table for name, table in shop.stored.items() if name in ("dim_item_history", "dim_item", "dim_promo")}
+    catalog = {name: shop.stored[name] for name in shop.stored.keys() & {"dim_item_history", "dim_item", "dim_promo"}}
     branch = replace(shop, landing=replace(shop.landing, branch=True), stored=catalog)
     return promotion_effects(branch, start, end, later_days)
 
@@ -66,7 +66,8 @@ def promotion_effects(shop: Shop, start: date | None, end: date | None, later_da
     estimates = _estimates(item_phases(shop, start, end, later_days, rivals=True))
     figures = ("promo_units", "inferred_units", "expected_units", *_EFFECTS)
     scopes = estimates.groupingSets([["repetition", "category"], ["repetition"]], "repetition", "category").agg(
-        F.expr("IF(grouping(category) = 1, 'shop', 'category') AS scope"), *(F.sum(name).alias(name) for name in figures)
+        F.expr("IF(grouping(category) = 1, 'shop', 'category') AS scope"),
+        *(F.sum(name).alias(name) for name in figures),
     )
     shifted = "later_effect + coalesce(rival_effect, 0)"
 
@@ -95,32 +96,35 @@ def _estimates(phases: DataFrame) -> DataFrame:
     """The effects per category and repetition: 0 is the data as it is, above are reweighted and below disturbed."""
     cells = [f"sum(IF(phase = '{p}', {m}, 0)) AS {p}_{m}" for p in PHASES for m in ("orders", "units", "squares")]
     uniform = "(pmod(xxhash64(item_key, repetition), 1000000) + 0.5) / 1e6"
+    unpromoted, always = "normal_orders + rival_orders", " + ".join(f"{phase}_orders" for phase in PHASES)
 
     def counted(phase: str) -> str:
         sign = f"IF(repetition < 0, sign(xxhash64(item_key, quarter, '{phase}', repetition)), 0)"
-        return f"weight * ({phase}_units + {sign} * sqrt({phase}_squares)) AS {phase}"
+        return f"{phase}_units + {sign} * sqrt({phase}_squares) AS {phase}"
 
-    def pooled(units: str, orders: str, among: str = " + ".join(f"{phase}_orders" for phase in PHASES)) -> str:
-        return f"coalesce(sum(({units}) * try_divide({orders}, {among})), 0)"
+    def pooled(units: str, orders: str, among: str, weight: str = "weight") -> str:
+        """Each item's units times a share of its quarter."""
+        return f"coalesce(sum({weight} * ({units}) * try_divide({orders}, {among})), 0)"
 
-    unpromoted = "normal_orders + rival_orders"
+    compared = pooled("normal_units", "rival_orders", unpromoted, weight="1")
     with_rivals, without = pooled("rival", "normal_orders", unpromoted), pooled("normal", "rival_orders", unpromoted)
-    measurable = f"{pooled('normal_units', 'rival_orders', unpromoted)} >= {MIN_COMPARED_UNITS}"
-    rivalry = f"IF({measurable}, try_divide({with_rivals}, {without}), NULL)"
+    ratios = {"rival": f"IF({compared} >= {MIN_COMPARED_UNITS}, try_divide({with_rivals}, {without}), NULL)"}
+    for phase in ("promo", "later"):
+        # Days with a rival on promotion serve for comparison too, once its effect is taken out.
+        beside_rivals = f"nvl({ratios['rival']}, 1) * {pooled(phase, 'rival_orders', always)}"
+        during = f"{pooled(phase, 'normal_orders', always)} + {beside_rivals}"
+        ratios[phase] = f"nvl(try_divide({during}, {pooled('normal + rival', f'{phase}_orders', always)}), 1)"
 
     def expected(phase: str) -> str:
-        """Where nothing sold in the phase, the ratio is 0 and the unpromoted rates have to speak for themselves."""
-        during = f"{pooled(phase, 'normal_orders')} + coalesce({rivalry}, 1) * {pooled(phase, 'rival_orders')}"
-        ratio = rivalry if phase == "rival" else f"try_divide({during}, {pooled('normal + rival', f'{phase}_orders')})"
-        plain = pooled("normal", f"{phase}_orders", "normal_orders")
-        return f"IF({ratio} = 0, {plain}, sum({phase}) / {ratio if phase == 'rival' else f'coalesce({ratio}, 1)'})"
+        """Where nothing sold in the phase, the ratio is 0 and the normal rates have to speak for themselves."""
+        plain = pooled("normal", f"{phase}_orders", "normal_orders", weight="1")
+        return f"IF({ratios[phase]} = 0, {plain}, sum({phase}) / {ratios[phase]})"
 
     return (
         phases.groupBy("item_key", "category", "quarter")
         .agg(*map(F.expr, cells))
         .selectExpr("*", f"explode(sequence({-REPETITIONS}, {REPETITIONS})) AS repetition")
-        .selectExpr("*", f"IF(repetition > 0, -ln({uniform}), 1) AS weight")
-        .selectExpr("*", *map(counted, PHASES))
+        .selectExpr("*", f"IF(repetition > 0, -ln({uniform}), 1) AS weight", *map(counted, PHASES))
         .groupBy("category", "repetition")
         .agg(
             F.sum("promo_units").alias("promo_units"),
