@@ -26,7 +26,7 @@ from basketry.sources.scratch import materialize
 BASELINE_DAYS = 30
 
 # The trend is the gap between a quick and a slow moving average, with these half-lives in trading days.
-HALF_LIVES = {"quick": 14, "slow": 42}
+HALF_LIVES = {"quick": 7, "slow": 28}
 
 # A trend is half believed at this many recent units, and carried into the future at this share of its slope.
 TREND_UNITS = 200
