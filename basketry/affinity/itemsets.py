@@ -58,8 +58,8 @@ def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, ma
         occurrences = pair_occurrences(baskets, min_orders)
         found.append(materialize(frequent_among(occurrences, min_orders), "itemsets"))
         if size < max_size:
-            frequent = found[-1].selectExpr(itemset)
-            survivors = look_up_measured(occurrences.selectExpr("*", itemset), frequent, "itemset", "basket", "left_semi")
+            keyed, frequent = occurrences.selectExpr("*", itemset), found[-1].selectExpr(itemset)
+            survivors = look_up_measured(keyed, frequent, "itemset", spread_by="basket", how="left_semi")
             baskets = Baskets.gather(survivors.selectExpr("basket", "array_append(prefix, a) AS prefix", "b AS item"))
     return reduce(DataFrame.union, found).selectExpr(
         "concat_ws(',', prefix, a, b) AS item_keys", "size(prefix) + 2L AS set_size", "together AS orders"

@@ -62,8 +62,8 @@ def _page_rank(baskets: Baskets, nodes: DataFrame, steps: int, damping: float) -
         .selectExpr("item AS node", "basket AS other", "width - 1 AS partners"),
     )
     small = fits_broadcast(spark, count * _SCORE_ROW_BYTES)
-    uses = links.select("node").union(members.select("node")).groupBy("node").count()
-    uses = None if small else materialize(uses, "uses")
+    by_node = links.drop("other").union(members.drop("other")).groupBy("node")
+    uses = None if small else materialize(by_node.count(), "uses")
 
     def with_shares(rows: DataFrame, scores: DataFrame) -> DataFrame:
         shares = scores.selectExpr("node", "score / weight AS share")
@@ -72,7 +72,7 @@ def _page_rank(baskets: Baskets, nodes: DataFrame, steps: int, damping: float) -
         return look_up_salted(rows, shares, "node", spread_by="other", counts=uses)
 
     weight = F.sum("partners").alias("weight")
-    scores = links.drop("other").union(members.drop("other")).groupBy("node").agg(weight, F.lit(1 / count).alias("score"))
+    scores = by_node.agg(weight, F.lit(1 / count).alias("score"))
     with Workspace(spark, "scores") as work:
         for step in range(1, steps + 1):
             linked = with_shares(links, scores).selectExpr("other AS node", "partners", "partners * share AS received")

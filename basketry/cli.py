@@ -190,8 +190,7 @@ def _follow(options: Namespace) -> None:
         case catalog.CATALOG:
             query = catalog.follow_catalog(landing_stream(spark, options.inbox, "item_logs_raw"), follower)
         case sales.ITEM_FACT:
-            tables = ("purchase_logs_raw", "item_logs_raw", "promos_raw")
-            streams = (landing_stream(spark, f"{options.inbox}/{table}", table) for table in tables)
+            streams = (landing_stream(spark, f"{options.inbox}/{table}", table) for table in sales.SOURCES)
             query = sales.follow_item_fact(*streams, follower)
         case _:
             query = exports.follow_exports(export_line_stream(spark, options.inbox), follower, options.inbox)

@@ -45,7 +45,7 @@ def read_json(text: str, shape: Shape) -> str:
     return f"coalesce(try_cast({value(text)} AS {_type_of(shape)}), {_from_numbered(value(numbered), shape)})"
 
 
-def with_short_fractions(text: str) -> str:
+def cut_fractions(text: str) -> str:
     """JSON text with its bare numbers cut off after 20 decimals, which keeps them exact to the cent.
 
     A longer number would be parsed as a double, and so be mistaken for one with an exponent.

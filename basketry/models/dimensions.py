@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.documents import LEAF, json_amount, json_text, json_whole_number, read_json, with_short_fractions
+from basketry.functions.documents import LEAF, cut_fractions, json_amount, json_text, json_whole_number, read_json
 from basketry.functions.text import lower_case, plain_amount, read_time, read_whole_number, strip
 from basketry.functions.times import day_digits, literal, second_digits
 from basketry.operators.sequences import with_next_time
@@ -41,7 +41,7 @@ def item_versions(item_logs: DataFrame) -> DataFrame:
     english_name = "get(filter(payload.name, n -> string(n.lang) = 'en'), 0).value"
     price_label = f"coalesce({plain_amount('price_including_vat')}, 'missing')"
     return (
-        item_logs.selectExpr("*", f"{with_short_fractions('payload_json')} AS document")
+        item_logs.selectExpr("*", f"{cut_fractions('payload_json')} AS document")
         .selectExpr("*", f"{read_json('document', _PAYLOAD)} AS payload")
         .selectExpr("*", f"{json_amount(f'{pricing}.product_base_price')} AS price_including_vat")
         .selectExpr(

@@ -26,7 +26,9 @@ _CLOCKS = {"days": "least(orders, 1)", "orders": "orders", "even_orders": "IF(un
 _SWITCHES = ("on_sale", *PHASES[:-1])
 
 
-def item_phases(shop: Shop, start: date | None, end: date | None, later_days: int = 0, rivals: bool = False) -> DataFrame:
+def item_phases(
+    shop: Shop, start: date | None, end: date | None, later_days: int = 0, rivals: bool = False
+) -> DataFrame:
     """Per item_key, with its latest category, and per quarter and `phase`:
 
     days, orders  the days with orders that the item spent in the phase, and the shop's orders on them
@@ -87,7 +89,8 @@ def item_phases(shop: Shop, start: date | None, end: date | None, later_days: in
 def _priced_items(shop: Shop) -> DataFrame:
     priced = shop.landed_versions.where("price_including_vat > 0").groupBy("item_key")
     known = f"category IS NOT NULL AND brand_name != '{UNKNOWN_BRAND}'"
-    catalog = shop.dim_item.selectExpr("item_key", "category", f"IF({known}, array(brand_name, category), NULL) AS brand_range")
+    brand_range = f"IF({known}, array(brand_name, category), NULL) AS brand_range"
+    catalog = shop.dim_item.selectExpr("item_key", "category", brand_range)
     return priced.agg(F.expr(f"min({day_of('valid_from_utc')}) AS first_day")).join(catalog, "item_key")
 
 

@@ -103,7 +103,7 @@ def warehouse_repair_run(
     clock: datetime = defaults.CLOCK,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """A build at `first_load` and a repair at `clock`, then each table's totals and the rows that the repair changed."""
+    """A build at `first_load` and a repair at `clock`, then each table's totals and changed rows."""
     warehouse = Warehouse(spark, target)
     build_warehouse(Landing(spark, source, landed_before=first_load), warehouse, first_load)
     before = warehouse.snapshot()

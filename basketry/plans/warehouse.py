@@ -139,8 +139,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The data folders that earlier runs left and no table needs. They may be deleted while no load runs."""
         areas = [area for area in subfolders(self.spark, self.folder) if not area.startswith("_")]
-        tables = [self.table_in(area, name) for area in areas for name in subfolders(self.spark, f"{self.folder}/{area}")]
-        return [folder for table in tables for folder in table.unused_folders()]
+        places = [(area, name) for area in areas for name in subfolders(self.spark, f"{self.folder}/{area}")]
+        return [folder for place in places for folder in self.table_in(*place).unused_folders()]
 
 
 def open_shop(spark: SparkSession, source: str, since: date | None = None) -> Shop:

@@ -14,7 +14,9 @@ from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
 
-def promo_units_daily(spark: SparkSession, source: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def promo_units_daily(
+    spark: SparkSession, source: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The units bought each day while the item itself was on promotion, optionally from `start` and before `end`."""
     promoted = open_shop(spark, source, start).sales.where(f"was_on_promo AND {within('order_date', start, end)}")
     return promoted.groupBy("order_date").agg(F.sum("quantity").alias("promo_items_sold")).orderBy("order_date")

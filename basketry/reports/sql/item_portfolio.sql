@@ -4,7 +4,8 @@ WITH items AS (
         sum(quantity * coalesce(was_on_promo, 0)) AS promoted, sum(quantity) AS units
     FROM priced_lines
     JOIN dim_item USING (item_key)
-    LEFT JOIN (SELECT DISTINCT purchase_key, item_key, 1 AS was_on_promo FROM promotions_met) USING (purchase_key, item_key)
+    LEFT JOIN (SELECT DISTINCT purchase_key, item_key, 1 AS was_on_promo FROM promotions_met)
+        USING (purchase_key, item_key)
     GROUP BY ALL
 ), scored AS (
     SELECT * EXCLUDE (promoted, units),

@@ -24,6 +24,7 @@ from basketry.sources.table import Table
 from basketry.streaming.follower import Batch, Follower
 
 ITEM_FACT = "fct_purchases_items"
+SOURCES = ("purchase_logs_raw", "item_logs_raw", "promos_raw")
 
 _LINE = ["purchase_key", ORDER_TIME, "item_key", "quantity"]
 _PRICE = ["item_key", "valid_from_utc", "price_including_vat"]

@@ -126,7 +126,8 @@ def test_an_items_sixth_companion_can_be_recommended(spark, tmp_path):
     baskets = [["hub", item] for n, item in enumerate(companions) for _ in range(12 - n)] + [["best seller"]] * 20
     baskets += [[f"other {n % 40}"] for n in range(600)]
     bought = [(f"c{n}", items) for n, items in enumerate(baskets)] + [("fan", ["hub", *companions[:5]])] * 9
-    orders = [order(f"o{n}", "2023-05-01 12:00:00", [(i, 1) for i in items], who) for n, (who, items) in enumerate(bought)]
+    time = "2023-05-01 12:00:00"
+    orders = [order(f"o{n}", time, [(item, 1) for item in items], who) for n, (who, items) in enumerate(bought)]
     logs = [item_log(item, "2023-01-01 00:00:00", 1) for item in set().union(*baskets)]
     assert ("fan", 1, "companion 6") in rows(item_recommendations(spark, write_shop(tmp_path, orders, logs)))
 
@@ -226,8 +227,8 @@ def test_promotion_effects_add_up_on_unruly_data(spark, unruly_shop):
         assert row.own_lift == pytest.approx(row.promo_units - row.expected_units, abs=1e-3)
         assert math.isfinite(row.net_effect)
     (shop,) = (row for row in effects if row.scope == "shop")
-    promoted = [line for line in defined("basket_line_offers", unruly_shop) if line["was_on_promo"] and line["list_price"]]
-    assert shop.promo_units == sum(max(line["quantity"], 0) for line in promoted)
+    priced = [line for line in defined("basket_line_offers", unruly_shop) if line["list_price"]]
+    assert shop.promo_units == sum(max(line["quantity"], 0) for line in priced if line["was_on_promo"])
 
 
 def long_tail_shop(folder, seed: int, lift_of_rank=lambda rank: 1) -> str:
@@ -265,6 +266,7 @@ def test_a_lift_of_the_weak_items_alone_is_found(spark, tmp_path):
 
 
 def test_only_the_branchs_shoppers_stock_up(spark, medium_shop):
-    main, branch = (job(spark, medium_shop).where("scope = 'shop'").first() for job in (promo_causal_effect, branch_promo_effect))
+    jobs = (promo_causal_effect, branch_promo_effect)
+    main, branch = (job(spark, medium_shop).where("scope = 'shop'").first() for job in jobs)
     assert main.own_lift > 0 and branch.own_lift > 0
     assert branch.later_effect / branch.own_lift < min(0, main.later_effect / main.own_lift)

@@ -73,7 +73,7 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, setting
 def test_the_core_tests_read_no_landing_table_after_staging(spark, small_shop, plan):
     shop = Shop(Landing(spark, small_shop))
     assert plan(shop.parsed_orders).count("purchase_logs_raw") == 1
-    assert not re.search("_raw|parse_?json", plan(evaluate(suites.CORE, shop.with_shared_sources().dataset)), re.IGNORECASE)
+    assert not re.search("(?i)_raw|parse_?json", plan(evaluate(suites.CORE, shop.with_shared_sources().dataset)))
 
 
 @pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (5000, False)])

@@ -101,7 +101,10 @@ def test_cohorts(spark, shop):
 def test_a_zero_price_is_no_change_and_no_snapshot_shows_it(spark, shop):
     assert rows(catalog.price_change_events(spark, shop)) == [("a", noon(2, 10), 2, 4, noon(1, 2), 1)]
     snapshots = catalog.catalog_monthly_snapshots(spark, shop, months=3).where("item_key = 'a'")
-    assert rows(snapshots) == [(FEBRUARY, "a", "Crisps", "a", 2, False, None), (MARCH, "a", "Snacks", "a", 4, False, None)]
+    assert rows(snapshots) == [
+        (FEBRUARY, "a", "Crisps", "a", 2, False, None),
+        (MARCH, "a", "Snacks", "a", 4, False, None),
+    ]
 
 
 def test_elasticity_is_the_slope_over_the_prices_paid(spark, shop):
@@ -141,7 +144,8 @@ def test_periods_may_overlap_or_be_empty_and_list_their_items(spark, shop, tmp_p
         ("none", 3, 0, None, None, None, None, 0, 0, None, 0),
         ("all", 4, 4, 1500, 3000, 41, 12, 2, 23, 17 / 7, 8),
     ]
-    items = period_items(Warehouse(spark, str(tmp_path))).read().select("period", "item_name_en", "avg_price", "units_sold")
+    written = period_items(Warehouse(spark, str(tmp_path)))
+    items = written.read().select("period", "item_name_en", "avg_price", "units_sold")
     assert list(map(tuple, items.collect()))[2:4] == [("ann's", "a", 3, 10), ("ann's", "b", 1, 1)]
 
 
