@@ -3,7 +3,8 @@
 With all shingles in one order, two similar sets must share one of their first few (Xiao et al., 2008). Rare
 shingles come first, so documents that have only a template in common never meet. Before those come the
 shingles of a single component, which no wanted pair can share, so a large group that is already linked
-mostly drops out too.
+mostly drops out too. Under a shingle, documents are filed by size, and each looks only at the sizes with
+which its remaining shingles could still overlap enough.
 """
 
 import numpy as np
@@ -18,35 +19,54 @@ from basketry.operators.joins import look_up_salted, shuffle_partitions
 from basketry.sources.scratch import Workspace
 
 _PARITY_WORDS = 8
-_NODES_PER_TILE = 256
+_NODES_PER_TILE = 1024
 
 
 def pairs_across_components(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
     """From (node, component, text): pairs (node, other) that include all near duplicates in different components."""
     part, whole = likeness.ratio
-    entries = _with_main_component(work.materialize(_prefixes(nodes, likeness, work)), work)
+    entries = _with_cells(work.materialize(_prefixes(nodes, likeness, work)), work)
 
-    # Members of a shingle's main component are only looked up, so they are never compared with each other.
-    # A frequent shingle's comparisons are dealt over a grid, whose rows and columns split its two sides.
-    asking = entries.where("NOT in_main").selectExpr(
-        "*", "pmod(xxhash64(node), tiles) AS tile_row", "explode(sequence(0L, tiles - 1)) AS tile_column"
+    # A cell's comparisons are dealt over a grid, whose rows split those who ask and whose columns split the cell.
+    most = shuffle_partitions(nodes.sparkSession)
+    grid = (
+        f"least(ceil(count / greatest(members, {_NODES_PER_TILE})), {most}) AS rows",
+        f"least(ceil(members / {_NODES_PER_TILE}), {most}) AS columns",
     )
-    asked = entries.selectExpr(
-        "*", "explode(sequence(0L, tiles - 1)) AS tile_row", "pmod(xxhash64(node), tiles) AS tile_column"
+    # Members of a shingle's main component never ask for each other.
+    within_reach = f"""cell -> (cell.has_others OR NOT in_main) AND cell.size <= n_shingles
+        AND {whole} * cell.size >= {part} * n_shingles
+        AND {whole + part} * remaining >= {part} * (n_shingles + cell.size)"""
+    asking = (
+        entries.selectExpr("* EXCEPT (cells)", f"inline(filter(cells, {within_reach}))")
+        .selectExpr("*", *grid, "explode(IF(in_main, array(false), array(false, true))) AS for_main")
+        .selectExpr("*", "pmod(xxhash64(node), rows) AS tile_row", "explode(sequence(0L, columns - 1)) AS tile_column")
     )
+    filed = (
+        entries.where("is_filed")
+        .selectExpr("* EXCEPT (cells)", "inline(filter(cells, cell -> cell.size = n_shingles))")
+        .selectExpr("*", *grid, "in_main AS for_main")
+        .selectExpr("*", "explode(sequence(0L, rows - 1)) AS tile_row", "pmod(xxhash64(node), columns) AS tile_column")
+    )
+
     both = "(a.n_shingles + b.n_shingles)"
     # Each shingle flips one parity bit, so two sets differ in at least as many shingles as bits.
     differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_PARITY_WORDS))
-    may_link = f"""a.shingle = b.shingle AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
-        AND a.component != b.component AND (b.in_main OR a.node < b.node)
-        AND {whole + part} * least(a.remaining, b.remaining) >= {part} * {both}
-        AND {whole + part}L * ({differing}) <= {whole - part} * {both}"""
-    met = asking.alias("a").join(asked.alias("b").hint("merge"), F.expr(may_link))
-    return met.selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other").distinct()
+    conditions = [
+        *(f"a.{key} = b.{key}" for key in ("shingle", "size", "for_main", "tile_row", "tile_column")),
+        "a.component != b.component AND (a.n_shingles > b.n_shingles OR a.node > b.node)",
+        f"{whole + part} * b.remaining >= {part} * {both}",
+        f"{whole + part}L * ({differing}) <= {whole - part} * {both}",
+    ]
+    met = asking.alias("a").join(filed.alias("b").hint("merge"), F.expr(" AND ".join(conditions)))
+    return met.selectExpr("a.node", "b.node AS other").distinct()
 
 
 def _prefixes(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
-    """Each node's first shingles that another component has too, with how many are `remaining` from there on."""
+    """Each node's first shingles that another component has too, with how many are `remaining` from there on.
+
+    The smaller set of a pair has less to spare, so a node `is_filed` only under the first half or so of them.
+    """
     part, whole = likeness.ratio
 
     def shingle_set(block: TextBlock) -> pa.Array:
@@ -68,14 +88,25 @@ def _prefixes(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFram
     shared = look_up_salted(uses.drop("component"), counts, "shingle", spread_by="node", how="inner", counts=counts)
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     ordered = shared.select("node", "shingle", remaining.alias("remaining")).join(sets.drop("shingles"), "node")
-    return ordered.where(f"{whole} * remaining >= {part} * n_shingles")
+    prefixes = ordered.where(f"{whole} * remaining >= {part} * n_shingles")
+    return prefixes.selectExpr("*", f"{whole + part} * remaining >= {2 * part} * n_shingles AS is_filed")
 
 
-def _with_main_component(entries: DataFrame, work: Workspace) -> DataFrame:
-    """Mark the entries of each shingle's largest component, and drop the shingles that are in no other's prefix."""
-    by_shingle = entries.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
-    totals = by_shingle.agg(F.expr("max(struct(members, component)) AS main"), F.sum("members").alias("count"))
-    tiles = f"least(ceil(count / {_NODES_PER_TILE}), ceil(sqrt({shuffle_partitions(entries.sparkSession)})))"
-    totals = work.materialize(totals.where("main.members < count").selectExpr("*", f"{tiles} AS tiles"))
-    marked = look_up_salted(entries, totals, "shingle", spread_by="node", how="inner", counts=totals)
-    return work.materialize(marked.selectExpr("* EXCEPT (main, count)", "component = main.component AS in_main"))
+def _with_cells(entries: DataFrame, work: Workspace) -> DataFrame:
+    """Add each shingle's `count`, its `cells` of filed nodes by size, and whether the node is in its main component.
+
+    Shingles under which nothing is filed, or only one component appears, are dropped.
+    """
+    members = F.count("*").alias("members")
+    by_component = entries.groupBy("shingle", "component").agg(members).groupBy("shingle")
+    mains = by_component.agg(F.expr("max(struct(members, component)) AS main"), F.sum("members").alias("count"))
+    by_size = entries.where("is_filed").groupBy("shingle", F.col("n_shingles").alias("size"))
+    cell = "struct(size, members, lowest != main.component OR highest != main.component AS has_others)"
+    shingles = work.materialize(
+        by_size.agg(members, F.min("component").alias("lowest"), F.max("component").alias("highest"))
+        .join(mains.where("main.members < count"), "shingle")
+        .groupBy("shingle", "main", "count")
+        .agg(F.expr(f"collect_list({cell}) AS cells"))
+    )
+    marked = look_up_salted(entries, shingles, "shingle", spread_by="node", how="inner", counts=shingles)
+    return marked.selectExpr("* EXCEPT (main)", "component = main.component AS in_main")

@@ -1,7 +1,9 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from basketry.llm import near_duplicates
+from basketry.llm import near_duplicates, prefix_filter
 from basketry.llm.arrays import offsets_of
 from basketry.llm.hyperminhash import BUCKETS, band_width, estimate_similarity, expected_collisions, sketch
 from basketry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -73,6 +75,21 @@ def test_neither_a_shared_template_nor_a_linked_crowd_makes_pairs(spark, corpus)
         assert pairs_across_components(nodes, Likeness(), work).isEmpty()
 
 
+def test_the_exact_search_proposes_every_link_between_components(spark, corpus, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_NODES_PER_TILE", 4)
+    texts = [edited(prose(0, 100 + n % 7 * 3), n, n % 4) for n in range(200)]
+    sets, component = list(map(shingles, texts)), [n if n % 3 else 0 for n in range(200)]
+    links = {
+        frozenset((a, b))
+        for a, b in combinations(range(200), 2)
+        if component[a] != component[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+    nodes = corpus(enumerate(texts)).selectExpr("doc_id AS node", "IF(doc_id % 3 = 0, 0, doc_id) AS component", "text")
+    with Workspace(spark, "pairs") as work:
+        proposed = set(map(frozenset, rows(pairs_across_components(nodes, Likeness(), work))))
+    assert len(links) > 1000 and links <= proposed and len(proposed) < 1.5 * len(links)
+
+
 def test_repeated_rows_share_a_verdict_and_rows_without_an_id_stay(corpus):
     text = prose(0, 200)
     docs = corpus([(1, text), (1, text), *[(2, edited(text, 0, 1))] * 2, (None, text), (3, None), (4, None)])
