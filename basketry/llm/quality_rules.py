@@ -85,12 +85,12 @@ def judge_quality(
 ) -> DataFrame:
     """Per row: doc_id, the signals, the rules' `votes`, the probability `quality`, base_failed and kept.
 
-    The model is fitted to all rows, repeated ones included, and ids play no part. A text without words
-    has all signals 0 and fails the default base test.
+    The model is fitted to all distinct texts, since a copy is no further evidence. Ids play no part, and
+    repeated rows get the same result. A text without words has all signals 0 and fails the default base test.
     """
     signals = materialize(text_signals(docs.select("doc_id", "text")), "signals")
     voted = signals.selectExpr("*", f"array({', '.join(rule.vote for rule in rules)}) AS votes")
-    model = fit_label_model(voted, len(rules))
+    model = fit_label_model(voted.select("text_hash", "votes").distinct(), len(rules))
     for rule, on_good, on_bad in zip(rules, model.right_on_good, model.right_on_bad):
         log.info("Rule %s is right on %.4f of good and %.4f of bad documents", rule.name, on_good, on_bad)
     judged = voted.withColumns({"quality": model.quality(), "base_failed": F.expr(base_failure)})

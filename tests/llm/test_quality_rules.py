@@ -45,6 +45,12 @@ def test_junk_goes_and_prose_stays_even_if_one_rule_objects(corpus):
     assert sum(not base_failed for _, _, _, base_failed in judged[300:]) == 45
 
 
+def test_a_flood_of_copies_does_not_move_the_model(corpus):
+    texts = [*(prose(n, 60) for n in range(40)), *(junk(n, 60) for n in range(8))]
+    plain, flooded = (rows(judge_quality(corpus(enumerate(texts + texts[-1:] * copies)))) for copies in (0, 500))
+    assert flooded[: len(texts)] == plain
+
+
 def test_a_clean_corpus_stays_whole_and_each_row_goes_by_its_own_text(corpus, capsys):
     clean = [(None, prose(0, 70)), (1, prose(1, 51)), *((n, prose(n, 50 + n)) for n in range(1, 100))]
     docs = corpus([*clean, (None, "too short"), (1, None)])
