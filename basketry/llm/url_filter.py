@@ -10,10 +10,12 @@ import string
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.arrays import struct_array
+from basketry.llm.blocks import whole_text
+from basketry.sources.scratch import materialize
 
 # The trie takes about twenty times the entries' length in each Python worker.
 MAX_LIST_CHARACTERS = 16_000_000
@@ -43,28 +45,24 @@ def judge_urls(
     The host follows the first `://` and has A to Z in lower case. With `bare_hosts` it loses its
     credentials, port and final dot. The path ends before any query or fragment. A null URL, or one
     without `://`, has an empty host and path. Where no entry fits, the verdict is `default`.
+
+    No trie is built from more than `max_list_characters` and one entry. Longer lists take several passes.
     """
     if default not in ("allow", "block"):
         raise ValueError("default must be 'allow' or 'block'")
-    if (characters := sum(map(len, block)) + sum(map(len, allow))) > max_list_characters:
-        raise ValueError(f"The lists have {characters} characters; raise max_list_characters to broadcast them")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(block, allow))
-
-    @F.arrow_udf("rule string, verdict string")
-    def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        addresses = zip(hosts.to_pylist(), paths.to_pylist())
-        best = [max(fitting_entries(*trie.value, *address), default=(0, default, None)) for address in addresses]
-        return struct_array(
-            rule=pa.array([rule for _, _, rule in best], pa.string()),
-            verdict=pa.array([verdict for _, verdict, _ in best], pa.string()),
-        )
-
-    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
+    context, url = pages.sparkSession.sparkContext, whole_text("url")
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     if bare_hosts:
         host = F.regexp_replace(host, _AROUND_HOST_NAME, "")
     parts = pages.select("page_id", host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
-    return parts.withColumn("match", longest_match("host", "path")).select("page_id", "host", "path", "match.*")
+    *earlier, last = _portions(block, allow, max_list_characters)
+    judged = parts.selectExpr("*", f"struct(0 AS length, '{default}' AS verdict, string(NULL) AS rule) AS best")
+    for portion in earlier:
+        trie = context.broadcast(build_trie(**portion))
+        judged = materialize(_with_better_match(judged, trie), "urls")
+        trie.destroy()
+    judged = _with_better_match(judged, context.broadcast(build_trie(**last)))
+    return judged.select("page_id", "host", "path", "best.rule", "best.verdict")
 
 
 def build_trie(block: Collection[str], allow: Collection[str]) -> tuple[Edges, Endings]:
@@ -96,3 +94,25 @@ def fitting_entries(edges: Edges, endings: Endings, host: str, path: str) -> Ite
                     yield entry
             if (node := edges.get((node, f"/{segment}"))) is None:
                 break
+
+
+def _portions(block: Collection[str], allow: Collection[str], characters: int) -> Iterator[dict[str, list[str]]]:
+    portion, filled = {"block": [], "allow": []}, 0
+    for verdict, entries in (("block", block), ("allow", allow)):
+        for entry in entries:
+            if filled >= characters:
+                yield portion
+                portion, filled = {"block": [], "allow": []}, 0
+            portion[verdict].append(entry)
+            filled += len(entry)
+    yield portion
+
+
+def _with_better_match(judged: DataFrame, trie: Broadcast) -> DataFrame:
+    @F.arrow_udf("length int, verdict string, rule string")
+    def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        addresses = zip(hosts.to_pylist(), paths.to_pylist())
+        best = [max(fitting_entries(*trie.value, *address), default=None) for address in addresses]
+        return pa.array(best, pa.struct({"length": pa.int32(), "verdict": pa.string(), "rule": pa.string()}))
+
+    return judged.withColumn("best", F.greatest("best", longest_match("host", "path")))

@@ -29,9 +29,10 @@ def pages(spark):
     return lambda given: spark.createDataFrame(given, "page_id LONG, url STRING").selectExpr("*", *clashing)
 
 
-def test_the_longest_entry_decides_and_a_block_wins_a_tie(pages):
+@pytest.mark.parametrize("characters", [1000, 19], ids=["one trie", "several tries"])
+def test_the_longest_entry_decides_and_a_block_wins_a_tie(pages, characters):
     expected = [(n, *case) for n, case in enumerate(CASES.values())]
-    assert rows(judge_urls(pages(enumerate(CASES)), BLOCK, ALLOW)) == expected
+    assert rows(judge_urls(pages(enumerate(CASES)), BLOCK, ALLOW, max_list_characters=characters)) == expected
 
 
 def test_bare_hosts_a_blocking_default_and_repeated_rows(pages):
