@@ -93,9 +93,11 @@ def build_timeline(
     long_keys = sized(long_keys, long_size)
     short = _short_histories(instants.join(long_keys, key, "left_anti"), key, values, latest)
     long = materialize(_long_histories(instants.join(long_keys, key, "left_semi"), key, values, latest), "intervals")
-    crowded = sized(*_measured(_crowded_months(long, key), "crowded-months"))
-    sliced = _per_quarter(short).unionByName(_per_slice(long, crowded, key))
-    return Timeline(key, short.unionByName(long), *_measured(sliced, "timeline"), crowded)
+    crowded = materialize(_crowded_months(long, key), "crowded-months")
+    sliced, size = _measured(_per_quarter(short).unionByName(_per_slice(long, crowded, key)), "timeline")
+    # There are far fewer crowded months than intervals, so they need measuring only if those are too large.
+    crowded = sized(crowded, size if fits_broadcast(events.sparkSession, size) else bytes_in_memory(crowded))
+    return Timeline(key, short.unionByName(long), sliced, size, crowded)
 
 
 def _measured(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -109,10 +109,7 @@ class Table:
         reached = _since(kept, since)
         if reached and (added or outdated is not None):
             outdated = self._read(added, schema) if outdated is None else outdated
-            positions, hits = self._write_positions(reached, schema, outdated, keys)
-            for hit in hits:
-                replaced[hit.part] = {**replaced.get(hit.part, {}), positions: hit.replaced}
-            worn = [hit.part for hit in hits if 2 * sum(replaced[hit.part].values()) >= hit.stored]
+            worn = self._mark_replaced(with_keys_in(self._located(reached, schema), outdated, keys), replaced, schema)
             kept = self._rewritten(kept, worn, replaced, schema)
         self._commit(before, kept, added, schema, notes, replaced)
 
@@ -172,9 +169,7 @@ class Table:
         }
         self._journal.add(entry, after=before)
         if tidying:
-            for name in self._own_folders - self._folders_in_use():
-                remove_folder(self.spark, self._location(name))
-                self._own_folders.remove(name)
+            self._remove(self._own_folders - self._folders_in_use())
 
     def _location(self, part: str) -> str:
         return f"{self.folder}/data/{part}"
@@ -184,6 +179,11 @@ class Table:
         self._own_folders.add(name)
         return name
 
+    def _remove(self, own_folders: set[str]) -> None:
+        for name in own_folders:
+            self._own_folders.remove(name)
+            remove_folder(self.spark, self._location(name))
+
     def _folders_in_use(self) -> set[str]:
         commits = self._journal.recent(RETAINED_COMMITS)
         named = (name for commit in commits for name in _parts(commit) + _position_folders(_replaced(commit).values()))
@@ -218,17 +218,17 @@ class Table:
             return whole
         return whole.union(self._unreplaced(self._located(patched, schema), [*replaced.values()]).select(schema.names))
 
-    def _write_positions(
-        self, parts: Sequence[str], schema: StructType, outdated: DataFrame, keys: Sequence[str]
-    ) -> tuple[str, list]:
-        """Write down where the outdated keys lie, and count the `stored` and `replaced` rows of each such `part`."""
-        name, stored = self._new_folder(), self._located(parts, schema)
-        hits = self._unreplaced(with_keys_in(stored, outdated, keys), [*_replaced(self._journal.last()).values()])
-        hits.select("stored_part", "stored_file", "stored_row").write.parquet(self._location(name))
-        listed = self._read([name], _POSITIONS).selectExpr("stored_part AS part", "0 AS stored", "1 AS replaced")
-        counts = listed.union(stored.selectExpr("stored_part", "1", "0")).groupBy("part")
-        totals = counts.agg(F.sum("stored").alias("stored"), F.sum("replaced").alias("replaced"))
-        return name, totals.where("replaced > 0").collect()
+    def _mark_replaced(self, located: DataFrame, replaced: Replaced, schema: StructType) -> list[str]:
+        """Write down the rows' positions and enter them in `replaced`. Return the parts that are now half replaced."""
+        name, fresh = self._new_folder(), self._unreplaced(located, [*replaced.values()])
+        fresh.select("stored_part", "stored_file", "stored_row").write.parquet(self._location(name))
+        hits = dict(self._read([name], _POSITIONS).groupBy("stored_part").count().collect())
+        if not hits:
+            self._remove({name})
+            return []
+        replaced |= {part: {**replaced.get(part, {}), name: count} for part, count in hits.items()}
+        sizes = self._located(list(hits), schema).groupBy("stored_part").count().collect()
+        return [part for part, size in sizes if 2 * sum(replaced[part].values()) >= size]
 
     def _rewritten(self, parts: list[str], chosen: list[str], replaced: Replaced, schema: StructType) -> list[str]:
         if not chosen:
