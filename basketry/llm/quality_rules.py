@@ -102,7 +102,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `judge_quality` keeps. Each goes by its own text, also if its id is null or shared."""
     rejected = judge_quality(docs, rules, min_quality, base_failure).where("NOT kept")
-    return without_listed(docs, rejected, doc_id=docs["doc_id"], text_hash=F.xxhash64(docs["text"]))
+    rejected = rejected.withColumn("id_hash", F.xxhash64("doc_id"))
+    return without_listed(docs, rejected, id_hash=F.xxhash64(docs["doc_id"]), text_hash=F.xxhash64(docs["text"]))
 
 
 def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:

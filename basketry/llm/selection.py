@@ -1,18 +1,17 @@
 """Applying a list of decisions to the documents themselves."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
 from basketry.operators.joins import sized
 
-# What an entry of one or two 64-bit keys takes in a hash table, at most.
-_BYTES_PER_ENTRY = 48
+# What an entry takes in Spark's hash table for one 64-bit key, and in its general one for two.
+_BYTES_PER_ENTRY = {1: 48, 2: 128}
 
 
 def only_listed(docs: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
-    """The rows for which `listed`, a written table, holds the values of `keys`. Null matches null."""
+    """The rows for which `listed`, a written table, holds the one or two whole numbers `keys`."""
     return _matched(docs, listed, keys, "left_semi")
 
 
@@ -23,6 +22,5 @@ def without_listed(docs: DataFrame, listed: DataFrame, **keys: Column) -> DataFr
 
 def _matched(docs: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
     """No text moves if the list is counted and found short. Otherwise both sides are shuffled by the keys."""
-    listed = sized(listed.select(*keys), listed.count() * _BYTES_PER_ENTRY)
-    matches = [key.eqNullSafe(listed[name]) for name, key in keys.items()]
-    return docs.join(listed, reduce(lambda one, other: one & other, matches), how)
+    listed = sized(listed.select(*keys), listed.count() * _BYTES_PER_ENTRY[len(keys)])
+    return docs.join(listed, [key == listed[name] for name, key in keys.items()], how)
