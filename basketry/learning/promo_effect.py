@@ -25,8 +25,8 @@ SIGNIFICANCE = 3
 # The estimate is repeated this often on reweighted items, and as often on disturbed counts.
 REPETITIONS = 50
 
-# The effect on rivals is estimated if about so many units sold on the normal days that it is measured against.
-MIN_COMPARED_UNITS = 20
+# Fewer units than this are too few to measure an effect against, or to base a verdict on.
+MIN_UNITS = 20
 
 _EFFECTS = {"own_lift": "promo", "later_effect": "later", "rival_effect": "rival"}
 
@@ -76,8 +76,8 @@ def promotion_effects(shop: Shop, start: date | None, end: date | None, later_da
         return f"greatest({', '.join(kinds)})"
 
     verdict = f"""CASE
-        WHEN net_effect > {SIGNIFICANCE} * standard_error THEN 'new_demand'
-        WHEN own_lift > 0 AND {shifted} < -{SIGNIFICANCE} * shifted_error THEN 'shifted_demand'
+        WHEN net_effect > greatest({SIGNIFICANCE} * standard_error, {MIN_UNITS}) THEN 'new_demand'
+        WHEN own_lift > 0 AND {shifted} < -greatest({SIGNIFICANCE} * shifted_error, {MIN_UNITS}) THEN 'shifted_demand'
         ELSE 'unclear' END"""
     return (
         scopes.selectExpr("*", f"own_lift + {shifted} AS net_effect")
@@ -108,7 +108,7 @@ def _estimates(phases: DataFrame) -> DataFrame:
 
     compared = pooled("normal_units", "rival_orders", unpromoted, weight="1")
     with_rivals, without = pooled("rival", "normal_orders", unpromoted), pooled("normal", "rival_orders", unpromoted)
-    ratios = {"rival": f"IF({compared} >= {MIN_COMPARED_UNITS}, try_divide({with_rivals}, {without}), NULL)"}
+    ratios = {"rival": f"IF({compared} >= {MIN_UNITS}, try_divide({with_rivals}, {without}), NULL)"}
     for phase in ("promo", "later"):
         # Days with a rival on promotion serve for comparison too, once its effect is taken out.
         beside_rivals = f"nvl({ratios['rival']}, 1) * {pooled(phase, 'rival_orders', always)}"
