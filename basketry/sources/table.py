@@ -53,6 +53,7 @@ class Table:
         self.dated_by = dated_by
         self._journal = Journal(spark, f"{folder}/_commits")
         self._own_folders: set[str] = set()
+        self._uncommitted: set[str] = set()
 
     def exists(self) -> bool:
         return self._journal.last() is not None
@@ -167,9 +168,11 @@ class Table:
             "dropped_columns": sorted(_columns_in_files(before) - set(schema.names)) if kept else [],
             "notes": dict(notes or {}),
         }
+        needless, self._uncommitted = self._uncommitted - _folders(entry), set()
         self._journal.add(entry, after=before)
-        if tidying:
-            self._remove(self._own_folders - self._folders_in_use())
+        for name in self._own_folders - self._folders_in_use() if tidying else needless:
+            self._own_folders.remove(name)
+            remove_folder(self.spark, self._location(name))
 
     def _location(self, part: str) -> str:
         return f"{self.folder}/data/{part}"
@@ -177,17 +180,11 @@ class Table:
     def _new_folder(self) -> str:
         name = uuid.uuid4().hex
         self._own_folders.add(name)
+        self._uncommitted.add(name)
         return name
 
-    def _remove(self, own_folders: set[str]) -> None:
-        for name in own_folders:
-            self._own_folders.remove(name)
-            remove_folder(self.spark, self._location(name))
-
     def _folders_in_use(self) -> set[str]:
-        commits = self._journal.recent(RETAINED_COMMITS)
-        named = (name for commit in commits for name in _parts(commit) + _position_folders(_replaced(commit).values()))
-        return {name.partition("/")[0] for name in named}
+        return set().union(*map(_folders, self._journal.recent(RETAINED_COMMITS)))
 
     def _read(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
         if not parts:
@@ -224,7 +221,6 @@ class Table:
         fresh.select("stored_part", "stored_file", "stored_row").write.parquet(self._location(name))
         hits = dict(self._read([name], _POSITIONS).groupBy("stored_part").count().collect())
         if not hits:
-            self._remove({name})
             return []
         replaced |= {part: {**replaced.get(part, {}), name: count} for part, count in hits.items()}
         sizes = self._located(list(hits), schema).groupBy("stored_part").count().collect()
@@ -290,6 +286,10 @@ def _replaced(commit: dict | None) -> Replaced:
     return dict(commit.get("replaced", {})) if commit else {}
 
 
+def _folders(commit: dict) -> set[str]:
+    return {name.partition("/")[0] for name in _parts(commit) + _position_folders(_replaced(commit).values())}
+
+
 def _position_folders(lists: Iterable[Mapping[str, int]]) -> list[str]:
     return sorted({folder for folders in lists for folder in folders})
 
