@@ -12,8 +12,8 @@ from basketry.operators.pairs import Baskets, frequent_among, frequent_pairs, he
 from basketry.plans.warehouse import open_shop
 from basketry.sources.scratch import materialize
 
-# The best pairs are first sought among so many items, which nearly always settles the list.
-LEADING_ITEMS = 256
+# The pairs of so many items set the floor that other pairs have to reach.
+LEADING_ITEMS = 64
 
 
 def order_baskets(priced_lines: DataFrame) -> Baskets:
@@ -70,7 +70,7 @@ def co_purchase_top20(spark: SparkSession, source: str, top: int = 20) -> DataFr
     """The item pairs whose sales rows meet most often within an order, with names and categories.
 
     An item's own rows put a ceiling on the count of its pairs. The leading items are paired where the baskets
-    lie, which gives a floor for the list. Only if other items can reach that floor are they paired as well.
+    lie, which gives a floor for the list, and then only the items that can reach it are paired up.
     """
     sales = open_shop(spark, source).sales.groupBy("purchase_key", "item_key", "item_name_en", "category").count()
     item = "struct(item_key AS key, count AS weight, item_name_en AS name, category) AS item"
@@ -79,15 +79,12 @@ def co_purchase_top20(spark: SparkSession, source: str, top: int = 20) -> DataFr
     ceilings = members.groupBy("key", "name", "category").agg(F.expr("sum(weight * heaviest) AS ceiling"))
     items = materialize(ceilings, "items")
 
-    leaders = items.orderBy(F.desc("ceiling"), "key").select("key", "ceiling").head(LEADING_ITEMS + 1)
-    is_leading = f"item.key IN ({quoted(row.key for row in leaders[:LEADING_ITEMS]) or 'NULL'})"
-    leading = f"transform(filter(items, item -> {is_leading}), item -> struct(item.key AS key, item.weight AS weight))"
-    cut = Baskets(baskets.rows.selectExpr("basket", f"{leading} AS items"), baskets.count, LEADING_ITEMS)
-    pairs = materialize(heaviest_pairs(cut, top), "top-pairs")
-    (floor,) = pairs.selectExpr(f"IF(count(*) = {top}, min(together), 1)").first()
-    if len(leaders) > LEADING_ITEMS and leaders[-1].ceiling >= floor:
-        able = look_up_measured(members, items.where(f"ceiling >= {floor}").select("key"), "key", "basket", "left_semi")
-        pairs = heaviest_pairs(Baskets.gather(able.selectExpr("basket", "struct(key, weight) AS item")), top)
+    leaders = quoted(key for (key,) in items.orderBy(F.desc("ceiling"), "key").select("key").head(LEADING_ITEMS))
+    leading = baskets.rows.selectExpr("basket", f"filter(items, item -> item.key IN ({leaders or 'NULL'})) AS items")
+    among_leaders = heaviest_pairs(Baskets(leading, baskets.count, LEADING_ITEMS), top)
+    (floor,) = among_leaders.selectExpr(f"IF(count(*) = {top}, min(together), 1)").first()
+    able = look_up_measured(members, items.where(f"ceiling >= {floor}").select("key"), "key", "basket", "left_semi")
+    pairs = heaviest_pairs(Baskets.gather(able.selectExpr("basket", "struct(key, weight) AS item")), top)
 
     pairs = pairs.toDF("item_a_key", "item_b_key", "times_bought_together")
     described = {side: [f"item_{side}_key", f"item_{side}_name", f"item_{side}_category"] for side in ("a", "b")}

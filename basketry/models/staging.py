@@ -42,7 +42,7 @@ def with_log_time(raw: DataFrame) -> DataFrame:
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """One row per order. Rows that share a purchase_key are copies, so any of them will do."""
-    return with_order_time(raw).dropDuplicates(["purchase_key"]).where("time_order_received_utc IS NOT NULL")
+    return with_order_time(raw.dropDuplicates(["purchase_key"])).where("time_order_received_utc IS NOT NULL")
 
 
 def usable_item_logs(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from basketry.session import setting_in_bytes
 
@@ -27,9 +28,9 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
 
 
 def bytes_in_memory(rows: DataFrame) -> int:
-    """A generous measure of what the rows take in a hash table, from a pass over all their values."""
-    size = f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)} + octet_length(to_json(struct(*)))"
-    return rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+    """What the rows take in a hash table, from a pass over their strings and arrays."""
+    size = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes_of(field.name, field.dataType) for field in rows.schema)])
+    return rows.selectExpr(f"coalesce(sum({size}), 0)").collect()[0][0]
 
 
 def sized(lookup: DataFrame, size_in_bytes: int) -> DataFrame:
@@ -113,3 +114,11 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     known = other.selectExpr(*(f"{key} AS other_{key}" for key in keys)).distinct()
     return rows.join(known, F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys)), how)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"24 + nvl(aggregate({value}, 0L, (total, one) -> total + {_bytes_of('one', kind.elementType)}), 0)"
+    return f"16 + nvl(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8"

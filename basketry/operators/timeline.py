@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import epoch_micros, hour_of, month_of
 from basketry.operators.joins import bytes_in_memory, fits_broadcast, look_up, salted, sized
-from basketry.session import run_together
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, materialize_all
 
 LONG_HISTORY = 256
 CROWDED_MONTH = 16
@@ -32,7 +31,7 @@ _FOREVER = "TIMESTAMP_NTZ'+10000-01-01'"
 class Timeline:
     """Disjoint `intervals` (key, valid_from, valid_to, values...) and the means to search them.
 
-    `sliced_intervals` is a written table, and `size_in_bytes` its measured size.
+    `sliced_intervals` come from a written table, and `size_in_bytes` is their measured size.
     """
 
     key: str
@@ -79,30 +78,21 @@ def build_timeline(
     from a cheaper source.
     """
     lengths = (events if event_keys is None else event_keys).groupBy(key).count()
-    instants, (long_keys, long_size) = run_together(
-        events.sparkSession,
-        [
-            lambda: materialize(_instants(events, key, values), "instants"),
-            lambda: _measured(lengths.where(f"count > {LONG_HISTORY} AND {key} IS NOT NULL").select(key), "long-keys"),
-        ],
-    )
-    if not long_size:
-        intervals = _short_histories(instants, key, values, latest)
-        return Timeline(key, intervals, *_measured(_per_quarter(intervals), "timeline"))
-
-    long_keys = sized(long_keys, long_size)
+    long_keys = lengths.where(f"count > {LONG_HISTORY} AND {key} IS NOT NULL").select(key)
+    if long_keys.isEmpty():
+        instants = _instants(events.repartition(key), key, values)
+        intervals = materialize(_short_histories(instants, key, values, latest), "timeline")
+        sliced = _per_quarter(intervals)
+        return Timeline(key, intervals, sliced, bytes_in_memory(sliced))
+
+    instants, long_keys = materialize_all(instants=_instants(events, key, values), long_keys=long_keys)
+    long_keys = sized(long_keys, bytes_in_memory(long_keys))
     short = _short_histories(instants.join(long_keys, key, "left_anti"), key, values, latest)
     long = materialize(_long_histories(instants.join(long_keys, key, "left_semi"), key, values, latest), "intervals")
     crowded = materialize(_crowded_months(long, key), "crowded-months")
-    sliced, size = _measured(_per_quarter(short).unionByName(_per_slice(long, crowded, key)), "timeline")
-    # There are far fewer crowded months than intervals, so they need measuring only if those are too large.
-    crowded = sized(crowded, size if fits_broadcast(events.sparkSession, size) else bytes_in_memory(crowded))
-    return Timeline(key, short.unionByName(long), sliced, size, crowded)
-
-
-def _measured(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    written = materialize(rows, label)
-    return written, bytes_in_memory(written)
+    crowded = sized(crowded, bytes_in_memory(crowded))
+    sliced = materialize(_per_quarter(short).unionByName(_per_slice(long, crowded, key)), "timeline")
+    return Timeline(key, short.unionByName(long), sliced, bytes_in_memory(sliced), crowded)
 
 
 def _instants(events: DataFrame, key: str, values: Mapping[str, str]) -> DataFrame:

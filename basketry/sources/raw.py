@@ -57,9 +57,12 @@ class Landing:
         return rows
 
     def read_orders(self) -> DataFrame:
+        """The order log of the shop in question. A small one is dealt out by order, as staging would do anyway."""
+        table = "branch_orders_raw" if self.branch else "purchase_logs_raw"
+        rows = self.read(table)
         if self.branch:
-            return self.read("branch_orders_raw").selectExpr("string(order_id) AS purchase_key", "* EXCEPT (order_id)")
-        return self.read("purchase_logs_raw")
+            rows = rows.selectExpr("string(order_id) AS purchase_key", "* EXCEPT (order_id)")
+        return spread_if_small(rows, self._location(table), "purchase_key")
 
     def read_spread(self, table: str) -> DataFrame:
         """Like `read`, for heavy work per row."""
@@ -69,10 +72,10 @@ class Landing:
         return f"{self.folder}/{table}.parquet"
 
 
-def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
     """Deal out the rows read from `location` if its files are too small to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if size_of(rows.sparkSession, location) >= cores * _ROW_GROUP_BYTES else rows.repartition(cores)
+    return rows if size_of(rows.sparkSession, location) >= cores * _ROW_GROUP_BYTES else rows.repartition(cores, *keys)
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
