@@ -50,11 +50,12 @@ def find_near_duplicates(
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = texts.select("doc_id", _sketch(likeness).alias("sketch")).select("doc_id", "sketch.*")
         sketches = work.materialize(sketches)
-        nodes = work.materialize(_distinct_sets(sketches))
+        nodes, rows = work.materialize(_distinct_sets(sketches)), work.materialize(sketches.drop("registers"))
+        work.discard(sketches)
         roots = _roots_of_nodes(texts, nodes, likeness, small_bucket, max_miss, work)
         groups = look_up(nodes, roots, ["node"]).where("count > 1 OR root IS NOT NULL")
         groups = groups.selectExpr("digest", "coalesce(root, node) AS root")
-        placed = look_up_salted(sketches, groups, "digest", spread_by="doc_id").selectExpr(
+        placed = look_up_salted(rows, groups, "digest", spread_by="doc_id").selectExpr(
             "doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, coalesce(root, doc_id)) AS component_id"
         )
         return materialize(placed.selectExpr("*", "doc_id <=> component_id AS kept"), "components")
@@ -71,18 +72,18 @@ def _roots_of_nodes(
     members = _shared_buckets(nodes, likeness, max_miss, work)
     small, crowded = members.where(f"count <= {small_bucket}"), members.where(f"count > {small_bucket}")
     candidates = work.materialize(_within_buckets(small).union(_with_typical_member(crowded)).distinct())
-    plausible = work.materialize(_plausible(candidates, nodes, likeness))
+    plausible = work.materialize(_plausible(candidates, _needed(nodes, _ends(candidates), work), likeness))
 
-    wanted = plausible.selectExpr("explode(array(node, other)) AS node").union(crowded.select("node")).distinct()
-    fetched = only_listed(texts, work.materialize(wanted), node=texts["doc_id"])
-    fetched = work.materialize(fetched.selectExpr("doc_id AS node", "text").distinct())
-    roots = _component_roots(work.materialize(_confirmed(plausible, fetched, likeness)))
+    wanted = _ends(plausible).union(crowded.select("node"))
+    fetched = work.materialize(_needed(texts.withColumnRenamed("doc_id", "node"), wanted, work).distinct())
+    roots = _component_roots(work.materialize(_confirmed(plausible, fetched, likeness, work)))
     if crowded.isEmpty():
         return roots
 
-    unsettled = _unsettled(crowded, roots).join(fetched, "node")
+    unsettled = work.materialize(_unsettled(crowded, roots))
+    unsettled = unsettled.join(only_listed(fetched, unsettled, node=fetched["node"]), "node")
     further = work.materialize(pairs_across_components(unsettled, likeness, work))
-    return _component_roots(work.materialize(_confirmed(further, fetched, likeness).union(roots)))
+    return _component_roots(work.materialize(_confirmed(further, fetched, likeness, work).union(roots)))
 
 
 def _sketch(likeness: Likeness) -> Column:
@@ -145,8 +146,18 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     return both.select("node", "other")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    return _with_both_ends(pairs, texts).where(likeness.holds("text", "other_text")).select("node", "other")
+def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    both = _with_both_ends(pairs, _needed(texts, _ends(pairs), work))
+    return both.where(likeness.holds("text", "other_text")).select("node", "other")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(node, other)) AS node")
+
+
+def _needed(rows: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Most nodes are in no pair, and their wide rows should not travel to each join."""
+    return only_listed(rows, work.materialize(nodes.distinct()), node=rows["node"])
 
 
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
