@@ -63,7 +63,7 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps: the document with the smallest id of each group."""
-    return without_listed(docs, find_near_duplicates(docs, likeness).where("NOT kept"), doc_id=docs["doc_id"])
+    return without_listed(docs, find_near_duplicates(docs, likeness).where("NOT kept"), "doc_id")
 
 
 def _roots_of_nodes(
@@ -81,7 +81,7 @@ def _roots_of_nodes(
         return roots
 
     unsettled = work.materialize(_unsettled(crowded, roots))
-    unsettled = unsettled.join(only_listed(fetched, unsettled, node=fetched["node"]), "node")
+    unsettled = unsettled.join(only_listed(fetched, unsettled, "node"), "node")
     further = work.materialize(pairs_across_components(unsettled, likeness, work))
     return _component_roots(work.materialize(_confirmed(further, fetched, likeness, work).union(roots)))
 
@@ -157,7 +157,7 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 def _needed(rows: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
     """Most nodes are in no pair, and their wide rows should not travel to each join."""
-    return only_listed(rows, work.materialize(nodes.distinct()), node=rows["node"])
+    return only_listed(rows, work.materialize(nodes.distinct()), "node")
 
 
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

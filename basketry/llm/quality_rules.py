@@ -100,10 +100,13 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5, base_failure: str = BASE_FAILURE
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps. Each goes by its own text, also if its id is null or shared."""
+    """The rows that `judge_quality` keeps.
+
+    A row is known by a 64-bit hash of its text and id, so it goes by its own text even if its id is null or shared.
+    """
     rejected = judge_quality(docs, rules, min_quality, base_failure).where("NOT kept")
-    rejected = rejected.withColumn("id_hash", F.xxhash64("doc_id"))
-    return without_listed(docs, rejected, id_hash=F.xxhash64(docs["doc_id"]), text_hash=F.xxhash64(docs["text"]))
+    rejected = rejected.withColumn("row_hash", F.xxhash64("text_hash", "doc_id"))
+    return without_listed(docs, rejected, "row_hash", F.xxhash64(F.xxhash64(docs["text"]), docs["doc_id"]))
 
 
 def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:

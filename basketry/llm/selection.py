@@ -1,26 +1,24 @@
 """Applying a list of decisions to the documents themselves."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 
 from basketry.operators.joins import sized
 
-# What an entry takes in Spark's hash table for one 64-bit key, and in its general one for two.
-_BYTES_PER_ENTRY = {1: 48, 2: 128}
+# What an entry takes in Spark's hash table for 64-bit keys.
+_BYTES_PER_ENTRY = 48
 
 
-def only_listed(docs: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
-    """The rows for which `listed`, a written table, holds the one or two whole numbers `keys`."""
-    return _matched(docs, listed, keys, "left_semi")
+def only_listed(docs: DataFrame, listed: DataFrame, name: str, key: Column | None = None) -> DataFrame:
+    """The rows whose whole-number `key`, by default their column `name`, is in that column of a written table."""
+    return _matched(docs, listed, name, key, "left_semi")
 
 
-def without_listed(docs: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
+def without_listed(docs: DataFrame, listed: DataFrame, name: str, key: Column | None = None) -> DataFrame:
     """The rows that `only_listed` leaves out."""
-    return _matched(docs, listed, keys, "left_anti")
+    return _matched(docs, listed, name, key, "left_anti")
 
 
-def _matched(docs: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
-    """No text moves if the list is counted and found short. Otherwise both sides are shuffled by the keys."""
-    listed = sized(listed.select(*keys), listed.count() * _BYTES_PER_ENTRY[len(keys)])
-    return docs.join(listed, [key == listed[name] for name, key in keys.items()], how)
+def _matched(docs: DataFrame, listed: DataFrame, name: str, key: Column | None, how: str) -> DataFrame:
+    """No text moves if the list is counted and found short. Otherwise both sides are shuffled by the key."""
+    listed = sized(listed.select(name), listed.count() * _BYTES_PER_ENTRY)
+    return docs.join(listed, (docs[name] if key is None else key) == listed[name], how)
