@@ -94,9 +94,14 @@ def items(versions: DataFrame) -> DataFrame:
     )
 
 
+def is_running(clock: datetime) -> str:
+    """Whether a staged promotion is in force at `clock`."""
+    today = literal(clock.date())
+    return f"promo_start_date <= {today} AND {today} < promo_end_date"
+
+
 def promotions(staged_promos: DataFrame, clock: datetime) -> DataFrame:
     """Promotions as half-open UTC windows, with clean labels and whether they run at `clock`."""
-    today = literal(clock.date())
     return staged_promos.selectExpr(
         f"concat_ws('_', item_key, {day_digits('promo_start_date')}, {day_digits('promo_end_date')}) AS promo_key",
         "item_key",
@@ -104,6 +109,6 @@ def promotions(staged_promos: DataFrame, clock: datetime) -> DataFrame:
         "CAST(promo_end_date AS TIMESTAMP_NTZ) AS promo_end_utc",
         f"{strip(lower_case('promo_type'))} AS promo_type",
         f"{read_whole_number('discount_in_percentage')} AS discount_in_percentage",
-        f"promo_start_date <= {today} AND {today} < promo_end_date AS is_current_promo",
+        f"{is_running(clock)} AS is_current_promo",
         "CAST(datediff(promo_end_date, promo_start_date) AS BIGINT) AS promo_length_days",
     )

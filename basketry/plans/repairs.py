@@ -47,11 +47,8 @@ def merge_versions(history: Table, versions: DataFrame) -> None:
 
 
 def merge_changed_keys(shop: Shop, warehouse: Warehouse, name: str) -> None:
-    """Replace the keys of a dimension that have a new or changed row; all other stored rows stay."""
+    """Replace the keys of a stored dimension that have a new or changed row; all other stored rows stay."""
     table, key = warehouse.table(name), TABLES[name].key
-    if not table.exists():
-        table.overwrite(shop.dataset(name))
-        return
     fresh = materialize(shop.dataset(name), name)
     changed = fresh.exceptAll(table.read().to(fresh.schema))
     table.merge(with_keys_in(fresh, changed, key), key)
@@ -111,20 +108,6 @@ def warehouse_repair_run(
     return warehouse.summary_since(before)
 
 
-def dim_item_upsert(
-    spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
-) -> DataFrame:
-    """The catalog after a load at `first_load` and one that merges the changed items. It equals a rebuild."""
-    return replay(spark, source, target, first_load, "dim_item", merge_changed_keys)
-
-
-def dim_promo_upsert(
-    spark: SparkSession, source: str, target: str | None = None, first_load: datetime = defaults.FIRST_LOAD
-) -> DataFrame:
-    """The promotions after a load at `first_load` and one that also updates discounts and current flags."""
-    return replay(spark, source, target, first_load, "dim_promo", merge_changed_keys)
-
-
 def item_history_late_merge(
     spark: SparkSession, source: str, target: str | None = None, cuts: Sequence[datetime] = defaults.LOAD_CUTS
 ) -> DataFrame:

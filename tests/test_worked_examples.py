@@ -18,7 +18,7 @@ import pytest
 from basketry.affinity.network import co_purchase_item_rank
 from basketry.learning.elasticity import category_price_elasticity
 from basketry.plans.drift import category_mart_drift
-from basketry.plans.repairs import dim_item_upsert, dim_promo_upsert
+from basketry.plans.upserts import dim_item_upsert, dim_promo_upsert
 from basketry.plans.warehouse import Warehouse
 from basketry.quality import profiles
 from basketry.reports import catalog, categories, customers, orders, products, promotions
