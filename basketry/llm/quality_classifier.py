@@ -18,6 +18,7 @@ from basketry.llm.arrays import list_array, offsets_of, owners, run_starts, stru
 from basketry.llm.blocks import TextBlock, over_blocks
 from basketry.llm.characters import CAPITAL, FULL_STOP, KINDS, SPACE, character_kinds
 from basketry.llm.crf import ChainModel, fit_chain_model
+from basketry.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -164,10 +165,13 @@ def _training_sample(
     described = texts.select(
         "draw", "label", over_blocks(line_features, "features array<float>, lengths array<long>", "text").alias("lines")
     )
-    fits = F.size("lines.lengths").between(1, max_lines)
-    so_far = F.sum(F.when(fits, F.size("lines.lengths"))).over(Window.orderBy("draw"))
-    sample = described.withColumn("so_far", so_far).where(fits & (F.col("so_far") <= max_lines))
-    rows = sample.select("draw", "label", "lines.*").toArrow().sort_by("draw")
+    with Workspace(docs.sparkSession, "training-lines") as work:
+        # Line counts alone settle the sample, so the features of the other documents are never gathered.
+        counted = work.materialize(described).withColumn("n_lines", F.size("lines.lengths"))
+        fitting = counted.where(F.col("n_lines").between(1, max_lines))
+        totals = fitting.select("draw", F.sum("n_lines").over(Window.orderBy("draw")).alias("so_far"))
+        sample = counted.join(F.broadcast(totals.where(F.col("so_far") <= max_lines)), "draw", "left_semi")
+        rows = sample.select("draw", "label", "lines.*").toArrow().sort_by("draw")
     features, lengths = rows["features"].combine_chunks(), rows["lengths"].combine_chunks()
     offsets = offsets_of(lengths.value_lengths().to_numpy())
     lines = Lines(features.flatten().to_numpy().reshape(-1, width), lengths.flatten().to_numpy(), offsets)
