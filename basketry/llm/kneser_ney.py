@@ -9,14 +9,15 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
 
 from basketry.llm.arrays import mix, offsets_of, sums
 from basketry.llm.blocks import TextBlock
 from basketry.llm.characters import ACCENT, CAPITAL, SMALL_LETTER, character_kinds
 
 ORDER = 4
+SYMBOL_BITS = 16
 
-_BITS = 16
 _GAP = 1
 _GRAMS_AT_ONCE = 1 << 21
 
@@ -26,6 +27,8 @@ class HashArray(NamedTuple):
     values: np.ndarray
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -37,22 +40,24 @@ class Level(NamedTuple):
     leftover: HashArray
 
 
+def discount_for(once: int | Column, twice: int | Column) -> float | Column:
+    """What every gram gives up, from how many grams occur once and twice. It is always between 0 and 1."""
+    return (once + 3) / (once + 2 * twice + 4)
+
+
 def build_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     """A model, shortest order first, from the counts of distinct grams.
 
-    Below the top order, a gram counts once for every symbol that was seen before it. If the rare grams were
-    pruned, the others give up as much as one of those could have had, so that the shorter orders stand in.
+    Below the top order, a gram counts once for every symbol that was seen before it.
     """
     levels = []
     for order in range(ORDER, 0, -1):
-        pruned = counts.min() - 1 if order == ORDER else 0
-        once, twice = np.count_nonzero(counts == pruned + 1), np.count_nonzero(counts == pruned + 2)
-        discount = pruned + (once + 3) / (once + 2 * twice + 4)
+        discount = discount_for(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
         contexts, context_of, followers = np.unique(_context(grams, order), return_inverse=True, return_counts=True)
         totals = np.bincount(context_of, counts)
         direct = _hash_array(grams, (counts - discount) / totals[context_of])
         levels.append(Level(direct, _hash_array(contexts, discount * followers / totals)))
-        grams, counts = np.unique(grams >> _BITS, return_counts=True)
+        grams, counts = np.unique(grams >> SYMBOL_BITS, return_counts=True)
     return levels[::-1]
 
 
@@ -60,10 +65,10 @@ def surprisal(models: Sequence[Sequence[Level]], grams: np.ndarray) -> Iterator[
     """For each model, the bits that the last symbol of each gram costs after the symbols before it."""
     questions = []
     for order in range(1, ORDER + 1):
-        recent = grams >> (_BITS * (ORDER - order))
+        recent = grams >> (SYMBOL_BITS * (ORDER - order))
         questions.append([np.unique(mix(keys), return_inverse=True) for keys in (recent, _context(recent, order))])
     for levels in models:
-        probability = np.full(len(grams), 2.0**-_BITS)
+        probability = np.full(len(grams), 2.0**-SYMBOL_BITS)
         for level, ((hashes, gram_of), (contexts, context_of)) in zip(levels, questions):
             probability *= level.leftover.get(contexts, 1)[context_of]
             probability += level.direct.get(hashes, 0)[gram_of]
@@ -78,14 +83,14 @@ def grams_of(block: TextBlock, symbol_of: np.ndarray) -> Iterator[tuple[np.ndarr
     after_gap[offsets] = True
     stays = (symbols != _GAP) | ~after_gap[:-1]
     offsets = offsets_of(sums(stays, offsets))
-    packed = np.ndarray(offsets[-1], "<u8", np.pad(symbols[stays], (ORDER - 1, 1)), strides=(_BITS // 8,))
+    packed = np.ndarray(offsets[-1], "<u8", np.pad(symbols[stays], (ORDER - 1, 1)), strides=(SYMBOL_BITS // 8,))
     for first in range(0, len(packed), _GRAMS_AT_ONCE):
         grams = packed[first : first + _GRAMS_AT_ONCE].copy()
         # A text's first symbols follow a gap, not the end of the text before.
         for known in range(1, ORDER):
             at = offsets[:-1][np.diff(offsets) >= known] + known - 1 - first
-            at, unknown = at[(at >= 0) & (at < len(grams))], _BITS * (ORDER - known)
-            grams[at] = grams[at] >> unknown << unknown | _GAP << (unknown - _BITS)
+            at, unknown = at[(at >= 0) & (at < len(grams))], SYMBOL_BITS * (ORDER - known)
+            grams[at] = grams[at] >> unknown << unknown | _GAP << (unknown - SYMBOL_BITS)
         yield grams, (offsets - first).clip(0, len(grams))
 
 
@@ -99,12 +104,12 @@ def symbol_table() -> np.ndarray:
     points = np.arange(len(kinds))
     capitals = np.flatnonzero(kinds == CAPITAL)
     points[capitals] = [ord(chr(point).lower()[0]) for point in capitals]
-    points = np.where(points >> _BITS, 0xD800 + points % 0x800, points)
+    points = np.where(points >> SYMBOL_BITS, 0xD800 + points % 0x800, points)
     return np.where(np.isin(kinds, (SMALL_LETTER, CAPITAL, ACCENT)), points, _GAP).astype("<u2")
 
 
 def _context(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & ((1 << _BITS * (order - 1)) - 1)
+    return grams & ((1 << SYMBOL_BITS * (order - 1)) - 1)
 
 
 def _hash_array(keys: np.ndarray, values: np.ndarray) -> HashArray:

@@ -13,31 +13,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.arrays import struct_array, sums
-from basketry.llm.blocks import TextBlock, over_blocks, text_blocks, whole_text
-from basketry.llm.characters import CAPITAL, SMALL_LETTER, character_kinds
-from basketry.llm.kneser_ney import Level, build_levels, grams_of, surprisal, symbol_table
-from basketry.sources.scratch import Workspace
+from basketry.llm.blocks import text_blocks, whole_text
+from basketry.llm.cross_entropy import GRAM_BLOCK_BYTES, CharacterModels, build_models, with_bits
+from basketry.llm.kneser_ney import grams_of, symbol_table
+from basketry.sources.scratch import Workspace, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
-# Each distinct gram of a block is looked up once, so larger blocks than usual pay off.
-_BLOCK_BYTES = 2 * 1024**2
 _CALIBRATION_ONE_IN = 10
 
 # Chance moves a text's bits per character by the root of 1 / length; its topic about as much as at this length.
 _TOPIC_LENGTH = 1000
+_EXCESS = f"(bits_per_char - usual) / sqrt(try_divide(1, characters) + 1 / {_TOPIC_LENGTH})"
 
 
 class LanguageModel(NamedTuple):
     """Each language's model and usual bits per character, and the greatest excess over those that is accepted."""
 
-    levels: dict[str, list[Level]]
+    models: CharacterModels
     usual_bits: dict[str, float]
     max_excess: float
 
@@ -48,30 +46,33 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `language` is the closest one, or `und` if the text is rejected. A text without a letter, and any text
     under a model without languages, is `und` in both, with probability 0. Ties go to the first in code point order.
     """
-    found = docs.select("doc_id", _closest_language(model).alias("found")).select("doc_id", "found.*")
-    language = F.when(F.col("excess") > model.max_excess, UNDETERMINED).otherwise(F.col("closest"))
+    usual = F.lit([model.usual_bits.get(name, math.inf) for name in model.models.languages] + [math.inf])
+    found = _with_closest(docs, "doc_id", model.models).withColumn("usual", F.element_at(usual, F.col("place")))
+    language = F.when(F.expr(_EXCESS) > model.max_excess, UNDETERMINED).otherwise(F.col("closest"))
     return found.select("doc_id", "closest", "probability", "bits_per_char", language.alias("language"))
 
 
-def fit_language_model(docs: DataFrame, max_grams: int = 2_000_000, false_rejections: float = 0.005) -> LanguageModel:
-    """Learn from the whole `text` of every row that has a `lang`; repeated rows count each time.
+def fit_language_model(
+    docs: DataFrame, max_broadcast_grams: int = 2_000_000, false_rejections: float = 0.005
+) -> LanguageModel:
+    """Learn every gram of the whole `text` of every row that has a `lang`; repeated rows count each time.
 
-    The model is sent to all executors, so the languages share `max_grams` equally, each keeping its most
-    frequent grams; that takes at most 96 bytes a gram. A tenth of the texts is held back at first, to set the
-    rejection limit so that about `false_rejections` of the texts in known languages exceed it. A language
-    of which no text is held back is never rejected.
+    Models of over `max_broadcast_grams` stay in tables, which changes how texts are scored but not their scores.
+    A tenth of the texts is held back at first, to set the rejection limit so that about `false_rejections` of the
+    texts in known languages exceed it. A language of which no text is held back is never rejected.
     """
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text("text").alias("text"))
     # Copies of a text fall on the same side, so they cannot make held-back texts look familiar.
     labelled = labelled.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0)
     with Workspace(docs.sparkSession, "languages") as work:
-        counts = _most_frequent(work.materialize(_count_grams(labelled)), max_grams).toArrow().sort_by("gram")
-        draft = LanguageModel(_models(counts, "training"), {}, math.inf)
-        held_back = labelled.where("held_back").select("lang", _closest_language(draft).alias("found"))
-        trials = work.materialize(held_back.select("lang", "found.*")).where("lang = closest AND characters > 0")
-        usual_bits, max_excess = _calibrate(trials, false_rejections)
-    log.info("Kept %d grams. Usual bits per character: %s", len(counts), usual_bits)
-    return LanguageModel(_models(counts, "count"), usual_bits, max_excess)
+        counts = work.materialize(_count_grams(labelled))
+        with scratch_scope(docs.sparkSession, "calibration"):
+            training = counts.where("training > 0").selectExpr("lang", "gram", "training AS count")
+            trials = _with_closest(labelled.where("held_back"), "lang", build_models(training, max_broadcast_grams))
+            right = materialize(trials, "trials").where("lang = closest AND characters > 0")
+            usual_bits, max_excess = _calibrate(right, false_rejections)
+        log.info("Usual bits per character: %s", usual_bits)
+        return LanguageModel(build_models(counts.drop("training"), max_broadcast_grams), usual_bits, max_excess)
 
 
 def _count_grams(labelled: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, held_back in set(zip(batch["lang"].to_pylist(), batch["held_back"].to_pylist())):
                 rows = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_back"], held_back))
-                for (block,) in text_blocks(batch["text"].filter(rows), block_bytes=_BLOCK_BYTES):
+                for (block,) in text_blocks(batch["text"].filter(rows), block_bytes=GRAM_BLOCK_BYTES):
                     for grams, _ in grams_of(block, symbol_of):
                         grams, counts = np.unique(grams.view(np.int64), return_counts=True)
                         group = {"lang": pa.repeat(lang, len(grams)), "gram": grams}
@@ -92,33 +93,10 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"), F.sum("training").alias("training"))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's lowest count to keep comes from a histogram of its counts, so its grams are never sorted."""
-    if counts.count() <= max_grams:
-        return counts
-    allowed = max_grams // counts.select("lang").distinct().count()
-    ranked = counts.withColumn("priority", F.expr("count * 1024 + pmod(xxhash64(gram), 1024)"))
-    histogram = ranked.groupBy("lang", "priority").agg(F.count("*").alias("grams"))
-    so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("priority")))
-    fitting = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= allowed)
-    lowest = fitting.groupBy("lang").agg(F.min("priority").alias("lowest"))
-    return ranked.join(F.broadcast(lowest), "lang").where("priority >= lowest").select(counts.columns)
-
-
-def _models(counts: pa.Table, column: str) -> dict[str, list[Level]]:
-    counts = counts.filter(pc.greater(counts[column], 0))
-    models = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], lang))
-        models[lang] = build_levels(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
-    return models
-
-
 def _calibrate(trials: DataFrame, false_rejections: float) -> tuple[dict[str, float], float]:
     """The limit is an order statistic of the held-back texts' excess, read from a histogram in steps of a tenth."""
     usual = trials.groupBy("lang").agg(F.expr("round(avg(bits_per_char), 4) AS usual"))
-    excess = f"(bits_per_char - usual) / sqrt(1 / characters + 1 / {_TOPIC_LENGTH})"
-    steps = trials.join(F.broadcast(usual), "lang").selectExpr(f"ceil(10 * {excess}) / 10 AS excess")
+    steps = trials.join(F.broadcast(usual), "lang").selectExpr(f"ceil(10 * {_EXCESS}) / 10 AS excess")
     histogram = sorted(steps.groupBy("excess").count().collect())
     if not histogram:
         return {}, math.inf
@@ -127,30 +105,14 @@ def _calibrate(trials: DataFrame, false_rejections: float) -> tuple[dict[str, fl
     return dict(usual.collect()), histogram[place].excess
 
 
-def _closest_language(model: LanguageModel) -> Column:
-    symbol_of, is_letter = symbol_table(), np.isin(character_kinds(), (SMALL_LETTER, CAPITAL))
-    names, models = pa.array([*model.levels, UNDETERMINED]), list(model.levels.values())
-    usual_bits = np.array([model.usual_bits.get(name, math.inf) for name in names.to_pylist()])
-
-    def closest_language(block: TextBlock) -> pa.Array:
-        bits, characters = np.zeros((max(len(models), 1), len(block))), np.zeros(len(block), np.int64)
-        for grams, offsets in grams_of(block, symbol_of):
-            coded = pa.array(grams).dictionary_encode()
-            gram_of = coded.indices.to_numpy().astype(np.intp)
-            characters += np.diff(offsets)
-            for total, cost in zip(bits, surprisal(models, coded.dictionary.to_numpy())):
-                total += sums(cost[gram_of], offsets, float)
-        points, offsets = block.code_points()
-        unknown = (sums(is_letter[points], offsets, np.int32) == 0) | (not models)
-        best, lowest, length = bits.argmin(axis=0), bits.min(axis=0), np.maximum(characters, 1)
-        excess = (lowest / length - usual_bits[best]) / np.sqrt(1 / length + 1 / _TOPIC_LENGTH)
-        return struct_array(
-            closest=names.take(np.where(unknown, len(models), best)),
-            probability=np.where(unknown, 0, 1 / np.exp2(lowest - bits).sum(axis=0)),
-            bits_per_char=pa.array(lowest / length, mask=unknown),
-            excess=pa.array(excess, mask=unknown),
-            characters=np.where(unknown, 0, characters),
-        )
-
-    layout = "closest string, probability double, bits_per_char double, excess double, characters long"
-    return over_blocks(closest_language, layout, "text", block_bytes=_BLOCK_BYTES)
+def _with_closest(rows: DataFrame, carried: str, models: CharacterModels) -> DataFrame:
+    """`place` is that of the closest language among all, from 1, or -1 if there is none."""
+    measured = with_bits(rows, carried, models).selectExpr("*", "IF(characters > 0, array_min(bits), NULL) AS lowest")
+    found = measured.selectExpr(
+        carried,
+        "characters",
+        "coalesce(int(array_position(bits, lowest)), -1) AS place",
+        "coalesce(try_divide(1, aggregate(bits, 0D, (total, n) -> total + pow(2, lowest - n))), 0) AS probability",
+        "try_divide(lowest, characters) AS bits_per_char",
+    )
+    return found.withColumn("closest", F.element_at(F.lit([*models.languages, UNDETERMINED]), F.col("place")))

@@ -90,11 +90,20 @@ def test_only_texts_without_a_letter_have_no_closest_language(corpus, model):
     assert found[-1][1] == "lake"
 
 
-def test_the_model_keeps_within_its_bound(corpus):
-    small = fit_language_model(corpus(speech(0, 300, 50)), max_grams=600)
-    assert all(150 < len(levels[-1].direct.hashes) <= 200 for levels in small.levels.values())
-    known = speech(5000, 60, 30)
-    assert rows(identify_languages(corpus(known), small), "doc_id", "closest") == [(n, lang) for n, _, lang in known]
+def test_a_model_too_large_to_broadcast_keeps_within_its_bound_and_gives_the_same_results(corpus):
+    training = corpus([*speech(0, 300, 50), (300, "한국어 \U00020000語 " * 9, "far")])
+    models = split, whole = fit_language_model(training, max_broadcast_grams=600), fit_language_model(training)
+    (arrays,) = split.models.costs.args
+    assert split.models.tables and not whole.models.tables and 400 < len(arrays[0].hashes) <= 600
+    assert (split.usual_bits, split.max_excess) == (whole.usual_bits, whole.max_excess)
+
+    known, strange = speech(5000, 60, 30), [*ODD_TEXTS, "국어 한국", prose(0, 30, UNKNOWN)]
+    docs = corpus([(None, "bake qu"), *list(enumerate(strange)) * 2, *known])
+    found, expected = (identify_languages(docs, model).fillna({"doc_id": -1, "bits_per_char": -1}) for model in models)
+    assert rows(found, "doc_id", "closest")[-60:] == [(n, lang) for n, _, lang in known]
+    verdicts, scores = ("doc_id", "closest", "language"), ("doc_id", "bits_per_char", "probability")
+    assert rows(found, *verdicts) == rows(expected, *verdicts)
+    assert np.array(rows(found, *scores)) == pytest.approx(np.array(rows(expected, *scores)), rel=1e-4)
 
 
 def test_ties_go_to_the_first_language_and_without_any_all_is_undetermined(corpus):
