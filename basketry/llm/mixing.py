@@ -2,7 +2,8 @@
 
 A source's budget is first spent on whole passes over it. The rest is a subset-sum problem, which is
 solved on the counts of documents by exact length and so never sees a document. A seeded draw then
-picks that many documents of each length.
+picks that many documents of each length. All that comes down to one highest draw per source and length,
+so the texts themselves are taken or left where they lie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.sources.scratch import materialize
+from basketry.operators.joins import look_up_measured
+from basketry.operators.sequences import with_total_before
+from basketry.sources.scratch import Workspace, materialize
 
 # The part of a budget that is left to dynamic programming, whose table has about twice as many cells.
 KNAPSACK_BUDGET = 1 << 16
 
-# Documents of one source and length are ranked in so many separate lanes, because they may be most of the corpus.
+# Documents of one source and length may be most of the corpus, so they are counted by the first bits of their draws.
 _LANE_BITS = 12
 
 
@@ -50,13 +53,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     may be taken more often. The result depends on the rows and the seed, not on their partitioning.
     """
     rows = materialize(_drawn(docs, recipe, size, F.col("doc_id")), "sizes")
-    planned = _with_copies(rows, recipe)
+    planned = _with_copies(rows, _cutoffs(rows, recipe))
     return planned.selectExpr("doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """Each row as many times as `plan_mix` takes it."""
-    planned = _with_copies(_drawn(docs, recipe, size, F.struct("*").alias("row")), recipe)
+    rows = _drawn(docs, recipe, size, F.struct("*").alias("row"))
+    with Workspace(docs.sparkSession, "sizes") as work:
+        planned = _with_copies(rows, _cutoffs(work.materialize(rows.drop("row")), recipe))
     return planned.selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
 
 
@@ -106,7 +111,7 @@ def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed
 
 
 def _drawn(docs: DataFrame, recipe: Recipe, size: Column | None, carried: Column) -> DataFrame:
-    """`source_key` stands for the source in joins: it is never null, and sorts a null source last."""
+    """In joins, `source_key` stands for the source and `length_key` for source and size. A null source sorts last."""
     size = F.regexp_count("text", F.lit(r"\S+")) if size is None else size
     rows = docs.select(
         carried,
@@ -115,18 +120,42 @@ def _drawn(docs: DataFrame, recipe: Recipe, size: Column | None, carried: Column
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw"),
     )
-    return rows.withColumn("lane", F.shiftright("draw", 64 - _LANE_BITS))
+    return rows.selectExpr("*", "concat(size, source_key) AS length_key", f"draw >> {64 - _LANE_BITS} AS lane")
 
 
-def _with_copies(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """A length's quota goes to its lowest draws: whole lanes from the first on, and part of one more."""
-    length, lane = ["source_key", "size"], ["source_key", "size", "lane"]
-    lanes = materialize(rows.groupBy("source", *lane).agg(F.count("*").alias("documents")), "lanes")
-    lengths = lanes.groupBy("source", *length).agg(F.sum("documents").alias("documents"))
-    before = F.sum("documents").over(Window.partitionBy(*length).orderBy("lane")) - F.col("documents")
-    quotas = lanes.drop("source").join(_quotas(lengths, recipe), length).withColumn("quota", F.col("quota") - before)
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*lane).orderBy("draw")))
-    return ranked.join(quotas, lane, "left").withColumn("copies", F.expr("epochs + IF(place <= quota, 1, 0)"))
+def _with_copies(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Repeated rows share a draw. Only where a quota runs out among them are they numbered, in short runs."""
+    placed = look_up_measured(rows, cutoffs, "length_key", spread_by="draw")
+    settled = placed.withColumn("copies", F.expr("epochs + IF(draw <= cut, 1, 0)"))
+    if cutoffs.where("is_split").isEmpty():
+        return settled
+    is_tied = F.expr("(is_split AND draw = cut) IS TRUE")
+    tied = materialize(placed.where(is_tied).withColumn("serial", F.monotonically_increasing_id()), "ties")
+    tied = with_total_before(tied, "length_key", f"serial >> {_LANE_BITS}", ["serial"], "1", "earlier")
+    tied = tied.withColumn("copies", F.expr("epochs + IF(earlier < quota, 1, 0)"))
+    return settled.where(~is_tied).unionByName(tied.drop("serial", "earlier"))
+
+
+def _cutoffs(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source and length: the whole passes (`epochs`), and the highest draw that comes once more (`cut`).
+
+    Counts by lane tell in which lane that draw lies, and only that lane's draws are ranked.
+    """
+    length, documents = ["source", "source_key", "size", "length_key"], F.count("*").alias("documents")
+    with Workspace(sizes.sparkSession, "quotas") as work:
+        lanes = work.materialize(sizes.groupBy(*length, "lane").agg(documents))
+        quotas = work.materialize(_quotas(lanes.groupBy(length).agg(F.sum("documents").alias("documents")), recipe))
+        last_lanes = work.materialize(_running_out(lanes.join(quotas, "length_key"), "lane"))
+        inside = look_up_measured(sizes, last_lanes, "length_key", spread_by="draw", how="inner").where("lane = cut")
+        last_draws = _running_out(inside.groupBy("length_key", "quota", "draw").agg(documents), "draw")
+        return materialize(quotas.drop("quota").join(last_draws, "length_key", "left"), "cutoffs")
+
+
+def _running_out(counts: DataFrame, step: str) -> DataFrame:
+    """The step at which each length's quota runs out, what is left for it, and whether that is less than it holds."""
+    before = F.sum("documents").over(Window.partitionBy("length_key").orderBy(step)) - F.col("documents")
+    last = counts.withColumn("quota", F.col("quota") - before).where("quota BETWEEN 1 AND documents")
+    return last.selectExpr("length_key", f"{step} AS cut", "quota", "quota < documents AS is_split")
 
 
 def _quotas(lengths: DataFrame, recipe: Recipe) -> DataFrame:
@@ -142,11 +171,11 @@ def _quotas(lengths: DataFrame, recipe: Recipe) -> DataFrame:
         epochs, rest = divmod(round(source["target"][0].as_py()), max(source["source_size"][0].as_py(), 1))
         quotas, usable = np.zeros(len(sizes), np.int64), sizes > 0
         quotas[usable] = fit_budget(sizes[usable], documents[usable], rest, seed)
-        known = source.select(["source_key", "size", "source_size", "target"])
+        known = source.select(["length_key", "source_size", "target"])
         return known.append_column("epochs", pa.array(epochs * usable)).append_column("quota", pa.array(quotas))
 
     sources = lengths.join(_targets(lengths, recipe), "source_key").groupBy("source_key")
-    layout = "source_key string, size long, source_size long, target double, epochs long, quota long"
+    layout = "length_key string, source_size long, target double, epochs long, quota long"
     return sources.applyInArrow(fit_source, layout)
 
 

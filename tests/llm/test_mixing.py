@@ -7,6 +7,7 @@ import pytest
 
 from basketry.llm.mixing import Recipe, fit_budget, mix_sources, plan_mix
 from basketry.llm.token_counts import token_count
+from basketry.sources.scratch import materialize
 from tests.expected import rows
 from tests.llm.texts import ODD_TEXTS, prose, words
 
@@ -79,3 +80,17 @@ def test_repeated_rows_and_null_ids_each_count_and_nothing_exceeds_its_epochs(co
     docs = corpus([*[(1, "a b", None, "s")] * 3, *[(None, "c d", None, "s")] * 3])
     assert sorted(rows(plan_mix(docs, Recipe([1], volume=0.5)), "copies")) == [(0,)] * 3 + [(1,)] * 3
     assert rows(mix_sources(docs, Recipe([1], volume=9)), "doc_id") == [(None,)] * 6 + [(1,)] * 6
+
+
+def test_texts_are_not_shuffled_unless_the_cutoffs_are_too_many_to_broadcast(corpus, settings):
+    docs = materialize(corpus((n, "w " * (n % 3 and n % 20), None, "ab"[n % 2]) for n in range(9000)), "docs")
+    mixed = mix_sources(docs, Recipe((3, 2), 1.2))
+    taken = rows(mixed, "doc_id")
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert rows(mix_sources(docs, Recipe((3, 2), 1.2)), "doc_id") == taken
+
+
+def test_a_quota_may_run_out_among_very_many_repeats_of_one_row(corpus):
+    docs = corpus([*[(0, "a b", None, "s")] * 30_000, *((n, "a b", None, "s") for n in range(1, 101))])
+    assert mix_sources(docs, Recipe([1], volume=1.5)).count() == 45_150
