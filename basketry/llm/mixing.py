@@ -1,9 +1,11 @@
 """Mixing sources to target weights, with each source's budget met by whole documents.
 
-A source's budget is first spent on whole passes over it. The rest is a subset-sum problem, which is
-solved on the counts of documents by exact length and so never sees a document. A seeded draw then
-picks that many documents of each length. All that comes down to one highest draw per source and length,
-so the texts themselves are taken or left where they lie.
+Every document gets a seeded draw. A source's budget is first spent on whole passes over it, and then, but for
+a remainder, on its lowest draws. The remainder is a subset-sum problem, which is solved on the counts of the
+other documents by exact length and so never sees a document. Of each length, that many lowest draws are taken.
+
+All that comes down to one row per source and one per chosen length, so the texts themselves are taken or left
+where they lie. Different lengths that add up to n are fewer than the root of 2n: a few hundred for most sources.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,7 +23,7 @@ from basketry.sources.scratch import Workspace, materialize
 # The part of a budget that is left to dynamic programming, whose table has about twice as many cells.
 KNAPSACK_BUDGET = 1 << 16
 
-# Documents of one source and length may be most of the corpus, so they are counted by the first bits of their draws.
+# Documents of one source and length may be most of the corpus, so they are counted by lane: their draws' first bits.
 _LANE_BITS = 12
 
 
@@ -53,7 +55,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     may be taken more often. The result depends on the rows and the seed, not on their partitioning.
     """
     rows = materialize(_drawn(docs, recipe, size, F.col("doc_id")), "sizes")
-    planned = _with_copies(rows, _cutoffs(rows, recipe))
+    planned = _with_copies(rows, *_decisions(rows, recipe))
     return planned.selectExpr("doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken")
 
 
@@ -61,7 +63,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     """Each row as many times as `plan_mix` takes it."""
     rows = _drawn(docs, recipe, size, F.struct("*").alias("row"))
     with Workspace(docs.sparkSession, "sizes") as work:
-        planned = _with_copies(rows, _cutoffs(work.materialize(rows.drop("row")), recipe))
+        planned = _with_copies(rows, *_decisions(work.materialize(rows.drop("row")), recipe))
     return planned.selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
 
 
@@ -123,10 +125,12 @@ def _drawn(docs: DataFrame, recipe: Recipe, size: Column | None, carried: Column
     return rows.selectExpr("*", "concat(size, source_key) AS length_key", f"draw >> {64 - _LANE_BITS} AS lane")
 
 
-def _with_copies(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _with_copies(rows: DataFrame, sources: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Repeated rows share a draw. Only where a quota runs out among them are they numbered, in short runs."""
-    placed = look_up_measured(rows, cutoffs, "length_key", spread_by="draw")
-    settled = placed.withColumn("copies", F.expr("epochs + IF(draw <= cut, 1, 0)"))
+    placed = look_up_measured(rows, sources, "source_key", spread_by="draw")
+    placed = look_up_measured(placed, cutoffs, "length_key", spread_by="draw")
+    copies = "IF(size > 0, epochs + IF(lane <= last_lane OR draw <= cut, 1, 0), 0)"
+    settled = placed.withColumn("copies", F.expr(copies))
     if cutoffs.where("is_split").isEmpty():
         return settled
     is_tied = F.expr("(is_split AND draw = cut) IS TRUE")
@@ -136,19 +140,41 @@ def _with_copies(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return settled.where(~is_tied).unionByName(tied.drop("serial", "earlier"))
 
 
-def _cutoffs(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source and length: the whole passes (`epochs`), and the highest draw that comes once more (`cut`).
+def _decisions(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """What each source gives in bulk, and for each length chosen beyond that the highest draw taken (`cut`).
 
     Counts by lane tell in which lane that draw lies, and only that lane's draws are ranked.
     """
-    length, documents = ["source", "source_key", "size", "length_key"], F.count("*").alias("documents")
+    documents = F.count("*").alias("documents")
     with Workspace(sizes.sparkSession, "quotas") as work:
-        lanes = work.materialize(sizes.groupBy(*length, "lane").agg(documents))
-        quotas = work.materialize(_quotas(lanes.groupBy(length).agg(F.sum("documents").alias("documents")), recipe))
-        last_lanes = work.materialize(_running_out(lanes.join(quotas, "length_key"), "lane"))
+        lanes = work.materialize(sizes.groupBy("source", "source_key", "size", "length_key", "lane").agg(documents))
+        sources = materialize(_bulk(lanes, recipe), "sources")
+        left = look_up_measured(lanes, sources, "source_key", spread_by="lane", how="inner")
+        left = left.where("size > 0 AND remainder > 0 AND (last_lane IS NULL OR lane > last_lane)")
+        quotas = work.materialize(_quotas(left, recipe.seed))
+        last_lanes = work.materialize(_running_out(left.join(quotas, "length_key"), "lane"))
         inside = look_up_measured(sizes, last_lanes, "length_key", spread_by="draw", how="inner").where("lane = cut")
         last_draws = _running_out(inside.groupBy("length_key", "quota", "draw").agg(documents), "draw")
-        return materialize(quotas.drop("quota").join(last_draws, "length_key", "left"), "cutoffs")
+        return sources, materialize(last_draws, "cutoffs")
+
+
+def _bulk(lanes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its whole passes (`epochs`), the last lane that comes once more, and its target's `remainder`.
+
+    The remainder is at most KNAPSACK_BUDGET and one lane's size.
+    """
+    wanted, one_pass = "bigint(rint(target))", "greatest(source_size, 1)"
+    targets = _targets(lanes, recipe)
+    targets = targets.selectExpr("*", f"{wanted} DIV {one_pass} AS epochs", f"{wanted} % {one_pass} AS rest")
+    totals = lanes.groupBy("source_key", "lane").agg(F.expr("sum(size * documents) AS total"))
+    totals = totals.withColumn("spent", F.sum("total").over(Window.partitionBy("source_key").orderBy("lane")))
+    fitting = f"FILTER (WHERE spent <= rest - {KNAPSACK_BUDGET})"
+    return (
+        totals.join(targets, "source_key")
+        .groupBy(targets.columns)
+        .agg(F.expr(f"max(lane) {fitting} AS last_lane"), F.expr(f"max(spent) {fitting} AS spent"))
+        .selectExpr("* EXCEPT (rest, spent)", "rest - coalesce(spent, 0) AS remainder")
+    )
 
 
 def _running_out(counts: DataFrame, step: str) -> DataFrame:
@@ -158,25 +184,20 @@ def _running_out(counts: DataFrame, step: str) -> DataFrame:
     return last.selectExpr("length_key", f"{step} AS cut", "quota", "quota < documents AS is_split")
 
 
-def _quotas(lengths: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source and length: the whole passes (`epochs`), and how many documents come once more (`quota`).
+def _quotas(lanes: DataFrame, seed: int) -> DataFrame:
+    """The lengths that make up each source's remainder, and how many documents of each (`quota`).
 
     A group is one source's distinct lengths, which number at most the root of twice its size.
     """
-    seed = recipe.seed
 
     def fit_source(source: pa.Table) -> pa.Table:
         source = source.sort_by("size")
         sizes, documents = source["size"].to_numpy(), source["documents"].to_numpy()
-        epochs, rest = divmod(round(source["target"][0].as_py()), max(source["source_size"][0].as_py(), 1))
-        quotas, usable = np.zeros(len(sizes), np.int64), sizes > 0
-        quotas[usable] = fit_budget(sizes[usable], documents[usable], rest, seed)
-        known = source.select(["length_key", "source_size", "target"])
-        return known.append_column("epochs", pa.array(epochs * usable)).append_column("quota", pa.array(quotas))
-
-    sources = lengths.join(_targets(lengths, recipe), "source_key").groupBy("source_key")
-    layout = "length_key string, source_size long, target double, epochs long, quota long"
-    return sources.applyInArrow(fit_source, layout)
+        quotas = fit_budget(sizes, documents, source["remainder"][0].as_py(), seed)
+        return pa.table({"length_key": source["length_key"], "quota": quotas}).filter(quotas > 0)
+
+    lengths = lanes.groupBy("source_key", "remainder", "size", "length_key").agg(F.sum("documents").alias("documents"))
+    return lengths.groupBy("source_key").applyInArrow(fit_source, "length_key string, quota long")
 
 
 def _targets(lengths: DataFrame, recipe: Recipe) -> DataFrame:

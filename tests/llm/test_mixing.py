@@ -91,6 +91,18 @@ def test_texts_are_not_shuffled_unless_the_cutoffs_are_too_many_to_broadcast(cor
     assert rows(mix_sources(docs, Recipe((3, 2), 1.2)), "doc_id") == taken
 
 
+def test_large_sources_of_many_lengths_meet_their_targets_without_a_shuffle_of_texts(corpus, settings):
+    sources = ["a", "b", None]
+    docs = materialize(corpus((n, "w", None, sources[n % 3]) for n in range(-30, 9000)), "docs")
+    settings("spark.sql.autoBroadcastJoinThreshold", "16k")
+    mixed = mix_sources(docs, Recipe((3, 1, 2), 1.2), size=docs["doc_id"])
+    taken = [size for (size,) in rows(mixed, "doc_id")]
+    totals = [sum(size for size in taken if size % 3 == place) for place in range(3)]
+    assert totals == [round(1.2 * sum(range(9000)) * weight / 6) for weight in (3, 1, 2)]
+    assert min(taken) > 0 and max(Counter(taken).values()) == 2
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_quota_may_run_out_among_very_many_repeats_of_one_row(corpus):
     docs = corpus([*[(0, "a b", None, "s")] * 30_000, *((n, "a b", None, "s") for n in range(1, 101))])
     assert mix_sources(docs, Recipe([1], volume=1.5)).count() == 45_150
