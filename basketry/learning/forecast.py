@@ -100,7 +100,8 @@ def demand_history(sales: DataFrame, promos: DataFrame, start: date, days: int)
         .agg(F.sum("weight").alias("category_weight"), F.min("first_day").alias("first_day"))
         .selectExpr("*", f"explode({_days_of(stretches, 'first_day', literal(last))}) AS order_date")
     )
-    discounted = look_up(_daily_discounts(promos, stretches), weights, ["item_key"], "inner")
+    # Spark sizes the promoted days by the promotions' files, and left alone would broadcast all of them.
+    discounted = look_up(_daily_discounts(promos, stretches), weights.hint("merge"), ["item_key"], "inner")
     distance = f"abs(units - typical) / ({HUBER_DEVIATIONS} * {_DEVIATION})"
     return materialize(
         calendar.unionByName(sold, allowMissingColumns=True)
