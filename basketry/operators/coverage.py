@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.times import day_of
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up_sparse
 
 _WEEKS = 52
 
@@ -32,11 +32,11 @@ def run_at(rows: DataFrame, runs: DataFrame, key: str, time: str, how: str = "le
     """Join each row with the one of its key's `covered_runs` that holds its `time`.
 
     The week is a salt in the join key. It spreads a popular key's rows, and repeats a run only for
-    the few weeks that it lasts.
+    the weeks that it lasts. Spark's size estimate misses those repeats, so they are measured.
     """
     first, last = _week_number("run_start"), _week_number("run_end")
     weeks = f"transform(sequence({first}, least({last}, {first} + {_WEEKS - 1})), week -> pmod(week, {_WEEKS}))"
-    return look_up(
+    return look_up_sparse(
         rows.selectExpr("*", f"pmod({_week_number(time)}, {_WEEKS}) AS week"),
         runs.selectExpr("*", f"explode({weeks}) AS week"),
         [key, "week"],

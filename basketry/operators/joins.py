@@ -20,6 +20,10 @@ _ROW_OVERHEAD_BYTES = 64
 _MAX_HOT_KEYS = 1024
 _MIN_ROWS_PER_SLICE = 256
 
+# A Bloom filter has one 64-bit word for so many bytes of its table, which makes a word for every few keys.
+_BYTES_PER_FILTER_WORD = 1024
+_MAX_FILTER_WORDS = 2**19
+
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a table of this size in memory may be broadcast under the session's threshold."""
@@ -74,6 +78,32 @@ def look_up_measured(rows: DataFrame, lookup: DataFrame, key: str, spread_by: st
     return look_up(dealt, copied.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def look_up_sparse(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: str | None = None
+) -> DataFrame:
+    """Like `look_up`, for a lookup table that is cheap to read again and matches few of the rows.
+
+    It is broadcast if its measured size allows. Otherwise a Bloom filter of its keys is, and only the rows
+    that pass it are shuffled. The filter's size is bounded; a crowded one just lets more rows through.
+    """
+    spark, size = rows.sparkSession, bytes_in_memory(lookup)
+    words = min(size // _BYTES_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    while words and not fits_broadcast(spark, words * _ROW_OVERHEAD_BYTES):
+        words //= 2
+    if fits_broadcast(spark, size) or not words:
+        return look_up(rows, sized(lookup, size), keys, how, where)
+
+    code = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({code}, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = lookup.groupBy(F.expr(f"{word} AS bloom_word")).agg(F.expr(f"bit_or({bits}) AS bloom_bits"))
+    passes = F.expr(f"{word} = bloom_word AND (({bits}) & ~bloom_bits) = 0")
+    matched = look_up(rows.join(F.broadcast(bloom), passes, "left_semi"), lookup.hint("merge"), keys, how, where)
+    if how in ("inner", "left_semi"):
+        return matched
+    return matched.unionByName(rows.join(F.broadcast(bloom), passes, "left_anti"), allowMissingColumns=True)
+
+
 def salted(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

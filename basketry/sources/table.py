@@ -74,6 +74,11 @@ class Table:
         commit = self._last_commit()
         return self._read(commit["added"], StructType.fromJson(commit["schema"]))
 
+    def last_kept(self, since: date | None = None) -> DataFrame:
+        """The rows that the last change found and left, or those of them in the months from `since` on."""
+        commit = self._last_commit()
+        return self._live(_since(commit["kept"], since), _replaced(commit), StructType.fromJson(commit["schema"]))
+
     def months(self) -> list[date]:
         """The months in which a dated table has rows, in order."""
         return sorted(set(map(_month_of_part, _parts(self._journal.last()))))

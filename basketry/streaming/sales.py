@@ -5,6 +5,7 @@ promotions are kept in ledgers instead. A batch prices its own lines, and those
 and day one of its new prices or promotions reaches. Lines without a price just wait in their ledger.
 """
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from basketry.models import dimensions, facts, staging
 from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import offer_timeline
 from basketry.operators.coverage import covered_runs, run_at
-from basketry.operators.joins import look_up
+from basketry.operators.joins import look_up, without_keys_in
 from basketry.session import run_together
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
@@ -52,13 +53,14 @@ def follow_item_fact(orders: DataFrame, item_logs: DataFrame, promos: DataFrame,
         ]
         run_together(fact.spark, entries)
 
-        due = materialize(_lines_to_price(lines, _changed_periods(prices, promotions)), "due-lines")
+        restated = _lines_to_restate(lines, prices, promotions)
+        due = restated.union(lines.last_added())
         (oldest,) = due.selectExpr(f"min({day_of(ORDER_TIME)})").first()
         items = due.select("item_key").distinct()
         known = (look_up(table.read(), items, ["item_key"], "left_semi") for table in (prices, promotions))
         priced = offer_timeline(*known, since=oldest, with_listings=False).at(due, ORDER_TIME)
-        # A line that has a price never loses it, so every outdated row has a successor with its key.
-        fact.merge(facts.purchase_items(facts.per_discount(priced)), ["purchase_key", "item_key"], batch.stamp, oldest)
+        rows = facts.purchase_items(facts.per_discount(priced))
+        fact.merge(rows, ["purchase_key", "item_key"], batch.stamp, oldest, outdated=restated)
 
     streams = {"purchase": orders, "item_log": item_logs, "promo": promos}
     tagged = [stream.select(F.struct("*").alias(name)) for name, stream in streams.items()]
@@ -69,12 +71,14 @@ def _enter_lines(batch: Batch, ledger: Table, landed: DataFrame) -> None:
     orders = staging.stage_orders(landed)
     if ledger.exists():
         (oldest,) = staging.with_order_time(landed).selectExpr(f"min({day_of(ORDER_TIME)})").first()
-        orders = orders.join(ledger.read(since=oldest), "purchase_key", "left_anti") if oldest else orders
+        orders = orders.join(ledger.read(since=oldest).hint("merge"), "purchase_key", "left_anti") if oldest else orders
     batch.append(ledger, facts.order_lines(orders).select(_LINE))
 
 
 def _enter_unseen(batch: Batch, ledger: Table, rows: DataFrame) -> None:
-    batch.append(ledger, rows.distinct().subtract(ledger.read()) if ledger.exists() else rows.distinct())
+    """A ledger takes many times its files' size in memory, so it is never broadcast."""
+    unseen = without_keys_in(rows, ledger.read().hint("merge"), rows.columns) if ledger.exists() else rows
+    batch.append(ledger, unseen.distinct())
 
 
 def _changed_periods(prices: Table, promotions: Table) -> DataFrame:
@@ -94,9 +98,11 @@ def _changed_periods(prices: Table, promotions: Table) -> DataFrame:
     return materialize(covered_runs(repriced.union(promoted), "item_key", "day", "until"), "changed-periods")
 
 
-def _lines_to_price(lines: Table, changed: DataFrame) -> DataFrame:
+def _lines_to_restate(lines: Table, prices: Table, promotions: Table) -> DataFrame:
+    """The lines of earlier batches that the last prices and promotions reach."""
+    if lines.last_kept().isEmpty():
+        return lines.last_kept()
+    changed = _changed_periods(prices, promotions)
     (oldest,) = changed.selectExpr("min(run_start)").first()
-    if oldest is None:
-        return lines.last_added()
-    reached = run_at(lines.read(since=oldest), changed, "item_key", ORDER_TIME, "left_semi")
-    return reached.union(run_at(lines.last_added(), changed, "item_key", ORDER_TIME, "left_anti"))
+    reached = run_at(lines.last_kept(since=oldest or date.max), changed, "item_key", ORDER_TIME, "left_semi")
+    return materialize(reached, "restated-lines")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from basketry.learning import forecast
+from basketry.operators.coverage import run_at
+from basketry.sources.scratch import materialize
 from tests.shops import item_log, order, promo, write_shop
 
 
@@ -49,3 +51,14 @@ def test_the_forecast_does_not_broadcast_promoted_days(spark, shop, written):
     assert forecast.category_demand_forecast(spark, shop, date(2023, 7, 1)).count() == 3 * 31
     demand = [plan for plan in written if "category_weight" in plan]
     assert demand and moves(demand, by="BroadcastExchange") == 0
+
+
+@pytest.mark.parametrize("how, expected", [("left_semi", range(1, 300, 2)), ("left_anti", range(0, 300, 2))])
+def test_long_runs_are_sized_by_their_weeks_and_not_by_their_file(spark, settings, how, expected):
+    settings("spark.sql.autoBroadcastJoinThreshold", "50k")
+    ends = ("TIMESTAMP_NTZ'2023-01-01' AS run_start", "TIMESTAMP_NTZ'9999-01-01' AS run_end")
+    runs = materialize(spark.range(1, 600, 2).selectExpr("id AS item", *ends), "runs")
+    lines = spark.range(300).selectExpr("id AS item", "TIMESTAMP_NTZ'2023-06-01' AS sold_at")
+    found = run_at(lines, runs, "item", "sold_at", how)
+    assert moves([plan_of(found)], "run_start", by="BroadcastExchange") == 0
+    assert sorted(row.item for row in found.collect()) == list(expected)
