@@ -59,6 +59,14 @@ class Run:
     since: date | None = None
 
 
+class Snapshot(dict[str, DataFrame]):
+    """The rows of some tables at one moment, by name, with the `versions` that they were read from."""
+
+    def __init__(self, tables: Mapping[str, Table]):
+        super().__init__({name: table.read() for name, table in tables.items()})
+        self.versions = {name: table.version() for name, table in tables.items()}
+
+
 class Warehouse:
     """A folder of tables, grouped into areas, with a journal of the runs that loaded them.
 
@@ -116,25 +124,23 @@ class Warehouse:
 
         return with_doubles(reduce(DataFrame.union, map(totals, TABLES)))
 
-    def snapshot(self) -> dict[str, DataFrame]:
+    def snapshot(self) -> Snapshot:
         """All tables as they are now; the next load does not change what these return."""
-        return {name: self.table(name).read() for name in TABLES}
+        return Snapshot(self.tables(TABLES))
 
-    def summary_since(self, before: Mapping[str, DataFrame]) -> DataFrame:
-        """The summary, with each table's number of rows that no equal row of an earlier snapshot cancels."""
+    def summary_since(self, before: Snapshot) -> DataFrame:
+        """The summary, with each table's number of rows that no equal row of an earlier snapshot cancels.
 
-        def totals(name: str) -> DataFrame:
-            now, earlier = self.table(name).read().drop("payload_json"), before[name].drop("payload_json")
-            both = now.selectExpr("*", "1 AS is_now").union(earlier.selectExpr(*now.columns, "0"))
-            copies = both.groupBy(now.columns).agg(F.sum("is_now").alias("now"), F.expr("sum(1 - is_now) AS earlier"))
-            return copies.selectExpr(
-                f"'{name}' AS dataset",
-                "coalesce(sum(now), 0) AS row_count",
-                f"CAST(coalesce(sum(int(now) * {TABLES[name].control_total}), 0) AS DECIMAL(38,2)) AS control_total",
-                "coalesce(sum(greatest(now - earlier, 0)), 0) AS changed_rows",
-            )
+        A row that has stayed in its place cancels itself, so only written and removed rows are compared.
+        """
 
-        return with_doubles(reduce(DataFrame.union, map(totals, TABLES)))
+        def changed_rows(name: str) -> DataFrame:
+            now, earlier = (rows.drop("payload_json") for rows in self.table(name).changes_since(before.versions[name]))
+            both = now.selectExpr("*", "1 AS step").union(earlier.selectExpr("*", "-1"))
+            copies = both.groupBy(now.columns).agg(F.sum("step").alias("gained")).where("gained > 0")
+            return copies.selectExpr(f"'{name}' AS dataset", "coalesce(sum(gained), 0) AS changed_rows")
+
+        return self.summary().join(reduce(DataFrame.union, map(changed_rows, TABLES)).hint("merge"), "dataset")
 
     def unused_folders(self) -> list[str]:
         """The data folders that earlier runs left and no table needs. They may be deleted while no load runs."""

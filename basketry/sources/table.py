@@ -79,6 +79,26 @@ class Table:
         commit = self._last_commit()
         return self._live(_since(commit["kept"], since), _replaced(commit), StructType.fromJson(commit["schema"]))
 
+    def version(self) -> dict:
+        """The table's current state, for a later `changes_since`."""
+        return self._last_commit()
+
+    def changes_since(self, version: dict) -> tuple[DataFrame, DataFrame]:
+        """The rows written and the rows removed since a retained version. A rewritten row is among both.
+
+        Parts that no change has touched are not read.
+        """
+        commit = self._last_commit()
+        schema, now, then = StructType.fromJson(commit["schema"]), _replaced(commit), _replaced(version)
+        common = set(_parts(commit)) & set(_parts(version))
+        written = self._live([part for part in _parts(commit) if part not in common], now, schema)
+        removed = self._live([part for part in _parts(version) if part not in common], then, schema)
+        if patched := sorted(part for part in common if now.get(part) != then.get(part)):
+            were_live = self._unreplaced(self._located(patched, schema), [*then.values()])
+            gone = self._by_position(were_live, [*now.values()], "left_semi")
+            removed = removed.union(gone.select(schema.names))
+        return written, removed
+
     def months(self) -> list[date]:
         """The months in which a dated table has rows, in order."""
         return sorted(set(map(_month_of_part, _parts(self._journal.last()))))
@@ -208,11 +228,12 @@ class Table:
         )
 
     def _unreplaced(self, located: DataFrame, lists: Sequence[Mapping[str, int]]) -> DataFrame:
-        if not lists:
-            return located
+        return self._by_position(located, lists, "left_anti") if lists else located
+
+    def _by_position(self, located: DataFrame, lists: Sequence[Mapping[str, int]], how: str) -> DataFrame:
         positions = self._read(_position_folders(lists), _POSITIONS)
         size = sum(count for folders in lists for count in folders.values()) * _POSITION_BYTES
-        return located.join(sized(positions, size), ["stored_file", "stored_row"], "left_anti")
+        return located.join(sized(positions, size), ["stored_file", "stored_row"], how)
 
     def _live(self, parts: Sequence[str], replaced: Replaced, schema: StructType) -> DataFrame:
         whole = self._read([part for part in parts if part not in replaced], schema)

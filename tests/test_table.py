@@ -140,3 +140,14 @@ def test_scratch_data_goes_away_with_its_scope_or_workspace(spark):
         step = work.materialize(spark.range(3))
         passing, result = file_of(step), file_of(materialize(step, "result"))
     assert (scoped.exists(), passing.exists(), result.exists()) == (False, False, True)
+
+
+def test_changes_since_a_version_come_from_the_touched_parts_alone(table, frame):
+    table.append(frame(*((f"k{n}", LATER, n) for n in range(6))))
+    table.merge(frame(("k0", LATER, 7)), ["key"])
+    version = table.version()
+    table.merge(frame(("k0", LATER, 8), ("k1", LATER, 9)), ["key"])
+    written, removed = table.changes_since(version)
+    assert rows(written) == [("k0", LATER, 8), ("k1", LATER, 9)]
+    assert rows(removed) == [("k0", LATER, 7), ("k1", LATER, 1)]
+    assert not any("2023-01" in path for path in written.union(removed).inputFiles())
