@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from basketry.learning import forecast
 from basketry.operators.coverage import run_at
 from basketry.sources.scratch import materialize
+from basketry.sources.table import Table
 from tests.shops import item_log, order, promo, write_shop
 
 
@@ -62,3 +63,12 @@ def test_long_runs_are_sized_by_their_weeks_and_not_by_their_file(spark, setting
     found = run_at(lines, runs, "item", "sold_at", how)
     assert moves([plan_of(found)], "run_start", by="BroadcastExchange") == 0
     assert sorted(row.item for row in found.collect()) == list(expected)
+
+
+def test_a_wholly_replaced_month_is_dropped_without_a_rewrite(spark, tmp_path, written):
+    days = spark.range(40).selectExpr("DATE'2023-01-01' + int(id) AS day")
+    table = Table(spark, str(tmp_path), dated_by="day")
+    table.overwrite(days.selectExpr("day", "0 AS amount"))
+    table.merge(days.where("day <= '2023-02-01'").selectExpr("day", "1 AS amount"), ["day"])
+    assert not [plan for plan in written if "LeftAnti" in plan]
+    assert tuple(table.read().selectExpr("count(*)", "sum(amount)").first()) == (40, 32)
