@@ -12,8 +12,9 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from basketry.functions.text import quoted
 from basketry.functions.times import literal, month_of
 from basketry.operators.joins import sized, with_keys_in, without_keys_in
+from basketry.session import setting_in_bytes
 from basketry.sources.files import Journal, remove_folder, size_of, subfolders
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,7 @@ Replaced = dict[str, dict[str, int]]
 RETAINED_COMMITS = 16
 
 _SMALL_PART_BYTES = 128 * 1024**2
+_CODEC = "zstd"
 _MONTH = "stored_month"
 _POSITIONS = "stored_part STRING, stored_file BIGINT, stored_row BIGINT"
 _POSITION_BYTES = 64
@@ -151,14 +154,17 @@ class Table:
         self._commit(before, kept, self.write_parts(rows.where(recent)), schema, None)
 
     def write_parts(self, rows: DataFrame) -> list[str]:
-        """Write rows to new parts, which no reader sees until a commit names them."""
+        """Write rows to new parts, which no reader sees until a commit names them.
+
+        A small write is gathered by month, which keeps its files few. A large one is written where its
+        rows lie, since gathering would move all of them once more.
+        """
         name = self._new_folder()
         if not self.dated_by:
-            rows.write.parquet(self._location(name))
+            rows.write.parquet(self._location(name), compression=_CODEC)
             return [name]
-        # The rebalance hint splits large months and packs small ones into well-sized files.
-        by_month = rows.withColumn(_MONTH, F.expr(month_of(self.dated_by))).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(self._location(name))
+        by_month = rows if _MONTH in rows.columns else self._with_month(rows, gathered=_reads_little(rows))
+        by_month.write.partitionBy(_MONTH).parquet(self._location(name), compression=_CODEC)
         return [f"{name}/{month}" for month in subfolders(self.spark, self._location(name)) if month.startswith(_MONTH)]
 
     def unused_folders(self) -> list[str]:
@@ -203,6 +209,11 @@ class Table:
     def _location(self, part: str) -> str:
         return f"{self.folder}/data/{part}"
 
+    def _with_month(self, rows: DataFrame, gathered: bool) -> DataFrame:
+        """The rebalance hint splits large months and packs small ones into well-sized files."""
+        dated = rows.withColumn(_MONTH, F.expr(month_of(self.dated_by)))
+        return dated.hint("rebalance", _MONTH) if gathered else dated
+
     def _new_folder(self) -> str:
         name = uuid.uuid4().hex
         self._own_folders.add(name)
@@ -261,8 +272,8 @@ class Table:
         if not chosen:
             return parts
         rows = self._live(chosen, replaced, schema)
-        rewritten = self.write_parts(rows if self.dated_by else rows.hint("rebalance"))
-        return [part for part in parts if part not in chosen] + rewritten
+        packed = self._with_month(rows, gathered=True) if self.dated_by else rows.hint("rebalance")
+        return [part for part in parts if part not in chosen] + self.write_parts(packed)
 
     def _small_parts(self, parts: list[str]) -> list[str]:
         """A part is joined with others of its month only if that doubles it, so a row is seldom rewritten."""
@@ -298,6 +309,13 @@ class Table:
         return _parts(commit)
 
 
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether all files behind the rows would fit into one shuffle partition."""
+    spark = rows.sparkSession
+    limit = setting_in_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return all(total <= limit for total in accumulate(size_of(spark, unquote(file)) for file in rows.inputFiles()))
+
+
 def _in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
     present = rows.columns
     return rows.selectExpr(

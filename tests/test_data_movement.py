@@ -72,3 +72,13 @@ def test_a_wholly_replaced_month_is_dropped_without_a_rewrite(spark, tmp_path, w
     table.merge(days.where("day <= '2023-02-01'").selectExpr("day", "1 AS amount"), ["day"])
     assert not [plan for plan in written if "LeftAnti" in plan]
     assert tuple(table.read().selectExpr("count(*)", "sum(amount)").first()) == (40, 32)
+
+
+@pytest.mark.parametrize("partition_size, shuffles", [("1k", 0), ("64m", 1)])
+def test_only_a_small_write_is_gathered_by_month(spark, tmp_path, settings, written, partition_size, shuffles):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_size)
+    source, table = Table(spark, str(tmp_path / "100% of it")), Table(spark, str(tmp_path / "dated"), dated_by="day")
+    source.overwrite(spark.range(1000).selectExpr("id", "DATE'2023-01-01' + int(id % 60) AS day"))
+    table.overwrite(source.read())
+    assert moves(written) == shuffles
+    assert (table.read().count(), len(table.months())) == (1000, 3)
