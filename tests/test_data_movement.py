@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from basketry.learning import forecast
 from basketry.operators.coverage import run_at
+from basketry.plans import build
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
+from tests.expected import assert_as_defined
 from tests.shops import item_log, order, promo, write_shop
 
 
@@ -82,3 +84,8 @@ def test_only_a_small_write_is_gathered_by_month(spark, tmp_path, settings, writ
     table.overwrite(source.read())
     assert moves(written) == shuffles
     assert (table.read().count(), len(table.months())) == (1000, 3)
+
+
+def test_a_build_brings_the_sales_of_an_order_together_once(spark, shop, written):
+    assert_as_defined(build.warehouse_full_build(spark, shop), "warehouse_full_build", shop)
+    assert moves(written, "purchase_key", "category") == 1
