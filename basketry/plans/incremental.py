@@ -19,7 +19,7 @@ from basketry.functions.exact import with_doubles
 from basketry.functions.times import date_of, literal
 from basketry.models.shop import Shop
 from basketry.plans.warehouse import TABLES, Run, Warehouse
-from basketry.plans.waves import TableLoad, load_in_waves
+from basketry.plans.waves import MARTS, TableLoad, load_in_waves
 from basketry.sources.raw import Landing
 from basketry.sources.table import Table
 
@@ -50,7 +50,8 @@ def load_table(shop: Shop, warehouse: Warehouse, name: str) -> None:
 
 def load_warehouse(landing: Landing, warehouse: Warehouse, clock: datetime) -> None:
     """The scheduled run: load every table from the tables it depends on as they are now stored."""
-    load_in_waves(Run(landing, clock), warehouse, load_table)
+    marks = [watermark(warehouse.table(name)) for name in MARTS]
+    load_in_waves(Run(landing, clock), warehouse, load_table, marts_since=None if None in marks else min(marks))
 
 
 def replayed_loads(spark: SparkSession, source: str, first_load: datetime) -> tuple[Shop, Shop]:

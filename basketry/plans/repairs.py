@@ -89,7 +89,7 @@ def repair_warehouse(
         else:
             merge_changed_keys(shop, warehouse, name)
 
-    load_in_waves(Run(landing, clock, since=since), warehouse, repair_table)
+    load_in_waves(Run(landing, clock, since=since), warehouse, repair_table, marts_since=since)
 
 
 def warehouse_repair_run(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from basketry.models.shop import Shop
@@ -21,19 +22,19 @@ WAVES = (
 TableLoad = Callable[[Shop, Warehouse, str], None]
 
 
-def load_in_waves(run: Run, warehouse: Warehouse, load: TableLoad) -> None:
+def load_in_waves(run: Run, warehouse: Warehouse, load: TableLoad, marts_since: date | None = None) -> None:
     """Stage the sources and `load` every table from the tables it depends on, as they are then stored.
 
-    A full build replaces the quarantine; any other run adds to it. Where both marts cover the same
-    days, the facts are joined once for the two.
+    A full build replaces the quarantine; any other run adds to it. The facts are joined once for both
+    marts, from the day `marts_since` on.
     """
     warehouse.record_run(run)
     staging_jobs = [partial(stage, run.landing, warehouse, view, incremental=run.build is None) for view in VIEWS]
     loaded: list[str] = []
     for wave in WAVES:
         shop = Shop(run.landing, run.clock, stored=warehouse.tables(loaded))
-        if wave == MARTS and (run.build or run.since):
-            shop = replace(shop, since=run.since).with_shared_sales()
+        if wave == MARTS:
+            shop = replace(shop, since=marts_since).with_shared_sales()
         table_jobs = [partial(load, shop, warehouse, name) for name in wave]
         run_together(warehouse.spark, table_jobs if loaded else table_jobs + staging_jobs)
         loaded += wave

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from basketry.learning import forecast
 from basketry.operators.coverage import run_at
-from basketry.plans import build
+from basketry.plans import build, incremental
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
 from tests.expected import assert_as_defined
@@ -89,3 +89,8 @@ def test_only_a_small_write_is_gathered_by_month(spark, tmp_path, settings, writ
 def test_a_build_brings_the_sales_of_an_order_together_once(spark, shop, written):
     assert_as_defined(build.warehouse_full_build(spark, shop), "warehouse_full_build", shop)
     assert moves(written, "purchase_key", "category") == 1
+
+
+def test_each_scheduled_run_joins_the_facts_once_for_both_marts(spark, shop, written):
+    assert_as_defined(incremental.warehouse_incremental_run(spark, shop), "warehouse_incremental_run", shop)
+    assert moves(written, "purchase_key", "category") == 2
