@@ -5,17 +5,17 @@ candidate gets a few votes for being popular. The work per customer grows with t
 bought, never with the catalog.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import defaults
-from basketry.affinity.itemsets import order_baskets
 from basketry.functions.times import literal
 from basketry.learning.backtest import Backtest
 from basketry.models.facts import ORDER_TIME
-from basketry.operators.joins import look_up_measured
+from basketry.operators.joins import look_up, look_up_measured, shuffle_partitions
 from basketry.operators.pairs import Baskets, frequent_pairs
 from basketry.operators.sequences import numbered
 from basketry.plans.warehouse import open_shop
@@ -36,6 +36,9 @@ POPULARITY_ORDERS = 15
 # A certain companion gets this many votes. Whole votes add up the same in any order.
 _FULL_VOTE = 10**7
 
+# The votes of a customer with up to so many items are counted in one task.
+LARGE_ACCOUNT = 10_000
+
 
 def item_recommendations(
     spark: SparkSession,
@@ -58,25 +61,38 @@ def recommend_items(
     priced_lines: DataFrame, cutoff: date, per_customer: int, min_shared_orders: int, min_strength: float
 ) -> Backtest:
     """The recommendations, scored by later purchases against offering the items with the most buyers."""
-    columns = ("purchase_key", "customer_key", "item_key", f"{ORDER_TIME} < {literal(cutoff)} AS is_known")
-    purchases = materialize(priced_lines.where("customer_key IS NOT NULL").selectExpr(*columns).distinct(), "purchases")
+    columns = ("purchase_key AS basket", "customer_key", f"{ORDER_TIME} < {literal(cutoff)} AS is_known")
+    orders = Baskets.gather(priced_lines.where("customer_key IS NOT NULL").selectExpr(*columns, "item_key AS item"))
+    purchases = orders.rows.selectExpr("customer_key", "is_known", "explode(items) AS item_key")
     known, later = purchases.where("is_known"), purchases.where("NOT is_known")
     owned = materialize(known.groupBy("customer_key", "item_key").agg(F.count("*").alias("times")), "owned")
     popularity = owned.groupBy("item_key").agg(F.count("*").alias("buyers"), F.sum("times").alias("orders"))
-    baskets, items = run_together(
-        purchases.sparkSession,
+    baskets, items, large_accounts = run_together(
+        owned.sparkSession,
         [
-            lambda: order_baskets(known),
+            lambda: Baskets.measured(orders.rows.where("is_known").select("basket", "items")),
             lambda: materialize(numbered(popularity, ["-buyers", "item_key"], "place"), "items"),
+            lambda: materialize(owned.groupBy("customer_key").count().where(f"count > {LARGE_ACCOUNT}"), "accounts"),
         ],
     )
-    companions = _companions(items, baskets, min_shared_orders, min_strength)
-    proposals = materialize(_fillers(items, per_customer).union(companions), "proposals")
-    places = _unowned_places(owned, proposals, per_customer)
-    candidates = look_up_measured(places, items, "place", spread_by="customer_key", how="inner")
-    offers = materialize(_best(candidates, baskets.count, per_customer), "offers")
-
-    hits = offers.join(later, ["customer_key", "item_key"], "left_semi")
+    proposals = _fillers(items, per_customer).union(_companions(items, baskets, min_shared_orders, min_strength))
+    proposals = look_up_measured(proposals, items.select("place", "orders"), "place", spread_by="item_key", how="inner")
+    per_item = proposals.groupBy("item_key").agg(F.expr("collect_list(struct(place, orders, votes)) AS proposals"))
+    ballots = look_up_measured(owned, materialize(per_item, "proposals"), "item_key", spread_by="customer_key")
+    top_of_list = items.where(f"place <= {per_customer}").select("place", "orders").collect()
+
+    def best_of(some_ballots: DataFrame) -> DataFrame:
+        return _best(_unowned_places(some_ballots, top_of_list), baskets.count, per_customer)
+
+    if large_accounts.isEmpty():
+        places = best_of(_by_customer(ballots))
+    else:
+        small, large = (look_up(ballots, large_accounts, ["customer_key"], how) for how in ("left_anti", "left_semi"))
+        places = best_of(_by_customer(small)).union(best_of(large))
+    names = items.select("place", "item_key")
+    offers = look_up_measured(materialize(places, "offers"), names, "place", spread_by="customer_key", how="inner")
+
+    hits = offers.join(later.hint("merge"), ["customer_key", "item_key"], "left_semi")
     scores = hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits").first()
     picks = offers.where("by_model").selectExpr("customer_key", "CAST(rec_rank AS BIGINT) AS rec_rank", "item_key")
     return Backtest("Item recommendations", picks, scores.asDict())
@@ -106,13 +122,18 @@ def _companions(items: DataFrame, baskets: Baskets, min_shared_orders: int, min_
     )
 
 
-def _unowned_places(owned: DataFrame, proposals: DataFrame, per_customer: int) -> DataFrame:
-    top_of_list = f"inline(array({_places_behind('0L', per_customer)}))"
+def _by_customer(ballots: DataFrame) -> DataFrame:
+    """Bring each customer's ballots together, so that their many candidates are counted and ranked in place."""
+    # Small inputs make large outputs here, so adaptive execution must not merge the partitions.
+    return ballots.repartition(shuffle_partitions(ballots.sparkSession), "customer_key")
+
+
+def _unowned_places(ballots: DataFrame, top_of_list: Sequence[tuple[int, int]]) -> DataFrame:
+    """A ballot is an owned item with its `proposals`. Each also proposes the (place, orders) at the top of the list."""
+    leaders = (f"array(struct({place}L AS place, {orders}L AS orders, 0L AS votes))" for place, orders in top_of_list)
     return (
-        look_up_measured(owned, proposals, "item_key", spread_by="customer_key")
-        .select("customer_key", "times", "place", "votes")
-        .union(owned.select("customer_key").distinct().selectExpr("*", "1 AS times", top_of_list))
-        .groupBy("customer_key", "place")
+        ballots.selectExpr("customer_key", "times", f"inline(concat({', '.join(['proposals', *leaders])}))")
+        .groupBy("customer_key", "place", "orders")
         .agg(F.expr("sum(times * votes) AS votes"), F.expr("bool_or(votes IS NULL) AS is_owned"))
         .where("NOT is_owned")
     )
@@ -128,7 +149,7 @@ def _best(candidates: DataFrame, all_orders: int, per_customer: int) -> DataFram
     return (
         candidates.selectExpr("*", "explode(array(true, false)) AS by_model")
         .selectExpr("*", f"{score} AS score")
-        .selectExpr("customer_key", "by_model", "item_key", f"{rank} AS rec_rank")
+        .selectExpr("customer_key", "by_model", "place", f"{rank} AS rec_rank")
         .where(f"rec_rank <= {per_customer}")
     )
 

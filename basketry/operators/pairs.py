@@ -33,6 +33,11 @@ class Baskets:
         """Baskets from (basket, item) rows. A basket arrives as one order's text, so it fits in a row."""
         keys = [name for name in members.columns if name != "item"]
         rows = materialize(members.groupBy(*keys).agg(F.expr("sort_array(collect_set(item)) AS items")), "baskets")
+        return cls.measured(rows)
+
+    @classmethod
+    def measured(cls, rows: DataFrame) -> "Baskets":
+        """Baskets from stored rows that have their `items` already."""
         return cls(rows, *rows.selectExpr("count(*)", "coalesce(max(size(items)), 0)").first())
 
     @property

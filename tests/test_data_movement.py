@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from basketry.learning import forecast
+from basketry.learning import forecast, recommendations
 from basketry.operators.coverage import run_at
 from basketry.plans import build, incremental
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
-from tests.expected import assert_as_defined
+from tests.expected import assert_as_defined, rows
 from tests.shops import item_log, order, promo, write_shop
 
 
@@ -94,3 +94,11 @@ def test_a_build_brings_the_sales_of_an_order_together_once(spark, shop, written
 def test_each_scheduled_run_joins_the_facts_once_for_both_marts(spark, shop, written):
     assert_as_defined(incremental.warehouse_incremental_run(spark, shop), "warehouse_incremental_run", shop)
     assert moves(written, "purchase_key", "category") == 2
+
+
+def test_candidates_are_shuffled_only_for_large_accounts(spark, shop, written, monkeypatch):
+    in_place = rows(recommendations.item_recommendations(spark, shop))
+    assert in_place and moves(written, "customer_key", "score") == 0
+    monkeypatch.setattr(recommendations, "LARGE_ACCOUNT", 3)
+    assert rows(recommendations.item_recommendations(spark, shop)) == in_place
+    assert moves(written, "customer_key", "score") == 1
