@@ -60,17 +60,11 @@ def evaluate(suite: Mapping[str, Rules], dataset: Callable[[str], DataFrame]) ->
             for source, own in ((test.dataset, True), (test.parent, False))
             if source == name
         ]
-        return (
-            dataset(name)
-            .selectExpr(f"inline(array({', '.join(entries)}))")
-            .where("test IS NOT NULL")
-            .groupBy("test", "value")
-            .agg(F.count_if("own").alias("suspects"), F.expr("bool_or(NOT own) AS in_parent"))
-        )
+        return dataset(name).selectExpr(f"inline(array({', '.join(entries)}))").where("test IS NOT NULL")
 
     sources = dict.fromkeys(name for test in tests for name in (test.dataset, test.parent) if name)
     found = reduce(DataFrame.union, map(evidence, sources))
-    every_test = found.sparkSession.range(len(tests), numPartitions=1).selectExpr("int(id)", "NULL", "0L", "false")
+    every_test = found.sparkSession.range(len(tests), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
     labels = ", ".join(
         f"struct('{test.dataset}' AS dataset, '{test.column}' AS column_name, '{test.name}' AS test_name)"
         for test in tests
@@ -78,7 +72,7 @@ def evaluate(suite: Mapping[str, Rules], dataset: Callable[[str], DataFrame]) ->
     return (
         found.union(every_test)
         .groupBy("test", "value")
-        .agg(F.sum("suspects").alias("suspects"), F.bool_or("in_parent").alias("in_parent"))
+        .agg(F.count_if("own").alias("suspects"), F.expr("bool_or(own IS FALSE) AS in_parent"))
         .selectExpr("*", f"array({labels})[test] AS label")
         .selectExpr("*", "label.*")
         .groupBy("dataset", "column_name", "test_name")

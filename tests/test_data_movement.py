@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from basketry.learning import forecast, recommendations
 from basketry.operators.coverage import run_at
 from basketry.plans import build, incremental
+from basketry.quality.rules import Rules, evaluate
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
 from tests.expected import assert_as_defined, rows
@@ -102,3 +103,10 @@ def test_candidates_are_shuffled_only_for_large_accounts(spark, shop, written, m
     monkeypatch.setattr(recommendations, "LARGE_ACCOUNT", 3)
     assert rows(recommendations.item_recommendations(spark, shop)) == in_place
     assert moves(written, "customer_key", "score") == 1
+
+
+def test_the_values_under_test_are_shuffled_once(spark):
+    tables = {"parents": spark.range(5), "children": spark.range(16).selectExpr("id % 8 AS id")}
+    outcomes = evaluate({"children": Rules(unique="id", relationships={"id": "parents"})}, tables.get)
+    assert moves([plan_of(outcomes)], "value") == 1
+    assert rows(outcomes, "test_name", "failures") == [("not_null", 0), ("relationships", 6), ("unique", 8)]
