@@ -40,8 +40,12 @@ REPEATABLE_KEYS = {
 
 
 def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Row count, distinct keys and distinct items of every landing table, dimension, fact and mart."""
-    shop = open_shop(spark, source).with_shared_sources().with_shared_sales()
+    """Row count, distinct keys and distinct items of every landing table, dimension, fact and mart.
+
+    Only the sources are shared. Writing out the sales would compute every figure of the marts, of which
+    a profile needs none.
+    """
+    shop = open_shop(spark, source).with_shared_sources()
     with_items = [name for name in PROFILED_KEYS if "item_key" in shop.dataset(name).columns]
 
     def values(name: str, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from basketry.learning import forecast, recommendations
 from basketry.operators.coverage import run_at
 from basketry.plans import build, incremental
+from basketry.quality import profiles
 from basketry.quality.rules import Rules, evaluate
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
@@ -110,3 +111,9 @@ def test_the_values_under_test_are_shuffled_once(spark):
     outcomes = evaluate({"children": Rules(unique="id", relationships={"id": "parents"})}, tables.get)
     assert moves([plan_of(outcomes)], "value") == 1
     assert rows(outcomes, "test_name", "failures") == [("not_null", 0), ("relationships", 6), ("unique", 8)]
+
+
+def test_the_profile_computes_no_sales_figures(spark, shop, written):
+    profile = profiles.dataset_profile(spark, shop)
+    assert not [plan for plan in (*written, plan_of(profile)) if "revenue#" in plan]
+    assert_as_defined(profile, "dataset_profile", shop)
