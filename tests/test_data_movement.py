@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from basketry.learning import forecast, recommendations
 from basketry.operators.coverage import run_at
 from basketry.plans import build, incremental
-from basketry.quality import profiles
+from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
@@ -117,3 +117,8 @@ def test_the_profile_computes_no_sales_figures(spark, shop, written):
     profile = profiles.dataset_profile(spark, shop)
     assert not [plan for plan in (*written, plan_of(profile)) if "revenue#" in plan]
     assert_as_defined(profile, "dataset_profile", shop)
+
+
+def test_the_reporting_tests_do_not_regroup_the_sales_for_each_mart(spark, shop, written):
+    assert_as_defined(suites.data_tests_reporting(spark, shop), "data_tests_reporting", shop)
+    assert moves(written, "purchase_key", "category") == 0
