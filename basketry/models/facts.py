@@ -6,7 +6,8 @@ from basketry.functions.documents import basket_lines
 from basketry.functions.times import day_of
 from basketry.models.offers import ON_PROMO
 from basketry.operators.coverage import run_at
-from basketry.operators.joins import look_up, look_up_measured
+from basketry.operators.joins import look_up_measured, look_up_sparse
+from basketry.sources.scratch import materialize
 
 ORDER_TIME = "time_order_received_utc"
 
@@ -61,24 +62,20 @@ def order_lines(orders: DataFrame) -> DataFrame:
 def orders_with_baskets(orders: DataFrame, promoted: DataFrame) -> DataFrame:
     """Each order with its basket totals, and whether one of its items was in a `promoted` period.
 
-    The order's own columns ride along with its first item only, so they are neither repeated nor
-    joined back afterwards.
+    The promoted orders are found from their keys and items alone, so the others need not move.
     """
-    key = ("purchase_key", ORDER_TIME)
-    riders = [name for name in (*_HEADER, *_BASKET_TOTALS) if name not in key]
-    items = (
-        orders.selectExpr(*_HEADER_COLUMNS, f"{_lines_of(orders)} AS lines")
-        .selectExpr("*", *(f"IF(size(lines) > 0, {total}, NULL) AS {name}" for name, total in _BASKET_TOTALS.items()))
-        .selectExpr("*", "posexplode_outer(lines.item_key) AS (place, item_key)")
-        .selectExpr("*", "coalesce(place, 0) = 0 AS is_first")
-        .selectExpr(*key, "item_key", "is_first", *(f"IF(is_first, {name}, NULL) AS {name}" for name in riders))
-    )
+    # A struct makes a missing key one like any other.
+    reference = "struct(purchase_key) AS order_reference"
+    promoted_lines = run_at(order_lines(orders), materialize(promoted, "promoted"), "item_key", ORDER_TIME, "left_semi")
+    promo_orders = materialize(promoted_lines.selectExpr(reference, "true AS is_promoted").distinct(), "promo-orders")
     return (
-        run_at(items, promoted, "item_key", ORDER_TIME)
-        .where("is_first OR run_start IS NOT NULL")
-        .selectExpr("*", "count(run_start) OVER (PARTITION BY purchase_key) > 0 AS is_promo_order")
-        .where("is_first")
-        .select(*key, *riders, "is_promo_order")
+        look_up_sparse(orders.selectExpr("*", reference), promo_orders, ["order_reference"])
+        .selectExpr(*_HEADER_COLUMNS, f"{_lines_of(orders)} AS lines", "is_promoted")
+        .selectExpr(
+            *_HEADER,
+            *(f"IF(size(lines) > 0, {total}, NULL) AS {name}" for name, total in _BASKET_TOTALS.items()),
+            "is_promoted IS NOT NULL AS is_promo_order",
+        )
     )
 
 
@@ -92,7 +89,8 @@ def purchases(with_baskets: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_key", f"first_purchase_date AS {ORDER_TIME}", "true AS is_only_order"
     )
     leading = ("purchase_key", ORDER_TIME, "time_order_received_date", "customer_key")
-    return look_up(with_baskets, only_orders, ["customer_key", ORDER_TIME]).selectExpr(
+    flagged = look_up_sparse(with_baskets, materialize(only_orders, "only-orders"), ["customer_key", ORDER_TIME])
+    return flagged.selectExpr(
         *leading,
         "IF(customer_key IS NULL, NULL, is_only_order IS NULL) AS is_returning_customer",
         f"* EXCEPT ({', '.join(leading)}, is_only_order)",

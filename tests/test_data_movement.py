@@ -122,3 +122,10 @@ def test_the_profile_computes_no_sales_figures(spark, shop, written):
 def test_the_reporting_tests_do_not_regroup_the_sales_for_each_mart(spark, shop, written):
     assert_as_defined(suites.data_tests_reporting(spark, shop), "data_tests_reporting", shop)
     assert moves(written, "purchase_key", "category") == 0
+
+
+@pytest.mark.parametrize("threshold", ["-1", "50"])
+def test_order_amounts_do_not_travel_with_the_items(spark, shop, settings, written, threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert_as_defined(build.fct_purchases(spark, shop), "fct_purchases", shop)
+    assert moves(written, "item_key", "service_fee") == 0
