@@ -74,7 +74,7 @@ class Shop:
     def orders(self) -> DataFrame:
         if self._holds("parsed_orders"):
             return self.parsed_orders
-        return staging.stage_orders(self._landed_orders())
+        return staging.stage_orders(self._landed_orders()).drop("log_position")
 
     @_storable
     def parsed_orders(self) -> DataFrame:

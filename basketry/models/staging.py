@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.text import read_time
+from basketry.operators.joins import fits_broadcast
+from basketry.sources.scratch import materialize
 
 _ORDER_TIME = read_time("time_order_received_utc")
 _LOG_TIME = read_time("time_log_created_utc")
+_POSITION_BYTES = 128
 
 # When the event behind a landed row happened; for a promotion, when it starts.
 EVENT_TIMES = {
@@ -42,7 +45,8 @@ def with_log_time(raw: DataFrame) -> DataFrame:
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """One row per order. Rows that share a purchase_key are copies, so any of them will do."""
-    return with_order_time(raw.dropDuplicates(["purchase_key"])).where("time_order_received_utc IS NOT NULL")
+    once = _without_copies(raw) if "log_position" in raw.columns else raw.dropDuplicates(["purchase_key"])
+    return with_order_time(once).where("time_order_received_utc IS NOT NULL")
 
 
 def usable_item_logs(raw: DataFrame) -> DataFrame:
@@ -65,6 +69,22 @@ def stage_promos(raw: DataFrame) -> DataFrame:
     return _first_landings(usable_promos(raw))
 
 
+def _without_copies(orders: DataFrame) -> DataFrame:
+    """Find repeated orders by their keys' hashes. If they are few, skip the copies by position and move no order."""
+    coded = orders.selectExpr("purchase_key", "log_position", "xxhash64(purchase_key) AS code")
+    repeated = materialize(coded.groupBy("code").count().where("count > 1"), "repeated-orders")
+    (suspects,) = repeated.selectExpr("coalesce(sum(count), 0)").first()
+    if not fits_broadcast(orders.sparkSession, suspects * _POSITION_BYTES):
+        return orders.dropDuplicates(["purchase_key"])
+    copies = (
+        coded.join(F.broadcast(repeated), "code", "left_semi")
+        .selectExpr("log_position", "row_number() OVER (PARTITION BY purchase_key ORDER BY log_position) AS copy")
+        .where("copy > 1")
+    )
+    skipped = F.broadcast(materialize(copies.select("log_position"), "copies"))
+    return orders.join(skipped, "log_position", "left_anti").select(orders.columns)
+
+
 def _first_landings(rows: DataFrame) -> DataFrame:
     content = [name for name in rows.columns if name != "landed_at"]
     return rows.groupBy(*content).agg(F.min("landed_at").alias("landed_at"))

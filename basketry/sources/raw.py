@@ -34,6 +34,8 @@ SCHEMAS = {
 # Parquet cannot be split below a row group, which is rarely smaller than this.
 _ROW_GROUP_BYTES = 8 * 1024**2
 
+_POSITION = "concat(hex(_metadata.row_index), ':', hex(xxhash64(_metadata.file_path))) AS log_position"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -48,21 +50,26 @@ class Landing:
     landed_before: datetime | None = None
     branch: bool = False
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, *further_columns: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._location(table))
         if self.landed_from:
             rows = rows.where(f"landed_at >= {literal(self.landed_from)}")
         if self.landed_before:
             rows = rows.where(f"landed_at < {literal(self.landed_before)}")
-        return rows
+        return rows.selectExpr("*", *further_columns) if further_columns else rows
 
     def read_orders(self) -> DataFrame:
-        """The order log of the shop in question. A small one is dealt out by order, as staging would do anyway."""
+        """The order log of the shop in question.
+
+        A small one is dealt out by order, as staging would do anyway. A large one comes with each row's
+        `log_position`, which lets staging leave the rows where they lie.
+        """
         table = "branch_orders_raw" if self.branch else "purchase_logs_raw"
-        rows = self.read(table)
+        small = _is_small(self.spark, self._location(table))
+        rows = self.read(table) if small else self.read(table, _POSITION)
         if self.branch:
             rows = rows.selectExpr("string(order_id) AS purchase_key", "* EXCEPT (order_id)")
-        return spread_if_small(rows, self._location(table), "purchase_key")
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, "purchase_key") if small else rows
 
     def read_spread(self, table: str) -> DataFrame:
         """Like `read`, for heavy work per row."""
@@ -72,12 +79,16 @@ class Landing:
         return f"{self.folder}/{table}.parquet"
 
 
-def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
     """Deal out the rows read from `location` if its files are too small to keep all cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if size_of(rows.sparkSession, location) >= cores * _ROW_GROUP_BYTES else rows.repartition(cores, *keys)
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism) if _is_small(spark, location) else rows
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of a landing table as its Parquet files appear in `folder`."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _is_small(spark: SparkSession, location: str) -> bool:
+    return size_of(spark, location) < spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES

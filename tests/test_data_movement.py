@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from basketry.learning import forecast, recommendations
+from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
 from basketry.plans import build, incremental
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
+from basketry.sources import raw
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
 from tests.expected import assert_as_defined, rows
@@ -129,3 +131,19 @@ def test_order_amounts_do_not_travel_with_the_items(spark, shop, settings, writt
     settings("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert_as_defined(build.fct_purchases(spark, shop), "fct_purchases", shop)
     assert moves(written, "item_key", "service_fee") == 0
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    monkeypatch.setattr(raw, "_ROW_GROUP_BYTES", 0)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+@pytest.mark.parametrize("threshold, shuffles", [("10m", 0), ("-1", 1)])
+def test_a_large_log_is_shuffled_only_if_its_copies_are_many(
+    spark, unruly_shop, as_if_large, settings, threshold, shuffles
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    staged = Shop(raw.Landing(spark, unruly_shop)).orders
+    assert moves([plan_of(staged)]) == shuffles
+    assert_as_defined(staged, "stg_purchase_logs", unruly_shop)
