@@ -53,7 +53,7 @@ def item_recommendations(
     Links between items are chosen by `min_shared_orders` and `min_strength` alone, however many an item has.
     Their strengths add up to less than its mean basket size, so it cannot have very many.
     """
-    lines = open_shop(spark, source).priced_lines
+    lines = open_shop(spark, source).with_anonymous_orders().priced_lines
     return recommend_items(lines, cutoff, per_customer, min_shared_orders, min_strength).reported()
 
 

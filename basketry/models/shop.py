@@ -47,6 +47,7 @@ class Shop:
     since: date | None = None
     stored: Mapping[str, Table] = field(default_factory=dict)
     computed: Mapping[str, DataFrame] = field(default_factory=dict)
+    needs_order_keys: bool = True
 
     def dataset(self, name: str) -> DataFrame:
         """A landing table or a warehouse table by its name."""
@@ -65,6 +66,13 @@ class Shop:
         """The same shop, for a job that derives many tables: each landing table is staged and parsed once."""
         return self if self.stored else self.computed_once("parsed_orders", "versions", "dim_promo")
 
+    def with_anonymous_orders(self) -> "Shop":
+        """The same shop, for a job that tells orders apart but never names one.
+
+        An order's position in a large log then stands in for its key. Unlike a key, it compresses to a few bytes.
+        """
+        return replace(self, needs_order_keys=False)
+
     def offers_under(self, promos: DataFrame | None, with_listings: bool = True) -> Timeline:
         """Every item's price and listing over time, with the discounts of the given promotions."""
         logged = None if self._holds("dim_item_history", "versions") else self.landing.read("item_logs_raw")
@@ -74,7 +82,10 @@ class Shop:
     def orders(self) -> DataFrame:
         if self._holds("parsed_orders"):
             return self.parsed_orders
-        return staging.stage_orders(self._landed_orders()).drop("log_position")
+        orders = staging.stage_orders(self._landed_orders())
+        if "log_position" in orders.columns and not self.needs_order_keys:
+            orders = orders.withColumn("purchase_key", F.col("log_position"))
+        return orders.drop("log_position")
 
     @_storable
     def parsed_orders(self) -> DataFrame:
@@ -149,7 +160,7 @@ class Shop:
 
     @_storable
     def daily_totals(self) -> DataFrame:
-        return marts.daily_totals(self.sales)
+        return marts.daily_totals(self.with_anonymous_orders().sales)
 
     @_storable
     def dim_customer(self) -> DataFrame:

@@ -147,3 +147,12 @@ def test_a_large_log_is_shuffled_only_if_its_copies_are_many(
     staged = Shop(raw.Landing(spark, unruly_shop)).orders
     assert moves([plan_of(staged)]) == shuffles
     assert_as_defined(staged, "stg_purchase_logs", unruly_shop)
+
+
+def test_the_item_mart_tells_orders_apart_by_position(spark, shop, as_if_large, written):
+    assert_as_defined(build.rep_item_performance(spark, shop), "rep_item_performance", shop)
+    assert not reads_keys_with_baskets(written)
+
+
+def reads_keys_with_baskets(plans: list[str]) -> bool:
+    return any(re.search("ReadSchema: .*purchase_key.*item_basket_description", plan) for plan in plans)
