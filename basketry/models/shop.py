@@ -191,7 +191,7 @@ class Shop:
     def rep_category_performance(self) -> DataFrame:
         if self._holds("daily_totals"):
             return marts.category_days(self.daily_totals)
-        return marts.category_days(marts.daily_totals(self.sales.drop("item_name_en")))
+        return marts.category_days(marts.daily_totals(self.with_anonymous_orders().sales.drop("item_name_en")))
 
     @_storable
     def rep_item_performance(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
-from basketry.plans import build, incremental
+from basketry.plans import build, drift, incremental
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
 from basketry.sources import raw
@@ -156,3 +156,8 @@ def test_the_item_mart_tells_orders_apart_by_position(spark, shop, as_if_large,
 
 def reads_keys_with_baskets(plans: list[str]) -> bool:
     return any(re.search("ReadSchema: .*purchase_key.*item_basket_description", plan) for plan in plans)
+
+
+def test_the_category_mart_tells_orders_apart_by_position(spark, unruly_shop, as_if_large, written):
+    assert_as_defined(drift.category_mart_drift(spark, unruly_shop), "category_mart_drift", unruly_shop)
+    assert not reads_keys_with_baskets(written)
