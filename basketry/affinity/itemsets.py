@@ -51,7 +51,8 @@ def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, ma
     Rarer items are dropped first. A set is a prefix and a pair. For the next size, a basket is split by
     the longer prefixes, and keeps under each just the items that made a frequent set with it.
     """
-    baskets = order_baskets(open_shop(spark, source).priced_lines).without_rare_items(min_orders)
+    lines = open_shop(spark, source).with_anonymous_orders().priced_lines
+    baskets = order_baskets(lines).without_rare_items(min_orders)
     baskets = replace(baskets, rows=baskets.rows.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS prefix"))
     found, itemset = [], "concat(prefix, array(a, b)) AS itemset"
     for size in range(2, max_size + 1):

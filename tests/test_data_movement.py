@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from basketry.affinity import itemsets
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
@@ -161,3 +162,8 @@ def reads_keys_with_baskets(plans: list[str]) -> bool:
 def test_the_category_mart_tells_orders_apart_by_position(spark, unruly_shop, as_if_large, written):
     assert_as_defined(drift.category_mart_drift(spark, unruly_shop), "category_mart_drift", unruly_shop)
     assert not reads_keys_with_baskets(written)
+
+
+def test_itemsets_tell_baskets_apart_by_position(spark, shop, as_if_large, written):
+    assert_as_defined(itemsets.frequent_itemsets(spark, shop), "frequent_itemsets", shop)
+    assert not reads_keys_with_baskets(written)
