@@ -89,19 +89,25 @@ def category_season(spark: SparkSession, source: str) -> DataFrame:
 def sales_by_period(spark: SparkSession, source: str) -> DataFrame:
     """Category sales by day, week, month, quarter and year, with exact order and customer counts.
 
-    Sales are reduced to one row per order and category before they fan out to the five grains.
+    Sales are reduced to one row per day, category and customer. A customer's days in a category, which the
+    calendar bounds, are then brought together, so the fan-out to the five grains is never shuffled.
     """
     starts = {grain: "order_date" if grain == "day" else f"trunc(order_date, '{grain}')" for grain in GRAINS}
     periods = ", ".join(f"struct('{grain}' AS grain, {start} AS period_start)" for grain, start in starts.items())
     volumes = [F.sum(name).alias(name) for name in ("revenue", "units_sold")]
     return with_doubles(
         open_shop(spark, source)
+        .with_anonymous_orders()
         .sales.withColumnRenamed("quantity", "units_sold")
+        .repartition("order_date", "customer_key", "category")
         .groupBy("purchase_key", "order_date", "customer_key", "category")
         .agg(*volumes)
+        .groupBy("order_date", "customer_key", "category")
+        .agg(*volumes, F.count("*").alias("orders"))
+        .repartition("customer_key", "category")
         .selectExpr("*", f"inline(array({periods}))")
         .groupBy("grain", "period_start", "category", "customer_key")
-        .agg(*volumes, F.count("*").alias("orders"))
+        .agg(*volumes, F.sum("orders").alias("orders"))
         .groupBy("grain", "period_start", "category")
         .agg(*volumes, F.sum("orders").alias("orders"), F.count("customer_key").alias("customers"))
         .orderBy("grain", "period_start", "category")

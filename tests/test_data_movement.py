@@ -13,6 +13,7 @@ from basketry.operators.coverage import run_at
 from basketry.plans import build, drift, incremental
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
+from basketry.reports import categories
 from basketry.sources import raw
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
@@ -167,3 +168,9 @@ def test_the_category_mart_tells_orders_apart_by_position(spark, unruly_shop, as
 def test_itemsets_tell_baskets_apart_by_position(spark, shop, as_if_large, written):
     assert_as_defined(itemsets.frequent_itemsets(spark, shop), "frequent_itemsets", shop)
     assert not reads_keys_with_baskets(written)
+
+
+def test_customers_are_not_shuffled_once_per_grain(spark, unruly_shop, as_if_large):
+    report = categories.sales_by_period(spark, unruly_shop)
+    assert moves([plan_of(report)], "grain", "customer_key") == 0
+    assert_as_defined(report, "sales_by_period", unruly_shop)
