@@ -10,7 +10,7 @@ from basketry.affinity import itemsets
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
-from basketry.plans import build, drift, incremental
+from basketry.plans import build, corrections, drift, incremental
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
 from basketry.reports import categories
@@ -174,3 +174,9 @@ def test_customers_are_not_shuffled_once_per_grain(spark, unruly_shop, as_if_lar
     report = categories.sales_by_period(spark, unruly_shop)
     assert moves([plan_of(report)], "grain", "customer_key") == 0
     assert_as_defined(report, "sales_by_period", unruly_shop)
+
+
+def test_an_upsert_shuffles_no_stored_basket(spark, shop, as_if_large, written):
+    assert_as_defined(corrections.purchase_upsert(spark, shop), "purchase_upsert", shop)
+    storing = [plan for plan in written if re.search("ReadSchema: .*line_meters.*service_fee", plan)]
+    assert storing and moves(storing) == 0
