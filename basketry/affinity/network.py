@@ -39,7 +39,7 @@ def co_purchase_clusters(spark: SparkSession, source: str, min_orders: int = 3,
 
 def co_purchase_item_rank(spark: SparkSession, source: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked item's number of neighbours and its PageRank, with links weighted by shared orders."""
-    baskets = order_baskets(open_shop(spark, source).priced_lines)
+    baskets = order_baskets(open_shop(spark, source).with_anonymous_orders().priced_lines)
     items = materialize(partner_counts(baskets).selectExpr("*", "monotonically_increasing_id() AS node"), "items")
     scores = _page_rank(baskets, items.select("item", "node"), steps, damping)
     return items.join(scores, "node").selectExpr("item AS item_key", "partners AS neighbours", "score")
@@ -49,14 +49,15 @@ def _page_rank(baskets: Baskets, nodes: DataFrame, steps: int, damping: float) -
     """Every item pays an equal share for each partner in each of its baskets, and receives what they pay.
 
     Narrow baskets are added up to weighted links once. In wide ones the shares travel through the basket,
-    so that a step costs one row per line and not per pair.
+    so that a step costs one row per line and not per pair. Links are stored by their receiving end, so
+    a step adds up an item's receipts where they lie and shuffles about one row per item.
     """
     spark, count = nodes.sparkSession, max(nodes.count(), 1)
     lines = look_up_measured(baskets.members().where("width > 1"), nodes, "item", spread_by="basket")
     numbered = Baskets.gather(lines.selectExpr("basket", "node AS item"))
     narrow = Baskets(numbered.rows.where(f"size(items) <= {LINKED_WIDTH}"), numbered.count, LINKED_WIDTH)
     links, members = materialize_all(
-        links=frequent_pairs(narrow, 1).selectExpr("stack(2, a, b, b, a) AS (node, other)", "together AS partners"),
+        links=_links_by_receiver(narrow),
         members=numbered.members()
         .where(f"width > {LINKED_WIDTH}")
         .selectExpr("item AS node", "basket AS other", "width - 1 AS partners"),
@@ -85,3 +86,8 @@ def _page_rank(baskets: Baskets, nodes: DataFrame, steps: int, damping: float) -
             if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
                 scores = work.materialize(scores)
         return materialize(scores, "scores")
+
+
+def _links_by_receiver(baskets: Baskets) -> DataFrame:
+    links = frequent_pairs(baskets, 1).selectExpr("stack(2, a, b, b, a) AS (node, other)", "together AS partners")
+    return links.repartition("other").sortWithinPartitions("other", "node")

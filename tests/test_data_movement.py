@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from basketry.affinity import itemsets
+from basketry.affinity import itemsets, network
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
@@ -180,3 +180,9 @@ def test_an_upsert_shuffles_no_stored_basket(spark, shop, as_if_large, written):
     assert_as_defined(corrections.purchase_upsert(spark, shop), "purchase_upsert", shop)
     storing = [plan for plan in written if re.search("ReadSchema: .*line_meters.*service_fee", plan)]
     assert storing and moves(storing) == 0
+
+
+def test_links_are_stored_by_their_receiving_item(spark, shop, written):
+    ranks = network.co_purchase_item_rank(spark, shop, steps=1)
+    assert ranks.selectExpr("sum(score)").first()[0] == pytest.approx(1)
+    assert [plan for plan in written if "together#" in plan and "hashpartitioning(other#" in plan]
