@@ -186,3 +186,9 @@ def test_links_are_stored_by_their_receiving_item(spark, shop, written):
     ranks = network.co_purchase_item_rank(spark, shop, steps=1)
     assert ranks.selectExpr("sum(score)").first()[0] == pytest.approx(1)
     assert [plan for plan in written if "together#" in plan and "hashpartitioning(other#" in plan]
+
+
+def test_an_incremental_item_fact_shuffles_no_finished_row(spark, unruly_shop, as_if_large, written):
+    loaded = incremental.fct_purchases_items_incremental(spark, unruly_shop)
+    assert_as_defined(loaded, "fct_purchases_items_incremental", unruly_shop)
+    assert moves(written, "item_price_at_purchase") == 0
