@@ -192,3 +192,8 @@ def test_an_incremental_item_fact_shuffles_no_finished_row(spark, unruly_shop, a
     loaded = incremental.fct_purchases_items_incremental(spark, unruly_shop)
     assert_as_defined(loaded, "fct_purchases_items_incremental", unruly_shop)
     assert moves(written, "item_price_at_purchase") == 0
+
+
+def test_the_item_fact_of_a_small_catalog_needs_no_shuffle_of_orders(spark, shop, as_if_large, written):
+    assert_as_defined(build.fct_purchases_items(spark, shop), "fct_purchases_items", shop)
+    assert moves(written[-1:]) == 0
