@@ -8,6 +8,7 @@ included, so a batch is only checked against the stretch of the ledger that it l
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,14 +72,15 @@ def follow_category_days(orders: DataFrame, follower: Follower, offers: Timeline
     days, key = follower.table(CATEGORY_DAYS), ["order_date", "category"]
     totals = {"revenue": "sum", "units_sold": "sum", "orders": "sum"}
 
-    def per_category(new_orders: DataFrame) -> DataFrame:
-        sales = facts.sales_from_lines(offers.at(facts.order_lines(new_orders), ORDER_TIME), "landed_at")
+    def per_category(batch: Batch, new_orders: DataFrame) -> DataFrame:
+        lines = offers.at(facts.order_lines(new_orders), ORDER_TIME, partial(facts.lines_per_item, batch.rows))
+        sales = facts.sales_from_lines(lines, "landed_at")
         return sales.groupBy("purchase_key", "landed_at", *key).agg(
             F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units_sold"), F.expr("1L AS orders")
         )
 
     def handle(batch: Batch) -> None:
-        new = _enter_orders(batch, follower, CATEGORY_DAYS, [*key, *totals], per_category)
+        new = _enter_orders(batch, follower, CATEGORY_DAYS, [*key, *totals], partial(per_category, batch))
         _add_to_totals(batch, days, new, key, totals)
 
     return follower.start(CATEGORY_DAYS, orders, handle)
@@ -138,7 +140,7 @@ def _without_entered(orders: DataFrame, batch: Batch, ledger: Table) -> DataFram
     if first is None:
         return orders
     nearby = ledger.read(since=first.date()).where(f"landed_at BETWEEN {literal(first)} AND {literal(last)}")
-    return orders.join(nearby, "purchase_key", "left_anti")
+    return orders if nearby.isEmpty() else orders.join(nearby.hint("merge"), "purchase_key", "left_anti")
 
 
 def _add_to_totals(batch: Batch, table: Table, rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> None:

@@ -17,6 +17,8 @@ from basketry.reports import categories
 from basketry.sources import raw
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
+from basketry.streaming.follower import Batch
+from basketry.streaming.orders import _without_entered
 from tests.expected import assert_as_defined, rows
 from tests.shops import item_log, order, promo, write_shop
 
@@ -197,3 +199,14 @@ def test_an_incremental_item_fact_shuffles_no_finished_row(spark, unruly_shop, a
 def test_the_item_fact_of_a_small_catalog_needs_no_shuffle_of_orders(spark, shop, as_if_large, written):
     assert_as_defined(build.fct_purchases_items(spark, shop), "fct_purchases_items", shop)
     assert moves(written[-1:]) == 0
+
+
+def test_a_batch_is_not_joined_with_an_empty_stretch_of_the_ledger(spark, tmp_path):
+    def landed(key: str, day: int) -> DataFrame:
+        return spark.sql(f"SELECT '{key}' AS purchase_key, TIMESTAMP_NTZ'2023-01-{day}' AS landed_at")
+
+    ledger = Table(spark, str(tmp_path), dated_by="landed_at")
+    ledger.append(landed("a", 10))
+    later, mixed = landed("b", 11), landed("b", 11).union(landed("a", 10))
+    assert "LeftAnti" not in plan_of(_without_entered(later, Batch(later, {}), ledger))
+    assert rows(_without_entered(mixed, Batch(mixed, {}), ledger), "purchase_key") == [("b",)]
