@@ -10,7 +10,7 @@ from basketry.affinity import itemsets, network
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
-from basketry.plans import build, corrections, drift, incremental
+from basketry.plans import build, corrections, drift, incremental, restatement
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
 from basketry.reports import categories
@@ -210,3 +210,11 @@ def test_a_batch_is_not_joined_with_an_empty_stretch_of_the_ledger(spark, tmp_pa
     later, mixed = landed("b", 11), landed("b", 11).union(landed("a", 10))
     assert "LeftAnti" not in plan_of(_without_entered(later, Batch(later, {}), ledger))
     assert rows(_without_entered(mixed, Batch(mixed, {}), ledger), "purchase_key") == [("b",)]
+
+
+def test_returning_flags_are_restated_without_shuffling_the_order_fact(spark, shop, as_if_large, settings, written):
+    settings("spark.sql.autoBroadcastJoinThreshold", "50")
+    summary = restatement.warehouse_apply_corrections(spark, shop)
+    restating = [plan for plan in written if re.search("ReadSchema: .*items_in_basket", plan)]
+    assert restating and moves(restating, "items_in_basket") == 0
+    assert_as_defined(summary, "warehouse_apply_corrections", shop)
