@@ -29,11 +29,12 @@ _BASKET_TOTALS = {
     "total_items_in_basket": "aggregate(lines.quantity, 0L, (total, n) -> total + n)",
     "items_in_basket": "array_join(sort_array(array_distinct(lines.item_key)), ',')",
 }
+_ORDER_DATE = f"{day_of(ORDER_TIME)} AS order_date"
 _SALE_COLUMNS = (
     "purchase_key",
     "customer_key",
     ORDER_TIME,
-    f"{day_of(ORDER_TIME)} AS order_date",
+    "order_date",
     "is_promo_order",
     "item_key",
     "item_name_en",
@@ -137,6 +138,7 @@ def sales_from_lines(offered_lines: DataFrame, *further_columns: str) -> DataFra
     flagged = offered_lines.selectExpr(
         "*",
         "latest_listing.*",
+        _ORDER_DATE,
         f"bool_or({ON_PROMO}) OVER (PARTITION BY purchase_key) AS is_promo_order",
     )
     return per_discount(flagged).selectExpr(*_SALE_COLUMNS, *further_columns)
@@ -147,7 +149,7 @@ def sales_from_facts(item_fact: DataFrame, order_fact: DataFrame, catalog: DataF
     listings = catalog.select("item_key", "item_name_en", "category")
     listed = look_up_measured(item_fact, listings, "item_key", spread_by="purchase_key", how="inner")
     orders = order_fact.select("purchase_key", "customer_key", "is_promo_order")
-    return listed.join(orders.hint("merge"), "purchase_key").selectExpr(*_SALE_COLUMNS)
+    return listed.join(orders.hint("merge"), "purchase_key").selectExpr("*", _ORDER_DATE).selectExpr(*_SALE_COLUMNS)
 
 
 def _lines_of(orders: DataFrame) -> str:

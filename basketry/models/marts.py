@@ -4,11 +4,12 @@ Revenue is at list price. The promotion figures count everything in an order tha
 promoted item, not just the promoted items themselves.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.exact import quotient
 from basketry.functions.times import day_digits
+from basketry.operators.joins import bytes_in_memory, look_up, sized
 
 _RATIOS = (
     f"{quotient('revenue', 'units_sold', 3)} AS avg_unit_price",
@@ -42,6 +43,15 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def with_item_names(totals: DataFrame, names: DataFrame, code: Column) -> DataFrame:
+    """The `daily_totals` of sales that had a `code` in place of their item_key, with the key and name in `names`."""
+    catalog = names.withColumn("item_code", code)
+    coded = totals.withColumnRenamed("item_key", "item_code")
+    named = look_up(coded, sized(catalog, bytes_in_memory(catalog)), ["item_code"])
+    leading = ("order_date", "item_key", "item_name_en")
+    return named.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, item_code)")
+
+
 def category_days(totals: DataFrame) -> DataFrame:
     """One row per day and category of the `daily_totals`; a null category is one group with a null key."""
     return (

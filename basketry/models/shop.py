@@ -12,9 +12,10 @@ from basketry import defaults
 from basketry.models import dimensions, facts, marts, staging
 from basketry.models.facts import ORDER_TIME
 from basketry.models.offers import offer_timeline, promoted_periods
+from basketry.operators.joins import short_code
 from basketry.operators.timeline import Timeline
 from basketry.sources.raw import Landing
-from basketry.sources.scratch import materialize_all
+from basketry.sources.scratch import materialize, materialize_all
 from basketry.sources.table import Table
 
 
@@ -152,13 +153,21 @@ class Shop:
     @cached_property
     def sales(self) -> DataFrame:
         """The rows of the item fact with their order's day, customer and flag and the item's latest listing."""
-        if {"fct_purchases_items", "fct_purchases", "dim_item"} <= self.stored.keys():
+        if self._stores_sales():
             return facts.sales_from_facts(self.fct_purchases_items, self.fct_purchases, self.dim_item)
         return facts.sales_from_lines(self.offered_lines)
 
     @_storable
     def daily_totals(self) -> DataFrame:
-        return marts.daily_totals(self.with_anonymous_orders().sales)
+        """Once a line is priced, a short code stands in for its item's key and name until the day is added up."""
+        shop = self.with_anonymous_orders()
+        if self._stores_sales():
+            return marts.daily_totals(shop.sales)
+        listed = shop.offers.sliced_intervals.select("item_key", "latest_listing.item_name_en")
+        names = materialize(listed.distinct(), "item-names")
+        code = short_code(names, "item_key")
+        sales = facts.sales_from_lines(shop.offered_lines.withColumn("item_key", code))
+        return marts.with_item_names(marts.daily_totals(sales.drop("item_name_en")), names, code)
 
     @_storable
     def dim_customer(self) -> DataFrame:
@@ -198,6 +207,9 @@ class Shop:
     def _holds(self, *names: str) -> bool:
         return any(name in self.stored or name in self.computed for name in names)
 
+    def _stores_sales(self) -> bool:
+        return {"fct_purchases_items", "fct_purchases", "dim_item"} <= self.stored.keys()
+
     def _landed_orders(self) -> DataFrame:
         return self._recent(self.landing.read_orders(), ORDER_TIME)
 

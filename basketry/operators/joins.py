@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -127,6 +127,12 @@ def salted(
     )
 
 
+def short_code(lookup: DataFrame, key: str) -> Column:
+    """What tells apart the keys of a table with one row for each: their hash or, if two share one, the key itself."""
+    code = F.xxhash64(key)
+    return code if lookup.groupBy(code).count().where("count > 1").isEmpty() else F.col(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -66,8 +66,9 @@ def data_tests_core(spark: SparkSession, source: str) -> DataFrame:
 
 def data_tests_reporting(spark: SparkSession, source: str) -> DataFrame:
     """Test both marts for nulls, repeated keys and unknown items."""
-    shop = open_shop(spark, source).with_shared_sales()
-    return _with_verdict("reporting", evaluate(REPORTING, shop.dataset))
+    shop = open_shop(spark, source)
+    with shop.landing.sized_shuffles():
+        return _with_verdict("reporting", evaluate(REPORTING, shop.with_shared_sales().dataset))
 
 
 def all_passed(outcomes: DataFrame) -> bool:

@@ -1,9 +1,10 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITION_BYTES = 128 * 1024**2
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on them; speed does."""
@@ -60,6 +63,17 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(name, value)
 
 
+def shuffles_sized_for(spark: SparkSession, size_in_bytes: int) -> AbstractContextManager[None]:
+    """A block with enough shuffle partitions for an input of this size in memory, and never fewer than before.
+
+    With a fixed number, each task's share grows with the input until every sort and aggregation spills.
+    Adaptive execution joins partitions that are too small, but does not cut up evenly large ones.
+    """
+    name = "spark.sql.shuffle.partitions"
+    needed = math.ceil(size_in_bytes / _PARTITION_BYTES)
+    return using_settings(spark, {name: str(needed)} if needed > int(spark.conf.get(name)) else {})
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, wait for all of them, then raise the first failure if any."""
     with ThreadPoolExecutor() as pool:

@@ -89,6 +89,11 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile() and entry.getLen())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, path = _locate(spark, location)

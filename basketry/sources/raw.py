@@ -1,5 +1,6 @@
 """The landing tables and their declared schemas."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.text import MONEY
 from basketry.functions.times import literal
-from basketry.sources.files import size_of
+from basketry.session import shuffles_sized_for
+from basketry.sources.files import exists, size_of
 
 SCHEMAS = {
     "purchase_logs_raw": f"""
@@ -34,6 +36,9 @@ SCHEMAS = {
 # Parquet cannot be split below a row group, which is rarely smaller than this.
 _ROW_GROUP_BYTES = 8 * 1024**2
 
+# Landed rows take up to about this many times their files' size in memory.
+_COMPRESSION = 10
+
 _POSITION = "concat(hex(_metadata.row_index), ':', hex(xxhash64(_metadata.file_path))) AS log_position"
 
 
@@ -64,7 +69,7 @@ class Landing:
         A small one is dealt out by order, as staging would do anyway. A large one comes with each row's
         `log_position`, which lets staging leave the rows where they lie.
         """
-        table = "branch_orders_raw" if self.branch else "purchase_logs_raw"
+        table = self._order_table
         small = _is_small(self.spark, self._location(table))
         rows = self.read(table) if small else self.read(table, _POSITION)
         if self.branch:
@@ -75,6 +80,16 @@ class Landing:
         """Like `read`, for heavy work per row."""
         return spread_if_small(self.read(table), self._location(table))
 
+    def sized_shuffles(self) -> AbstractContextManager[None]:
+        """A block whose shuffles have partitions in proportion to the shop's orders, item logs and promotions."""
+        tables = (self._order_table, "item_logs_raw", "promos_raw")
+        present = [location for location in map(self._location, tables) if exists(self.spark, location)]
+        return shuffles_sized_for(self.spark, _COMPRESSION * sum(size_of(self.spark, location) for location in present))
+
+    @property
+    def _order_table(self) -> str:
+        return "branch_orders_raw" if self.branch else "purchase_logs_raw"
+
     def _location(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from basketry import session
 from basketry.affinity import itemsets, network
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
@@ -218,3 +220,29 @@ def test_returning_flags_are_restated_without_shuffling_the_order_fact(spark, sh
     restating = [plan for plan in written if re.search("ReadSchema: .*items_in_basket", plan)]
     assert restating and moves(restating, "items_in_basket") == 0
     assert_as_defined(summary, "warehouse_apply_corrections", shop)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_priced_lines_reach_their_day_without_item_names(spark, shop, as_if_large, settings, written, threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert_as_defined(suites.data_tests_reporting(spark, shop), "data_tests_reporting", shop)
+    assert moves(written, "order_date", "category") and moves(written, "item_name_en", "category") == 0
+
+
+def test_items_that_share_a_hash_are_added_up_apart(spark, shop, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert_as_defined(build.rep_item_performance(spark, shop), "rep_item_performance", shop)
+
+
+@pytest.fixture
+def partition_counts(monkeypatch, settings, written):
+    """The partition counts of the shuffles so far, in a session that has too few for the shop."""
+    monkeypatch.setattr(session, "_PARTITION_BYTES", 8 * 1024)
+    settings("spark.sql.shuffle.partitions", "2")
+    return lambda: set(map(int, re.findall(r", (\d+)\), ENSURE_REQUIREMENTS", "\n".join(written))))
+
+
+def test_the_reporting_tests_size_their_shuffles_by_the_input(spark, shop, partition_counts):
+    assert_as_defined(suites.data_tests_reporting(spark, shop), "data_tests_reporting", shop)
+    assert min(partition_counts()) > 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
