@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from basketry.functions.text import quoted
 from basketry.functions.times import literal, month_of
-from basketry.operators.joins import sized, with_keys_in, without_keys_in
+from basketry.operators.joins import look_up_sparse, sized, with_keys_in, without_keys_in
 from basketry.session import setting_in_bytes
 from basketry.sources.files import Journal, remove_folder, size_of, subfolders
 
@@ -137,7 +137,7 @@ class Table:
         added, kept, replaced = self.write_parts(rows), self._parts_in_layout(before, schema), _replaced(before)
         reached = _since(kept, since)
         if reached and (added or outdated is not None):
-            outdated = self._read(added, schema) if outdated is None else outdated
+            outdated = self._possible_successors(added, reached, keys, schema) if outdated is None else outdated
             worn = self._mark_replaced(with_keys_in(self._located(reached, schema), outdated, keys), replaced, schema)
             kept = [part for part in kept if worn.get(part) != 0]
             kept = self._rewritten(kept, [part for part in kept if part in worn], replaced, schema)
@@ -253,6 +253,20 @@ class Table:
             return whole
         return whole.union(self._unreplaced(self._located(patched, schema), [*replaced.values()]).select(schema.names))
 
+    def _possible_successors(
+        self, added: Sequence[str], stored: Sequence[str], keys: Sequence[str], schema: StructType
+    ) -> DataFrame:
+        """The added rows that may replace a stored one. If far fewer are stored, their hashes rule out the rest."""
+        new = self._read(added, schema)
+        if 2 * self._size_of(stored) > self._size_of(added):
+            return new
+        code = f"xxhash64({', '.join(keys)}) AS stored_code"
+        known = self._read(stored, schema).selectExpr(code)
+        return look_up_sparse(new.selectExpr(*keys, code), known, ["stored_code"], "left_semi")
+
+    def _size_of(self, parts: Sequence[str]) -> int:
+        return sum(size_of(self.spark, self._location(part)) for part in parts)
+
     def _mark_replaced(self, located: DataFrame, replaced: Replaced, schema: StructType) -> dict[str, int]:
         """Write down the rows' positions and enter them in `replaced`.
 

@@ -12,6 +12,7 @@ from basketry.affinity import itemsets, network
 from basketry.learning import forecast, recommendations
 from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
+from basketry.operators.joins import with_keys_in
 from basketry.plans import build, corrections, drift, incremental, restatement
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
@@ -246,3 +247,20 @@ def test_the_reporting_tests_size_their_shuffles_by_the_input(spark, shop, parti
     assert_as_defined(suites.data_tests_reporting(spark, shop), "data_tests_reporting", shop)
     assert min(partition_counts()) > 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+@pytest.mark.parametrize("threshold", ["10m", "20", "-1"])
+def test_a_large_merge_groups_only_the_keys_that_may_be_stored(spark, tmp_path, settings, monkeypatch, threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    grouped = []
+
+    def counting(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+        grouped.append(new.count())
+        return with_keys_in(stored, new, keys)
+
+    monkeypatch.setattr("basketry.sources.table.with_keys_in", counting)
+    table, key = Table(spark, str(tmp_path)), "md5(string(nullif(id, 0))) AS key"
+    table.overwrite(spark.range(-3, 2, numPartitions=1).selectExpr(key, "'old' AS age"))
+    table.merge(spark.range(5000).selectExpr(key, "'new' AS age"), ["key"])
+    assert grouped == [2]
+    assert rows(table.read().groupBy("age").count()) == [("new", 5000), ("old", 3)]
