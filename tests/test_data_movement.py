@@ -264,3 +264,9 @@ def test_a_large_merge_groups_only_the_keys_that_may_be_stored(spark, tmp_path,
     table.merge(spark.range(5000).selectExpr(key, "'new' AS age"), ["key"])
     assert grouped == [2]
     assert rows(table.read().groupBy("age").count()) == [("new", 5000), ("old", 3)]
+
+
+def test_the_item_fact_sizes_its_shuffles_by_the_input(spark, shop, settings, partition_counts):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_as_defined(build.fct_purchases_items(spark, shop), "fct_purchases_items", shop)
+    assert min(partition_counts()) > 2

@@ -45,6 +45,14 @@ def test_timeline_finds_the_last_known_value(spark, settings, hot_events, limit)
     assert all(latest == last_known(key, datetime.max) for key, _, level, latest in found if level is not None)
 
 
+def test_timeline_opens_no_interval_for_an_unchanged_value(spark):
+    events = [("a", START + timedelta(days=n), value) for n, value in enumerate([None, None, 1, 1, None, 2, 1])]
+    changes = spark.createDataFrame(events, "key STRING, valid_from TIMESTAMP_NTZ, value INT")
+    intervals = build_timeline(changes, "key", {"level": "max(value)"}).intervals
+    days = intervals.selectExpr("day(valid_from)", "IF(year(valid_to) = 2023, day(valid_to), NULL)", "level")
+    assert rows(days) == [(1, 3, None), (3, 6, 1), (6, 7, 2), (7, None, 1)]
+
+
 def test_timeline_cuts_a_hot_key_into_small_slices(spark):
     events = spark.range(20_000).selectExpr(
         "'hot' AS key", "TIMESTAMP_NTZ'2023-01-01' + make_dt_interval(0, 0, int(id) * 7) AS valid_from", "id"
