@@ -24,7 +24,7 @@ from basketry.quality import suites
 from basketry.reports.periods import Period
 from basketry.session import start_session
 from basketry.sources.exports import export_line_stream, read_export_lines
-from basketry.sources.raw import Landing, landing_stream
+from basketry.sources.raw import Landing, landing_stream, with_log_positions
 from basketry.sources.scratch import materialize
 from basketry.streaming import catalog, exports, orders, sales
 from basketry.streaming.follower import Follower
@@ -184,7 +184,7 @@ def _follow(options: Namespace) -> None:
         case orders.CUSTOMERS:
             query = orders.follow_customers(order_log, follower)
         case orders.CATEGORY_DAYS:
-            query = orders.follow_category_days(order_log, follower, shop.offers)
+            query = orders.follow_category_days(with_log_positions(order_log), follower, shop.offers)
         case orders.ORDER_HOURS:
             query = orders.follow_order_hours(order_log, follower)
         case catalog.CATALOG:

@@ -105,5 +105,10 @@ def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def with_log_positions(orders: DataFrame) -> DataFrame:
+    """A `landing_stream` of orders with each row's `log_position`, which lets staging leave the rows where they lie."""
+    return orders.selectExpr("*", _POSITION)
+
+
 def _is_small(spark: SparkSession, location: str) -> bool:
     return size_of(spark, location) < spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES

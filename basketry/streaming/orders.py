@@ -6,7 +6,7 @@ The streams that add up orders keep a ledger of them instead. A repeat is a copy
 included, so a batch is only checked against the stretch of the ledger that it landed in.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -18,9 +18,9 @@ from basketry import defaults
 from basketry.functions.times import day_of, hour_of, interval, literal
 from basketry.models import dimensions, facts, staging
 from basketry.models.facts import ORDER_TIME
-from basketry.operators.joins import with_keys_in
+from basketry.operators.joins import bytes_in_memory, with_keys_in
 from basketry.operators.timeline import Timeline
-from basketry.session import run_together
+from basketry.session import run_together, shuffles_sized_for
 from basketry.sources.table import Table
 from basketry.streaming.follower import Batch, Follower
 
@@ -68,20 +68,29 @@ def follow_customers(orders: DataFrame, follower: Follower) -> StreamingQuery:
 
 
 def follow_category_days(orders: DataFrame, follower: Follower, offers: Timeline) -> StreamingQuery:
-    """Keep revenue, units and orders per day and category current, priced from `offers`."""
+    """Keep revenue, units and orders per day and category current, priced from `offers`.
+
+    If the orders come `with_log_positions`, no basket is shuffled to drop a few copies, and lines carry
+    their order's position instead of its key.
+    """
     days, key = follower.table(CATEGORY_DAYS), ["order_date", "category"]
     totals = {"revenue": "sum", "units_sold": "sum", "orders": "sum"}
+    ledger = _ledger(follower, CATEGORY_DAYS)
 
     def per_category(batch: Batch, new_orders: DataFrame) -> DataFrame:
+        if "log_position" in new_orders.columns:
+            new_orders = new_orders.withColumn("purchase_key", F.col("log_position"))
         lines = offers.at(facts.order_lines(new_orders), ORDER_TIME, partial(facts.lines_per_item, batch.rows))
-        sales = facts.sales_from_lines(lines, "landed_at")
-        return sales.groupBy("purchase_key", "landed_at", *key).agg(
-            F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units_sold"), F.expr("1L AS orders")
-        )
+        figures = F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units_sold"), F.expr("1L AS orders")
+        return facts.sales_from_lines(lines).groupBy("purchase_key", *key).agg(*figures)
 
     def handle(batch: Batch) -> None:
-        new = _enter_orders(batch, follower, CATEGORY_DAYS, [*key, *totals], partial(per_category, batch))
-        _add_to_totals(batch, days, new, key, totals)
+        if batch.is_in(days):
+            return
+        with shuffles_sized_for(batch.rows.sparkSession, bytes_in_memory(batch.rows) + offers.size_in_bytes):
+            new = _without_entered(staging.stage_orders(batch.rows), batch, ledger, again=batch.is_in(ledger))
+            batch.append(ledger, new.select("purchase_key", "landed_at"))
+            _add_to_totals(batch, days, per_category(batch, new), key, totals)
 
     return follower.start(CATEGORY_DAYS, orders, handle)
 
@@ -118,28 +127,28 @@ def follow_order_hours(
     return follower.start(ORDER_HOURS, orders, handle)
 
 
-def _enter_orders(
-    batch: Batch,
-    follower: Follower,
-    stream: str,
-    columns: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame] = lambda orders: orders,
-) -> DataFrame:
+def _ledger(follower: Follower, stream: str) -> Table:
+    return follower.table(f"{stream}_ledger", dated_by="landed_at")
+
+
+def _enter_orders(batch: Batch, follower: Follower, stream: str, columns: Sequence[str]) -> DataFrame:
     """Enter the batch's unseen orders in the stream's ledger and return those entries, also on a second try."""
-    ledger = follower.table(f"{stream}_ledger", dated_by="landed_at")
+    ledger = _ledger(follower, stream)
     if not batch.is_in(ledger):
         unseen = _without_entered(staging.stage_orders(batch.rows), batch, ledger)
-        batch.append(ledger, derive(unseen).select("purchase_key", "landed_at", *columns))
+        batch.append(ledger, unseen.select("purchase_key", "landed_at", *columns))
     return ledger.last_added()
 
 
-def _without_entered(orders: DataFrame, batch: Batch, ledger: Table) -> DataFrame:
+def _without_entered(orders: DataFrame, batch: Batch, ledger: Table, again: bool = False) -> DataFrame:
+    """The orders that no earlier batch has entered. With `again`, the ledger's last change is this batch's own."""
     if not ledger.exists():
         return orders
     first, last = batch.rows.selectExpr("min(landed_at)", "max(landed_at)").first()
     if first is None:
         return orders
-    nearby = ledger.read(since=first.date()).where(f"landed_at BETWEEN {literal(first)} AND {literal(last)}")
+    earlier = ledger.last_kept if again else ledger.read
+    nearby = earlier(since=first.date()).where(f"landed_at BETWEEN {literal(first)} AND {literal(last)}")
     return orders if nearby.isEmpty() else orders.join(nearby.hint("merge"), "purchase_key", "left_anti")
 
 

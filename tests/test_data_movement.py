@@ -1,6 +1,7 @@
 """What jobs shuffle and broadcast, read from the plans of the tables that they write."""
 
 import re
+import shutil
 from datetime import date
 
 import pytest
@@ -14,14 +15,15 @@ from basketry.models.shop import Shop
 from basketry.operators.coverage import run_at
 from basketry.operators.joins import with_keys_in
 from basketry.plans import build, corrections, drift, incremental, restatement
+from basketry.plans.warehouse import Warehouse
 from basketry.quality import profiles, suites
 from basketry.quality.rules import Rules, evaluate
 from basketry.reports import categories
 from basketry.sources import raw
 from basketry.sources.scratch import materialize
 from basketry.sources.table import Table
-from basketry.streaming.follower import Batch
-from basketry.streaming.orders import _without_entered
+from basketry.streaming.follower import Batch, Follower
+from basketry.streaming.orders import CATEGORY_DAYS, _without_entered, follow_category_days
 from tests.expected import assert_as_defined, rows
 from tests.shops import item_log, order, promo, write_shop
 
@@ -270,3 +272,13 @@ def test_the_item_fact_sizes_its_shuffles_by_the_input(spark, shop, settings, pa
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_as_defined(build.fct_purchases_items(spark, shop), "fct_purchases_items", shop)
     assert min(partition_counts()) > 2
+
+
+def test_the_category_stream_moves_no_basket_and_enters_an_order_once(spark, shop, tmp_path, written):
+    shutil.copy(f"{shop}/purchase_logs_raw.parquet", tmp_path)
+    stream = raw.with_log_positions(raw.landing_stream(spark, str(tmp_path), "purchase_logs_raw"))
+    follower = Follower(Warehouse(spark))
+    follow_category_days(stream, follower, Shop(raw.Landing(spark, shop)).offers).awaitTermination()
+    assert_as_defined(follower.table(CATEGORY_DAYS).read(), "rep_category_performance", shop)
+    assert not [plan for plan in written if "first(item_basket_description" in plan]
+    assert follower.table(f"{CATEGORY_DAYS}_ledger", "landed_at").read().count() == 90

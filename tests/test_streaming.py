@@ -15,7 +15,7 @@ from basketry.models.shop import Shop
 from basketry.plans.warehouse import Warehouse
 from basketry.sources.exports import HEADER, export_line_stream
 from basketry.sources.files import Journal
-from basketry.sources.raw import Landing, landing_stream
+from basketry.sources.raw import Landing, landing_stream, with_log_positions
 from basketry.streaming import catalog, exports, orders, sales
 from basketry.streaming.follower import Follower
 from tests.expected import assert_as_defined, defined, rows
@@ -80,6 +80,16 @@ def test_category_days(spark, unruly_shop, follower, deliver):
     assert_as_defined(follower.table(orders.CATEGORY_DAYS).read(), "rep_category_performance", unruly_shop)
 
 
+def test_category_days_with_orders_told_apart_by_position(spark, unruly_shop, follower, deliver):
+    offers = Shop(Landing(spark, unruly_shop)).offers
+
+    def follow(stream, follower):
+        return orders.follow_category_days(with_log_positions(stream), follower, offers)
+
+    deliver("purchase_logs_raw", follow, f"{orders.CATEGORY_DAYS}_ledger")
+    assert_as_defined(follower.table(orders.CATEGORY_DAYS).read(), "rep_category_performance", unruly_shop)
+
+
 def test_order_hours(unruly_shop, follower, deliver):
     deliver("purchase_logs_raw", orders.follow_order_hours, orders.ORDER_HOURS)
     hours, late_keys = {}, []
